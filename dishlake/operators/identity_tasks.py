@@ -1,0 +1,167 @@
+"""What Spark tasks do with one bounded slice of restaurant histories.
+
+This module is sent to the executors with its functions, so it imports nothing from the package.
+"""
+
+from __future__ import annotations
+
+import heapq
+from collections import defaultdict
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
+
+import pyarrow as pa
+
+BY_EXTERNAL_ID = "by_external_id"
+BY_NAME = "by_name"
+INSERTED = "inserted"
+NAME_CONFLICT = "name_conflict"
+
+# A row with an action is a mention's outcome. A row without one is a name that the slice changed,
+# with the restaurant that has it at the slice's end, or none if the name was given up.
+REPLAY_SCHEMA = pa.schema(
+    {
+        "slice": pa.int32(),
+        "file_id": pa.int64(),
+        "seq": pa.int64(),
+        "action": pa.string(),
+        "restaurant_id": pa.int64(),
+        "platform_id": pa.int64(),
+        "restaurant_name": pa.string(),
+        "external_id": pa.string(),
+    }
+)
+
+
+class Mention(NamedTuple):
+    """One incoming row's restaurant.
+
+    ``content`` is equal for copies of a file, and null where files cannot fail. From ``stop_seq``
+    on, the file is known to change nothing.
+    """
+
+    seq: int
+    platform_id: int
+    restaurant_name: str
+    external_id: str | None
+    file_id: int | None
+    content: str | None
+    stop_seq: int | None
+
+
+class Holder(NamedTuple):
+    """The restaurant that has a name at present."""
+
+    restaurant_id: int
+    external_id: str | None
+
+
+class Directory:
+    """Restaurants by name and by external id, with a log of changes so that they can be undone."""
+
+    def __init__(self, restaurants: pa.Table):
+        self.holders: dict[tuple[int, str], Holder | None] = {}
+        self.log: list[tuple[int, tuple[int, str], Holder | None]] = []
+        self._claims: dict[tuple[int, str], list] = defaultdict(list)
+        for row in restaurants.to_pylist():
+            name = (row["platform_id"], row["restaurant_name"])
+            self._assign(name, Holder(row["restaurant_id"], row["external_id"]))
+
+    def resolve(self, mention: Mention, new_id: int) -> tuple[str, int | None]:
+        """Apply one mention; return its action and its restaurant."""
+        name = (mention.platform_id, mention.restaurant_name)
+        named = self.holders.get(name)
+        known_as = mention.external_id and self._name_with(mention.platform_id, mention.external_id)
+        if known_as and known_as != name:
+            if named:
+                return NAME_CONFLICT, None
+            self._change(mention.seq, name, self.holders[known_as])
+            self._change(mention.seq, known_as, None)
+        if known_as:
+            return BY_EXTERNAL_ID, self.holders[name].restaurant_id
+        action, restaurant_id = (BY_NAME, named.restaurant_id) if named else (INSERTED, new_id)
+        if mention.external_id or not named:
+            self._change(mention.seq, name, Holder(restaurant_id, mention.external_id))
+        return action, restaurant_id
+
+    def undo_from(self, seq: int) -> None:
+        while self.log and self.log[-1][0] >= seq:
+            _, name, previous = self.log.pop()
+            self._assign(name, previous)
+
+    def _name_with(self, platform_id: int, external_id: str) -> tuple[int, str] | None:
+        """The name of the lowest id that has the external id. Outdated claims are dropped here."""
+        claims = self._claims[platform_id, external_id]
+        while claims:
+            holder, name = claims[0]
+            if self.holders[name] == holder:
+                return name
+            heapq.heappop(claims)
+        return None
+
+    def _change(self, seq: int, name: tuple[int, str], holder: Holder | None) -> None:
+        self.log.append((seq, name, self.holders.get(name)))
+        self._assign(name, holder)
+
+    def _assign(self, name: tuple[int, str], holder: Holder | None) -> None:
+        self.holders[name] = holder
+        if holder and holder.external_id:
+            heapq.heappush(self._claims[name[0], holder.external_id], (holder, name))
+
+
+def replay_slice(
+    mentions: pa.Table, restaurants: pa.Table, id_base: int, whole_files: bool
+) -> pa.Table:
+    """Apply a slice's mentions in order to the ``restaurants`` as they stand at its start.
+
+    A name conflict ends a file that can fail, and with ``whole_files`` undoes it.
+    A file that is known to stop, or is a copy of a completed one, is still tried and then undone:
+    what is known about it may be revised, and its own first conflict is needed for that.
+    """
+    directory = Directory(restaurants)
+    ordered = mentions.sort_by("seq")
+    in_order = map(Mention, *(ordered[field].to_pylist() for field in Mention._fields))
+    outcomes, completed = [], set()
+    for (file_id, content, stop_seq), file in groupby(
+        in_order, attrgetter("file_id", "content", "stop_seq")
+    ):
+        tried, stops = [], [] if stop_seq is None else [stop_seq]
+        for mention in file:
+            action, restaurant_id = directory.resolve(mention, id_base + mention.seq)
+            tried.append((mention.seq, action, restaurant_id))
+            if action == NAME_CONFLICT and content:
+                stops.append(mention.seq)
+                break
+        if content in completed or (stops and whole_files):
+            stops.append(tried[0][0])
+        if stops:
+            stop = min(stops)
+            directory.undo_from(stop)
+            tried = [each for each in tried if each[0] < stop or each[1] == NAME_CONFLICT]
+        elif content:
+            completed.add(content)
+        outcomes.extend((file_id, *each, None, None, None) for each in tried)
+
+    for name in {name for _, name, _ in directory.log}:
+        restaurant_id, external_id = directory.holders[name] or (None, None)
+        outcomes.append((None, None, None, restaurant_id, *name, external_id))
+    if not outcomes:
+        return REPLAY_SCHEMA.empty_table()
+    slices = pa.repeat(mentions["slice"][0], len(outcomes))
+    return pa.table([slices, *zip(*outcomes)], schema=REPLAY_SCHEMA)
+
+
+def label_components(edges: pa.Table) -> pa.Table:
+    """Union-find over edges that fit in memory: each ``node`` with one ``label`` of its group."""
+    parents: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[node]
+        return node
+
+    for left, right in zip(edges["left"].to_pylist(), edges["right"].to_pylist()):
+        parents[root(left)] = root(right)
+    return pa.table({"node": list(parents), "label": [root(node) for node in parents]})

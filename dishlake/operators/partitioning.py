@@ -1,0 +1,90 @@
+"""Spread work over the cluster, and number rows in order without bringing them to one task."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+_MAX_RANGES = 2_000
+# Keys with wider gaps than this on average are ranked, because offsets would waste ids.
+_MAX_MEAN_GAP = 1_000
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks for every core, and up to four each if shuffles are configured that wide."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash small rows that each stand for much work, such as a file to read, over all cores.
+
+    The count is explicit because adaptive execution would merge partitions of so few bytes.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
+def with_running_totals(
+    rows: DataFrame, order: str, within: Sequence[str] = (), **sizes: Column
+) -> DataFrame:
+    """Add, under each keyword's name, the sum of its size up to and with the row.
+
+    ``order`` is a number that is unique within each group. Its quantiles cut the rows into ranges
+    that are summed in parallel; only the ranges' totals, one row each, meet in one window.
+    ``rows`` is read three times, so it should be a stored table.
+    """
+    count = min(max(task_count(rows.sparkSession), 2), _MAX_RANGES)
+    quantiles = rows.approxQuantile(order, [n / count for n in range(1, count)], 0.1 / count)
+    splits = sorted({-math.inf, 0.0, *quantiles, math.inf})
+    ranger = Bucketizer(splits=splits, inputCol=order, outputCol="order_range")
+    ranged = ranger.transform(rows).withColumns(sizes)
+
+    range_key = [*within, "order_range"]
+    earlier_ranges = (
+        Window.partitionBy(*within).orderBy("order_range").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = [F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)).alias(name) for name in sizes]
+    offsets = (
+        ranged.groupBy(*range_key)
+        .agg(*(F.sum(name).alias(name) for name in sizes))
+        .select(*range_key, F.struct(*carried).alias("carried"))
+    )
+    own_range = Window.partitionBy(*range_key).orderBy(order)
+    totals = {name: F.sum(name).over(own_range) + F.col("carried")[name] for name in sizes}
+    return ranged.join(offsets, range_key).withColumns(totals).drop("order_range", "carried")
+
+
+def key_span(key: str) -> dict[str, Column]:
+    """The aggregates that ``with_seq`` needs, for callers that can gather them in passing."""
+    return {"lowest": F.min(key), "highest": F.max(key), "row_count": F.count("*")}
+
+
+def with_seq(rows: DataFrame, key: str, span: dict | None = None) -> DataFrame:
+    """Add ``seq``, the load order: a small positive number that rises with the unique ``key``.
+
+    A load both orders its rows by ``seq`` and derives new ids from it, as the highest stored id
+    plus the ``seq`` of the inserting row. So ids cost no shuffle and are the same on every retry.
+    """
+    if span is None:
+        span = rows.agg(*(each.alias(name) for name, each in key_span(key).items())).first()
+    lowest, highest = span["lowest"] or 0, span["highest"] or 0
+    if highest - lowest <= _MAX_MEAN_GAP * span["row_count"]:
+        return rows.withColumn("seq", F.col(key) - lowest + 1)
+    return with_running_totals(rows, key, seq=F.lit(1))
+
+
+def with_line_seq(lines: DataFrame) -> DataFrame:
+    """Add ``seq`` to stored lines, rising with their ``file_id`` and then their ``line_no``."""
+    files = lines.groupBy("file_id").agg(F.max("line_no").alias("last_line"))
+    ends = with_running_totals(files, "file_id", last_seq=F.col("last_line"))
+    seq = F.col("last_seq") - F.col("last_line") + F.col("line_no")
+    return lines.join(ends, "file_id").select(*lines.columns, seq.alias("seq"))

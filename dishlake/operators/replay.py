@@ -1,0 +1,235 @@
+"""Replay order-dependent restaurant histories in parallel, with the result of doing it in order.
+
+Mentions can affect each other only if a chain of shared external ids links their names. They are
+sorted by that group and then by load order, and cut into *slices* of equal size, so a restaurant
+with a third of all rows is spread over many tasks like anything else. Slices run side by side.
+
+A slice needs two things from the others: the restaurants at its start, if its first group began
+in an earlier slice, and the lines at which files fail through conflicts elsewhere. It is given
+the best present guess of both, and runs again whenever that guess changes. Every line depends
+only on earlier ones, so the guesses settle, and what they settle on is the sequential result.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from dishlake.concurrency import run_together
+from dishlake.operators import identity_tasks
+from dishlake.operators.components import alias_labels
+from dishlake.operators.identity_tasks import NAME_CONFLICT, REPLAY_SCHEMA, Mention
+from dishlake.operators.outcomes import Attempts, OnError
+from dishlake.sources.scratch import Scratch
+
+log = logging.getLogger(__name__)
+
+SLICE_ROWS = 250_000
+
+NAME_KEY = ["platform_id", "restaurant_name"]
+_RESTAURANT = [*NAME_KEY, "external_id", "restaurant_id"]
+_HANDLE = ["platform_id", "is_name", "handle"]
+_FILE_TYPES = {"file_id": "bigint", "content": "string", "stop_seq": "bigint"}
+
+
+@dataclass(frozen=True)
+class History:
+    """What the replayed mentions did."""
+
+    rows: DataFrame
+
+    @property
+    def outcomes(self) -> DataFrame:
+        """``seq``, ``action`` and ``restaurant_id`` of the mentions that applied or conflicted."""
+        return self.rows.where(F.col("action").isNotNull()).select("seq", "action", "restaurant_id")
+
+    @property
+    def conflicts(self) -> DataFrame:
+        return self.rows.where(F.col("action") == NAME_CONFLICT).select("file_id", "seq")
+
+    @property
+    def changes(self) -> DataFrame:
+        """Per slice, each name that it changed; ``restaurant_id`` is null if it was given up."""
+        return self.rows.where(F.col("action").isNull()).select("slice", *_RESTAURANT)
+
+    @property
+    def restaurants(self) -> DataFrame:
+        """The final name and external id of each restaurant that was added or changed."""
+        last = F.max_by(F.struct("external_id", "restaurant_id"), "slice").alias("last")
+        named = self.changes.groupBy(*NAME_KEY).agg(last).select(*NAME_KEY, "last.*")
+        return named.where(F.col("restaurant_id").isNotNull())
+
+
+@dataclass(frozen=True)
+class Replay:
+    """A replay on the ``stored`` restaurants. With ``attempts``, a conflict fails its file."""
+
+    stored: DataFrame
+    id_base: int
+    scratch: Scratch
+    attempts: Attempts | None = None
+    slice_rows: int = SLICE_ROWS
+
+    def run(self, mentions: DataFrame) -> History:
+        mentions, count = self.scratch.keep_counted(mentions, "contested-mentions")
+        stops = self.attempts and self.attempts.certain_stops()
+        if count <= self.slice_rows:
+            mentions = mentions.withColumn("slice", F.lit(0))
+            start = _needed(self._stored_matches(_handles_used(mentions)))
+            return self._keep(self._replayed(mentions, start, stops))
+        return self._settle(self._sliced(mentions, math.ceil(count / self.slice_rows)), stops)
+
+    @property
+    def _whole_files(self) -> bool:
+        return self.attempts is not None and self.attempts.on_error is OnError.ROLLBACK
+
+    def _keep(self, rows: DataFrame) -> History:
+        return History(self.scratch.keep(rows, "history"))
+
+    def _sliced(self, mentions: DataFrame, slice_count: int) -> DataFrame:
+        """Number the slices. A file that may be undone keeps its lines of one group together."""
+        node = _scoped("restaurant_name").alias("node")
+        pair = [*NAME_KEY, "external_id"]
+        pairs = mentions.select(*pair).unionByName(self.stored.select(*pair)).dropna().distinct()
+        labels = alias_labels(pairs.select(node, _scoped("external_id").alias("link")), self.scratch)
+        grouped = mentions.select("*", node).join(labels, "node", "left")
+        position = "file_id" if self._whole_files else "seq"
+        ranges = grouped.repartitionByRange(slice_count, F.coalesce("label", "node"), position)
+        numbered = ranges.select(*mentions.columns, F.spark_partition_id().alias("slice"))
+        return self.scratch.keep(numbered, "slices")
+
+    def _replayed(self, mentions: DataFrame, start: DataFrame, stops: DataFrame | None) -> DataFrame:
+        if stops is None:
+            lacking = _FILE_TYPES.keys() - mentions.columns
+            mentions = mentions.withColumns({c: F.lit(None).cast(_FILE_TYPES[c]) for c in lacking})
+        else:
+            mentions = mentions.join(stops, "file_id")
+        id_base, whole_files = self.id_base, self._whole_files
+
+        def replay_slice(in_slice: pa.Table, at_start: pa.Table) -> pa.Table:
+            return identity_tasks.replay_slice(in_slice, at_start, id_base, whole_files)
+
+        # Renaming gives the two sides distinct columns, although one derives from the other.
+        start = start.toDF(*start.columns)
+        slices = mentions.select("slice", *Mention._fields).groupBy("slice")
+        return slices.cogroup(start.groupBy("slice")).applyInArrow(
+            replay_slice, from_arrow_schema(REPLAY_SCHEMA)
+        )
+
+    def _stored_matches(self, used: DataFrame) -> DataFrame:
+        return used.join(_with_handles(self.stored.select(*_RESTAURANT)), _HANDLE)
+
+    def _settle(self, mentions: DataFrame, stops: DataFrame | None) -> History:
+        """Run the slices until no slice's starting restaurants or file stops change any more."""
+        keep = self.scratch.keep
+        used = keep(_handles_used(mentions), "handles")
+        stored_matches = keep(self._stored_matches(used), "stored-matches")
+        start = keep(_needed(stored_matches), "start")
+        history = self._keep(self._replayed(mentions, start, stops))
+        # In this first pass every slice has inserted a new restaurant as its own. Believing only
+        # the earliest hands its id to all later slices at once, instead of to one per pass.
+        changes, is_guess = _earliest(history.changes), True
+        while True:
+            next_start, next_stops = run_together(
+                self.scratch.spark,
+                lambda: keep(_starting_restaurants(used, stored_matches, changes), "start"),
+                lambda: self._judged_stops(history),
+            )
+            stale = _differing(start, next_start).select("slice")
+            if stops is not None:
+                moved = _differing(stops, next_stops)
+                stale = stale.union(mentions.join(moved, "file_id", "left_semi").select("slice"))
+            stale, stale_count = self.scratch.keep_counted(stale.distinct(), "stale-slices")
+            if not stale_count and not is_guess:
+                return history
+            log.info("replaying %d slices of restaurant history again", stale_count)
+            start, stops = next_start, next_stops
+            if stale_count:
+                redone = self._replayed(
+                    mentions.join(stale, "slice", "left_semi"),
+                    start.join(stale, "slice", "left_semi"),
+                    stops,
+                )
+                history = self._keep(history.rows.join(stale, "slice", "left_anti").union(redone))
+            changes, is_guess = history.changes, False
+
+    def _judged_stops(self, history: History) -> DataFrame | None:
+        if self.attempts is None:
+            return None
+        judged = self.attempts.judge(history.conflicts)
+        return self.scratch.keep(judged.select(*_FILE_TYPES), "stops")
+
+
+def _scoped(column: str) -> Column:
+    return F.concat_ws(":", "platform_id", column)
+
+
+def _with_handles(rows: DataFrame) -> DataFrame:
+    """Each row once per *handle* by which a restaurant is found: its name and its external id."""
+    handles = F.create_map(F.lit(True), "restaurant_name", F.lit(False), "external_id")
+    return rows.select("*", F.explode(handles).alias("is_name", "handle")).dropna(subset="handle")
+
+
+def _handles_used(mentions: DataFrame) -> DataFrame:
+    return _with_handles(mentions).select("slice", *_HANDLE).distinct()
+
+
+def _needed(matches: DataFrame) -> DataFrame:
+    """Of the restaurants that a slice's handles match, those that it can come upon.
+
+    Any number may share an external id, but one whose name the slice never mentions keeps that
+    id throughout and hides all higher ones. So a slice needs at most two restaurants per mention.
+    """
+    matched = matches.groupBy("slice", *_RESTAURANT).agg(F.max("is_name").alias("is_name"))
+    handle = F.when(F.col("is_name"), F.col("restaurant_name")).otherwise(F.col("external_id"))
+    lowest = F.min(F.struct("restaurant_id", "restaurant_name", "external_id")).alias("lowest")
+    return (
+        matched.groupBy("slice", "platform_id", "is_name", handle)
+        .agg(lowest)
+        .select("slice", "platform_id", "lowest.*")
+    )
+
+
+def _earliest(changes: DataFrame) -> DataFrame:
+    first = F.min(F.struct("slice", "external_id", "restaurant_id")).alias("first")
+    return changes.groupBy(*NAME_KEY).agg(first).select(*NAME_KEY, "first.*")
+
+
+def _with_last_change(asking: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """Add ``change``, the key's last one in an earlier slice. A key has few rows per slice."""
+    told = changes.select(*key, "slice", F.struct(*_RESTAURANT).alias("told"))
+    earlier = Window.partitionBy(*key).orderBy("slice").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        asking.select(*key, "slice")
+        .distinct()
+        .unionByName(told, allowMissingColumns=True)
+        .withColumn("change", F.last("told", ignorenulls=True).over(earlier))
+        .where(F.col("told").isNull())
+        .drop("told")
+    )
+
+
+def _starting_restaurants(used: DataFrame, stored_matches: DataFrame, changes: DataFrame) -> DataFrame:
+    """The restaurants that each slice's handles match after the changes of the earlier slices."""
+    handed_on = _with_handles(changes.where(F.col("restaurant_id").isNotNull()))
+    changed_matches = (
+        _with_last_change(used, handed_on, _HANDLE)
+        .where(F.col("change").isNotNull())
+        .select("slice", "is_name", "handle", "change.*")
+    )
+    candidates = stored_matches.unionByName(changed_matches)
+    present = _with_last_change(candidates, changes, NAME_KEY)
+    is_current = F.col("change").isNull() | F.col("change").eqNullSafe(F.struct(*_RESTAURANT))
+    return _needed(candidates.join(present, [*NAME_KEY, "slice"]).where(is_current))
+
+
+def _differing(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that are in only one of two tables without repeats."""
+    counted = before.unionByName(after).groupBy(*before.columns).count()
+    return counted.where(F.col("count") == 1)

@@ -1,0 +1,160 @@
+"""Give each incoming row its restaurant, as if the rows were applied one by one in load order.
+
+Within its platform, a row matches the restaurant that has its external id, which takes the row's
+name; else the restaurant that has its name, which takes its external id; else a new one. A rename
+onto a name in use is a *name conflict* and changes nothing.
+
+For most names the order makes no difference, and an aggregate and a join resolve them. Only
+*contested* names, which have several external ids or share one, are replayed in order.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dishlake.operators.identity_tasks import BY_EXTERNAL_ID, BY_NAME, INSERTED
+from dishlake.operators.outcomes import Attempts, OnError, before_stop
+from dishlake.operators.replay import NAME_KEY, SLICE_ROWS, History, Replay
+from dishlake.schema import RESTAURANTS
+from dishlake.sources.scratch import Scratch
+from dishlake.sources.tables import highest_id
+
+_EXTERNAL_KEY = ["platform_id", "external_id"]
+_PAIR = [*NAME_KEY, "external_id"]
+
+
+@dataclass(frozen=True)
+class Resolution:
+    """The restaurants of a batch.
+
+    ``assignments`` has each row's ``seq``, ``action`` and ``restaurant_id``, which is null for a
+    conflict. ``conflicts`` has those rows' ``seq`` and ``file_id``. ``changes`` has the final name
+    and external id of every restaurant that was added or altered; ids above ``id_base`` are new.
+    """
+
+    assignments: DataFrame
+    conflicts: DataFrame
+    changes: DataFrame
+    id_base: int
+
+    def assign(self, staged: DataFrame) -> DataFrame:
+        """The staged rows that took effect, each with its ``restaurant_id``."""
+        return staged.join(self.assignments.select("seq", "restaurant_id").dropna(), "seq")
+
+    def merged(self, stored: DataFrame, created_at: Column) -> DataFrame:
+        """The stored restaurants with the changes applied."""
+        stamps = stored.select("restaurant_id", "created_at")
+        is_new = F.col("restaurant_id") > self.id_base
+        changed = self.changes.join(stamps, "restaurant_id", "left").withColumn(
+            "created_at", F.when(is_new, created_at).otherwise(F.col("created_at"))
+        )
+        return stored.join(self.changes, "restaurant_id", "left_anti").unionByName(changed)
+
+
+def mentions_of(staged: DataFrame, *carried: str) -> DataFrame:
+    """The restaurant that each loadable staged row names."""
+    external_id = F.col("restaurant_external_id").alias("external_id")
+    return staged.where("to_restaurants").select("seq", *NAME_KEY, external_id, *carried)
+
+
+class RestaurantResolver:
+    """Resolves *mentions* (``seq``, ``platform_id``, ``restaurant_name``, ``external_id``)."""
+
+    def __init__(self, stored: DataFrame, scratch: Scratch, slice_rows: int = SLICE_ROWS):
+        self._stored = stored
+        self._scratch = scratch
+        self._slice_rows = slice_rows
+        self._id_base = highest_id(stored, RESTAURANTS)
+
+    def resolve(self, mentions: DataFrame) -> Resolution:
+        """Resolve rows that stand alone: a conflict affects only its own row."""
+        contested = self._contested_names(mentions)
+        history = self._replay(mentions, contested, attempts=None)
+        return _joined(self.resolve_uncontested(mentions, contested), history)
+
+    def resolve_files(self, mentions: DataFrame, attempts: Attempts) -> tuple[Resolution, DataFrame]:
+        """Resolve the lines of files, each with its ``file_id``; also return the judged files.
+
+        The two belong together: a conflict can fail a file, whose later lines then rename nobody.
+        """
+        if attempts.on_error is OnError.QUARANTINE:
+            judged = self._scratch.keep(attempts.judge(), "judged-files")
+            return self.resolve(_effective(mentions, judged)), judged
+        contested = self._contested_names(mentions)
+        history = self._replay(mentions, contested, attempts)
+        judged = self._scratch.keep(attempts.judge(history.conflicts), "judged-files")
+        rest = self.resolve_uncontested(_effective(mentions, judged), contested)
+        return _joined(rest, history), judged
+
+    def resolve_uncontested(
+        self, mentions: DataFrame, contested: DataFrame | None = None
+    ) -> Resolution:
+        """Resolve all names but the contested ones. For rows without external ids, that is all."""
+        names = self._name_summary(mentions)
+        if contested is not None:
+            names = names.join(contested, NAME_KEY, "left_anti")
+        names = self._scratch.keep(names, "uncontested-names")
+
+        is_new = F.col("restaurant_id") > self._id_base
+        is_linked = F.col("stored_external_id").isNotNull() | (F.col("seq") > F.col("linked_seq"))
+        action = (
+            F.when(is_new & (F.col("seq") == F.col("first_seq")), INSERTED)
+            .when(F.col("external_id").isNotNull() & is_linked, BY_EXTERNAL_ID)
+            .otherwise(BY_NAME)
+        )
+        assignments = mentions.join(names.drop("external_id"), NAME_KEY).select(
+            "seq", action.alias("action"), "restaurant_id"
+        )
+        gains_id = F.col("stored_external_id").isNull() & F.col("external_id").isNotNull()
+        changes = names.where(is_new | gains_id).select(*_PAIR, "restaurant_id")
+        none = mentions.select(F.lit(None).cast("bigint").alias("file_id"), "seq").limit(0)
+        return Resolution(assignments, none, changes, self._id_base)
+
+    def _name_summary(self, mentions: DataFrame) -> DataFrame:
+        """Per name: its restaurant, its first row, and its external id with the first row of that."""
+        pairs = mentions.groupBy(*_PAIR).agg(F.min("seq").alias("seq"))
+        stored = self._stored.select(
+            *NAME_KEY, "restaurant_id", F.col("external_id").alias("stored_external_id")
+        )
+        return (
+            pairs.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*NAME_KEY)
+            .agg(
+                F.coalesce(F.min("restaurant_id"), F.min("seq") + self._id_base).alias("restaurant_id"),
+                F.min("seq").alias("first_seq"),
+                F.min(F.when(F.col("external_id").isNotNull(), F.col("seq"))).alias("linked_seq"),
+                F.max("external_id").alias("external_id"),
+                F.max("stored_external_id").alias("stored_external_id"),
+            )
+            .where(F.col("first_seq").isNotNull())
+        )
+
+    def _contested_names(self, mentions: DataFrame) -> DataFrame:
+        pairs = mentions.select(*_PAIR).unionByName(self._stored.select(*_PAIR)).dropna().distinct()
+
+        def repeated(key: list[str]) -> DataFrame:
+            return pairs.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+
+        sharing = pairs.join(repeated(_EXTERNAL_KEY), _EXTERNAL_KEY, "left_semi").select(*NAME_KEY)
+        return self._scratch.keep(sharing.union(repeated(NAME_KEY)).distinct(), "contested-names")
+
+    def _replay(self, mentions: DataFrame, contested: DataFrame, attempts: Attempts | None) -> History:
+        replay = Replay(self._stored, self._id_base, self._scratch, attempts, self._slice_rows)
+        return replay.run(mentions.join(contested, NAME_KEY, "left_semi"))
+
+
+def _effective(mentions: DataFrame, judged: DataFrame) -> DataFrame:
+    stops = judged.select("file_id", "stop_seq").dropna()
+    return mentions.join(stops, "file_id", "left").where(before_stop()).drop("stop_seq")
+
+
+def _joined(uncontested: Resolution, history: History) -> Resolution:
+    return Resolution(
+        uncontested.assignments.unionByName(history.outcomes),
+        history.conflicts,
+        uncontested.changes.unionByName(history.restaurants),
+        uncontested.id_base,
+    )

@@ -1,0 +1,289 @@
+"""Set up, merge and load. Each job writes a warehouse of its own and returns rows from it."""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dishlake.functions.measures import money_total, or_zero
+from dishlake.functions.text import clean_text
+from dishlake.functions.times import utc_now
+from dishlake.integrations.model import Integration, collect_integrations, find_integration
+from dishlake.operators import staging
+from dishlake.operators.identity_tasks import INSERTED
+from dishlake.operators.merge import merge_orders, merge_ratings
+from dishlake.operators.outcomes import OnError
+from dishlake.operators.partitioning import with_line_seq, with_seq
+from dishlake.operators.restaurants import RestaurantResolver
+from dishlake.plans import analysis, daily_summary, ingest, setup
+from dishlake.plans.feeds import load_feed, preview_order_changes
+from dishlake.plans.ingest import LoadOptions
+from dishlake.plans.store import write_restaurants
+from dishlake.plans.yearly import write_orders_by_year
+from dishlake.queries import inputs
+from dishlake.queries.inputs import WorkingCopy, stored_id
+from dishlake.reports.common import with_restaurant_name
+from dishlake.reports.operations import mapping_entries
+from dishlake.reports.restaurants import with_activity
+from dishlake.reports.sales import revenue
+from dishlake.schema import (
+    FILE_LEDGER,
+    INTEGRATIONS,
+    JOB_COUNTERS,
+    JOBS,
+    MAX_LENGTH,
+    ORDERS,
+    PLATFORMS,
+    RATINGS,
+    RESTAURANTS,
+    Table,
+)
+from dishlake.sources import feeds
+from dishlake.sources.archive import EXPORT_ARCHIVE
+from dishlake.sources.feeds import Feed
+from dishlake.sources.scratch import Scratch
+from dishlake.sources.tables import highest_id, read_table, read_tables
+from dishlake.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+
+def setup_and_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up an empty warehouse with the built-in integrations; return each mapped header.
+
+    Where ``data_dir`` has an integration of the same name, its mapping is carried over.
+    """
+    definitions = setup.builtins_as_registered(read_table(spark, data_dir, INTEGRATIONS))
+    root = Scratch(spark, "setup").new_path("warehouse")
+    warehouse = setup.set_up(spark, root, definitions=definitions)
+    return mapping_entries(warehouse.read(INTEGRATIONS), warehouse.read(PLATFORMS))
+
+
+def platform_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the sender of every export, the first part of its path, as a platform."""
+    copy = WorkingCopy.of(spark, data_dir)
+    sender = F.substring_index("file_path", "/", 1).alias("platform_name")
+    senders = with_seq(copy.given(EXPORT_ARCHIVE).select("file_id", sender), "file_id")
+    offered = setup.register_platforms(copy.warehouse, senders)
+    _, rejected = copy.scratch.keep_counted(offered.where(~F.col("is_accepted")), "rejected-names")
+    log.info("%d names cannot be a platform's", rejected)
+    return (
+        copy.warehouse.read(PLATFORMS)
+        .join(offered.where("is_accepted"), "platform_name", "left")
+        .select(
+            "platform_name",
+            "platform_id",
+            stored_id(copy.given(PLATFORMS), PLATFORMS),
+            or_zero("times_seen").alias("times_seen"),
+        )
+    )
+
+
+def restaurant_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each first-platform order row's restaurant: how it was found, and what it is called in the end."""
+    copy, feed = WorkingCopy.of(spark, data_dir), feeds.PLATFORM1_ORDERS
+    rows = with_seq(copy.given(feed.table), "row_seq").select(
+        "seq",
+        "row_seq",
+        F.lit(feed.platform_id(copy.given(PLATFORMS))).cast("bigint").alias("platform_id"),
+        clean_text("restaurant").alias("restaurant_name"),
+        clean_text("external_id").alias("external_id"),
+    )
+    mentions = rows.where(
+        (F.length("restaurant_name") <= MAX_LENGTH["restaurant_name"])
+        & (or_zero(F.length("external_id")) <= MAX_LENGTH["restaurant_external_id"])
+    )
+    stored = copy.given(RESTAURANTS)
+    resolution = RestaurantResolver(stored, copy.scratch).resolve(mentions.drop("row_seq"))
+    with copy.warehouse.change() as change:
+        write_restaurants(change, resolution)
+
+    resolved = resolution.assignments.join(rows.select("seq", "row_seq"), "seq")
+    creators = resolved.where(F.col("action") == INSERTED).select(
+        "restaurant_id", F.col("row_seq").alias("created_by_row")
+    )
+    final = copy.warehouse.read(RESTAURANTS).join(creators, "restaurant_id", "left")
+    return resolved.join(copy.scratch.keep(final, "final"), "restaurant_id", "left").select(
+        "row_seq",
+        "action",
+        stored_id(stored, RESTAURANTS),
+        "created_by_row",
+        F.col("restaurant_name").alias("final_name"),
+        F.col("external_id").alias("final_external_id"),
+    )
+
+
+def _merged_by_name(spark: SparkSession, data_dir: str, table: Table, target: str) -> DataFrame:
+    """Merge all loadable export lines into a fact table that names its restaurants, and write it."""
+    scratch = Scratch(spark, "upsert")
+    facts, restaurants = read_tables(spark, data_dir, table, RESTAURANTS)
+    stored = with_restaurant_name(facts, restaurants)
+    staged = staging.for_storage(inputs.staged_lines(spark, data_dir)).where(f"to_{target}")
+    lines = scratch.keep(staged.select("file_id", "line_no", *stored.columns[1:-1]), "lines")
+    merge = merge_orders if table is ORDERS else merge_ratings
+    merged = merge(stored, with_line_seq(lines), highest_id(facts, table), utc_now())
+    return scratch.keep(merged, table.name)
+
+
+def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All orders after merging in every loadable export line; the last write of an order wins."""
+    merged = _merged_by_name(spark, data_dir, ORDERS, "orders")
+    return inputs.order_listing(merged, read_table(spark, data_dir, ORDERS))
+
+
+def rating_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ratings after merging in every loadable export line; only score and comment are revised."""
+    merged = _merged_by_name(spark, data_dir, RATINGS, "ratings")
+    return inputs.rating_listing(merged, read_table(spark, data_dir, RATINGS))
+
+
+def _load_feed(copy: WorkingCopy, feed: Feed, integration: Integration | None = None) -> int:
+    """Load the feed for the platform that it is named after, and return that platform's id."""
+    platform_id = feed.platform_id(copy.given(PLATFORMS))
+    integration = replace(integration or feed.integration(), platform_id=platform_id)
+    load_feed(copy.warehouse, feed, copy.given(feed.table), integration)
+    return platform_id
+
+
+def feed_platform1_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first platform's orders after loading its order history by its registered mapping."""
+    copy, feed = WorkingCopy.of(spark, data_dir), feeds.PLATFORM1_ORDERS
+    registered = collect_integrations(copy.given(INTEGRATIONS))
+    return copy.orders(_load_feed(copy, feed, find_integration(registered, feed.definition.name)))
+
+
+def feed_platform1_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first platform's ratings after loading its review feed."""
+    copy = WorkingCopy.of(spark, data_dir)
+    return copy.ratings(_load_feed(copy, feeds.PLATFORM1_RATINGS))
+
+
+def feed_platform2_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second platform's orders after loading its feed, which splits date and time."""
+    copy = WorkingCopy.of(spark, data_dir)
+    return copy.orders(_load_feed(copy, feeds.PLATFORM2_ORDERS))
+
+
+def feed_platform3_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The third platform's orders after loading its feed, with day-first dates and discounts."""
+    copy = WorkingCopy.of(spark, data_dir)
+    return copy.orders(_load_feed(copy, feeds.PLATFORM3_ORDERS))
+
+
+def feed_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which orders loading the third platform's feed would add or change. Nothing is written."""
+    feed = feeds.PLATFORM3_ORDERS
+    rows, orders, restaurants, platforms = read_tables(
+        spark, data_dir, feed.table, ORDERS, RESTAURANTS, PLATFORMS
+    )
+    platform_id = feed.platform_id(platforms)
+    staged = staging.for_storage(staging.stage_feed(rows, feed, feed.integration(platform_id)))
+    return preview_order_changes(staged, orders.where(F.col("platform_id") == platform_id), restaurants)
+
+
+def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily sales summary after the third platform's feed has corrected it, marking changes."""
+    copy, feed = WorkingCopy.of(spark, data_dir), feeds.PLATFORM3_ORDERS
+    daily_summary.build_daily_sales(copy.warehouse)
+    daily_summary.load_feed_and_refresh(copy.warehouse, feed, copy.given(feed.table))
+    changes = copy.warehouse.read(daily_summary.DAILY_SALES_CHANGES)
+    changed = changes.select(*daily_summary.DAY_KEY, F.lit(True).alias("is_changed"))
+    days = copy.warehouse.read(daily_summary.DAILY_SALES)
+    return days.join(changed, daily_summary.DAY_KEY, "left").fillna(False)
+
+
+def orders_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the orders partitioned by year; return what each partition holds, per platform."""
+    path = Scratch(spark, "yearly").new_path("orders")
+    written = write_orders_by_year(read_table(spark, data_dir, ORDERS), path)
+    return written.groupBy("partition_name", "platform_id").agg(
+        F.count("*").alias("order_count"),
+        money_total("order_value").alias("total_value"),
+        F.min("order_datetime").alias("first_order_at"),
+        F.max("order_datetime").alias("last_order_at"),
+    )
+
+
+def _ingested(
+    spark: SparkSession, data_dir: str, on_error: OnError = OnError.STOP
+) -> tuple[WorkingCopy, DataFrame]:
+    copy = WorkingCopy.of(spark, data_dir)
+    return copy, ingest.ingest_listing(copy.warehouse, copy.exports(), LoadOptions(on_error))
+
+
+def ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all exports from a folder, each up to its first bad line; return each file's outcome."""
+    _, files = _ingested(spark, data_dir)
+    return files.select(
+        "file_id", "integration_name", "outcome", "processed_rows", "skipped_rows", "error_line"
+    )
+
+
+def ingest_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All orders after a load in which a file with a bad line changes nothing."""
+    copy, _ = _ingested(spark, data_dir, OnError.ROLLBACK)
+    return copy.orders()
+
+
+def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that a load sets aside, with the reason, while it loads all others."""
+    copy, _ = _ingested(spark, data_dir, OnError.QUARANTINE)
+    lines = copy.warehouse.read(ingest.QUARANTINED_LINES)
+    return lines.select("file_id", "line_no", "integration_name", "reason", "raw_line")
+
+
+def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every restaurant's totals after a load that stopped before its ledger write and was rerun."""
+    copy = WorkingCopy.of(spark, data_dir)
+    listing = copy.exports()
+    with copy.warehouse.change() as change:
+        ingest.apply_exports(change, listing)
+
+    reopened = Warehouse.open(spark, copy.warehouse.root)
+    ingest.ingest_listing(reopened, listing)
+    return with_activity(*map(reopened.read, (RESTAURANTS, ORDERS, RATINGS))).select(
+        "platform_id",
+        "restaurant_name",
+        "external_id",
+        stored_id(copy.given(RESTAURANTS), RESTAURANTS),
+        "order_count",
+        revenue().alias("total_revenue"),
+        F.col("review_count").alias("rating_count"),
+    )
+
+
+def job_and_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written job of each file that a load attempted, with its ledger row if it completed."""
+    copy, files = _ingested(spark, data_dir)
+    ledger = copy.warehouse.read(FILE_LEDGER).select(
+        "job_id",
+        F.col("file_hash").alias("ledger_hash"),
+        F.col("total_rows").cast("bigint").alias("ledger_rows"),
+    )
+    jobs = files.select("file_id", "job_id").join(copy.warehouse.read(JOBS), "job_id")
+    return jobs.join(ledger, "job_id", "left").select(
+        "file_id",
+        "job_id",
+        "integration_id",
+        "file_path",
+        "job_status",
+        *(F.col(name).cast("bigint") for name in JOB_COUNTERS),
+        "error_message",
+        "ledger_hash",
+        "ledger_rows",
+    )
+
+
+def ingest_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run: load the exports, write all reports, and return their overview.
+
+    The two lists of single orders and reviews are written but left out of the overview, because
+    their ties are broken by newly assigned ids.
+    """
+    copy, _ = _ingested(spark, data_dir)
+    reports = analysis.analyse(copy.warehouse, copy.scratch.new_path("reports"))
+    del reports["order_outliers"], reports["recent_reviews"]
+    return analysis.overview(reports)
