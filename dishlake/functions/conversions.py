@@ -43,6 +43,9 @@ class Conversion:
     def __call__(self, cell: Column) -> Column:
         return self.expression(cell, *self.arguments)
 
+    def unless_null(self, cell: Column) -> Column:
+        return F.when(cell.isNotNull(), self(cell))
+
     def rejects(self, cell: Column, value: Column) -> Column:
         """Whether converting ``cell``, which gave ``value``, was an error."""
         return (cell != "") & value.isNull() if self.strict else F.lit(False)

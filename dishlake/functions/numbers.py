@@ -37,8 +37,8 @@ def whole_minutes(text: Column) -> Column:
     hours, minutes, seconds = (_clock_piece(text, index) for index in range(3))
     clock = hours * 60 + minutes + (seconds >= 30).cast("int")
     plain = leading_number(text)
-    return F.when(text.contains(":"), F.when(~text.rlike(_BAD_CLOCK), clock)).otherwise(
-        F.when(plain >= 0, F.round(plain))
+    return F.when(text.contains(":"), F.when(~text.rlike(_BAD_CLOCK), clock)).when(
+        ~text.startswith("-") | (plain == 0), F.round(plain)
     )
 
 

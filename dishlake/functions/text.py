@@ -24,7 +24,7 @@ ON_WORDS = ("on", "true", "1")
 
 def trimmed(cell: Column | str) -> Column:
     """The cell without surrounding white space; a missing cell is ``''``."""
-    return F.coalesce(F.trim(cell, F.lit(WHITESPACE)), F.lit(""))
+    return F.coalesce(F.btrim(cell, F.lit(WHITESPACE)), F.lit(""))
 
 
 def empty_to_null(text: Column) -> Column:
@@ -33,7 +33,7 @@ def empty_to_null(text: Column) -> Column:
 
 def clean_text(cell: Column | str) -> Column:
     """The trimmed cell, or null if nothing is left of it."""
-    return F.nullif(F.trim(cell, F.lit(WHITESPACE)), F.lit(""))
+    return F.nullif(F.btrim(cell, F.lit(WHITESPACE)), F.lit(""))
 
 
 def fill_blank(text: Column, default: str = "unknown") -> Column:

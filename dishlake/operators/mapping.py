@@ -1,21 +1,22 @@
 """Convert the cells of any mix of layouts in one pass.
 
 Each distinct rule among the integrations gets a *slot*: a pair of columns with the trimmed cell
-and the converted value. On a row whose integration lacks the rule, both are null and cost
-nothing. So there is one scan and one projection however many layouts a batch holds, and a new
-layout needs a row in the integrations table but no code.
+and the converted value. On a row whose integration lacks the rule, both are null and cost next to
+nothing. So there is one scan however many layouts a batch holds, and a new layout needs a row in
+the integrations table but no code.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.functions.conversions import Kind
+from dishlake.functions.conversions import Conversion, Kind
 from dishlake.functions.csv import header_position, split_cells
 from dishlake.functions.text import trimmed
 from dishlake.integrations.model import Integration, Rule
@@ -51,10 +52,6 @@ class Slot:
         possible = {self.rule.conversion.kind, default and default.kind}
         return [kind for kind in Kind if kind in possible]
 
-    def converted(self) -> Column:
-        applies = self.cell != "" if self.rule.default else self.cell.isNotNull()
-        return F.when(applies, self.rule.conversion(self.cell))
-
     def value(self, kind: Kind) -> Column:
         """The value if it is of this kind, else null."""
         value = F.col(self.value_name) if self.rule.conversion.kind is kind else kind.null()
@@ -89,6 +86,12 @@ class Mapper:
                 slot.header_by_integration[integration.integration_id] = header
         self.slots = list(slots.values())
 
+    @staticmethod
+    @lru_cache(maxsize=16)
+    def of(*integrations: Integration) -> Mapper:
+        """A shared mapper, so that a stream builds its many expressions once and not per batch."""
+        return Mapper(integrations)
+
     def map_files(
         self, files: DataFrame, read_lines: Callable[..., DataFrame], *carried: str
     ) -> DataFrame:
@@ -99,24 +102,23 @@ class Mapper:
         positions = F.transform(self._headers(), lambda h: header_position(F.col("headers"), h))
         carried = ("file_id", "integration_id", "platform_id", *carried)
         lines = read_lines(files.withColumn("positions", positions), *carried, "positions")
-        cells = {}
-        for slot in self.slots:
-            position = F.get("positions", slot.index)
-            cells[slot.cell_name] = F.when(position.isNotNull(), trimmed(F.get("cells", position)))
-        split = lines.withColumn("cells", split_cells(F.col("raw_line")))
-        return self._converted(split.withColumns(cells).drop("cells", "positions"))
+        picked = F.transform(
+            "positions", lambda at: F.when(at.isNotNull(), trimmed(F.get("split", at)))
+        )
+        split = lines.withColumn("split", split_cells(F.col("raw_line")))
+        return self._filled(split.withColumn("cells", picked).drop("split", "positions"))
 
     def map_columns(self, rows: DataFrame, column_by_header: Mapping[str, str]) -> DataFrame:
         """Fill the slots from a table of one integration that has a text column per header."""
         (integration,) = self.integrations
+        headers = (slot.header_by_integration[integration.integration_id] for slot in self.slots)
+        cells = F.array(*(column_by_header.get(header) or F.lit("") for header in headers))
         added = {
             "integration_id": F.lit(integration.integration_id).cast("bigint"),
             "platform_id": F.lit(integration.platform_id).cast("bigint"),
+            "cells": F.transform(cells.cast("array<string>"), trimmed),
         }
-        for slot in self.slots:
-            column = column_by_header.get(slot.header_by_integration[integration.integration_id])
-            added[slot.cell_name] = trimmed(column) if column else F.lit("")
-        return self._converted(rows.withColumns(added))
+        return self._filled(rows.withColumns(added))
 
     def slots_of(self, target: str) -> list[Slot]:
         return [s for s in self.slots if s.rule.target == target and not s.is_overridden]
@@ -160,5 +162,27 @@ class Mapper:
 
         return per_integration(self.integrations, headers, "array<string>")
 
-    def _converted(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({slot.value_name: slot.converted() for slot in self.slots})
+    def _filled(self, rows: DataFrame) -> DataFrame:
+        """Turn the array ``cells``, which has a place for each slot, into the slots' columns."""
+        converted, slot_columns = self._conversion_plan
+        kept = [name for name in rows.columns if name != "cells"]
+        return rows.withColumns(converted).selectExpr(*kept, *slot_columns)
+
+    @cached_property
+    def _conversion_plan(self) -> tuple[dict[str, Column], list[str]]:
+        """Each conversion is stated once, over the array of the cells that use it.
+
+        Stating it per slot gives a generated method too long for the JVM to compile, which runs
+        at half the speed, and a plan that grows with every integration.
+        """
+        users: dict[Conversion, list[Slot]] = defaultdict(list)
+        for slot in self.slots:
+            users[slot.rule.conversion].append(slot)
+        converted, slot_columns = {}, []
+        for number, (conversion, slots) in enumerate(users.items()):
+            cells = F.expr(f"array({', '.join(f'cells[{slot.index}]' for slot in slots)})")
+            converted[f"converted_{number}"] = F.transform(cells, conversion.unless_null)
+            for place, slot in enumerate(slots):
+                slot_columns.append(f"cells[{slot.index}] AS {slot.cell_name}")
+                slot_columns.append(f"converted_{number}[{place}] AS {slot.value_name}")
+        return converted, slot_columns

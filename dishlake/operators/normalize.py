@@ -12,6 +12,7 @@ from dishlake.functions.numbers import integer_text
 from dishlake.functions.text import trimmed
 from dishlake.integrations.model import Integration
 from dishlake.operators.mapping import Mapper
+from dishlake.operators.partitioning import spread_if_few_files
 from dishlake.sources.feeds import Feed
 
 
@@ -53,7 +54,7 @@ def preview_transforms(rows: DataFrame, columns: Sequence[str], names: Sequence[
 
 def profile_feed(rows: DataFrame, feed: Feed, integration: Integration) -> DataFrame:
     """Per cell column: the cells that are blank, padded, silently lost or rejected. One scan."""
-    mapper = Mapper([integration])
+    mapper = Mapper.of(integration)
     slots = {
         feed.column_by_header.get(slot.header_by_integration[integration.integration_id]): slot
         for slot in mapper.slots
@@ -74,7 +75,7 @@ def profile_feed(rows: DataFrame, feed: Feed, integration: Integration) -> DataF
             F.count_if(is_error).alias("error_cells"),
         )
 
-    mapped = mapper.map_columns(rows, feed.column_by_header)
+    mapped = mapper.map_columns(spread_if_few_files(rows, "row_seq"), feed.column_by_header)
     totals = mapped.agg(F.array(*map(counts, feed.cell_columns)).alias("columns"))
     return totals.select(F.lit(feed.name).alias("table_name"), F.inline("columns"))
 

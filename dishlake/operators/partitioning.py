@@ -29,6 +29,21 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def spread_if_few_files(rows: DataFrame, *keys: str) -> DataFrame:
+    """Ahead of costly per-row work: spread a table whose scan alone would leave cores idle."""
+    is_narrow = len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
+    return spread(rows, *keys) if is_narrow else rows
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Keep later filters above these columns, without a shuffle or a write.
+
+    The optimizer pushes a filter down by copying into it every expression that it depends on. For
+    a verdict on all the cells of a row, that repeats each conversion many times over.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

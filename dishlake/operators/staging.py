@@ -11,6 +11,7 @@ A staged row has the candidate values, unrounded and unchecked, and a ``verdict`
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from dishlake.functions.times import at_time_of_day
 from dishlake.integrations import builtin
 from dishlake.integrations.model import Integration
 from dishlake.operators.mapping import Mapper
+from dishlake.operators.partitioning import computed_once, spread_if_few_files
 from dishlake.schema import (
     DEFAULT_CURRENCY,
     DEFAULT_DELIVERY_TYPE,
@@ -56,41 +58,16 @@ def stage(mapped: DataFrame, mapper: Mapper, *carried: str) -> DataFrame:
     ``is_order`` and ``is_rating`` tell which candidates a row gives; a row that is skipped or
     unreadable gives none.
     """
-    shaped = mapped.select(
-        *carried,
-        "platform_id",
-        *(value.alias(name) for name, value in _candidate_values(mapper).items()),
-        _missing_targets(mapper).alias("missing_targets"),
-        _unreadable_targets(mapper).alias("unreadable_targets"),
-        _feeds(mapper, "orders").alias("is_order"),
-        _feeds(mapper, "ratings").alias("is_rating"),
-    )
-    is_rated = F.col("rating_value").isNotNull() & F.col("restaurant_name").isNotNull()
-    is_skipped = F.size("missing_targets") > 0
-    is_unreadable = F.size("unreadable_targets") > 0
-    is_candidate = ~is_skipped & ~is_unreadable
-    verdict = (
-        F.when(is_skipped, SKIPPED)
-        .when(is_unreadable, CONVERSION_ERROR)
-        .when(F.size("violations") > 0, CONSTRAINT_ERROR)
-        .otherwise(LOADABLE)
-    )
-    return (
-        shaped.withColumns(
-            {
-                "is_order": is_candidate & F.col("is_order"),
-                "is_rating": is_candidate & F.col("is_rating") & is_rated,
-            }
-        )
-        .withColumn("violations", F.when(is_candidate, _violations()))
-        .withColumn("verdict", verdict)
-    )
+    shaped, *judging = _steps(mapper)
+    rows = mapped.select(*carried, "platform_id", *(v.alias(name) for name, v in shaped.items()))
+    return computed_once(reduce(DataFrame.withColumns, judging, rows))
 
 
 def stage_feed(rows: DataFrame, feed: Feed, integration: Integration) -> DataFrame:
     """Map and stage the rows of a raw feed, carrying their ``row_seq``."""
-    mapper = Mapper([integration])
-    return stage(mapper.map_columns(rows, feed.column_by_header), mapper, "row_seq")
+    mapper = Mapper.of(integration)
+    mapped = mapper.map_columns(spread_if_few_files(rows, "row_seq"), feed.column_by_header)
+    return stage(mapped, mapper, "row_seq")
 
 
 def for_storage(staged: DataFrame) -> DataFrame:
@@ -126,6 +103,36 @@ def routes() -> dict[str, Column]:
     }
 
 
+@lru_cache(maxsize=16)
+def _steps(mapper: Mapper) -> list[dict[str, Column]]:
+    """The projections that stage a mapped row. Each uses the columns of the one before."""
+    is_rated = F.col("rating_value").isNotNull() & F.col("restaurant_name").isNotNull()
+    is_skipped = F.size("missing_targets") > 0
+    is_unreadable = F.size("unreadable_targets") > 0
+    is_candidate = ~is_skipped & ~is_unreadable
+    verdict = (
+        F.when(is_skipped, SKIPPED)
+        .when(is_unreadable, CONVERSION_ERROR)
+        .when(F.size("violations") > 0, CONSTRAINT_ERROR)
+        .otherwise(LOADABLE)
+    )
+    return [
+        {
+            **_candidate_values(mapper),
+            "missing_targets": _missing_targets(mapper),
+            "unreadable_targets": _unreadable_targets(mapper),
+            "is_order": _feeds(mapper, "orders"),
+            "is_rating": _feeds(mapper, "ratings"),
+        },
+        {
+            "is_order": is_candidate & F.col("is_order"),
+            "is_rating": is_candidate & F.col("is_rating") & is_rated,
+        },
+        {"violations": F.when(is_candidate, _violations())},
+        {"verdict": verdict},
+    ]
+
+
 def _candidate_values(mapper: Mapper) -> dict[str, Column]:
     def text(target: str) -> Column:
         return mapper.value(target, Kind.TEXT)
@@ -203,7 +210,7 @@ def _names_where(conditions: Iterable[tuple[str, Column]]) -> Column:
     """The distinct names whose condition holds, in code point order."""
     ordered = sorted(conditions, key=lambda pair: pair[0])
     names = F.array(*(F.when(holds, name) for name, holds in ordered)).cast("array<string>")
-    return F.array_except(names, F.array(Kind.TEXT.null()))
+    return F.array_distinct(F.array_compact(names))
 
 
 def _missing_targets(mapper: Mapper) -> Column:

@@ -98,15 +98,19 @@ class FeedBatch:
         run_together(
             change.warehouse.spark,
             *table_writes(change, self.staged, self.resolution, [self.integration]),
-            lambda: change.append(QUARANTINED_ROWS, self._quarantined()),
+            lambda: self._quarantine(change),
             *other_writes,
         )
 
-    def _quarantined(self) -> DataFrame:
+    def _quarantine(self, change: Change) -> None:
+        """Add the bad rows with their cells, except those that an earlier load set aside alike."""
         rejected = rejected_rows(self.staged, self.resolution.conflicts)
         evidence = self.rows.join(rejected.select("row_seq", "reason", "faulty_columns"), "row_seq")
         raw_row = F.to_json(F.struct(*self.feed.cell_columns))
-        return evidence.withColumns({"feed": F.lit(self.feed.name), "raw_row": raw_row})
+        described = evidence.withColumns({"feed": F.lit(self.feed.name), "raw_row": raw_row})
+        alike = ["feed", "row_seq", "reason", "raw_row"]
+        unseen = described.join(change.read(QUARANTINED_ROWS), alike, "left_anti")
+        change.append(QUARANTINED_ROWS, unseen)
 
 
 def load_feed(

@@ -186,7 +186,7 @@ def _number(files: DataFrame, job_base: int, ledger_base: int) -> DataFrame:
 
 
 def _stage(attempted: DataFrame, integrations: Sequence[Integration], options: LoadOptions) -> DataFrame:
-    mapper = Mapper(integrations)
+    mapper = Mapper.of(*integrations)
     mapped = mapper.map_files(attempted, read_lines, "first_seq")
     ordered = mapped.withColumn("seq", F.col("first_seq") + F.col("line_no") - 2)
     evidence = ["raw_line"] if options.on_error is OnError.QUARANTINE else []

@@ -54,7 +54,7 @@ def unpacked_listing(data_dir: str, scratch: Scratch) -> DataFrame:
 
 def mapped_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Mapper]:
     """Every line of every archived export that has an integration, converted by its mapping."""
-    mapper = Mapper(integrations_in_use(spark, data_dir))
+    mapper = Mapper.of(*integrations_in_use(spark, data_dir))
     files = bound_files(archived_files(spark, data_dir), mapper.integrations)
     return mapper.map_files(files, read_archived_lines), mapper
 
