@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from functools import partial
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("dishlake").setLevel(logging.INFO)
     try:
         return options.run(SparkSession.getActiveSession() or build_session(), options) or SUCCESS
-    except DishlakeError as error:
+    except (DishlakeError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return BAD_REQUEST
 
@@ -86,14 +87,17 @@ def _load_feed(spark: SparkSession, options: argparse.Namespace) -> None:
     feed = _FEEDS[options.name]
     rows = spark.read.schema(feed.table.ddl).parquet(options.path)
     counts = load_feed(Warehouse.open(spark, options.warehouse), feed, rows)
-    print(f"processed {counts.processed}, skipped {counts.skipped}, quarantined {counts.quarantined}")
+    print(
+        f"processed {counts.processed}, skipped {counts.skipped}, quarantined {counts.quarantined}"
+    )
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
     """print the order and review reports"""
     with Scratch(spark, "reports") as scratch:
         output = options.output or scratch.new_path("reports")
-        for name, report in analysis.analyse(Warehouse.open(spark, options.warehouse), output).items():
+        reports = analysis.analyse(Warehouse.open(spark, options.warehouse), output)
+        for name, report in reports.items():
             print(name.replace("_", " ").capitalize())
             _show(report, options)
 
@@ -122,6 +126,12 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     return _show_faults(find_violations({t: warehouse.read(t) for t in WAREHOUSE_TABLES}), options)
 
 
+def _list_superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """print the table files that the newest version no longer uses"""
+    for path in Warehouse.open(spark, options.warehouse).superseded_files():
+        print(path)
+
+
 def _load_options(options: argparse.Namespace) -> ingest.LoadOptions:
     return ingest.LoadOptions(OnError(options.on_error))
 
@@ -138,7 +148,9 @@ def _show_faults(faults: DataFrame, options: argparse.Namespace) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="dishlake", description="Load and analyse delivery orders.")
+    parser = argparse.ArgumentParser(
+        prog="dishlake", description="Load and analyse delivery orders."
+    )
     parser.add_argument("--warehouse", required=True, help="the warehouse's folder")
     parser.add_argument("--rows", type=int, default=100, help="the most rows to print per table")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -170,4 +182,5 @@ def _parser() -> argparse.ArgumentParser:
     command("integrations", _list_integrations)
     command("jobs", _list_jobs).add_argument("--limit", type=int, default=20)
     command("check", _check)
+    command("superseded", _list_superseded)
     return parser

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dishlake.functions.expressions import let
 from dishlake.functions.text import trimmed
 
 _LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"
@@ -39,10 +40,24 @@ def split_headers(line: Column) -> Column:
     return F.transform(split_cells(line), trimmed)
 
 
-def header_position(headers: Column, header: Column) -> Column:
-    """The index from 0 of the rightmost column with this header, or -1 without one."""
-    from_right = F.array_position(F.reverse(headers), header)
-    return F.when(from_right == 0, -1).otherwise(F.size(headers) - from_right).cast("int")
+def header_positions(headers: Column | str, wanted: Column) -> Column:
+    """For each wanted header, the index from 0 of its rightmost column, or -1 if it has none."""
+
+    def position(reversed_headers: Column, header: Column) -> Column:
+        from_right = F.array_position(reversed_headers, header)
+        index = F.size(reversed_headers) - from_right
+        return F.when(from_right == 0, -1).otherwise(index).cast("int")
+
+    return let(F.reverse(headers), lambda own: F.transform(wanted, lambda it: position(own, it)))
+
+
+def pick_cells(line: Column, positions: Column | str) -> Column:
+    """The line's trimmed cell at each position: ``''`` if it has none, null for a null position."""
+
+    def cell(cells: Column, at: Column) -> Column:
+        return F.when(at.isNotNull(), trimmed(F.get(cells, at)))
+
+    return let(split_cells(line), lambda cells: F.transform(positions, lambda at: cell(cells, at)))
 
 
 def _unquoted(cell: Column) -> Column:

@@ -6,7 +6,7 @@ import json
 from dataclasses import dataclass
 from typing import Any
 
-from dishlake.integrations.model import Integration, parse_mapping
+from dishlake.integrations.model import Integration
 
 
 @dataclass(frozen=True, eq=False)
@@ -23,16 +23,10 @@ class Definition:
     def mapping_json(self) -> str:
         return json.dumps(self.field_mapping)
 
-    def on_platform(self, platform_id: int, integration_id: int = 0) -> Integration:
-        rules = parse_mapping(self.name, self.mapping_json)
-        return Integration(
-            integration_id,
-            self.name,
-            platform_id,
-            tuple(rules),
-            tuple(rules.values()),
-            tuple(self.target_tables),
-            self.is_active,
+    def on_platform(self, platform_id: int) -> Integration:
+        """The integration for use without registering it; its id is 0."""
+        return Integration.parse(
+            0, self.name, platform_id, self.mapping_json, self.target_tables, self.is_active
         )
 
 

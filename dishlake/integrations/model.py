@@ -3,19 +3,42 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from dishlake.errors import ConfigurationError
 from dishlake.functions.conversions import Conversion, Kind, named_transform, typed_conversion
+from dishlake.schema import INTEGRATIONS
 
 # Mappings become constants of a query plan, so the table of them has to stay small.
 MAX_INTEGRATIONS = 10_000
 
 
+class StatusRule(Enum):
+    """Where an integration's orders get their status from."""
+
+    ALWAYS_ACCEPTED = auto()
+    # The mapped status, or without one, who cancelled and the completion flag.
+    LABEL = auto()
+    PREP_TIME = auto()
+    CANCELLATION_COUNTERS = auto()
+
+
+# The integrations table has no column for these rules; they come with the built-in names.
+_RULES_BY_NAME = {
+    "deliveryplatform1_order_history": {"status_rule": StatusRule.LABEL},
+    "deliveryplatform2_business_segments": {
+        "status_rule": StatusRule.PREP_TIME,
+        "has_separate_time": True,
+    },
+    "deliveryplatform3_total_order": {"status_rule": StatusRule.CANCELLATION_COUNTERS},
+}
+
+
 @dataclass(frozen=True)
 class Default:
     """What an empty cell becomes. The value keeps its JSON type and is not converted."""
@@ -68,36 +91,36 @@ class Integration:
     rules: tuple[Rule, ...]
     target_tables: tuple[str, ...]
     is_active: bool = True
+    status_rule: StatusRule = StatusRule.ALWAYS_ACCEPTED
+    # The target ``order_time`` holds the time of day that belongs to ``order_datetime``.
+    has_separate_time: bool = False
 
     @classmethod
-    def from_row(cls, row: Row) -> Integration:
-        mapping = parse_mapping(row.integration_name, row.field_mapping)
-        return cls(
-            row.integration_id,
-            row.integration_name,
-            row.platform_id,
-            tuple(mapping),
-            tuple(mapping.values()),
-            tuple(row.target_tables),
-            is_active=row.is_active is True,
-        )
-
-
-def parse_mapping(name: str, field_mapping: str) -> dict[str, Rule]:
-    """The rule of each header in a JSON field mapping, in the mapping's order."""
-    try:
-        entries = json.loads(field_mapping)
-        return {header: Rule.from_json(entry) for header, entry in entries.items()}
-    except (ValueError, KeyError, TypeError, AttributeError) as error:
-        raise ConfigurationError(f"integration {name!r} has a malformed field mapping") from error
+    def parse(
+        cls,
+        integration_id: int,
+        name: str,
+        platform_id: int,
+        field_mapping: str,
+        target_tables: Sequence[str],
+        is_active: bool | None,
+    ) -> Integration:
+        """From the columns of the integrations table, with the mapping as JSON."""
+        try:
+            entries = json.loads(field_mapping)
+            rules = tuple(map(Rule.from_json, entries.values()))
+        except (ValueError, KeyError, TypeError, AttributeError) as error:
+            raise ConfigurationError(f"the field mapping of {name!r} is malformed") from error
+        layout = (tuple(entries), rules, tuple(target_tables), bool(is_active))
+        return cls(integration_id, name, platform_id, *layout, **_RULES_BY_NAME.get(name, {}))
 
 
 def collect_integrations(table: DataFrame) -> tuple[Integration, ...]:
     """Every row of the integrations table, by id."""
-    rows = table.take(MAX_INTEGRATIONS + 1)
+    rows = table.select(*INTEGRATIONS.columns).drop("created_at").take(MAX_INTEGRATIONS + 1)
     if len(rows) > MAX_INTEGRATIONS:
         raise ConfigurationError(f"more than {MAX_INTEGRATIONS} integrations are registered")
-    return tuple(map(Integration.from_row, sorted(rows, key=lambda row: row.integration_id)))
+    return tuple(Integration.parse(*row) for row in sorted(rows))
 
 
 def active_integrations(table: DataFrame) -> tuple[Integration, ...]:

@@ -7,13 +7,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.functions.expressions import present
 from dishlake.functions.times import day_of
 
 
 def orders_per_day(orders: DataFrame) -> DataFrame:
     """``order_count`` per ``restaurant_id`` and ``order_date``; untimed orders are left out."""
     return (
-        orders.dropna(subset="order_datetime")
+        orders.where(present("order_datetime"))
         .groupBy("restaurant_id", day_of("order_datetime").alias("order_date"))
         .agg(F.count("*").alias("order_count"))
     )
@@ -36,7 +37,9 @@ def forecast_demand(
     levels = history.groupBy("restaurant_id").agg(weekly_orders.alias("weekly_orders"))
 
     weekday = F.weekday("order_date")
-    on_weekday = (F.sum(F.when(weekday == day, F.col("order_count")).otherwise(0)) for day in range(7))
+    on_weekday = (
+        F.sum(F.when(weekday == day, F.col("order_count")).otherwise(0)) for day in range(7)
+    )
     shares = F.array(*((count + 1) / (F.sum("order_count") + 7) for count in on_weekday))
     horizon = F.array(*(F.lit(first_day + timedelta(days=ahead)) for ahead in range(days)))
     forecast = F.col("weekly_orders") * F.get(history.agg(shares).scalar(), weekday)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.functions.expressions import present
 from dishlake.functions.measures import is_failed, or_zero
 from dishlake.models.terms import TermRegression, clipped
 from dishlake.sources.scratch import Scratch
@@ -33,12 +34,14 @@ class OrderModel:
         cls, orders: DataFrame, label: Column, highest: float, prior_orders: int, scratch: Scratch
     ) -> OrderModel:
         """A restaurant's record counts half once it has ``prior_orders`` orders."""
-        labelled = orders.withColumn("label", label.cast("double")).dropna(subset="label")
+        labelled = orders.withColumn("label", label.cast("double")).where(present("label"))
         described = labelled.withColumns(_circumstances())
         cells = described.groupBy("platform_id", *_circumstances()).agg(
             F.avg("label").alias("label"), F.count("*").alias("weight")
         )
-        circumstances = TermRegression.fit(_with_terms(cells), scratch, _VOCABULARY_SIZE, _PRIOR_ROWS)
+        circumstances = TermRegression.fit(
+            _with_terms(cells), scratch, _VOCABULARY_SIZE, _PRIOR_ROWS
+        )
         offset = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + prior_orders)
         explained = circumstances.predict(_with_terms(described))
         offsets = explained.groupBy("restaurant_id").agg(offset.alias("restaurant_offset"))
@@ -54,7 +57,7 @@ class OrderModel:
 
 
 def fit_failure_model(orders: DataFrame, scratch: Scratch) -> OrderModel:
-    """The probability of a rejection or cancellation. Failures are rare, so a record builds slowly."""
+    """The chance of a rejection or cancellation. Failures are rare, so a record builds slowly."""
     return OrderModel.fit(orders, is_failed(), highest=1, prior_orders=10, scratch=scratch)
 
 

@@ -37,4 +37,6 @@ class ReviewModel:
 
 def _with_terms(ratings: DataFrame) -> DataFrame:
     text = F.lower(F.coalesce("review_comment", F.lit("")))
-    return ratings.withColumn("terms", F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0)))
+    return ratings.withColumn(
+        "terms", F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))
+    )

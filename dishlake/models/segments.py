@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.concurrency import run_together
+from dishlake.functions.expressions import present
 from dishlake.functions.measures import is_failed, mean
 from dishlake.sources.scratch import Scratch
 
@@ -27,7 +28,7 @@ def trading_profiles(orders: DataFrame, min_orders: int = 5) -> DataFrame:
 
     hour = F.hour("order_datetime")
     profiles = (
-        orders.dropna(subset=["order_value", "order_datetime"])
+        orders.where(present("order_value", "order_datetime"))
         .groupBy("restaurant_id")
         .agg(
             F.count("*").alias("order_count"),

@@ -24,7 +24,7 @@ class TermRegression:
     def fit(
         cls, examples: DataFrame, scratch: Scratch, vocabulary_size: int, prior_rows: float
     ) -> TermRegression:
-        """Learn from rows of distinct ``terms``, the mean ``label`` and the ``weight`` they stand for.
+        """Learn from rows of distinct ``terms``, with their mean ``label`` and their ``weight``.
 
         The normal equations are summed in one pass, so the cost does not depend on convergence.
         Each weight is held towards 0 as if by ``prior_rows`` rows that show no effect.

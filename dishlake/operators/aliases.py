@@ -1,27 +1,15 @@
-"""Find restaurant names that may belong together, for a person to look at."""
+"""Group restaurant names that shared external ids link, to show up renames and mix-ups."""
 
 from __future__ import annotations
 
-import unicodedata
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.frames import join_per_key
+from dishlake.functions.expressions import present
 from dishlake.operators.components import TASK_EDGES, alias_labels
-from dishlake.schema import MAX_LENGTH
 from dishlake.sources.scratch import Scratch
 
-# How a new name can differ from a stored one, from the most to the least certain.
-MATCH_KINDS = ("formatting", "word_order", "typo", "added_words")
-
-_MIN_TYPO_LENGTH = 6
-_MAX_ADDED_WORDS = 2
-_ACCENTED = "".join(
-    letter for letter in map(chr, range(0xC0, 0x250)) if unicodedata.normalize("NFD", letter) != letter
-)
-_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
-
 
 def alias_groups(pairs: DataFrame, scratch: Scratch, task_edges: int = TASK_EDGES) -> DataFrame:
     """Group one platform's ``restaurant_name`` values that any chain of ``external_id`` links.
@@ -29,8 +17,8 @@ def alias_groups(pairs: DataFrame, scratch: Scratch, task_edges: int = TASK_EDGE
     Each name gets its group's smallest name and the group's numbers of names and external ids.
     """
     distinct = pairs.select("restaurant_name", "external_id").toDF("node", "link").distinct()
-    links = scratch.keep(distinct.dropna(subset="node"), "links")
-    labels = alias_labels(links.dropna(), scratch, task_edges)
+    links = scratch.keep(distinct.where(present("node")), "links")
+    labels = alias_labels(links.where(present("link")), scratch, task_edges)
     labelled = links.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     labelled = scratch.keep(labelled, "labelled")
     groups = labelled.groupBy("label").agg(
@@ -39,114 +27,4 @@ def alias_groups(pairs: DataFrame, scratch: Scratch, task_edges: int = TASK_EDGE
         F.count_distinct("link").alias("external_id_count"),
     )
     names = labelled.select(F.col("node").alias("restaurant_name"), "label").distinct()
-    return names.join(groups, "label").drop("label")
-
-
-def suggest_respellings(incoming: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """For each new ``restaurant_name`` of a platform, the stored one that it most likely respells.
-
-    Both sides are expanded into signatures that are equal only if two names differ in one of the
-    ``MATCH_KINDS``. Every stored name under a signature matches equally well, so the oldest stands
-    for them all and the join gives at most one row per signature, never all pairs.
-    """
-    name_key = ["platform_id", "restaurant_name"]
-    storable = F.length("restaurant_name").between(1, MAX_LENGTH["restaurant_name"])
-    counted = incoming.where(storable).groupBy(*name_key).agg(F.count("*").alias("feed_rows"))
-    new = _with_words(counted.join(restaurants, name_key, "left_anti"))
-    stored = _with_words(restaurants.where(storable))
-
-    stems = _stems(new).join(_branch_words(stored), "added", "left_anti")
-    probes = (
-        _signatures(new, typo=_swaps())
-        .unionByName(stems.drop("added").withColumn("kind", F.lit(_kind("added_words"))))
-        .withColumnRenamed("restaurant_name", "new_name")
-    )
-    oldest = (
-        _signatures(stored, typo=F.array("letters"), added_words=F.array(_phrase("words")))
-        .groupBy("platform_id", "kind", "signature")
-        .agg(F.min("restaurant_id").alias("restaurant_id"))
-    )
-    best = (
-        probes.join(oldest, ["platform_id", "kind", "signature"])
-        .groupBy("platform_id", "new_name", "feed_rows")
-        .agg(F.min(F.struct("kind", "restaurant_id")).alias("best"))
-        .select("platform_id", "new_name", "feed_rows", "best.*")
-    )
-    new_name, stored_name = F.lower("new_name"), F.lower("restaurant_name")
-    distance = F.levenshtein(new_name, stored_name) / F.greatest(F.length(new_name), F.length(stored_name))
-    return best.join(restaurants.drop("platform_id"), "restaurant_id").select(
-        "platform_id",
-        "new_name",
-        "feed_rows",
-        "restaurant_id",
-        F.col("restaurant_name").alias("stored_name"),
-        F.get(F.lit(list(MATCH_KINDS)), F.col("kind")).alias("match_kind"),
-        (1 - distance).alias("similarity"),
-    )
-
-
-def _kind(name: str) -> int:
-    return MATCH_KINDS.index(name)
-
-
-def _phrase(words: Column | str) -> Column:
-    return F.array_join(words, " ")
-
-
-def _with_words(names: DataFrame) -> DataFrame:
-    """Add the name's ``words`` and ``letters``, without case, accents or punctuation."""
-    plain = F.translate(F.lower("restaurant_name"), _ACCENTED, _UNACCENTED)
-    spelt_out = F.replace(F.regexp_replace(plain, r"['’\u0300-\u036f]", ""), F.lit("&"), F.lit(" and "))
-    worded = names.withColumn("words", F.regexp_extract_all(spelt_out, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-    return worded.withColumn("letters", F.array_join("words", "")).where(F.col("letters") != "")
-
-
-def _at_each_place(edit: Callable[[Column, Column], Column]) -> Column:
-    """The letters with ``edit(head, tail)`` applied at every place where they can be cut in two."""
-    letters = F.col("letters")
-    places = F.sequence(F.lit(0), F.length(letters))
-    return F.transform(places, lambda at: edit(F.left(letters, at), F.substr(letters, at + 1)))
-
-
-def _swaps() -> Column:
-    return _at_each_place(lambda head, tail: F.concat(head, F.regexp_replace(tail, r"^(\D)(\D)", "$2$1")))
-
-
-def _signatures(names: DataFrame, typo: Column, added_words: Column | None = None) -> DataFrame:
-    """One row per name, ``kind`` and ``signature``.
-
-    Two names are a letter apart if putting a wildcard in place of a letter, or between two, makes
-    them equal. Digits get no wildcard, as they number branches.
-    """
-    wildcard = F.lit("*")
-    typos = F.concat(
-        _at_each_place(lambda head, tail: F.concat(head, wildcard, tail)),
-        _at_each_place(lambda head, tail: F.concat(head, F.regexp_replace(tail, r"^\D", "*"))),
-        typo,
-    )
-    by_kind = {
-        "formatting": F.array("letters"),
-        "word_order": F.array(_phrase(F.sort_array("words"))),
-        "typo": F.when(F.length("letters") >= _MIN_TYPO_LENGTH, typos),
-        "added_words": F.lit(None) if added_words is None else added_words,
-    }
-    listed = F.posexplode(F.array(*(by_kind[kind] for kind in MATCH_KINDS))).alias("kind", "listed")
-    return names.select("*", listed).withColumn("signature", F.explode("listed")).drop("listed")
-
-
-def _stems(names: DataFrame) -> DataFrame:
-    """Each name without its last words as ``signature``, with the words that were ``added``."""
-    kept = F.size("words") - F.col("dropped")
-    return (
-        names.withColumn("dropped", F.explode(F.sequence(F.lit(1), F.lit(_MAX_ADDED_WORDS))))
-        .where(kept >= 2)
-        .withColumn("signature", _phrase(F.slice("words", 1, kept)))
-        .withColumn("added", _phrase(F.slice("words", kept + 1, F.col("dropped"))))
-        .drop("dropped")
-    )
-
-
-def _branch_words(stored: DataFrame) -> DataFrame:
-    """Endings that tell stored restaurants apart. A name that gains one is another branch."""
-    whole = stored.select("platform_id", _phrase("words").alias("signature")).distinct()
-    return _stems(stored).join(whole, whole.columns, "left_semi").select("added").distinct()
+    return join_per_key(names, groups, "label").drop("label")

@@ -30,7 +30,7 @@ def opened_jobs(files: DataFrame, started_at: Column) -> DataFrame:
 def job_results(files: DataFrame) -> DataFrame:
     """The update that closes each attempted file's job: its counters, or else its first error.
 
-    Every loaded line counts as inserted, even if it updated a row; ``error_rows`` are skipped lines.
+    A loaded line counts as inserted even if it updated a row; ``error_rows`` are skipped lines.
     """
     sources = ("total_rows", "processed_rows", "processed_rows", "skipped_rows")
     counters = [

@@ -5,13 +5,14 @@ The integrations are constants of the plan, so binding is a projection and shuff
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.frames import join_per_key
+from dishlake.functions.expressions import json_constant, let
 from dishlake.integrations.model import Integration
 from dishlake.schema import CONTENT_KEY
 
@@ -19,11 +20,6 @@ from dishlake.schema import CONTENT_KEY
 DETECTION_THRESHOLD = 0.7
 
 
-def json_constant(value: Any, kind: str) -> Column:
-    """A nested constant, which the optimizer folds into one literal."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
 def per_integration(
     integrations: Sequence[Integration], value: Callable[[Integration], Any], kind: str
 ) -> Column:
@@ -47,19 +43,22 @@ def best_match(
         for rank, each in enumerate(candidates)
     ]
 
-    def scored(layout: Column) -> Column:
-        score = F.size(F.array_intersect(layout["headers"], "headers")) / F.size(layout["headers"])
+    def scored(layout: Column, headers: Column) -> Column:
+        score = F.size(F.array_intersect(layout["headers"], headers)) / F.size(layout["headers"])
         fields = (layout[name].alias(name) for name in ("preference", "integration_id"))
         return F.when(score > threshold, F.struct(score.alias("score"), *fields))
 
     kind = "array<struct<integration_id:bigint,preference:int,headers:array<string>>>"
-    return F.array_max(F.transform(json_constant(layouts, kind), scored))
+    known = json_constant(layouts, kind)
+    return F.array_max(let("headers", lambda own: F.transform(known, lambda it: scored(it, own))))
 
 
 def requested_id(integrations: Sequence[Integration]) -> Column:
     """The id of the integration with exactly the ``requested_integration`` name, or null."""
     ids = {each.name: each.integration_id for each in integrations}
-    return F.try_element_at(json_constant(ids, "map<string,bigint>"), F.col("requested_integration"))
+    return F.try_element_at(
+        json_constant(ids, "map<string,bigint>"), F.col("requested_integration")
+    )
 
 
 def is_requested() -> Column:
@@ -108,7 +107,7 @@ def files_to_load(bound: DataFrame, ledger: DataFrame) -> DataFrame:
 def with_first_copy(files: DataFrame) -> DataFrame:
     """Add ``first_file_id``, the earliest file with the same bytes."""
     firsts = files.groupBy("file_hash").agg(F.min("file_id").alias("first_file_id"))
-    return files.join(firsts, "file_hash")
+    return join_per_key(files, firsts, "file_hash")
 
 
 def header_drift(bound: DataFrame, integrations: Sequence[Integration]) -> DataFrame:

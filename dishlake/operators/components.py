@@ -8,14 +8,18 @@ with very many neighbours out of any single task.
 
 from __future__ import annotations
 
+import sys
+
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.operators import identity_tasks
+from dishlake.frames import join_per_key
 from dishlake.sources.scratch import Scratch
 
-cloudpickle.register_pickle_by_value(identity_tasks)
+# Tasks get these functions with their code, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Once no more edges than this are left, one task finishes sooner than another pass would.
 TASK_EDGES = 250_000
@@ -24,7 +28,7 @@ TASK_EDGES = 250_000
 def connected_components(
     edges: DataFrame, scratch: Scratch, task_edges: int = TASK_EDGES
 ) -> DataFrame:
-    """Each ``node`` of the text edges ``left``-``right``, with one node of its component as ``label``."""
+    """Each ``node`` of the text columns ``left`` and ``right``, with its component's ``label``."""
     edges, edge_count = scratch.keep_counted(_simplified(edges), "edges")
     contractions = []
     while edge_count > task_edges:
@@ -32,7 +36,7 @@ def connected_components(
         contractions.append(leaders)
         edges, edge_count = scratch.keep_counted(_contracted(edges, leaders), "edges")
 
-    labels = edges.groupBy().applyInArrow(identity_tasks.label_components, "node string, label string")
+    labels = edges.groupBy().applyInArrow(_union_find, "node string, label string")
     for leaders in reversed(contractions):
         onward = labels.toDF("label", "final")
         composed = leaders.join(onward, "label", "left")
@@ -47,7 +51,7 @@ def alias_labels(links: DataFrame, scratch: Scratch, task_edges: int = TASK_EDGE
     never more than the rows.
     """
     hubs = links.groupBy("link").agg(F.min("node").alias("right"))
-    edges = links.join(hubs, "link").select(F.col("node").alias("left"), "right")
+    edges = join_per_key(links, hubs, "link").select(F.col("node").alias("left"), "right")
     return connected_components(edges, scratch, task_edges)
 
 
@@ -69,5 +73,20 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("left", "right"):
-        edges = edges.join(leaders.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
+        labelled = edges.join(leaders.toDF(end, "label"), end)
+        edges = labelled.drop(end).withColumnRenamed("label", end)
     return _simplified(edges)
+
+
+def _union_find(edges: pa.Table) -> pa.Table:
+    parents: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[node]
+        return node
+
+    for left, right in zip(edges["left"].to_pylist(), edges["right"].to_pylist()):
+        parents[root(left)] = root(right)
+    return pa.table({"node": list(parents), "label": [root(node) for node in parents]})

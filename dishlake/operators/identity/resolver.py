@@ -1,8 +1,4 @@
-"""Give each incoming row its restaurant, as if the rows were applied one by one in load order.
-
-Within its platform, a row matches the restaurant that has its external id, which takes the row's
-name; else the restaurant that has its name, which takes its external id; else a new one. A rename
-onto a name in use is a *name conflict* and changes nothing.
+"""Resolve the restaurants of a batch.
 
 For most names the order makes no difference, and an aggregate and a join resolve them. Only
 *contested* names, which have several external ids or share one, are replayed in order.
@@ -10,21 +6,23 @@ For most names the order makes no difference, and an aggregate and a join resolv
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.operators.identity_tasks import BY_EXTERNAL_ID, BY_NAME, INSERTED
-from dishlake.operators.outcomes import Attempts, OnError, before_stop
-from dishlake.operators.replay import NAME_KEY, SLICE_ROWS, History, Replay
+from dishlake.concurrency import run_together
+from dishlake.frames import join_per_key
+from dishlake.functions.expressions import present
+from dishlake.functions.times import utc_now
+from dishlake.operators.identity import EXTERNAL_KEY, NAME_KEY, PAIR, RESTAURANT
+from dishlake.operators.identity.replay import SLICE_ROWS, History, Replay
+from dishlake.operators.identity.slices import BY_EXTERNAL_ID, BY_NAME, INSERTED
+from dishlake.operators.outcomes import Attempts, OnError, effective_lines
 from dishlake.schema import RESTAURANTS
 from dishlake.sources.scratch import Scratch
 from dishlake.sources.tables import highest_id
 
-_EXTERNAL_KEY = ["platform_id", "external_id"]
-_PAIR = [*NAME_KEY, "external_id"]
-
 
 @dataclass(frozen=True)
 class Resolution:
@@ -42,14 +40,14 @@ class Resolution:
 
     def assign(self, staged: DataFrame) -> DataFrame:
         """The staged rows that took effect, each with its ``restaurant_id``."""
-        return staged.join(self.assignments.select("seq", "restaurant_id").dropna(), "seq")
+        return staged.join(self.assignments.where(present("restaurant_id")).drop("action"), "seq")
 
-    def merged(self, stored: DataFrame, created_at: Column) -> DataFrame:
+    def merged(self, stored: DataFrame) -> DataFrame:
         """The stored restaurants with the changes applied."""
         stamps = stored.select("restaurant_id", "created_at")
         is_new = F.col("restaurant_id") > self.id_base
         changed = self.changes.join(stamps, "restaurant_id", "left").withColumn(
-            "created_at", F.when(is_new, created_at).otherwise(F.col("created_at"))
+            "created_at", F.when(is_new, utc_now()).otherwise(F.col("created_at"))
         )
         return stored.join(self.changes, "restaurant_id", "left_anti").unionByName(changed)
 
@@ -71,22 +69,33 @@ class RestaurantResolver:
 
     def resolve(self, mentions: DataFrame) -> Resolution:
         """Resolve rows that stand alone: a conflict affects only its own row."""
-        contested = self._contested_names(mentions)
-        history = self._replay(mentions, contested, attempts=None)
-        return _joined(self.resolve_uncontested(mentions, contested), history)
+        contested, count = self._contested_rows(mentions)
+        rest, history = run_together(
+            self._scratch.spark,
+            lambda: self.resolve_uncontested(mentions, contested),
+            lambda: self._replay(contested, count, attempts=None),
+        )
+        return _joined(rest, history)
 
-    def resolve_files(self, mentions: DataFrame, attempts: Attempts) -> tuple[Resolution, DataFrame]:
+    def resolve_files(
+        self, mentions: DataFrame, attempts: Attempts
+    ) -> tuple[Resolution, DataFrame]:
         """Resolve the lines of files, each with its ``file_id``; also return the judged files.
 
         The two belong together: a conflict can fail a file, whose later lines then rename nobody.
         """
         if attempts.on_error is OnError.QUARANTINE:
             judged = self._scratch.keep(attempts.judge(), "judged-files")
-            return self.resolve(_effective(mentions, judged)), judged
-        contested = self._contested_names(mentions)
-        history = self._replay(mentions, contested, attempts)
+            return self.resolve(effective_lines(mentions, judged)), judged
+        (contested, count), files = run_together(
+            self._scratch.spark,
+            lambda: self._contested_rows(mentions),
+            lambda: self._scratch.keep(attempts.files, "attempts"),
+        )
+        attempts = replace(attempts, files=files)
+        history = self._replay(contested, count, attempts)
         judged = self._scratch.keep(attempts.judge(history.conflicts), "judged-files")
-        rest = self.resolve_uncontested(_effective(mentions, judged), contested)
+        rest = self.resolve_uncontested(effective_lines(mentions, judged), contested)
         return _joined(rest, history), judged
 
     def resolve_uncontested(
@@ -95,7 +104,7 @@ class RestaurantResolver:
         """Resolve all names but the contested ones. For rows without external ids, that is all."""
         names = self._name_summary(mentions)
         if contested is not None:
-            names = names.join(contested, NAME_KEY, "left_anti")
+            names = names.join(contested.select(*NAME_KEY).distinct(), NAME_KEY, "left_anti")
         names = self._scratch.keep(names, "uncontested-names")
 
         is_new = F.col("restaurant_id") > self._id_base
@@ -109,13 +118,14 @@ class RestaurantResolver:
             "seq", action.alias("action"), "restaurant_id"
         )
         gains_id = F.col("stored_external_id").isNull() & F.col("external_id").isNotNull()
-        changes = names.where(is_new | gains_id).select(*_PAIR, "restaurant_id")
+        changes = names.where(is_new | gains_id).select(*RESTAURANT)
         none = mentions.select(F.lit(None).cast("bigint").alias("file_id"), "seq").limit(0)
         return Resolution(assignments, none, changes, self._id_base)
 
     def _name_summary(self, mentions: DataFrame) -> DataFrame:
-        """Per name: its restaurant, its first row, and its external id with the first row of that."""
-        pairs = mentions.groupBy(*_PAIR).agg(F.min("seq").alias("seq"))
+        """Per name: its restaurant, its external id, its first row and its first with that id."""
+        restaurant_id = F.coalesce(F.min("restaurant_id"), F.min("seq") + self._id_base)
+        pairs = mentions.groupBy(*PAIR).agg(F.min("seq").alias("seq"))
         stored = self._stored.select(
             *NAME_KEY, "restaurant_id", F.col("external_id").alias("stored_external_id")
         )
@@ -123,7 +133,7 @@ class RestaurantResolver:
             pairs.unionByName(stored, allowMissingColumns=True)
             .groupBy(*NAME_KEY)
             .agg(
-                F.coalesce(F.min("restaurant_id"), F.min("seq") + self._id_base).alias("restaurant_id"),
+                restaurant_id.alias("restaurant_id"),
                 F.min("seq").alias("first_seq"),
                 F.min(F.when(F.col("external_id").isNotNull(), F.col("seq"))).alias("linked_seq"),
                 F.max("external_id").alias("external_id"),
@@ -132,23 +142,23 @@ class RestaurantResolver:
             .where(F.col("first_seq").isNotNull())
         )
 
-    def _contested_names(self, mentions: DataFrame) -> DataFrame:
-        pairs = mentions.select(*_PAIR).unionByName(self._stored.select(*_PAIR)).dropna().distinct()
-
-        def repeated(key: list[str]) -> DataFrame:
-            return pairs.groupBy(*key).count().where(F.col("count") > 1).select(*key)
-
-        sharing = pairs.join(repeated(_EXTERNAL_KEY), _EXTERNAL_KEY, "left_semi").select(*NAME_KEY)
-        return self._scratch.keep(sharing.union(repeated(NAME_KEY)).distinct(), "contested-names")
-
-    def _replay(self, mentions: DataFrame, contested: DataFrame, attempts: Attempts | None) -> History:
-        replay = Replay(self._stored, self._id_base, self._scratch, attempts, self._slice_rows)
-        return replay.run(mentions.join(contested, NAME_KEY, "left_semi"))
-
-
-def _effective(mentions: DataFrame, judged: DataFrame) -> DataFrame:
-    stops = judged.select("file_id", "stop_seq").dropna()
-    return mentions.join(stops, "file_id", "left").where(before_stop()).drop("stop_seq")
+    def _contested_rows(self, mentions: DataFrame) -> tuple[DataFrame, int]:
+        """The mentions and the stored restaurants that have a contested name, and their number."""
+        stored = self._stored.select(*RESTAURANT)
+        rows = mentions.unionByName(stored, allowMissingColumns=True)
+        pairs = rows.select(*PAIR).where(present(*PAIR)).distinct()
+        names_per_id = pairs.groupBy(*EXTERNAL_KEY).count()
+        linked = join_per_key(pairs, names_per_id, EXTERNAL_KEY)
+        # A name reaches only itself if it has one external id and is alone in having it.
+        reach = linked.groupBy(*NAME_KEY).agg(F.sum("count").alias("reach"))
+        contested = join_per_key(rows, reach.where(F.col("reach") > 1).drop("reach"), NAME_KEY)
+        return self._scratch.keep_counted(contested, "contested")
+
+    def _replay(self, contested: DataFrame, count: int, attempts: Attempts | None) -> History:
+        is_stored = F.col("seq").isNull()
+        stored = contested.where(is_stored).select(*RESTAURANT)
+        replay = Replay(stored, self._id_base, self._scratch, attempts, self._slice_rows)
+        return replay.run(contested.where(~is_stored).drop("restaurant_id"), count)
 
 
 def _joined(uncontested: Resolution, history: History) -> Resolution:

@@ -7,7 +7,8 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.operators.partitioning import union_all
+from dishlake.frames import join_per_key, union_all
+from dishlake.functions.expressions import present
 from dishlake.schema import (
     CONTENT_KEY,
     FILE_LEDGER,
@@ -57,12 +58,12 @@ def _orphans(tables: Mapping[Table, DataFrame]) -> Iterator[tuple[Table, str, Da
         for parent in PARENT_TABLES:
             column = parent.id_column
             if column in table.columns[1:]:
-                pointing = rows.dropna(subset=column)
+                pointing = rows.where(present(column))
                 yield table, column, pointing.join(tables[parent], column, "left_anti")
 
 
 def _clashes(tables: Mapping[Table, DataFrame]) -> Iterator[tuple[Table, str, DataFrame]]:
     for table, rule, key in UNIQUE_KEYS:
-        keyed = tables[table].dropna(subset=key)
+        keyed = tables[table].where(present(*key))
         repeated = keyed.groupBy(*key).count().where(F.col("count") > 1)
-        yield table, rule, keyed.join(repeated, key, "left_semi")
+        yield table, rule, join_per_key(keyed, repeated, key)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.functions.conversions import Conversion, Kind
-from dishlake.functions.csv import header_position, split_cells
+from dishlake.functions.csv import header_positions, pick_cells
 from dishlake.functions.text import trimmed
 from dishlake.integrations.model import Integration, Rule
 from dishlake.operators.binding import per_integration
@@ -99,14 +99,11 @@ class Mapper:
 
         Headers are matched once per file; a line only picks its cells by position.
         """
-        positions = F.transform(self._headers(), lambda h: header_position(F.col("headers"), h))
+        positions = header_positions("headers", self._headers())
         carried = ("file_id", "integration_id", "platform_id", *carried)
         lines = read_lines(files.withColumn("positions", positions), *carried, "positions")
-        picked = F.transform(
-            "positions", lambda at: F.when(at.isNotNull(), trimmed(F.get("split", at)))
-        )
-        split = lines.withColumn("split", split_cells(F.col("raw_line")))
-        return self._filled(split.withColumn("cells", picked).drop("split", "positions"))
+        cells = pick_cells(F.col("raw_line"), "positions")
+        return self._filled(lines.withColumn("cells", cells).drop("positions"))
 
     def map_columns(self, rows: DataFrame, column_by_header: Mapping[str, str]) -> DataFrame:
         """Fill the slots from a table of one integration that has a text column per header."""

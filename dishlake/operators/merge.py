@@ -1,4 +1,4 @@
-"""Merge incoming rows into stored ones by key.
+"""Work out which rows of a table an incoming batch adds or changes.
 
 Incoming rows carry ``seq``, their load order, and every stored column but the id and
 ``created_at``. They are reduced to one row per key before any join, map side first, so a key that
@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.operators.partitioning import union_all
+from dishlake.functions.times import utc_now
 from dishlake.schema import ORDER_KEY, RATING_KEY
+from dishlake.sources.scratch import Scratch
 
 # What a later row for the same order may revise in a rating.
 _REVISABLE = ("rating_value", "review_comment")
@@ -23,64 +24,68 @@ _REVISABLE = ("rating_value", "review_comment")
 def last_per_key(
     rows: DataFrame, key: Sequence[str], values: Sequence[str], order: str, *extras: Column
 ) -> DataFrame:
-    """Per key, the ``values`` of the last row by ``order``, nulls included, and any other aggregates."""
+    """Per key, the ``values`` of the last row by ``order``, nulls included, and any ``extras``."""
     last = F.max_by(F.struct(*values), order).alias("last")
     return rows.groupBy(*key).agg(last, *extras).select("*", "last.*").drop("last")
 
 
-def upsert(
-    stored: DataFrame, incoming: DataFrame, key: list[str], id_base: int, created_at: Column
+def upserted_rows(
+    stored: DataFrame, incoming: DataFrame, key: list[str], id_base: int
 ) -> DataFrame:
-    """The last incoming row of a key replaces all its values. The first stored column is the id."""
+    """The last incoming row of a key gives all its values. The first stored column is the id."""
     id_column = stored.columns[0]
-    values = [name for name in stored.columns[1:] if name not in (*key, "created_at")]
+    values = _payload(stored, *key)
     latest = last_per_key(incoming, key, values, "seq", F.min("seq").alias("seq"))
     identities = stored.select(*key, F.struct(id_column, "created_at").alias("identity"))
-    fresh = F.struct((F.col("seq").cast("bigint") + id_base).alias(id_column), created_at.alias("created_at"))
-    written = (
+    fresh = F.struct(*(each.alias(n) for n, each in _new_identity(id_column, id_base).items()))
+    return (
         latest.join(identities, key, "left")
         .withColumn("identity", F.coalesce("identity", fresh))
         .select(*key, *values, "identity.*")
+        .select(*stored.columns)
     )
-    return stored.join(latest, key, "left_anti").unionByName(written).select(*stored.columns)
 
 
-def merge_orders(
-    stored: DataFrame, incoming: DataFrame, id_base: int, created_at: Column
-) -> DataFrame:
+def upserted_orders(stored: DataFrame, incoming: DataFrame, id_base: int) -> DataFrame:
     """The last write of an order wins, even over a row with a later order time."""
-    return upsert(stored, incoming, ORDER_KEY, id_base, created_at)
+    return upserted_rows(stored, incoming, ORDER_KEY, id_base)
 
 
-def merge_ratings(
-    stored: DataFrame, incoming: DataFrame, id_base: int, created_at: Column
+def upserted_ratings(
+    stored: DataFrame, incoming: DataFrame, id_base: int, scratch: Scratch
 ) -> DataFrame:
     """A rating keeps the restaurant and date of its first write; the last gives score and comment.
 
     A null in the key matches nothing, so a rating without an order id is always added. Such rows
     bypass the joins, where they would all meet in one task.
     """
-    fixed = [c for c in stored.columns if c not in ("rating_id", *RATING_KEY, *_REVISABLE, "created_at")]
     has_key = F.col("platform_order_id").isNotNull() & F.col("rating_type").isNotNull()
-    keyed = (
-        incoming.where(has_key)
-        .groupBy(*RATING_KEY)
-        .agg(
-            F.min_by(F.struct("seq", *fixed), "seq").alias("first"),
-            F.max_by(F.struct(*_REVISABLE), "seq").alias("last"),
-        )
-    )
-    revised = (
-        stored.where(has_key)
-        .join(keyed, RATING_KEY, "left")
-        .withColumn("last", F.coalesce("last", F.struct(*_REVISABLE)))
-        .drop(*_REVISABLE)
-        .select("*", "last.*")
+    fixed = _payload(stored, *RATING_KEY, *_REVISABLE)
+    reduced = incoming.groupBy(*RATING_KEY, F.when(~has_key, F.col("seq")).alias("alone")).agg(
+        F.min_by(F.struct("seq", *fixed), "seq").alias("first"),
+        F.max_by(F.struct(*_REVISABLE), "seq").alias("last"),
     )
-    unseen = keyed.join(stored.where(has_key).select(*RATING_KEY).distinct(), RATING_KEY, "left_anti")
+    ratings = scratch.keep(reduced, "ratings")
+    revised = stored.drop(*_REVISABLE).join(ratings, RATING_KEY).select("*", "last.*")
+    known = stored.where(has_key).select(*RATING_KEY).distinct()
     added = (
-        unseen.select(*RATING_KEY, "first.*", "last.*")
-        .unionByName(incoming.where(~has_key).select(*RATING_KEY, "seq", *fixed, *_REVISABLE))
-        .withColumns({"rating_id": F.col("seq") + id_base, "created_at": created_at})
+        ratings.where(has_key)
+        .join(known, RATING_KEY, "left_anti")
+        .unionByName(ratings.where(~has_key))
+        .select(*RATING_KEY, "first.*", "last.*")
+        .withColumns(_new_identity("rating_id", id_base))
     )
-    return union_all(part.select(*stored.columns) for part in (stored.where(~has_key), revised, added))
+    return revised.select(*stored.columns).union(added.select(*stored.columns))
+
+
+def with_rows_replaced(stored: DataFrame, upserted: DataFrame) -> DataFrame:
+    """The whole table after an upsert, for callers that don't keep it in a warehouse."""
+    return stored.join(upserted, stored.columns[0], "left_anti").unionByName(upserted)
+
+
+def _payload(stored: DataFrame, *excluded: str) -> list[str]:
+    return [name for name in stored.columns[1:] if name not in (*excluded, "created_at")]
+
+
+def _new_identity(id_column: str, id_base: int) -> dict[str, Column]:
+    return {id_column: F.col("seq").cast("bigint") + id_base, "created_at": utc_now()}

@@ -1,4 +1,4 @@
-"""Apply conversions to the text columns of any table: to clean it, to try them out, to profile it."""
+"""Apply conversions to the text columns of any table, to clean it, try them out or profile it."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.frames import spread_if_few_files
 from dishlake.functions.conversions import Conversion, Kind, named_transform
 from dishlake.functions.numbers import integer_text
 from dishlake.functions.text import trimmed
 from dishlake.integrations.model import Integration
 from dishlake.operators.mapping import Mapper
-from dishlake.operators.partitioning import spread_if_few_files
 from dishlake.sources.feeds import Feed
 
 

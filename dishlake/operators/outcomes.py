@@ -8,9 +8,12 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.frames import join_per_key
+from dishlake.functions.expressions import present
 from dishlake.operators import staging
-from dishlake.operators.identity_tasks import NAME_CONFLICT
+from dishlake.operators.identity.slices import NAME_CONFLICT
 from dishlake.schema import CONTENT_KEY
+from dishlake.sources.exports import FIRST_DATA_LINE
 
 EMPTY = "empty"
 UNMATCHED = "unmatched"
@@ -38,57 +41,64 @@ def screen_files(bound: DataFrame, loaded_contents: DataFrame) -> DataFrame:
         .when(F.col("integration_id").isNull(), UNMATCHED)
         .when(F.col("is_loaded"), DUPLICATE)
     )
-    return bound.join(loaded, CONTENT_KEY, "left").select(*bound.columns, outcome.alias("outcome"))
-
-
-def before_stop() -> Column:
-    """The line comes before its file's ``stop_seq``, and so takes effect."""
-    return F.col("stop_seq").isNull() | (F.col("seq") < F.col("stop_seq"))
+    checked = join_per_key(bound, loaded, CONTENT_KEY, "left")
+    return checked.select(*bound.columns, outcome.alias("outcome"))
 
 
 @dataclass(frozen=True)
 class Attempts:
     """The files that a load tries, and the policy by which they fail.
 
-    ``files`` has ``file_id``, ``content`` (equal for copies), ``first_seq`` and ``bad_seq``, the
-    first line that is bad in itself. Name conflicts depend on earlier lines and are found later.
+    ``files`` has ``file_id``, ``content`` (equal for copies), ``first_seq``, and the ``bad_seq``
+    and ``bad_reason`` of the first line that is bad in itself. Name conflicts depend on earlier
+    lines and are found later.
     """
 
     files: DataFrame
     on_error: OnError
 
-    @staticmethod
-    def describe(attempted: DataFrame, lines: DataFrame) -> DataFrame:
-        bad = lines.where(staging.is_bad()).groupBy("file_id").agg(F.min("seq").alias("bad_seq"))
+    @classmethod
+    def of(cls, attempted: DataFrame, lines: DataFrame, on_error: OnError) -> Attempts:
+        failing = lines.where(staging.is_bad() & F.lit(on_error is not OnError.QUARANTINE))
+        reason = F.concat_ws(": ", "verdict", "faulty_columns")
+        first_bad = failing.groupBy("file_id").agg(
+            F.min("seq").alias("bad_seq"), F.min_by(reason, "seq").alias("bad_reason")
+        )
         content = F.concat_ws(":", *CONTENT_KEY).alias("content")
-        return attempted.select("file_id", content, "first_seq").join(bad, "file_id", "left")
+        files = attempted.select("file_id", content, "first_seq")
+        return cls(files.join(first_bad, "file_id", "left"), on_error)
 
     def certain_stops(self) -> DataFrame:
         """Each file's ``stop_seq`` as far as it is known before any restaurant is resolved."""
-        return self.files.select("file_id", "content", self._stop(F.col("bad_seq")).alias("stop_seq"))
+        return self.files.select(
+            "file_id", "content", self._stop(F.col("bad_seq")).alias("stop_seq")
+        )
 
     def judge(self, conflicts: DataFrame | None = None) -> DataFrame:
-        """Each file's ``outcome``, its failing ``error_seq`` and the ``stop_seq`` of its effects.
+        """Each file's ``outcome``, the ``stop_seq`` of its effects, and its error if it fails.
 
         Copies are tried in turn until one completes; only those after it are duplicates.
         """
-        if self.on_error is OnError.QUARANTINE:
-            files = self.files.withColumn("error_seq", F.lit(None).cast("bigint"))
-        else:
+        files = self.files.withColumn("error_seq", F.col("bad_seq"))
+        if conflicts is not None:
             firsts = conflicts.groupBy("file_id").agg(F.min("seq").alias("conflict_seq"))
-            files = self.files.join(firsts, "file_id", "left")
+            files = files.join(firsts, "file_id", "left")
             files = files.withColumn("error_seq", F.least("bad_seq", "conflict_seq"))
         is_sound = F.col("error_seq").isNull()
         winners = files.where(is_sound).groupBy("content").agg(F.min("file_id").alias("winner"))
         is_duplicate = F.col("file_id") > F.col("winner")
         outcome = F.when(is_duplicate, DUPLICATE).when(is_sound, COMPLETED).otherwise(FAILED)
         stop = F.when(is_duplicate, F.col("first_seq")).otherwise(self._stop(F.col("error_seq")))
-        return files.join(winners, "content", "left").select(
+        line = F.when(outcome == FAILED, F.col("error_seq") - F.col("first_seq") + FIRST_DATA_LINE)
+        is_bad_line = F.col("error_seq") == F.col("bad_seq")
+        reason = F.when(is_bad_line, F.col("bad_reason")).otherwise(NAME_CONFLICT)
+        return join_per_key(files, winners, "content", "left").select(
             "file_id",
             "content",
             outcome.alias("outcome"),
-            F.when(outcome == FAILED, F.col("error_seq")).alias("error_seq"),
             stop.alias("stop_seq"),
+            line.alias("error_line"),
+            F.concat(F.lit("line "), line, F.lit(": "), reason).alias("error_message"),
         )
 
     def _stop(self, error_seq: Column) -> Column:
@@ -97,50 +107,37 @@ class Attempts:
         return error_seq
 
 
-def fault() -> Column:
-    """Why a line that is known not to load doesn't: a sound line can only be a name conflict."""
-    return F.when(staging.is_bad(), F.col("verdict")).otherwise(NAME_CONFLICT)
+def effective_lines(lines: DataFrame, judged: DataFrame) -> DataFrame:
+    """The lines before their file's ``stop_seq``. Only the few files that have one are joined."""
+    stops = judged.select("file_id", "stop_seq").where(present("stop_seq"))
+    is_before = F.col("stop_seq").isNull() | (F.col("seq") < F.col("stop_seq"))
+    return join_per_key(lines, stops, "file_id", "left").where(is_before).drop("stop_seq")
 
 
 def rejected_rows(staged: DataFrame, conflicts: DataFrame) -> DataFrame:
     """The staged rows that are bad or in conflict, with their ``reason``."""
+    bad = staged.where(staging.is_bad()).withColumn("reason", F.col("verdict"))
     conflicting = staged.join(conflicts, "seq", "left_semi")
-    return staged.where(staging.is_bad()).unionByName(conflicting).withColumn("reason", fault())
+    return bad.unionByName(conflicting.withColumn("reason", F.lit(NAME_CONFLICT)))
 
 
-def tally_files(lines: DataFrame, judged: DataFrame, conflicts: DataFrame) -> DataFrame:
-    """Per attempted file: its outcome, the lines loaded, skipped and set aside, and its error."""
-    is_error = F.col("seq") == F.col("error_seq")
-    message = F.concat_ws(
-        ": ", F.format_string("line %d", "line_no"), fault(), F.col("faulty_columns")
-    )
-    placed = lines.join(judged, "file_id")
-    errors = placed.where(is_error).select(
-        "file_id", F.col("line_no").alias("error_line"), message.alias("error_message")
+def count_lines(lines: DataFrame, judged: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """Per file that had any effect: the lines that were loaded, skipped and set aside.
+
+    A conflict counts only if it did not stop its file, and then moves a line that is loadable
+    in itself among those set aside.
+    """
+    verdict = F.col("verdict")
+    verdicts = lines.select("file_id", "seq", verdict).unionByName(
+        conflicts.withColumn("verdict", F.lit(NAME_CONFLICT))
     )
-    counts = (
-        placed.where(before_stop())
+    in_conflict = F.count_if(verdict == NAME_CONFLICT)
+    return (
+        effective_lines(verdicts, judged)
         .groupBy("file_id")
         .agg(
-            F.count_if(staging.is_loadable()).alias("loadable"),
-            F.count_if(F.col("verdict") == staging.SKIPPED).alias("skipped_rows"),
-            F.count_if(staging.is_bad()).alias("bad"),
-        )
-    )
-    # A conflict outlives its file's completion only if it was set aside.
-    set_aside = F.when(F.col("outcome") == COMPLETED, F.col("conflicts")).otherwise(0)
-    return (
-        judged.join(counts, "file_id", "left")
-        .join(conflicts.groupBy("file_id").agg(F.count("*").alias("conflicts")), "file_id", "left")
-        .join(errors, "file_id", "left")
-        .fillna(0, ["loadable", "skipped_rows", "bad", "conflicts"])
-        .select(
-            "file_id",
-            "outcome",
-            (F.col("loadable") - set_aside).alias("processed_rows"),
-            "skipped_rows",
-            (F.col("bad") + set_aside).alias("quarantined_rows"),
-            "error_line",
-            "error_message",
+            (F.count_if(staging.is_loadable()) - in_conflict).alias("processed_rows"),
+            F.count_if(verdict == staging.SKIPPED).alias("skipped_rows"),
+            (F.count_if(staging.is_bad()) + in_conflict).alias("quarantined_rows"),
         )
     )

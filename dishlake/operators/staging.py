@@ -16,14 +16,13 @@ from functools import lru_cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.frames import computed_once, spread_if_few_files
 from dishlake.functions import statuses
 from dishlake.functions.conversions import Kind
 from dishlake.functions.text import empty_to_null, fill_blank
 from dishlake.functions.times import at_time_of_day
-from dishlake.integrations import builtin
-from dishlake.integrations.model import Integration
+from dishlake.integrations.model import Integration, StatusRule
 from dishlake.operators.mapping import Mapper
-from dishlake.operators.partitioning import computed_once, spread_if_few_files
 from dishlake.schema import (
     DEFAULT_CURRENCY,
     DEFAULT_DELIVERY_TYPE,
@@ -73,7 +72,7 @@ def stage_feed(rows: DataFrame, feed: Feed, integration: Integration) -> DataFra
 def for_storage(staged: DataFrame) -> DataFrame:
     """Staged rows as a load needs them: routed, and with the warehouse's number types.
 
-    Money and ratings are rounded half away from zero. ``faulty_columns`` tells what makes a row bad.
+    Money and ratings are rounded half away from zero. ``faulty_columns`` says why a row is bad.
     """
     types = {**{name: ORDER_VALUES[name] for name in _ORDER_NUMBERS}, "rating_value": STARS}
     faults = F.array_join(F.coalesce("violations", "unreadable_targets"), ", ")
@@ -151,18 +150,18 @@ def _candidate_values(mapper: Mapper) -> dict[str, Column]:
     }
 
 
-def _platform1_status(mapper: Mapper) -> Column:
+def _labelled_status(mapper: Mapper) -> Column:
     fallback = statuses.status_from_canceller(
         mapper.value("cancelled_by", Kind.TEXT), mapper.value("completed_flag", Kind.BOOLEAN)
     )
     return F.coalesce(empty_to_null(mapper.value("order_status", Kind.TEXT)), fallback)
 
 
-def _platform2_status(mapper: Mapper) -> Column:
+def _prep_time_status(mapper: Mapper) -> Column:
     return statuses.status_from_prep_time(mapper.value("prep_time_minutes", Kind.NUMBER))
 
 
-def _platform3_status(mapper: Mapper) -> Column:
+def _counted_status(mapper: Mapper) -> Column:
     return statuses.status_from_counters(
         mapper.value("customer_cancelled_count", Kind.NUMBER),
         mapper.value("partner_cancelled_count", Kind.NUMBER),
@@ -170,29 +169,27 @@ def _platform3_status(mapper: Mapper) -> Column:
     )
 
 
-# Status rules by integration name. The orders of any other integration are ACCEPTED.
 _STATUS_RULES = {
-    builtin.PLATFORM1_ORDERS.name: _platform1_status,
-    builtin.PLATFORM2_ORDERS.name: _platform2_status,
-    builtin.PLATFORM3_ORDERS.name: _platform3_status,
+    StatusRule.LABEL: _labelled_status,
+    StatusRule.PREP_TIME: _prep_time_status,
+    StatusRule.CANCELLATION_COUNTERS: _counted_status,
 }
 
 
 def _order_status(mapper: Mapper) -> Column:
     by_rule = [
-        F.when(F.col("integration_id") == each.integration_id, _STATUS_RULES[each.name](mapper))
+        F.when(F.col("integration_id") == each.integration_id, status(mapper))
         for each in mapper.integrations
-        if each.name in _STATUS_RULES
+        if (status := _STATUS_RULES.get(each.status_rule))
     ]
     return F.coalesce(*by_rule, F.lit("ACCEPTED"))
 
 
 def _order_datetime(mapper: Mapper) -> Column:
-    """The second platform exports the day and the time of day in separate columns."""
     moment = mapper.value("order_datetime", Kind.TIMESTAMP)
     if not mapper.slots_of("order_time"):
         return moment
-    is_split = _belongs_to(mapper, lambda each: each.name == builtin.PLATFORM2_ORDERS.name)
+    is_split = _belongs_to(mapper, lambda each: each.has_separate_time)
     combined = at_time_of_day(moment, mapper.value("order_time", Kind.TEXT))
     return F.when(is_split, combined).otherwise(moment)
 
@@ -230,6 +227,7 @@ def _unreadable_targets(mapper: Mapper) -> Column:
 def _violations() -> Column:
     """The columns whose values the warehouse refuses. Ranges apply after rounding."""
     is_order, is_rating = F.col("is_order"), F.col("is_rating")
+    is_named = F.col("restaurant_name").isNotNull()
     order_rules = {
         "order_status": ~F.col("order_status").isin(*ORDER_STATUSES),
         "delivery_type": ~F.col("delivery_type").isin(*DELIVERY_TYPES),
@@ -239,7 +237,7 @@ def _violations() -> Column:
         **{name: _not_whole(name, lowest=0) for name in MINUTE_COLUMNS},
         "currency_code": _too_long("currency_code"),
         "auto_accept_status": _too_long("auto_accept_status"),
-        "restaurant_name": F.col("restaurant_name").isNull(),
+        "restaurant_name": ~is_named,
         "platform_order_id": F.col("platform_order_id").isNull(),
     }
     return _names_where(
@@ -248,7 +246,7 @@ def _violations() -> Column:
             ("rating_value", is_rating & _outside("rating_value", STARS, highest=5)),
             ("platform_order_id", (is_order | is_rating) & _too_long("platform_order_id")),
             ("restaurant_name", _too_long("restaurant_name")),
-            ("restaurant_external_id", _too_long("restaurant_external_id")),
+            ("restaurant_external_id", (is_order | is_named) & _too_long("restaurant_external_id")),
         ]
     )
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.functions.expressions import present
 from dishlake.functions.measures import or_zero
 from dishlake.schema import Table
 
@@ -33,7 +34,7 @@ class Summary:
         return self._added_up(self._contributions(details))
 
     def difference(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        """What replacing the detail rows ``before`` with ``after`` adds to each group that changes."""
+        """What replacing the detail rows ``before`` with ``after`` adds to each changed group."""
         retracted = self._contributions(before).withColumns({n: -F.col(n) for n in self.totals})
         net = self._added_up(self._contributions(after).unionByName(retracted))
         return net.where(F.array_max(F.array(*(F.col(name) != 0 for name in self.totals))))
@@ -42,7 +43,8 @@ class Summary:
         return self._added_up(stored.unionByName(difference)).where(F.col(self.totals[0]) > 0)
 
     def _contributions(self, details: DataFrame) -> DataFrame:
-        return self.table.conform(details.withColumns(self.contribution())).dropna(subset=self.group)
+        contributions = self.table.conform(details.withColumns(self.contribution()))
+        return contributions.where(present(*self.group))
 
     def _added_up(self, rows: DataFrame) -> DataFrame:
         sums = (or_zero(F.sum(name)).alias(name) for name in self.totals)

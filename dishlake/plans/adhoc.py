@@ -32,7 +32,9 @@ def run_sql(
     return spark.sql(statement, [_bound(value) for value in parameters or ()])
 
 
-def query_warehouse(warehouse: Warehouse, statement: str, parameters: Parameters = None) -> DataFrame:
+def query_warehouse(
+    warehouse: Warehouse, statement: str, parameters: Parameters = None
+) -> DataFrame:
     tables = {table.name: warehouse.read(table) for table in WAREHOUSE_TABLES}
     return run_sql(warehouse.spark, tables, statement, parameters)
 

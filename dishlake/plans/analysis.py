@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.concurrency import run_together
-from dishlake.operators.partitioning import union_all
-from dishlake.reports import ratings as on_ratings
+from dishlake.frames import union_all
 from dishlake.reports import sales
+from dishlake.reports import ratings as on_ratings
 from dishlake.reports.common import listed_restaurants
 from dishlake.schema import ORDERS, PLATFORMS, RATINGS, RESTAURANTS
 from dishlake.sources.filesystem import literal_path
@@ -54,7 +54,7 @@ def analyse(warehouse: Warehouse, output: str) -> dict[str, DataFrame]:
 
 
 def overview(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per row of the given reports: its ``section``, ``place``, ``label`` and ``figure``."""
+    """Each row of the given reports as its ``section``, ``place``, ``label`` and ``figure``."""
     return union_all(
         reports[section].select(
             F.lit(section).alias("section"),

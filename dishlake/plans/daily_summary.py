@@ -45,7 +45,7 @@ def build_daily_sales(warehouse: Warehouse) -> None:
 def load_feed_and_refresh(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> None:
     """Load an order feed and publish the summary with it, so that the two never disagree.
 
-    Each touched order is taken out of the day of its stored version and added to that of its new one.
+    Each touched order leaves the day of its stored version and joins that of its new one.
     """
     if not warehouse.has(DAILY_SALES):
         build_daily_sales(warehouse)
@@ -58,6 +58,8 @@ def load_feed_and_refresh(warehouse: Warehouse, feed: Feed, rows: DataFrame) ->
             before = warehouse.read(ORDERS).join(after, ORDER_KEY, "left_semi")
             change.replace(DAILY_SALES_CHANGES, _SUMMARY.difference(before, after))
             net = change.read(DAILY_SALES_CHANGES)
-            change.merge(DAILY_SALES, net.select(*DAY_KEY), lambda days: _SUMMARY.updated(days, net))
+            change.merge(
+                DAILY_SALES, net.select(*DAY_KEY), lambda days: _SUMMARY.updated(days, net)
+            )
 
         batch.write(change, refresh)

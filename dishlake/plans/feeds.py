@@ -10,16 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.concurrency import run_together
-from dishlake.functions.measures import or_zero
 from dishlake.integrations.model import Integration
 from dishlake.operators import staging
-from dishlake.operators.merge import last_per_key
+from dishlake.operators.identity.resolver import Resolution, RestaurantResolver, mentions_of
+from dishlake.operators.numbering import key_span, with_seq
 from dishlake.operators.outcomes import rejected_rows
-from dishlake.operators.partitioning import key_span, with_seq
-from dishlake.operators.restaurants import Resolution, RestaurantResolver, mentions_of
 from dishlake.plans.store import table_writes
-from dishlake.reports.common import with_restaurant_name
-from dishlake.schema import ORDER_KEY, ORDER_VALUES, PLATFORMS, RESTAURANTS, define_table
+from dishlake.schema import PLATFORMS, RESTAURANTS, define_table
 from dishlake.sources.feeds import Feed
 from dishlake.sources.scratch import Scratch
 from dishlake.sources.warehouse import Change, Warehouse
@@ -56,6 +53,7 @@ class FeedBatch:
     staged: DataFrame
     resolution: Resolution
     counts: FeedCounts
+    scratch: Scratch
 
     @classmethod
     def prepare(
@@ -91,13 +89,13 @@ class FeedBatch:
             quarantined=seen["bad"] + conflicts,
         )
         log.info("%s: %s", feed.name, counts)
-        return cls(feed, integration, rows, staged, resolution, counts)
+        return cls(feed, integration, rows, staged, resolution, counts, scratch)
 
     def write(self, change: Change, *other_writes: Callable[[], None]) -> None:
         """Merge the good rows and quarantine the bad, along with writes to any other tables."""
         run_together(
             change.warehouse.spark,
-            *table_writes(change, self.staged, self.resolution, [self.integration]),
+            *table_writes(change, self.staged, self.resolution, [self.integration], self.scratch),
             lambda: self._quarantine(change),
             *other_writes,
         )
@@ -121,29 +119,3 @@ def load_feed(
         batch = FeedBatch.prepare(warehouse, feed, rows, scratch, integration)
         batch.write(change)
     return batch.counts
-
-
-def preview_order_changes(staged: DataFrame, orders: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """A dry run: per incoming order, whether it would be added or updated, and in which columns."""
-    compared = sorted(["restaurant_name", *ORDER_VALUES])
-    versions = F.count("*").alias("version_count")
-    latest = last_per_key(staged.where("to_orders"), ORDER_KEY, compared, "row_seq", versions)
-    named = with_restaurant_name(orders, restaurants)
-    stored = named.select(*ORDER_KEY, F.struct(*compared).alias("stored"))
-    differing = F.concat_ws(
-        ",", *(F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in compared)
-    )
-    is_update = F.col("stored").isNotNull() & (F.col("differing") != "")
-    kind = F.when(F.col("stored").isNull(), "insert").when(is_update, "update").otherwise("unchanged")
-    value_change = or_zero("order_value") - or_zero("stored.order_value")
-    return (
-        latest.join(stored, ORDER_KEY, "left")
-        .withColumn("differing", differing)
-        .select(
-            "platform_order_id",
-            "version_count",
-            kind.alias("change_kind"),
-            F.when(is_update, F.col("differing")).alias("changed_columns"),
-            value_change.cast("decimal(11,2)").alias("value_change"),
-        )
-    )

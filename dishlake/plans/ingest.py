@@ -19,14 +19,21 @@ from dishlake.functions.times import utc_now
 from dishlake.integrations.model import Integration, active_integrations, find_integration
 from dishlake.operators import audit, outcomes, staging
 from dishlake.operators.binding import bind_files
+from dishlake.operators.identity.replay import SLICE_ROWS
+from dishlake.operators.identity.resolver import RestaurantResolver, mentions_of
 from dishlake.operators.mapping import Mapper
+from dishlake.operators.numbering import with_running_totals
 from dishlake.operators.outcomes import Attempts, OnError
-from dishlake.operators.partitioning import with_running_totals
-from dishlake.operators.replay import SLICE_ROWS
-from dishlake.operators.restaurants import RestaurantResolver, mentions_of
 from dishlake.plans.store import table_writes
 from dishlake.schema import CONTENT_KEY, FILE_LEDGER, INTEGRATIONS, JOBS, RESTAURANTS, define_table
-from dishlake.sources.exports import BLOCK_BYTES, LISTING, inspect_exports, list_exports, read_lines
+from dishlake.sources.exports import (
+    BLOCK_BYTES,
+    FIRST_DATA_LINE,
+    LISTING,
+    inspect_exports,
+    list_exports,
+    read_lines,
+)
 from dishlake.sources.scratch import Scratch
 from dishlake.sources.tables import highest_id
 from dishlake.sources.warehouse import Change, Warehouse
@@ -97,39 +104,37 @@ def ingest_listing(
 
 def apply_exports(change: Change, listing: DataFrame, options: LoadOptions = LoadOptions()) -> None:
     """The first half of a load. Files that an open load has dealt with already are left out."""
-    warehouse, spark = change.warehouse, change.warehouse.spark
+    warehouse, spark, started_at = change.warehouse, change.warehouse.spark, utc_now()
     integrations = active_integrations(warehouse.read(INTEGRATIONS))
     with Scratch(spark, "ingest") as scratch:
+        screened = _screen(warehouse, listing, integrations, options)
         (files, file_count), resolver, job_base, ledger_base = run_together(
             spark,
-            lambda: scratch.keep_counted(_screen(warehouse, listing, integrations, options), "files"),
+            lambda: scratch.keep_counted(screened, "files"),
             lambda: RestaurantResolver(warehouse.read(RESTAURANTS), scratch, options.slice_rows),
             lambda: warehouse.highest_id(JOBS),
             lambda: highest_id(_ledger_with_open_load(warehouse), FILE_LEDGER),
         )
         if not file_count:
             return
-        attempted = scratch.keep(_number(files, job_base, ledger_base), "attempted-files")
+        attempted = scratch.keep(_number(files, file_count, job_base, ledger_base), "attempted")
         lines = scratch.keep(_stage(attempted, integrations, options), "lines")
-        attempts = Attempts(Attempts.describe(attempted, lines), options.on_error)
+        attempts = Attempts.of(attempted, lines, options.on_error)
         resolution, judged = resolver.resolve_files(mentions_of(lines, "file_id"), attempts)
+        tried = attempted.join(judged, "file_id")
 
-        def write_audit() -> None:
-            tallies = outcomes.tally_files(lines, judged, resolution.conflicts)
-            results = attempted.drop("outcome").join(tallies, "file_id")
-            change.append(OPEN_LOAD, _file_results(files, results))
-
-        def open_jobs() -> None:
-            tried = attempted.drop("outcome").join(judged, "file_id")
-            change.append(JOBS, audit.opened_jobs(tried, utc_now()))
+        def note_outcomes() -> None:
+            counts = outcomes.count_lines(lines, judged, resolution.conflicts)
+            change.append(OPEN_LOAD, _file_results(files, tried.join(counts, "file_id", "left")))
+            with_new_job = change.read(OPEN_LOAD).where(F.col("job_id") > job_base)
+            change.append(JOBS, audit.opened_jobs(with_new_job, started_at))
 
         def write_quarantine() -> None:
-            completed = judged.where(F.col("outcome") == outcomes.COMPLETED)
-            described = attempted.join(completed, "file_id", "left_semi")
+            completed = tried.where(F.col("outcome") == outcomes.COMPLETED)
             rejected = outcomes.rejected_rows(lines, resolution.conflicts)
-            change.append(QUARANTINED_LINES, rejected.join(described, "file_id"))
+            change.append(QUARANTINED_LINES, rejected.join(completed, "file_id"))
 
-        writes = [*table_writes(change, lines, resolution, integrations), write_audit, open_jobs]
+        writes = [*table_writes(change, lines, resolution, integrations, scratch), note_outcomes]
         if options.on_error is OnError.QUARANTINE:
             writes.append(write_quarantine)
         run_together(spark, *writes)
@@ -145,7 +150,7 @@ def close_load(warehouse: Warehouse) -> DataFrame:
                 JOBS, results.select("job_id"), lambda jobs: audit.update_jobs(jobs, results, now)
             )
             change.append(FILE_LEDGER, audit.ledger_entries(files, now))
-            change.drop(OPEN_LOAD)
+            change.clear(OPEN_LOAD)
     return files
 
 
@@ -162,17 +167,19 @@ def _screen(
 ) -> DataFrame:
     files = bind_files(inspect_exports(listing, options.block_bytes), integrations)
     if warehouse.has(OPEN_LOAD):
-        identity = F.struct("location", *CONTENT_KEY).alias("identity")
-        dealt_with = warehouse.read(OPEN_LOAD).select(identity)
-        files = files.select("*", identity).join(dealt_with, "identity", "left_anti").drop("identity")
+        # As a struct, the null integration of an unmatched file equals itself.
+        file = F.struct("location", *CONTENT_KEY).alias("file")
+        dealt_with = warehouse.read(OPEN_LOAD).select(file)
+        files = files.select("*", file).join(dealt_with, "file", "left_anti").drop("file")
     return outcomes.screen_files(files, _ledger_with_open_load(warehouse))
 
 
-def _number(files: DataFrame, job_base: int, ledger_base: int) -> DataFrame:
+def _number(files: DataFrame, file_count: int, job_base: int, ledger_base: int) -> DataFrame:
     """The files to attempt, with their audit ids and the ``seq`` of their first data line."""
     numbered = with_running_totals(
-        files.where(F.col("outcome").isNull()),
+        files.where(F.col("outcome").isNull()).drop("outcome"),
         "file_id",
+        max_rows=file_count,
         attempt=F.lit(1),
         last_seq=F.col("total_rows"),
     )
@@ -185,12 +192,16 @@ def _number(files: DataFrame, job_base: int, ledger_base: int) -> DataFrame:
     )
 
 
-def _stage(attempted: DataFrame, integrations: Sequence[Integration], options: LoadOptions) -> DataFrame:
+def _stage(
+    attempted: DataFrame, integrations: Sequence[Integration], options: LoadOptions
+) -> DataFrame:
     mapper = Mapper.of(*integrations)
     mapped = mapper.map_files(attempted, read_lines, "first_seq")
-    ordered = mapped.withColumn("seq", F.col("first_seq") + F.col("line_no") - 2)
+    ordered = mapped.withColumn("seq", F.col("first_seq") + F.col("line_no") - FIRST_DATA_LINE)
     evidence = ["raw_line"] if options.on_error is OnError.QUARANTINE else []
-    return staging.for_storage(staging.stage(ordered, mapper, "seq", "file_id", "line_no", *evidence))
+    return staging.for_storage(
+        staging.stage(ordered, mapper, "seq", "file_id", "line_no", *evidence)
+    )
 
 
 def _file_results(files: DataFrame, attempted: DataFrame) -> DataFrame:

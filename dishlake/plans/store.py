@@ -7,38 +7,41 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from dishlake.functions.times import utc_now
+from dishlake.frames import join_per_key
 from dishlake.integrations.model import Integration
-from dishlake.operators.merge import merge_orders, merge_ratings
-from dishlake.operators.restaurants import Resolution
-from dishlake.schema import ORDER_KEY, ORDERS, RATING_KEY, RATINGS, RESTAURANTS
+from dishlake.operators.identity.resolver import Resolution
+from dishlake.operators.merge import upserted_orders, upserted_ratings
+from dishlake.schema import ORDER_KEY, ORDERS, RATING_KEY, RATINGS, RESTAURANTS, Table
+from dishlake.sources.scratch import Scratch
 from dishlake.sources.warehouse import Change
 
-# The fact tables by their name in an integration's ``target_tables``.
-_FACTS = {
-    "orders": (ORDERS, ORDER_KEY, merge_orders),
-    "ratings": (RATINGS, RATING_KEY, merge_ratings),
-}
-
 
 def write_restaurants(change: Change, resolution: Resolution) -> None:
-    changed = resolution.changes.select("restaurant_id")
-    change.merge(RESTAURANTS, changed, lambda stored: resolution.merged(stored, utc_now()))
+    change.merge(RESTAURANTS, resolution.changes.select("restaurant_id"), resolution.merged)
 
 
 def table_writes(
-    change: Change, staged: DataFrame, resolution: Resolution, integrations: Iterable[Integration]
+    change: Change,
+    staged: DataFrame,
+    resolution: Resolution,
+    integrations: Iterable[Integration],
+    scratch: Scratch,
 ) -> list[Callable[[], None]]:
     """One write per table that the integrations feed. They are independent of each other."""
-    now = utc_now()
 
-    def write_facts(target: str) -> None:
-        table, key, merge = _FACTS[target]
-        routed = staged.where(f"to_{target}")
-        incoming = resolution.assign(routed)
+    def write_facts(table: Table, route: str, key: list[str], upserted: Callable) -> None:
+        routed = staged.where(route)
+        # Narrowing the stored side first lets a small batch be broadcast to a large table's scan.
+        restated = join_per_key(change.read(table), routed.select(*key).distinct(), key)
         id_base = change.warehouse.highest_id(table)
-        change.merge(table, routed.select(*key), lambda stored: merge(stored, incoming, id_base, now))
+        rows = upserted(restated.select(*table.columns), resolution.assign(routed), id_base)
+        change.upsert(table, rows, id_base)
 
     fed = {target for each in integrations for target in each.target_tables}
-    fact_writes = [partial(write_facts, target) for target in _FACTS if target in fed]
-    return [partial(write_restaurants, change, resolution), *fact_writes]
+    writes = [partial(write_restaurants, change, resolution)]
+    if "orders" in fed:
+        writes.append(partial(write_facts, ORDERS, "to_orders", ORDER_KEY, upserted_orders))
+    if "ratings" in fed:
+        upserted = partial(upserted_ratings, scratch=scratch)
+        writes.append(partial(write_facts, RATINGS, "to_ratings", RATING_KEY, upserted))
+    return writes

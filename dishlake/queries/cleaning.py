@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dishlake.frames import union_all
 from dishlake.functions import conversions, numbers, statuses, text, times
 from dishlake.integrations.model import collect_integrations, find_integration
 from dishlake.operators.normalize import (
@@ -13,7 +14,6 @@ from dishlake.operators.normalize import (
     profile_feed,
     trim_columns,
 )
-from dishlake.operators.partitioning import union_all
 from dishlake.operators.staging import stage_feed
 from dishlake.schema import INTEGRATIONS
 from dishlake.sources.feeds import (
@@ -26,8 +26,19 @@ from dishlake.sources.feeds import (
 )
 from dishlake.sources.tables import read_table
 
-DURATION_COLUMNS = ("time_to_confirm", "courier_waiting", "total_delivery_time", "prep_handoff_time")
-PREVIEW_COLUMNS = ("order_status", "completed", "time_ordered", "total_delivery_time", "fulfilment_type")
+DURATION_COLUMNS = (
+    "time_to_confirm",
+    "courier_waiting",
+    "total_delivery_time",
+    "prep_handoff_time",
+)
+PREVIEW_COLUMNS = (
+    "order_status",
+    "completed",
+    "time_ordered",
+    "total_delivery_time",
+    "fulfilment_type",
+)
 
 
 def _cells(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -82,11 +93,13 @@ def duration_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four durations of each order row in whole minutes, flagging the unreadable."""
     rows = read_table(spark, data_dir, PLATFORM1_ORDERS.table)
     cells = rows.unpivot("row_seq", list(DURATION_COLUMNS), "column_name", "minutes")
+    whole = F.col("minutes").try_cast("bigint")
+    is_too_large = F.col("minutes").isNotNull() & whole.isNull()
     return convert_columns(cells, {"minutes": conversions.DURATION}).select(
         "row_seq",
         "column_name",
-        F.col("minutes").try_cast("bigint").alias("whole_minutes"),
-        F.col("minutes_is_error").alias("is_error"),
+        whole.alias("whole_minutes"),
+        (F.col("minutes_is_error") | is_too_large).alias("is_error"),
     )
 
 
@@ -118,10 +131,11 @@ def accept_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_platform1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first platform's status from its status cell, and as it would be without that cell."""
     is_completed = text.is_marked(F.col("completed"))
+    fallback = statuses.status_from_canceller(F.col("cancelled_by"), is_completed)
     return _cells(spark, data_dir, PLATFORM1_ORDERS).select(
         "row_seq",
         statuses.status_from_label(F.col("order_status")).alias("mapped_status"),
-        statuses.status_from_canceller(F.col("cancelled_by"), is_completed).alias("fallback_status"),
+        fallback.alias("fallback_status"),
     )
 
 

@@ -64,14 +64,16 @@ def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_id(stored: DataFrame, table: Table) -> Column:
-    """A row's id before a load, or null for a new row. Ids never change, and new ones are higher."""
+    """A row's id before a load, or null for a new row. Ids stay, and new ones are higher."""
     row_id = F.col(table.id_column)
     was_stored = row_id <= stored.agg(F.max(table.id_column)).scalar()
     return F.when(was_stored, row_id).alias(f"stored_{table.id_column}")
 
 
 def order_listing(named_orders: DataFrame, stored: DataFrame) -> DataFrame:
-    return named_orders.select(*ORDER_KEY, stored_id(stored, ORDERS), "restaurant_name", *ORDER_VALUES)
+    return named_orders.select(
+        *ORDER_KEY, stored_id(stored, ORDERS), "restaurant_name", *ORDER_VALUES
+    )
 
 
 def rating_listing(named_ratings: DataFrame, stored: DataFrame) -> DataFrame:
@@ -90,7 +92,9 @@ class WorkingCopy:
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> WorkingCopy:
         scratch = Scratch(spark, "working-copy")
-        return cls(data_dir, scratch, Warehouse.create(spark, scratch.new_path("warehouse"), data_dir))
+        return cls(
+            data_dir, scratch, Warehouse.create(spark, scratch.new_path("warehouse"), data_dir)
+        )
 
     def given(self, table: Table) -> DataFrame:
         return read_table(self.scratch.spark, self.data_dir, table)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dishlake.frames import union_all
 from dishlake.functions.text import clean_text
-from dishlake.operators.aliases import alias_groups, suggest_respellings
-from dishlake.operators.partitioning import union_all
+from dishlake.operators.aliases import alias_groups
+from dishlake.operators.respellings import suggest_respellings
 from dishlake.reports.common import platform_names
 from dishlake.schema import PLATFORMS, RESTAURANTS
 from dishlake.sources.feeds import FEEDS, PLATFORM1_ORDERS, PLATFORM1_RATINGS
@@ -32,12 +33,12 @@ def restaurant_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restaurant_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New names in the feeds that look like respellings of a stored restaurant on their platform."""
+    """New names in the feeds that look like respellings of a stored name on their platform."""
     restaurants, platforms = read_tables(spark, data_dir, RESTAURANTS, PLATFORMS)
     names = union_all(
         read_table(spark, data_dir, feed.table).select(
             F.lit(feed.definition.platform).alias("platform"),
-            clean_text("restaurant").alias("restaurant_name"),
+            F.col("restaurant").alias("restaurant_name"),
         )
         for feed in FEEDS
     )

@@ -10,15 +10,7 @@ from dishlake.plans import analysis
 from dishlake.plans.adhoc import run_sql
 from dishlake.queries.inputs import WorkingCopy, listed
 from dishlake.reports import estimates, operations, ratings, restaurants, sales
-from dishlake.schema import (
-    FILE_LEDGER,
-    INTEGRATIONS,
-    JOBS,
-    ORDERS,
-    PLATFORMS,
-    RATINGS,
-    RESTAURANTS,
-)
+from dishlake.schema import FILE_LEDGER, INTEGRATIONS, JOBS, ORDERS, PLATFORMS, RATINGS, RESTAURANTS
 from dishlake.sources.feeds import ORDER_FEEDS
 from dishlake.sources.scratch import Scratch
 from dishlake.sources.tables import read_table, read_tables
@@ -190,7 +182,11 @@ def ingestion_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ad-hoc question with bound parameters: one platform's orders by month and status."""
     tables = {t.name: read_table(spark, data_dir, t) for t in (ORDERS, RESTAURANTS, PLATFORMS)}
-    values = {"platform": "DeliveryPlatform1", "since": datetime(2024, 7, 1), "excluded": "Miller's"}
+    values = {
+        "platform": "DeliveryPlatform1",
+        "since": datetime(2024, 7, 1),
+        "excluded": "Miller's",
+    }
     return run_sql(spark, tables, MONTHLY_ORDERS_STATEMENT, values)
 
 

@@ -1,4 +1,4 @@
-"""Plain DuckDB SQL that states what a ready-made job returns, to read and to test the job against."""
+"""Plain DuckDB SQL that states what a ready-made job returns, to read and to test it against."""
 
 from __future__ import annotations
 

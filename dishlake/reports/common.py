@@ -30,7 +30,7 @@ def with_restaurant_name(facts: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``place``, from 1. One task sorts the rows, so they must be few: hours, bands, platforms."""
+    """Add ``place``, from 1. One task sorts the rows, so they must be few, as hours are."""
     return rows.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 

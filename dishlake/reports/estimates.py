@@ -7,24 +7,26 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.frames import union_all
+from dishlake.functions.expressions import present
 from dishlake.functions.measures import or_zero
 from dishlake.functions.text import trimmed
 from dishlake.functions.times import month_of
-from dishlake.operators.partitioning import union_all
 
 _METRICS = ("order_value", "total_delivery_time_minutes")
+_ESTIMATES = "array<decimal(12,2)>"
 
 
 def order_percentiles(
     orders: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 10_000
 ) -> DataFrame:
-    """Percentiles of order value and delivery time per platform, within ``1 / accuracy`` in rank."""
+    """Order value and delivery time percentiles per platform, within ``1 / accuracy`` in rank."""
     fractions = [each / 100 for each in percents]
     summaries = [
         F.struct(
             F.lit(metric).alias("metric"),
             F.count(metric).alias("value_count"),
-            F.percentile_approx(metric, fractions, accuracy).cast("array<decimal(12,2)>").alias("at"),
+            F.percentile_approx(metric, fractions, accuracy).cast(_ESTIMATES).alias("at"),
         )
         for metric in _METRICS
     ]
@@ -45,7 +47,7 @@ def trading_restaurants(orders: DataFrame, log2_registers: int = 14) -> DataFram
     size has a standard error below 1%.
     """
     months = (
-        orders.dropna(subset="order_datetime")
+        orders.where(present("order_datetime"))
         .groupBy("platform_id", month_of("order_datetime").alias("order_month"))
         .agg(
             F.count("*").alias("order_count"),

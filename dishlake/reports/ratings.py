@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dishlake.frames import union_all
 from dishlake.functions.measures import HIGH_RATING, is_low_rating, mean, or_zero, percent, ratio
 from dishlake.functions.text import shortened
-from dishlake.operators.partitioning import union_all
+from dishlake.functions.times import moment_literal
 from dishlake.reports.common import RESTAURANT_HEADING, RESTAURANT_ORDER, numbered, top
 from dishlake.schema import ORDER_KEY
 
@@ -95,7 +98,11 @@ def restaurant_ratings(
 
 
 def rated_extremes(
-    by_restaurant: DataFrame, listed: DataFrame, limit: int = 3, pool: int = 20, min_reviews: int = 3
+    by_restaurant: DataFrame,
+    listed: DataFrame,
+    limit: int = 3,
+    pool: int = 20,
+    min_reviews: int = 3,
 ) -> DataFrame:
     """Three short lists: the best, the last of the best ``pool``, and the worst of all."""
     rated = _rated(by_restaurant, listed, min_reviews)
@@ -104,7 +111,14 @@ def rated_extremes(
         f"bottom_of_top{pool}": _worst(_best(rated, pool), limit),
         "bottom": _worst(rated, limit),
     }
-    columns = ["place", "restaurant_id", "restaurant_name", "platform", "review_count", "avg_rating"]
+    columns = [
+        "place",
+        "restaurant_id",
+        "restaurant_name",
+        "platform",
+        "review_count",
+        "avg_rating",
+    ]
     return union_all(
         rows.select(F.lit(name).alias("list_name"), *columns) for name, rows in lists.items()
     )
@@ -132,9 +146,10 @@ def recent_reviews(
     the list. Filtering on that time first keeps nearly all comments out of the join.
     """
     latest = by_restaurant.join(listed, "restaurant_id", "left_semi").select("last_rated_at")
-    enough = F.when(F.count("last_rated_at") == limit, F.min("last_rated_at"))
-    since = latest.orderBy(F.desc("last_rated_at")).limit(limit).agg(enough).scalar()
-    recent = ratings.where(F.col("rating_date") >= F.coalesce(since, "rating_date"))
+    are_enough = F.count("last_rated_at") == limit
+    cut_off = F.when(are_enough, F.min("last_rated_at")).otherwise(moment_literal(datetime.min))
+    since = latest.orderBy(F.desc("last_rated_at")).limit(limit).agg(cut_off).scalar()
+    recent = ratings.where(F.col("rating_date") >= since)
     newest = top(recent.join(listed, "restaurant_id"), [F.desc("rating_date"), "rating_id"], limit)
     return newest.select(
         "rating_id",

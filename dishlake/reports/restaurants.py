@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dishlake.functions.expressions import present
 from dishlake.functions.measures import is_failed, money_total, or_zero, ratio
 from dishlake.functions.times import month_of
-from dishlake.operators.partitioning import with_running_totals
+from dishlake.operators.numbering import with_running_totals
 from dishlake.reports.common import platform_names
 from dishlake.reports.ratings import mean_rating, ratings_by_restaurant
 from dishlake.reports.sales import failure_rate, revenue, sales_by_restaurant
@@ -16,7 +17,7 @@ from dishlake.sources.scratch import Scratch
 
 
 def with_activity(restaurants: DataFrame, orders: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Each restaurant with its totals. The facts are summed apart, so neither multiplies the other."""
+    """Each restaurant with its totals. Orders and ratings are summed apart, so don't multiply."""
     return (
         restaurants.join(sales_by_restaurant(orders), "restaurant_id", "left")
         .join(ratings_by_restaurant(ratings), "restaurant_id", "left")
@@ -96,7 +97,7 @@ def restaurant_scorecard(
 def monthly_trend(orders: DataFrame) -> DataFrame:
     """Each restaurant's months with orders, against the calendar month just before."""
     months = (
-        orders.dropna(subset="order_datetime")
+        orders.where(present("order_datetime"))
         .groupBy("restaurant_id", month_of("order_datetime").alias("order_month"))
         .agg(
             F.count("*").alias("order_count"),
@@ -112,7 +113,9 @@ def monthly_trend(orders: DataFrame) -> DataFrame:
     )
 
 
-def brands_across_platforms(restaurants: DataFrame, orders: DataFrame, ratings: DataFrame) -> DataFrame:
+def brands_across_platforms(
+    restaurants: DataFrame, orders: DataFrame, ratings: DataFrame
+) -> DataFrame:
     """Per platform, the businesses that are on several, matched by name without case or spacing."""
     brand = F.trim(F.regexp_replace(F.lower("restaurant_name"), " +", " ")).alias("brand")
     listings = (

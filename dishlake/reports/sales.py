@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.functions.expressions import present
 from dishlake.functions.measures import (
     is_failed,
     is_rejected,
@@ -19,7 +20,13 @@ from dishlake.functions.measures import (
     ratio,
 )
 from dishlake.functions.times import day_of
-from dishlake.reports.common import RESTAURANT_HEADING, RESTAURANT_ORDER, numbered, platform_names, top
+from dishlake.reports.common import (
+    RESTAURANT_HEADING,
+    RESTAURANT_ORDER,
+    numbered,
+    platform_names,
+    top,
+)
 
 
 def _totals() -> list[Column]:
@@ -69,7 +76,7 @@ def sales_by_time(orders: DataFrame, *grain: str) -> DataFrame:
 
 def daily_orders(by_time: DataFrame, days: int = 10) -> DataFrame:
     """Orders, mean value and revenue of the latest days that have orders."""
-    by_day = by_time.dropna(subset="order_date").groupBy("order_date").agg(*_summed())
+    by_day = by_time.where(present("order_date")).groupBy("order_date").agg(*_summed())
     return top(by_day, [F.desc("order_date")], days).select(
         "order_date", "place", "order_count", _mean_value().alias("avg_value"), "total_value"
     )
@@ -77,7 +84,7 @@ def daily_orders(by_time: DataFrame, days: int = 10) -> DataFrame:
 
 def hourly_orders(by_time: DataFrame) -> DataFrame:
     """Orders and mean value for each hour of the day that has orders."""
-    by_hour = by_time.dropna(subset="order_hour").groupBy("order_hour").agg(*_summed())
+    by_hour = by_time.where(present("order_hour")).groupBy("order_hour").agg(*_summed())
     return numbered(by_hour, ["order_hour"]).select(
         "order_hour", "place", "order_count", _mean_value().alias("avg_value")
     )
@@ -106,7 +113,11 @@ def top_restaurants(by_restaurant: DataFrame, listed: DataFrame, limit: int = 10
     """The restaurants with the highest revenue."""
     order = [F.desc("total_revenue"), *RESTAURANT_ORDER]
     return top(_performance(by_restaurant, listed), order, limit).select(
-        *RESTAURANT_HEADING, "order_count", "total_revenue", "avg_order_value", "failure_rate_percent"
+        *RESTAURANT_HEADING,
+        "order_count",
+        "total_revenue",
+        "avg_order_value",
+        "failure_rate_percent",
     )
 
 
@@ -147,7 +158,9 @@ def problem_restaurants(
     )
 
 
-def platform_stats(by_restaurant: DataFrame, restaurants: DataFrame, platforms: DataFrame) -> DataFrame:
+def platform_stats(
+    by_restaurant: DataFrame, restaurants: DataFrame, platforms: DataFrame
+) -> DataFrame:
     """Every platform's orders, revenue and failure rate; an order belongs to its restaurant's.
 
     ``distinct_restaurant_count`` is the number of restaurants. ``restaurant_count`` is what

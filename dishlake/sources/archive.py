@@ -6,8 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.frames import spread, spread_if_few_files
 from dishlake.functions.csv import split_blocks, split_headers
-from dishlake.operators.partitioning import spread
 from dishlake.schema import define_table
 from dishlake.sources import file_tasks
 from dishlake.sources.exports import LISTING, lines_of_blocks
@@ -27,7 +27,7 @@ EXPORT_ARCHIVE = define_table(
 
 
 def unpack_archive(archive: DataFrame, folder: str, scratch: Scratch) -> DataFrame:
-    """Write each archived export byte for byte to ``<folder>/<file_id>.csv``; return the listing."""
+    """Write each archived export byte for byte to ``<folder>/<file_id>.csv`` and list them."""
     target = Folder(archive.sparkSession, folder)
     system, path = file_tasks.locate(target.path)
     system.create_dir(path)
@@ -37,7 +37,8 @@ def unpack_archive(archive: DataFrame, folder: str, scratch: Scratch) -> DataFra
         return file_tasks.write_files(locations, contents)
 
     location = F.concat(F.lit(f"{target.path}/"), F.col("file_id").cast("string"), F.lit(".csv"))
-    written = archive.withColumn("location", write.asNondeterministic()(location, "file_text"))
+    exports = spread_if_few_files(archive, "file_id")
+    written = exports.withColumn("location", write.asNondeterministic()(location, "file_text"))
     return scratch.keep(LISTING.conform(written), "listing")
 
 

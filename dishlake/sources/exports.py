@@ -15,22 +15,19 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from dishlake.errors import MissingPathError
-from dishlake.functions.csv import header_position, split_cells, split_headers, split_lines
-from dishlake.functions.text import trimmed
-from dishlake.operators.partitioning import spread
+from dishlake.frames import spread
+from dishlake.functions.csv import header_positions, pick_cells, split_headers, split_lines
 from dishlake.schema import define_table
 from dishlake.sources import file_tasks
 from dishlake.sources.filesystem import Folder
 from dishlake.sources.tables import literal_rows
 
-cloudpickle.register_pickle_by_value(file_tasks)
-
+FIRST_DATA_LINE = 2
 BLOCK_BYTES = 2**20
 _BATCH_BYTES = 8 * 2**20
 
@@ -115,7 +112,7 @@ def lines_of_blocks(blocks: DataFrame, *carried: str) -> DataFrame:
     return (
         blocks.select(*carried, "first_line", lines)
         .select(*carried, (F.col("first_line") + F.col("index")).alias("line_no"), "raw_line")
-        .where(F.col("line_no") > 1)
+        .where(F.col("line_no") >= FIRST_DATA_LINE)
     )
 
 
@@ -125,15 +122,10 @@ def read_cells(files: DataFrame) -> DataFrame:
     A short line is padded with empty cells, extra cells are dropped, and of repeated headers the
     rightmost counts.
     """
-    headers = F.col("headers")
-    layout = F.transform(
-        F.array_distinct(headers),
-        lambda name: F.struct(name.alias("header"), header_position(headers, name).alias("at")),
-    )
-    lines = read_lines(files.withColumn("layout", layout), "file_id", "layout")
-    cell = trimmed(F.get("cells", F.col("at")))
-    return (
-        lines.withColumn("cells", split_cells(F.col("raw_line")))
-        .select("file_id", "line_no", "cells", F.inline("layout"))
-        .select("file_id", "line_no", "header", cell.alias("cell"))
+    distinct = F.array_distinct("headers")
+    laid_out = files.withColumns(
+        {"names": distinct, "positions": header_positions("headers", distinct)}
     )
+    lines = read_lines(laid_out, "file_id", "names", "positions")
+    cells = F.arrays_zip("names", pick_cells(F.col("raw_line"), "positions"))
+    return lines.select("file_id", "line_no", F.inline(cells).alias("header", "cell"))

@@ -1,19 +1,21 @@
-"""What Spark tasks do with the bytes of export files. Everything past the bytes is DataFrames.
-
-This module is sent to the executors with its functions, so it imports nothing from the package.
-"""
+"""What Spark tasks do with the bytes of export files. Everything past the bytes is DataFrames."""
 
 from __future__ import annotations
 
 import hashlib
 import posixpath
 import re
+import sys
 import uuid
 from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
+
+# Tasks get these functions with their code, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FIRST_LINE = re.compile(rb"[^\r\n]*")
 # Hadoop's names for the object stores that Arrow knows under another.
@@ -84,7 +86,8 @@ def read_blocks(batches: Iterator[pa.RecordBatch], batch_bytes: int) -> Iterator
         for done, block in enumerate(blocks, start=1):
             system, path = locate(block["location"])
             with system.open_input_file(path) as file:
-                texts.append(file.read_at(block["length"], block["offset"]).decode(errors="replace"))
+                content = file.read_at(block["length"], block["offset"])
+            texts.append(content.decode(errors="replace"))
             held += block["length"]
             if held >= batch_bytes or done == len(blocks):
                 rows = batch.slice(done - len(texts), len(texts))

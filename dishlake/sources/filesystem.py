@@ -38,6 +38,10 @@ class Folder:
                 sizes[path] = status.getLen()
         return sizes
 
+    def subfolders(self, name: str) -> list[str]:
+        found = self._system.listStatus(self._locate(name)) if self.exists(name) else ()
+        return sorted(status.getPath().getName() for status in found if status.isDirectory())
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._locate(name))
         try:

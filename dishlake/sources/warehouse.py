@@ -9,6 +9,7 @@ current files of every table. Readers see only published versions. There is one
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -16,17 +17,19 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dishlake.concurrency import run_together
 from dishlake.errors import ConcurrentWriteError, MissingPathError
 from dishlake.schema import WAREHOUSE_TABLES, Table
 from dishlake.sources.filesystem import Folder, literal_path
-from dishlake.sources.tables import empty_table, highest_id, table_path
+from dishlake.sources.tables import empty_table, highest_id, read_table, table_path
 
 # A merge rewrites files below this size without searching them, which also compacts them.
 SMALL_FILE_BYTES = 8 * 2**20
 
-_VERSIONS = "versions"
+_TASK_BYTES = 2**20
+_BROADCAST_IDS = 2_000_000
 
 
 class Warehouse:
@@ -36,13 +39,10 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.small_file_bytes = small_file_bytes
-        published = self.folder.file_sizes(_VERSIONS) if self.folder.exists(_VERSIONS) else {}
-        self.version = max((int(_file_name(path).split(".")[0]) for path in published), default=0)
+        self.version = 0
         self._files: dict[str, dict[str, int]] = {}
         self._batches: dict[str, int] = {}
-        if self.version:
-            listing = json.loads(self.folder.read_text(_version_name(self.version)))
-            self._files, self._batches = listing["files"], listing["batches"]
+        self.refresh()
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Warehouse:
@@ -69,6 +69,36 @@ class Warehouse:
     def root(self) -> str:
         return self.folder.path
 
+    def refresh(self) -> None:
+        """Move on to the newest version. Doubling the stride spares listing them all."""
+        known, stride = self.version, 1
+        while stride:
+            if self.folder.exists(_version_name(self.version + stride)):
+                self.version, stride = self.version + stride, stride * 2
+            else:
+                stride //= 2
+        if self.version > known:
+            listing = json.loads(self.folder.read_text(_version_name(self.version)))
+            self._files, self._batches = listing["files"], listing["batches"]
+
+    def superseded_files(self) -> Iterator[str]:
+        """Table files that this version no longer uses. They are never removed from here.
+
+        They can go once no reader holds an older version. Files that may belong to a change
+        under way are left out.
+        """
+        in_use = {name for files in self._files.values() for name in files}
+        for table in self._files:
+            for part in self.folder.subfolders(table):
+                if int(part.split("-")[0]) <= self.version:
+                    names = self.files_of(f"{table}/{part}").keys() - in_use
+                    yield from map(self.folder.child, sorted(names))
+
+    def files_of(self, part: str) -> dict[str, int]:
+        """The sizes of the files in a subfolder, by their paths below the root."""
+        sizes = self.folder.file_sizes(part)
+        return {f"{part}/{_file_name(path)}": size for path, size in sizes.items()}
+
     def has(self, table: Table) -> bool:
         return bool(self._files.get(table.name))
 
@@ -117,13 +147,16 @@ class Change:
     def add(self, table: Table, start_from: str | None = None) -> None:
         spark = self.warehouse.spark
         source = start_from and Folder(spark, table_path(start_from, table))
-        if source and source.exists():
-            self.files[table.name] = source.file_sizes()
-        else:
+        if not source or not source.exists():
             self.replace(table, empty_table(spark, table))
+        elif sizes := source.file_sizes():
+            self.files[table.name] = sizes
+        else:
+            # Partition folders hold values that the files in them lack, so these are copied.
+            self.replace(table, read_table(spark, start_from, table))
 
-    def drop(self, table: Table) -> None:
-        self.files.pop(table.name, None)
+    def clear(self, table: Table) -> None:
+        self.files[table.name] = {}
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self.files[table.name] = self._write(table, rows)
@@ -134,7 +167,7 @@ class Change:
     def merge(
         self, table: Table, keys: DataFrame, merged: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the files that hold any of ``keys`` with ``merged(their rows)``.
+        """Replace the files that hold any of the distinct ``keys`` with ``merged(their rows)``.
 
         The other files are scanned for their key columns only, and stay. So a load writes in
         proportion to what it touches, not to the size of the table.
@@ -143,28 +176,49 @@ class Change:
         large = [name for name, size in current.items() if size >= self.warehouse.small_file_bytes]
         holding = self._files_holding(table, large, keys) if large else set()
         untouched = {name: current[name] for name in large if _file_name(name) not in holding}
-        affected = self.warehouse.read_files(table, sorted(current.keys() - untouched.keys()))
-        self.files[table.name] = untouched | self._write(table, merged(affected))
+        affected = {name: size for name, size in current.items() if name not in untouched}
+        rewritten = self._write(table, merged(self._read_spread(table, affected)))
+        self.files[table.name] = untouched | rewritten
+
+    def upsert(self, table: Table, rows: DataFrame, id_base: int) -> None:
+        """Add the rows. Those with an id up to ``id_base`` replace the stored row of that id.
+
+        They get files of their own. Corrections mostly concern recent rows, so keeping those
+        apart from old ones keeps later merges small.
+        """
+        written = self._write(table, rows)
+        ids = self.warehouse.read_files(table, written).select(table.id_column)
+        replaced = ids.where(F.col(table.id_column) <= id_base)
+        if count := replaced.count():
+            replaced = F.broadcast(replaced) if count <= _BROADCAST_IDS else replaced
+            self.merge(table, replaced, lambda old: old.join(replaced, ids.columns, "left_anti"))
+        self.files[table.name] = self.files.get(table.name, {}) | written
 
     def record_batch(self, stream: str, batch_id: int) -> None:
         self.batches[stream] = batch_id
 
+    def _read_spread(self, table: Table, sizes: dict[str, int]) -> DataFrame:
+        """Spark splits no scan below a few megabytes, yet one task needs seconds to write them."""
+        rows, total = self.warehouse.read_files(table, sizes), sum(sizes.values())
+        if _TASK_BYTES < total < SMALL_FILE_BYTES:
+            return rows.repartition(math.ceil(total / _TASK_BYTES))
+        return rows
+
     def _files_holding(self, table: Table, names: list[str], keys: DataFrame) -> set[str]:
         """The file names, at most one per entry of ``names``, in which any key occurs."""
         stored = self.warehouse.read_files(table, names)
-        located = stored.select(*keys.columns, "_metadata.file_name").dropna()
-        found = located.join(keys.dropna().distinct(), keys.columns, "left_semi")
+        located = stored.select(*keys.columns, "_metadata.file_name")
+        found = located.join(keys, keys.columns, "left_semi")
         return {unquote(row.file_name) for row in found.select("file_name").distinct().collect()}
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, int]:
-        folder = self.warehouse.folder
         part = f"{table.name}/{self.warehouse.version + 1}-{uuid.uuid4().hex}"
-        table.conform(rows).write.parquet(folder.child(part))
-        return {f"{part}/{_file_name(path)}": size for path, size in folder.file_sizes(part).items()}
+        table.conform(rows).write.parquet(self.warehouse.folder.child(part))
+        return self.warehouse.files_of(part)
 
 
 def _version_name(version: int) -> str:
-    return f"{_VERSIONS}/{version:010d}.json"
+    return f"versions/{version:010d}.json"
 
 
 def _file_name(path: str) -> str:

@@ -24,7 +24,9 @@ def feed_stream(
 
 def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
     """Run at an interval such as ``"1 minute"``; without one, catch up and stop."""
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 def start_batches(
@@ -43,6 +45,7 @@ def start_batches(
     """
 
     def each_batch(rows: DataFrame, batch_id: int) -> None:
+        warehouse.refresh()
         if not warehouse.has_batch(name, batch_id):
             with warehouse.change() as change:
                 apply(change, rows)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dishlake.concurrency import run_together
+from dishlake.frames import computed_once
+from dishlake.functions.expressions import present
 from dishlake.functions.measures import is_low_rating, ratio
 from dishlake.functions.statuses import status_from_label
 from dishlake.functions.text import empty_to_null
@@ -80,7 +82,9 @@ class LiveReport:
 
             run_together(
                 spark,
-                lambda: change.merge(self.summary.table, groups, lambda t: self.summary.updated(t, net)),
+                lambda: change.merge(
+                    self.summary.table, groups, lambda t: self.summary.updated(t, net)
+                ),
                 lambda: change.merge(self.report, groups, with_renewed),
             )
 
@@ -202,17 +206,22 @@ RESTAURANT_RATINGS = LiveReport(
 
 def _observe_rejections(rows: DataFrame) -> DataFrame:
     cells = trim_columns(rows, "restaurant", "order_ref", "time_ordered", "order_status")
-    return cells.select(
+    orders = cells.select(
         empty_to_null(F.col("restaurant")).alias("restaurant_name"),
         timestamp(F.col("time_ordered")).cast("date").alias("order_date"),
         empty_to_null(F.col("order_ref")).alias("platform_order_id"),
         (status_from_label(F.col("order_status")) != "COMPLETED").alias("was_rejected"),
-    ).dropna()
+    )
+    return computed_once(orders).where(
+        present("restaurant_name", "order_date", "platform_order_id")
+    )
 
 
 def _present_alerts(totals: DataFrame) -> DataFrame:
     is_busy = F.col("total_orders") >= MIN_ALERT_ORDERS
-    return totals.where(is_busy & (ratio("rejected_orders", "total_orders") > TOLERATED_REJECTED_SHARE))
+    return totals.where(
+        is_busy & (ratio("rejected_orders", "total_orders") > TOLERATED_REJECTED_SHARE)
+    )
 
 
 _RESTAURANT_DAY = {"restaurant_name": "string", "order_date": "date"}
@@ -222,7 +231,10 @@ _REJECTION_COUNTS = {**_RESTAURANT_DAY, "total_orders": "bigint", "rejected_orde
 REJECTION_ALERTS = LiveReport(
     feed=feeds.PLATFORM1_ORDERS,
     details=define_table(
-        "live_order_rejections", **_RESTAURANT_DAY, platform_order_id="string", was_rejected="boolean"
+        "live_order_rejections",
+        **_RESTAURANT_DAY,
+        platform_order_id="string",
+        was_rejected="boolean",
     ),
     key=[*_RESTAURANT_DAY, "platform_order_id"],
     observe=_observe_rejections,

@@ -19,7 +19,7 @@ from dishlake.streaming.batches import start_batches
 def upsert_orders(
     stream: DataFrame, warehouse: Warehouse, feed: Feed, interval: str | None = None
 ) -> StreamingQuery:
-    """Load each micro-batch like ``load_feed``, but let no row replace one with a higher ``row_seq``.
+    """Load each batch like ``load_feed``, but let no row replace one with a higher ``row_seq``.
 
     A table beside the orders remembers which row last wrote each. Restaurants are resolved in
     order of arrival, which makes no difference for feeds without external ids.

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dishlake.frames import computed_once
+from dishlake.functions.expressions import present
 from dishlake.functions.numbers import amount
 from dishlake.functions.times import timestamp
 from dishlake.operators.normalize import trim_columns
@@ -13,6 +18,9 @@ from dishlake.schema import MAX_LENGTH, define_table
 from dishlake.sources.tables import table_path
 from dishlake.streaming.batches import triggered
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 REVIEW_PAIRS = define_table(
     "review_pairs",
     order_row="bigint",
@@ -34,7 +42,8 @@ def pair_reviews(
     reviews, the smaller side, go to each; keep that number for the life of a checkpoint.
     """
     placed = _dated_rows(orders, "order", "time_ordered", "ticket_size")
-    rated = _dated_rows(reviews, "rating", "rating_date", "rating_value").dropna()
+    rated = _dated_rows(reviews, "rating", "rating_date", "rating_value")
+    rated = rated.where(present("rating_value"))
     placed = placed.withColumn("shard", F.pmod(F.hash("order_row"), F.lit(shards)))
     rated = rated.withColumn("shard", F.explode(F.lit(list(range(shards)))))
     pairs = placed.join(rated, ["platform_order_id", "shard"])
@@ -43,9 +52,23 @@ def pair_reviews(
 
 
 def write_pairs(pairs: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append the pairs to ``<folder>/review_pairs.parquet``; the file sink commits each batch once."""
+    """Append the pairs to ``<folder>/review_pairs.parquet``; the sink commits each batch once."""
     writer = pairs.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-    return triggered(writer, interval).start(table_path(folder, REVIEW_PAIRS), format="parquet")
+    with _state_on_disk(pairs.sparkSession):
+        return triggered(writer, interval).start(table_path(folder, REVIEW_PAIRS), "parquet")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start queries with RocksDB state, as the default is on the heap, unless a store is chosen."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
 
 
 def _dated_rows(rows: DataFrame, side: str, time: str, value: str) -> DataFrame:
@@ -56,4 +79,4 @@ def _dated_rows(rows: DataFrame, side: str, time: str, value: str) -> DataFrame:
         amount(F.col(value)).alias(f"{side}_value"),
     )
     has_order_id = F.length("platform_order_id").between(1, MAX_LENGTH["platform_order_id"])
-    return dated.where(has_order_id).dropna(subset=f"{side}_day")
+    return computed_once(dated).where(has_order_id & present(f"{side}_day"))

@@ -30,16 +30,43 @@ NAMES += [f"Stall {number}" for number in range(12)]
 START = datetime(2025, 3, 8, 2, 30)
 
 _SOUND_CELLS = {
-    "number": ["1", "2", " 3 ", "4.", "£5", "x1y", "", "n/a"],
+    "number": ["1", "2", " 3\u00a0", "4.", "£5", "x1y", "", "n/a"],
     "money": ["6.005", "£2,140.75", "14,90", "0", "-0.004", ".75", "(8.50)", "1.005", "", "--4"],
-    "date": ["2025-03-09 02:30:00", "2025-03-09T23:59:59.9999-01:30", "3/10/2025 1:05", "", "2025-03-16"],
+    "date": [
+        "2025-03-09 02:30:00",
+        "2025-03-09T23:59:59.9999-01:30",
+        "3/10/2025 1:05",
+        "",
+        "2025-03-16",
+    ],
     "minutes": ["7.4 min", "04:15", "0:0:30", "--:--", "1e1", "2.5", "-0", ""],
-    "word": ["completed", "CANCELED", "Good", "bad", "1", "On", "0.145", "customer", "26:80", "", "NULL"],
+    "word": [
+        "completed",
+        "CANCELED",
+        "Good",
+        "bad",
+        "1",
+        "On",
+        "0.145",
+        "customer",
+        "26:80",
+        "",
+        "NULL",
+    ],
     "delivery_type": ["delivery", "PICKUP", "Collection", ""],
     "currency_code": ["EUR", "", "🍕🍕🍕"],
-    "comment": ["Cold, and \"late\"", "", "  padded　", "é" * 300],
+    "comment": ['Cold, and "late"', "", "  padded\u3000", "é" * 300],
 }
-_BROKEN_CELLS = ["-1", "2.5", "99999999.995", "0:1:2:3", "soon", "31/04/2025 12:10:00", "x" * 256, None]
+_BROKEN_CELLS = [
+    "-1",
+    "2.5",
+    "99999999.995",
+    "0:1:2:3",
+    "soon",
+    "31/04/2025 12:10:00",
+    "x" * 256,
+    None,
+]
 
 _CUSTOM = Definition(
     "till_roll",
@@ -52,7 +79,11 @@ _CUSTOM = Definition(
         "No.": {"target": "platform_order_id"},
         "Stars": {"target": "rating_value", "type": "number", "default": 0, "required": True},
         "Dishes": {"target": "basket_size", "type": "number", "default": "1"},
-        "Via": {"target": "delivery_type", "type": "enum", "enum_values": ["DELIVERY", "PICKUP", "COLLECTION"]},
+        "Via": {
+            "target": "delivery_type",
+            "type": "enum",
+            "enum_values": ["DELIVERY", "PICKUP", "COLLECTION"],
+        },
         "Paid": {"target": "is_paid", "type": "boolean", "required": True},
         "Note": {"target": "comment", "transform": "existsOrDefault", "default": None},
     },
@@ -89,14 +120,19 @@ class OddTables:
         return self.random.sample(range(-(2**40), 2**55), count)
 
     def moment(self) -> datetime | None:
-        return self.pick([None, *(START + timedelta(days=n) for n in (-500, -70, -40, -39, 0, 1, 1))])
+        return self.pick(
+            [None, *(START + timedelta(days=n) for n in (-500, -70, -40, -39, 0, 1, 1))]
+        )
 
     def record(self, layout: Definition) -> dict[str, str | None]:
         """A row's cells by header. The external id mostly goes with the name."""
         name = self.pick(NAMES)
         usual_id = f"x{NAMES.index(name) * 2 // 3}"
         by_target = {
-            **{target: _SOUND_CELLS[target] for target in ("delivery_type", "currency_code", "comment")},
+            **{
+                target: _SOUND_CELLS[target]
+                for target in ("delivery_type", "currency_code", "comment")
+            },
             **dict.fromkeys(MINUTE_COLUMNS, _SOUND_CELLS["minutes"]),
             **dict.fromkeys(("order_value", "discount_amount"), _SOUND_CELLS["money"]),
             "restaurant_name": [name] * 9 + [f"\t{name} ", ""],
@@ -114,12 +150,18 @@ class OddTables:
 
     def feed_rows(self, feed, count: int) -> list[dict]:
         return [
-            {"row_seq": row_seq, **dict(zip(feed.cell_columns, self.record(feed.definition).values()))}
+            {
+                "row_seq": row_seq,
+                **dict(zip(feed.cell_columns, self.record(feed.definition).values())),
+            }
             for row_seq in self.sparse_ids(count)
         ]
 
     def csv_text(self, layout: Definition) -> str:
-        headers = [*layout.field_mapping, *self.pick([[], [], [""], list(layout.field_mapping)[:1]])]
+        headers = [
+            *layout.field_mapping,
+            *self.pick([[], [], [""], list(layout.field_mapping)[:1]]),
+        ]
         headers = self.random.sample(headers, len(headers))[self.pick([0, 0, 0, 1]) :]
 
         def line(cells) -> str:
@@ -132,19 +174,34 @@ class OddTables:
         lines = [line(headers)]
         for _ in range(self.pick([0, 2, 4, 6, 12])):
             whole = line(map(self.record(layout).get, headers))
-            lines.append(self.pick([whole] * 20 + ["", whole + ",extra", whole[:-9], whole + ',"\n"']))
+            lines.append(
+                self.pick([whole] * 20 + ["", whole + ",extra", whole[:-9], whole + ',"\n"'])
+            )
         end = self.pick(["\n", "\r\n", "\r"])
-        return self.pick(["", "﻿"]) + end.join(lines) + self.pick(["", end])
+        return self.pick(["", "\ufeff"]) + end.join(lines) + self.pick(["", end])
 
     def exports(self, count: int) -> list[dict]:
-        files = [("", None), ("﻿", None), ("\n\n", "unmapped"), ("", "comment_box")]
+        files = [("", None), ("\ufeff", None), ("\n\n", "unmapped"), ("", "comment_box")]
         while len(files) < count:
             layout = self.pick([*_LAYOUTS[:7], *_LAYOUTS[1:3]])
-            requested = self.pick([None] * 9 + [layout.name] * 2 + ["", "retired", layout.name.upper()])
+            requested = self.pick(
+                [None] * 9 + [layout.name] * 2 + ["", "retired", layout.name.upper()]
+            )
             files.append(self.pick([(self.csv_text(layout), requested)] * 3 + [self.pick(files)]))
-        senders = ["DeliveryPlatform1/a b.csv", " /x.csv", "no-folder", "n" * 51 + "/x", "New /é.csv"]
+        senders = [
+            "DeliveryPlatform1/a b.csv",
+            " /x.csv",
+            "no-folder",
+            "n" * 51 + "/x",
+            "New /é.csv",
+        ]
         return [
-            {"file_id": n, "file_path": self.pick(senders), "file_text": text, "requested_integration": name}
+            {
+                "file_id": n,
+                "file_path": self.pick(senders),
+                "file_text": text,
+                "requested_integration": name,
+            }
             for n, (text, name) in zip(self.sparse_ids(count), files)
         ]
 
@@ -162,7 +219,9 @@ class OddTables:
             for restaurant_id, (platform_id, name) in zip(self.sparse_ids(len(places)), places)
         ]
         restaurant_ids = [row["restaurant_id"] for row in restaurants[2:]] + [404]
-        keys = self.random.sample([(p, f"{n:03}") for p in platform_ids for n in range(20, 90)], 200)
+        keys = self.random.sample(
+            [(p, f"{n:03}") for p in platform_ids for n in range(20, 90)], 200
+        )
         integrations = [
             {
                 "integration_id": number * 2**32,
@@ -176,14 +235,18 @@ class OddTables:
             for number, layout in enumerate(_LAYOUTS)
         ]
         return {
-            "platforms": [{"platform_id": n, "platform_name": name} for name, n in PLATFORM_IDS.items()],
+            "platforms": [
+                {"platform_id": n, "platform_name": name} for name, n in PLATFORM_IDS.items()
+            ],
             "integrations": integrations,
             "restaurants": restaurants,
             "delivery_orders": [
-                self.order(n, *key, self.pick(restaurant_ids)) for n, key in zip(self.sparse_ids(200), keys)
+                self.order(n, *key, self.pick(restaurant_ids))
+                for n, key in zip(self.sparse_ids(200), keys)
             ],
             "ratings": [
-                self.rating(n, *self.pick(keys[:50]), self.pick(restaurant_ids)) for n in self.sparse_ids(120)
+                self.rating(n, *self.pick(keys[:50]), self.pick(restaurant_ids))
+                for n in self.sparse_ids(120)
             ],
             **self.audit_trail(exports, [row["integration_id"] for row in integrations[:6]]),
         }
@@ -230,7 +293,9 @@ class OddTables:
             for job_id in job_ids
         ]
         hashes = {hashlib.sha256(row["file_text"].encode()).hexdigest() for row in exports[5:12]}
-        contents = [(each, file_hash) for each in integration_ids[:3] for file_hash in sorted(hashes)]
+        contents = [
+            (each, file_hash) for each in integration_ids[:3] for file_hash in sorted(hashes)
+        ]
         ledger = [
             {
                 "source_file_id": number,

@@ -9,7 +9,7 @@ import unicodedata
 from datetime import datetime, time, timedelta
 from fractions import Fraction
 
-SPACES = "\t\n\v\f\r﻿" + "".join(
+SPACES = "\t\n\v\f\r\ufeff" + "".join(
     filter(lambda each: unicodedata.category(each)[0] == "Z", map(chr, range(sys.maxunicode)))
 )
 

@@ -66,7 +66,9 @@ class Line:
 
     @cached_property
     def missing(self) -> list[str]:
-        needed = [(e["target"], self.by_header[h]) for h, e in self.entries.items() if e.get("required")]
+        needed = [
+            (e["target"], self.by_header[h]) for h, e in self.entries.items() if e.get("required")
+        ]
         if "orders" in self.integration["target_tables"]:
             needed.append(("platform_order_id", self.values.get("platform_order_id")))
         return sorted({target for target, value in needed if value is None or value == ""})
@@ -145,8 +147,9 @@ class Line:
     def violations(self) -> list[str]:
         if not self.is_readable:
             return []
-        values = {**self.identity, "platform_order_id": None, **(self.order or {}), **(self.rating or {})}
-        broken = {c for c, fits in _FITS.items() if values.get(c) is not None and not fits(values[c])}
+        restaurant = self.identity if self.identity["restaurant_name"] else {}
+        values = restaurant | {"platform_order_id": None} | (self.order or {}) | (self.rating or {})
+        broken = {c for c in _FITS if values.get(c) is not None and not _FITS[c](values[c])}
         if self.order:
             broken |= {c for c in ("restaurant_name", "platform_order_id") if values[c] is None}
         return sorted(broken)

@@ -30,7 +30,7 @@ def feed_lines_in(folder: str, feed: Feed) -> list[Line]:
 
 
 class Restaurants:
-    """Each restaurant's platform, name and external id, in a list that is searched from the start."""
+    """Each restaurant's platform, name and external id, in lists that are searched in order."""
 
     def __init__(self, stored: Iterable[dict] = ()):
         self.stored_ids = [row["restaurant_id"] for row in stored]
@@ -42,7 +42,9 @@ class Restaurants:
         other.names, other.external_ids = list(self.names), list(self.external_ids)
         return other
 
-    def resolve(self, platform_id: int, name: str, external_id: str | None) -> tuple[str, int | None]:
+    def resolve(
+        self, platform_id: int, name: str, external_id: str | None
+    ) -> tuple[str, int | None]:
         """The action for a row, and its restaurant's place in the list."""
         named = _place(self.names, (platform_id, name))
         identified = _place(self.external_ids, (platform_id, external_id)) if external_id else None
@@ -59,11 +61,12 @@ class Restaurants:
         return "by_name" if identified is None else "by_external_id", place
 
     def describe(self, place: int) -> dict:
+        was_stored = place < len(self.stored_ids)
         return {
             "platform_id": self.names[place][0],
             "restaurant_name": self.names[place][1],
             "external_id": self.external_ids[place][1],
-            "stored_restaurant_id": self.stored_ids[place] if place < len(self.stored_ids) else None,
+            "stored_restaurant_id": self.stored_ids[place] if was_stored else None,
         }
 
 
@@ -75,7 +78,9 @@ def _place(values: list, wanted: tuple) -> int | None:
 
 
 def _restaurant_of(line: Line) -> tuple:
-    return tuple(map(line.identity.get, ("platform_id", "restaurant_name", "restaurant_external_id")))
+    return tuple(
+        map(line.identity.get, ("platform_id", "restaurant_name", "restaurant_external_id"))
+    )
 
 
 def _fault(line: Line, restaurants: Restaurants) -> tuple[str | None, int | None]:
@@ -96,11 +101,17 @@ class SequentialWarehouse:
 
         def stored(table) -> list[dict]:
             return [
-                {**row, "stored_id": row[table.id_column], "place": places.get(row["restaurant_id"])}
+                {
+                    **row,
+                    "stored_id": row[table.id_column],
+                    "place": places.get(row["restaurant_id"]),
+                }
                 for row in stored_records(folder, table)
             ]
 
-        self.orders = {(row["platform_id"], row["platform_order_id"]): row for row in stored(ORDERS)}
+        self.orders = {
+            (row["platform_id"], row["platform_order_id"]): row for row in stored(ORDERS)
+        }
         self.ratings = defaultdict(list)
         for row in stored(RATINGS):
             self.ratings[tuple(map(row.get, RATING_KEY))].append(row)
@@ -141,7 +152,9 @@ class SequentialWarehouse:
 
     def load_exports(self, on_error: str = "stop") -> SequentialWarehouse:
         for export in exports_in(self.folder):
-            integration = export.integration or dict.fromkeys(("integration_id", "integration_name"))
+            integration = export.integration or dict.fromkeys(
+                ("integration_id", "integration_name")
+            )
             content = (integration["integration_id"], export.file_hash)
             lines, error_line = [], None
             if not export.integration:

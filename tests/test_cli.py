@@ -28,7 +28,12 @@ def test_from_setup_to_report(run, tmp_path):
         "No.": {"target": "platform_order_id"},
         "Sum": {"target": "order_value", "type": "number"},
     }
-    till = {"name": "till", "platform": "Tills", "target_tables": ["orders"], "field_mapping": mapping}
+    till = {
+        "name": "till",
+        "platform": "Tills",
+        "target_tables": ["orders"],
+        "field_mapping": mapping,
+    }
     (tmp_path / "till.json").write_text(json.dumps([till]))
     assert "Tills" in run("register", tmp_path / "till.json")
 

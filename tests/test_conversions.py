@@ -19,7 +19,7 @@ from tests.sequential.lines import cells_of
 from tests.support import records
 
 EXAMPLES = {
-    "string": {" a  b\t": "a  b", "﻿ 　": None, None: None, "NULL": "NULL"},
+    "string": {" a  b\t": "a  b", "\ufeff\u00a0\u3000": None, None: None, "NULL": "NULL"},
     "number": {
         "£1,234.50": 1234.5,
         "1.2.3": 1.2,
@@ -63,7 +63,9 @@ EXAMPLES = {
         "03/04/2024 10:00": datetime(2024, 3, 4, 10),
         "31/02/2024\t 9:00:00": datetime(2024, 3, 2, 9),
         " ": None,
-        **dict.fromkeys(["01/13/2024 10:00:00", "0/1/2024 1:00:00", "1/1/2024 1:00:60"], Unreadable),
+        **dict.fromkeys(
+            ["01/13/2024 10:00:00", "0/1/2024 1:00:00", "1/1/2024 1:00:60"], Unreadable
+        ),
     },
     "deliveryType": {"PickUp": "PICKUP", "collection": "COLLECTION", "pick up": "UNKNOWN"},
     "deliveryPlatform1OrderStatus": {"Canceled": "REJECTED_CUSTOMER", "cancelled": "REJECTED"},
@@ -80,7 +82,17 @@ EXAMPLES = {
     "noSuchTransform": {" Kept ": "Kept", None: ""},
 }
 
-FRAGMENTS = [*"0159:./-+eT Z,\"x ", "12", "31", "60", "2024", "2024-02-", "1/2/2025 ", "10:3", ":07"]
+FRAGMENTS = [
+    *"0159:./-+eT Z,\"x\u00a0",
+    "12",
+    "31",
+    "60",
+    "2024",
+    "2024-02-",
+    "1/2/2025 ",
+    "10:3",
+    ":07",
+]
 GENERATED = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join), min_size=150)
 FEW_LARGE_EXAMPLES = settings(
     max_examples=6,
@@ -140,7 +152,7 @@ def test_time_of_day_replaces_the_time_and_may_run_over(spark):
 
 def test_every_short_line_splits_into_the_right_cells(spark):
     lines = ["".join(each) for size in range(8) for each in product('a,"', repeat=size)]
-    lines += ['"' + 'a""b,' * 50_000 + '",end', ' "a" , b ']
+    lines += ['"' + 'a""b,' * 50_000 + '",end', ' "a" , b\u00a0']
     rows = literal_rows(spark, [(line,) for line in lines], "line string")
     split = records(rows.select(csv.split_headers(F.col("line")).alias("cells")))
     assert [row["cells"] for row in split] == [cells_of(line) for line in lines]

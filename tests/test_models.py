@@ -46,7 +46,9 @@ def test_failure_model_beats_the_platform_rate(spark, data_dir, orders, earlier)
 
 def test_delivery_time_model_beats_the_platform_median(spark, data_dir, orders, earlier):
     scored = models.delivery_time_model(spark, data_dir).toPandas().merge(orders)
-    naive = scored.platform_id.map(earlier.groupby("platform_id").total_delivery_time_minutes.median())
+    naive = scored.platform_id.map(
+        earlier.groupby("platform_id").total_delivery_time_minutes.median()
+    )
     error = (scored.predicted_minutes - scored.actual_minutes).abs().mean()
     assert error <= 0.9 * (naive - scored.actual_minutes).abs().mean()
 
@@ -56,7 +58,8 @@ def test_review_model_beats_the_mean(spark, data_dir):
     naive = ratings[ratings.rating_date < models.HELD_OUT_FROM].rating_value.astype(float).mean()
     scored = models.review_score_model(spark, data_dir).toPandas()
     actual = scored.rating_value.astype(float)
-    assert root_mean_square(scored.predicted_rating - actual) <= 0.85 * root_mean_square(naive - actual)
+    error = root_mean_square(scored.predicted_rating - actual)
+    assert error <= 0.85 * root_mean_square(naive - actual)
 
 
 def test_forecast_beats_repeating_the_last_week(spark, data_dir, orders):
@@ -68,10 +71,14 @@ def test_forecast_beats_repeating_the_last_week(spark, data_dir, orders):
         if 1 <= (models.FORECAST_FROM - day).days <= 7
     }
     rows = models.restaurant_demand_forecast(spark, data_dir).collect()
-    assert len(rows) == 28 * len({restaurant for restaurant, day in counts if day < models.FORECAST_FROM})
+    assert len(rows) == 28 * len(
+        {restaurant for restaurant, day in counts if day < models.FORECAST_FROM}
+    )
     assert max(row.order_date for row in rows) == date(2025, 3, 31)
     assert all(row.actual_orders == counts.get(row[:2], 0) for row in rows)
-    naive = [last_week.get((r.restaurant_id, r.order_date.weekday()), 0) - r.actual_orders for r in rows]
+    naive = [
+        last_week.get((r.restaurant_id, r.order_date.weekday()), 0) - r.actual_orders for r in rows
+    ]
     errors = [row.forecast_orders - row.actual_orders for row in rows]
     assert root_mean_square(errors) <= 0.9 * root_mean_square(naive)
 
@@ -92,7 +99,9 @@ def test_an_orders_outcome_does_not_leak_into_its_prediction(spark, odd_dir, scr
     stored = read_table(spark, odd_dir, ORDERS)
     model = fit_failure_model(stored, scratch)
     changed = stored.withColumns({"order_status": F.lit("REJECTED"), "prep_time_minutes": F.lit(1)})
-    before, after = (model.predict(rows, "risk").select("order_id", "risk") for rows in (stored, changed))
+    before, after = (
+        model.predict(rows, "risk").select("order_id", "risk") for rows in (stored, changed)
+    )
     assert_same_rows(after, records(before))
 
 
@@ -123,7 +132,9 @@ def test_predictions_on_awkward_rows_stay_in_range(spark, odd_dir, job, highest)
 
 def test_models_cope_with_nothing_to_learn_from(spark, tmp_path):
     order = {"order_id": 1, "order_status": "COMPLETED", "order_datetime": datetime(2025, 6, 1)}
-    folder = write_tables(tmp_path, delivery_orders=[{**order, "platform_id": 1, "restaurant_id": 1}])
+    folder = write_tables(
+        tmp_path, delivery_orders=[{**order, "platform_id": 1, "restaurant_id": 1}]
+    )
     assert models.order_failure_model(spark, folder).collect() == [(1, False, 0)]
     assert models.restaurant_segments(spark, folder).isEmpty()
     assert models.restaurant_demand_forecast(spark, folder).isEmpty()

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from dishlake.operators.aliases import suggest_respellings
+from dishlake.operators.respellings import suggest_respellings
 from dishlake.queries import names
 from dishlake.schema import RESTAURANTS
 from dishlake.sources.feeds import PLATFORM1_ORDERS, PLATFORM1_RATINGS
 from tests.sequential.cells import trim
 from tests.support import assert_same_rows, frame, platform_id_of, records, stored_records
 
-STORED = ["Café Doré", "Fish & Chips", "Miller's Pantry", "Pizza Yard 12", "Wok Hut", "Wok Hut North"]
+STORED = [
+    "Café Doré",
+    "Fish & Chips",
+    "Miller's Pantry",
+    "Pizza Yard 12",
+    "Wok Hut",
+    "Wok Hut North",
+]
 RESPELLINGS = {
     "CAFE  DORE": ("Café Doré", "formatting"),
     "Café-Doré!": ("Café Doré", "formatting"),
@@ -21,7 +28,15 @@ RESPELLINGS = {
     "Miller's Pantyr": ("Miller's Pantry", "typo"),
     "Miller's Pantry To Go": ("Miller's Pantry", "added_words"),
 }
-DIFFERENT = ["Pizza Yard 13", "Pizza Yard 21", "Miller's Pantry North", "Muller's Pastry", "🍜", "", None]
+DIFFERENT = [
+    "Pizza Yard 13",
+    "Pizza Yard 21",
+    "Miller's Pantry North",
+    "Muller's Pastry",
+    "🍜",
+    "",
+    None,
+]
 
 
 def test_respellings_are_suggested_and_other_branches_are_not(spark):
@@ -43,7 +58,9 @@ def test_respellings_are_suggested_and_other_branches_are_not(spark):
 
 
 def test_near_duplicates_pair_a_new_name_with_a_stored_one(spark, data_dir):
-    stored = {(r["platform_id"], r["restaurant_name"]) for r in stored_records(data_dir, RESTAURANTS)}
+    stored = {
+        (r["platform_id"], r["restaurant_name"]) for r in stored_records(data_dir, RESTAURANTS)
+    }
     rows = records(names.restaurant_near_duplicates(spark, data_dir))
     new = {(row["platform_id"], row["new_name"]) for row in rows}
     assert len(new) == len(rows) > 0 and not new & stored

@@ -55,7 +55,11 @@ def test_an_outlier_is_strictly_above_the_bar(spark, tmp_path, values, outliers)
 
 def test_recent_reviews_may_all_be_of_one_restaurant(spark, tmp_path):
     ratings = [
-        {"rating_id": day, "restaurant_id": 1 if day < 10 else day, "rating_date": datetime(2025, 1, day)}
+        {
+            "rating_id": day,
+            "restaurant_id": 1 if day < 10 else day,
+            "rating_date": datetime(2025, 1, day),
+        }
         for day in range(1, 20)
     ]
     folder = write_tables(tmp_path, ratings=ratings, **ONE_RESTAURANT)
@@ -101,7 +105,9 @@ def test_percentiles_are_values_near_the_right_rank(spark, tables_dir):
             if row[metric] is not None:
                 values[row["platform_id"], metric].append(row[metric])
     rows = reports.approx_order_percentiles(spark, tables_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted((*k, pct) for k in values for pct in (50, 90, 99))
+    assert sorted(row[:3] for row in rows) == sorted(
+        (*k, pct) for k in values for pct in (50, 90, 99)
+    )
     for row in rows:
         ordered = sorted(values[row[:2]])
         first, last = bisect_left(ordered, row.estimate) + 1, bisect_right(ordered, row.estimate)
@@ -115,10 +121,16 @@ def test_restaurant_estimates_are_close(spark, tables_dir):
     for row in stored_records(tables_dir, ORDERS):
         if row["order_datetime"]:
             platform_id, month = row["platform_id"], row["order_datetime"].date().replace(day=1)
-            for key in (("month", platform_id, month), ("platform", platform_id, None), ("all", None, None)):
+            for key in (
+                ("month", platform_id, month),
+                ("platform", platform_id, None),
+                ("all", None, None),
+            ):
                 seen[key].append(row["restaurant_id"])
     rows = reports.approx_active_restaurants(spark, tables_dir).collect()
-    assert {row[:3]: row.order_count for row in rows} == {key: len(ids) for key, ids in seen.items()}
+    assert {row[:3]: row.order_count for row in rows} == {
+        key: len(ids) for key, ids in seen.items()
+    }
     for row in rows:
         assert row.restaurant_estimate == pytest.approx(len(set(seen[row[:3]])), rel=0.05, abs=2)
 
@@ -130,5 +142,7 @@ def test_busy_restaurants(spark, tables_dir):
         del names[""]
         whole = {"table_name": feed.name, "feed_rows": names.total()}
         busy = (name for name in names if 100 * names[name] >= whole["feed_rows"])
-        expected += [{**whole, "restaurant_name": name, "row_estimate": names[name]} for name in busy]
+        expected += [
+            {**whole, "restaurant_name": name, "row_estimate": names[name]} for name in busy
+        ]
     assert_same_rows(reports.approx_busy_restaurants(spark, tables_dir), expected)

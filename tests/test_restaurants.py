@@ -6,11 +6,10 @@ import logging
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from dishlake.operators.components import connected_components
-from dishlake.operators.replay import SLICE_ROWS
-from dishlake.operators.restaurants import RestaurantResolver
+from dishlake.operators.identity.replay import SLICE_ROWS
+from dishlake.operators.identity.resolver import RestaurantResolver
 from dishlake.schema import RESTAURANTS
 from dishlake.sources.tables import literal_rows
 from tests.sequential.warehouse import Restaurants
@@ -35,7 +34,7 @@ def resolve(spark, scratch, mentions, stored=(), slice_rows=SLICE_ROWS):
     rows = literal_rows(spark, [(seq, *each) for seq, each in enumerate(mentions, 1)], MENTION)
     stored = frame(spark, RESTAURANTS, stored)
     resolution = RestaurantResolver(stored, scratch, slice_rows).resolve(rows.repartition(3))
-    return resolution.assignments, resolution.merged(stored, F.lit(None))
+    return resolution.assignments, resolution.merged(stored)
 
 
 def assert_sequential(spark, scratch, mentions, stored=(), slice_rows=SLICE_ROWS):
@@ -85,7 +84,7 @@ def test_tangled_histories(spark, scratch, slice_rows):
 def test_a_busy_restaurant_with_two_spellings_settles_in_a_few_passes(spark, scratch, caplog):
     pick = random.Random(0).choice
     mentions = [(1, pick(["Cafe", "Café"]), "busy") for _ in range(4_000)]
-    with caplog.at_level(logging.INFO, "dishlake.operators.replay"):
+    with caplog.at_level(logging.INFO, "dishlake.operators.identity.replay"):
         assert_sequential(spark, scratch, mentions, slice_rows=100)
     assert 1 <= len(caplog.records) <= 3
 
@@ -101,6 +100,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, scratch, task_edges
     edges = [*chain, *star, ("pair a", "pair b"), ("pair b", "pair a"), ("pair a", "pair a")]
     rows = literal_rows(spark, edges, "left string, right string")
     labelled = records(connected_components(rows, scratch, task_edges))
-    assert sorted(row["node"] for row in labelled) == sorted({node for edge in edges for node in edge})
+    assert sorted(row["node"] for row in labelled) == sorted(
+        {node for edge in edges for node in edge}
+    )
     assert len({row["label"] for row in labelled}) == 3
     assert all(row["node"][:4] == row["label"][:4] for row in labelled)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dishlake.errors import ConfigurationError
-from dishlake.operators.partitioning import with_running_totals, with_seq
+from dishlake.operators.numbering import with_running_totals, with_seq
 from dishlake.sources.archive import (
     EXPORT_ARCHIVE,
     inspect_archive,
@@ -24,7 +24,7 @@ from tests.sequential.lines import Export
 from tests.support import assert_same_rows, frame
 
 # Every arrangement of up to five line ends, letters and byte order marks, and one long file.
-TEXTS = ["".join(each) for size in range(6) for each in product("\r\né﻿", repeat=size)]
+TEXTS = ["".join(each) for size in range(6) for each in product("\r\né\ufeff", repeat=size)]
 TEXTS.append("header\r\n" + "".join(f"{number}\r\n\n" for number in range(1_500)))
 EXPORTS = [Export({"file_id": n, "file_text": text}, []) for n, text in enumerate(TEXTS)]
 
@@ -34,7 +34,7 @@ def assert_files_and_lines(files, lines) -> None:
         {
             **export.row,
             "file_hash": export.file_hash,
-            "header_line": export.raw_lines[0].removeprefix("﻿") if export.raw_lines else None,
+            "header_line": export.raw_lines[0].removeprefix("\ufeff") if export.raw_lines else None,
             "total_rows": len(export.raw_lines[1:]),
         }
         for export in EXPORTS
@@ -72,7 +72,7 @@ def test_bytes_that_are_not_utf8_are_replaced(spark, tmp_path):
     # Deliberately broken text, made up for the test.
     (tmp_path / "latin.csv").write_bytes(b"Caf\xe9\ncr\xeape\n")
     files = inspect_exports(list_exports(spark, str(tmp_path)))
-    assert read_lines(files, "header_line").collect() == [("Caf�", 2, "cr�pe")]
+    assert read_lines(files, "header_line").collect() == [("Caf\ufffd", 2, "cr\ufffdpe")]
 
 
 def test_scratch_removes_its_own_folder_and_nothing_else(spark):
@@ -102,5 +102,8 @@ def test_seq_is_small_and_keeps_the_order(spark, keys, numbers):
 def test_running_totals_carry_over_ranges_but_not_groups(spark):
     rows = spark.range(-500, 500).withColumn("is_odd", F.col("id").bitwiseAND(1))
     totals = with_running_totals(rows, "id", ["is_odd"], total=F.abs("id")).orderBy("is_odd", "id")
-    expected = [*accumulate(map(abs, range(-500, 500, 2))), *accumulate(map(abs, range(-499, 500, 2)))]
+    expected = [
+        *accumulate(map(abs, range(-500, 500, 2))),
+        *accumulate(map(abs, range(-499, 500, 2))),
+    ]
     assert [row.total for row in totals.collect()] == expected

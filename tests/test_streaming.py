@@ -73,7 +73,12 @@ def test_daily_orders(spark, tables_dir):
     def summarised(day, values: list) -> dict:
         known = [value for value in values if value is not None]
         average, total = (fmean(known), sum(known)) if known else (None, None)
-        return {"order_date": day, "order_count": len(values), "avg_value": average, "total_value": total}
+        return {
+            "order_date": day,
+            "order_count": len(values),
+            "avg_value": average,
+            "total_value": total,
+        }
 
     expected = [summarised(*each) for each in days.items()]
     assert_same_rows(streams.stream_daily_orders(spark, tables_dir), expected)

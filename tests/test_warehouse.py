@@ -30,7 +30,11 @@ def test_setting_up_again_changes_nothing(spark, warehouse):
         assert again.read(table).dtypes == list(table.types.items())
         assert_same_rows(again.read(table), records(warehouse.read(table)))
     platforms = again.read(PLATFORMS).select("platform_id", "platform_name").collect()
-    assert dict(platforms) == {1: "DeliveryPlatform1", 2: "DeliveryPlatform3", 3: "DeliveryPlatform2"}
+    assert dict(platforms) == {
+        1: "DeliveryPlatform1",
+        2: "DeliveryPlatform3",
+        3: "DeliveryPlatform2",
+    }
 
 
 def test_built_in_mappings_are_those_of_the_sample_warehouse(data_dir):
@@ -70,6 +74,8 @@ def test_a_load_rewrites_only_the_files_that_it_touches(spark, warehouse):
     second = load(("corrected", "2")) - first
     files = load(("corrected", "3"), ("new", "4"))
     assert first <= files and not second & files
+    superseded = {Path(path).name for path in warehouse.superseded_files()}
+    assert second <= superseded and not files & superseded
     values = warehouse.read(ORDERS).select("platform_order_id", "order_value").collect()
     assert sorted(values) == [("corrected", 3), ("new", 4), ("old", 1)]
 
@@ -84,7 +90,9 @@ def test_a_feed_load_accounts_for_every_row(spark, odd_dir):
     quarantine = copy.warehouse.read(QUARANTINED_ROWS)
     assert_same_rows(quarantine.select("row_seq", "reason"), model.quarantine)
     names = {row["row_seq"]: row["restaurant"] for row in stored_records(odd_dir, feed.table)}
-    assert all(json.loads(r["raw_row"])["restaurant"] == names[r["row_seq"]] for r in records(quarantine))
+    assert all(
+        json.loads(r["raw_row"])["restaurant"] == names[r["row_seq"]] for r in records(quarantine)
+    )
     assert {path: path.read_bytes() for path in Path(odd_dir).iterdir()} == before
 
 
@@ -123,9 +131,13 @@ def test_key_audit_finds_orphans_and_clashes_but_lets_nulls_pass(spark, tmp_path
             {"restaurant_id": n, "platform_id": 1, "restaurant_name": str(n), "external_id": shared}
             for n, shared in enumerate([None, None, "x", "x"])
         ],
-        delivery_orders=[{"order_id": 7, "platform_id": 1, "platform_order_id": "a", "restaurant_id": 9}] * 2,
+        delivery_orders=[
+            {"order_id": 7, "platform_id": 1, "platform_order_id": "a", "restaurant_id": 9}
+        ] * 2,
         ratings=[{**rating, "rating_id": 1}, {**rating, "rating_id": 2}],
-        data_source_files=[{"source_file_id": 5, "integration_id": 3, "file_hash": "0", "job_id": None}],
+        data_source_files=[
+            {"source_file_id": 5, "integration_id": 3, "file_hash": "0", "job_id": None}
+        ],
     )
     found = find_violations({table: read_table(spark, folder, table) for table in WAREHOUSE_TABLES})
     assert sorted(found.collect()) == [
