@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dishlake.functions.expressions import let
+
 
 def task_count(spark: SparkSession) -> int:
     """A task per core. A cluster may still grow, so there it is at least the shuffle width."""
@@ -40,6 +42,15 @@ def computed_once(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct("*"))))
 
 
+def wide_select(rows: DataFrame, first: str, *columns: Column | str) -> DataFrame:
+    """``select`` for very many expressions, compiled on its own into small methods.
+
+    Whole-stage code generation would fuse them into one method that is too long for the JVM to
+    compile, and runs at half the speed. It leaves out a projection that holds a lambda.
+    """
+    return rows.select(let(first, lambda same: same).alias(first), *columns)
+
+
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str = "inner"
 ) -> DataFrame:

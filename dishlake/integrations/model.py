@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 from typing import Any
 
@@ -114,6 +114,11 @@ class Integration:
         layout = (tuple(entries), rules, tuple(target_tables), bool(is_active))
         return cls(integration_id, name, platform_id, *layout, **_RULES_BY_NAME.get(name, {}))
 
+    def with_rules(self, wanted: Callable[[Rule], bool]) -> Integration:
+        """The integration without its other rules, for a job that needs only some targets."""
+        kept = {header: rule for header, rule in zip(self.headers, self.rules) if wanted(rule)}
+        return replace(self, headers=tuple(kept), rules=tuple(kept.values()))
+
 
 def collect_integrations(table: DataFrame) -> tuple[Integration, ...]:
     """Every row of the integrations table, by id."""

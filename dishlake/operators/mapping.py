@@ -1,49 +1,57 @@
 """Convert the cells of any mix of layouts in one pass.
 
-Each distinct rule among the integrations gets a *slot*: a pair of columns with the trimmed cell
-and the converted value. On a row whose integration lacks the rule, both are null and cost next to
+Each distinct rule among the integrations gets a *slot* on every row, which holds the trimmed cell
+and its converted value. On a row whose integration lacks the rule, both are null and cost next to
 nothing. So there is one scan however many layouts a batch holds, and a new layout needs a row in
 the integrations table but no code.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.frames import wide_select
 from dishlake.functions.conversions import Conversion, Kind
 from dishlake.functions.csv import header_positions, pick_cells
+from dishlake.functions.expressions import present
 from dishlake.functions.text import trimmed
 from dishlake.integrations.model import Integration, Rule
 from dishlake.operators.binding import per_integration
 
+_ENTRIES = (
+    "array<struct<header:string,target:string,value_kind:string,text_value:string,"
+    "number_value:double,boolean_value:boolean,timestamp_value:timestamp_ntz>>"
+)
+
 
 @dataclass
 class Slot:
-    """One rule, and the header that it reads in each integration that has it."""
+    """One rule, and the header that it reads in each integration that has it.
+
+    Its cell is ``cells[index]`` and its value ``converted_<group>[place]``.
+    """
 
-    index: int
     rule: Rule
     # A later header of the same mapping has the same target, and gives it its value.
     is_overridden: bool
-    header_by_integration: dict[int, str]
-
-    @property
-    def cell_name(self) -> str:
-        return f"cell_{self.index}"
-
-    @property
-    def value_name(self) -> str:
-        return f"value_{self.index}"
+    index: int
+    group: int
+    place: int
+    header_by_integration: dict[int, str] = field(default_factory=dict)
 
     @cached_property
     def cell(self) -> Column:
-        return F.col(self.cell_name)
+        return F.expr(f"cells[{self.index}]")
+
+    @cached_property
+    def converted(self) -> Column:
+        """What the conversion made of the cell, before any default."""
+        return F.expr(f"converted_{self.group}[{self.place}]")
 
     @property
     def kinds(self) -> list[Kind]:
@@ -54,14 +62,14 @@ class Slot:
 
     def value(self, kind: Kind) -> Column:
         """The value if it is of this kind, else null."""
-        value = F.col(self.value_name) if self.rule.conversion.kind is kind else kind.null()
+        value = self.converted if self.rule.conversion.kind is kind else kind.null()
         default = self.rule.default
         if default and default.kind is kind:
             return F.when(self.cell == "", default.value).otherwise(value)
         return value
 
     def is_error(self) -> Column:
-        return self.rule.conversion.rejects(self.cell, F.col(self.value_name))
+        return self.rule.conversion.rejects(self.cell, self.converted)
 
     def is_missing(self) -> Column:
         """The value is null or empty. 0 and false are values, and an error is not a gap."""
@@ -71,20 +79,34 @@ class Slot:
             missing &= value.isNull() | (value == "") if kind is Kind.TEXT else value.isNull()
         return missing
 
+    def entry(self, header: Column) -> Column:
+        """The slot as a struct with its value in the field of its kind; null if it is unused."""
+        labels = (F.when(self.value(kind).isNotNull(), kind.label) for kind in self.kinds)
+        value_kind = F.coalesce(*labels, F.when(self.is_error(), "error").otherwise("none"))
+        described = F.struct(
+            header.alias("header"),
+            F.lit(self.rule.target).alias("target"),
+            value_kind.alias("value_kind"),
+            *(self.value(kind).alias(f"{kind.label}_value") for kind in Kind),
+        )
+        return F.when(self.cell.isNotNull(), described)
+
 
 class Mapper:
     """The slots of a set of integrations, and the plans that fill and read them."""
 
     def __init__(self, integrations: Sequence[Integration]):
         self.integrations = tuple(integrations)
-        slots: dict[tuple[Rule, int], Slot] = {}
+        self.slots: list[Slot] = []
+        self._groups: dict[Conversion, list[Slot]] = {}
+        shared: dict[tuple[Rule, int], Slot] = {}
         for integration in self.integrations:
             targets = [rule.target for rule in integration.rules]
             for at, (header, rule) in enumerate(zip(integration.headers, integration.rules)):
                 later = targets[at + 1 :].count(rule.target)
-                slot = slots.setdefault((rule, later), Slot(len(slots), rule, later > 0, {}))
-                slot.header_by_integration[integration.integration_id] = header
-        self.slots = list(slots.values())
+                if (rule, later) not in shared:
+                    shared[rule, later] = self._add_slot(rule, is_overridden=later > 0)
+                shared[rule, later].header_by_integration[integration.integration_id] = header
 
     @staticmethod
     @lru_cache(maxsize=16)
@@ -103,7 +125,7 @@ class Mapper:
         carried = ("file_id", "integration_id", "platform_id", *carried)
         lines = read_lines(files.withColumn("positions", positions), *carried, "positions")
         cells = pick_cells(F.col("raw_line"), "positions")
-        return self._filled(lines.withColumn("cells", cells).drop("positions"))
+        return lines.withColumn("cells", cells).withColumns(self._conversions)
 
     def map_columns(self, rows: DataFrame, column_by_header: Mapping[str, str]) -> DataFrame:
         """Fill the slots from a table of one integration that has a text column per header."""
@@ -115,7 +137,7 @@ class Mapper:
             "platform_id": F.lit(integration.platform_id).cast("bigint"),
             "cells": F.transform(cells.cast("array<string>"), trimmed),
         }
-        return self._filled(rows.withColumns(added))
+        return rows.withColumns(added).withColumns(self._conversions)
 
     def slots_of(self, target: str) -> list[Slot]:
         return [s for s in self.slots if s.rule.target == target and not s.is_overridden]
@@ -127,29 +149,20 @@ class Mapper:
 
     def value_rows(self, mapped: DataFrame, *carried: str) -> DataFrame:
         """One row per mapped row and header, with the value in the column of its kind."""
-        columns = [f"{kind.label}_value" for kind in Kind]
-        entries = [
-            F.when(
-                slot.cell.isNotNull(),
-                F.struct(F.lit(slot.rule.target), slot.is_error(), *map(slot.value, Kind)),
-            )
-            for slot in self.slots
-        ]
-        fields = ",".join(f"{column}:{kind.value}" for column, kind in zip(columns, Kind))
-        entry = f"struct<target:string,is_error:boolean,{fields}>"
-        listed = F.array(*(each.cast(entry) for each in entries)).cast(f"array<{entry}>")
-        value_kind = F.coalesce(
-            F.when(F.col("is_error"), "error"),
-            *(F.when(F.col(c).isNotNull(), kind.label) for c, kind in zip(columns, Kind)),
-            F.lit("none"),
-        )
-        header = F.get(self._headers(), F.col("pos")).alias("header")
-        return (
-            mapped.select(*carried, "integration_id", F.posexplode(listed))
-            .where(F.col("col").isNotNull())
-            .select(*carried, header, "col.*")
-            .select(*carried, "header", "target", value_kind.alias("value_kind"), *columns)
-        )
+        entries = [slot.entry(F.get("headers", slot.index)) for slot in self.slots]
+        # Without slots there are no entries, but the result still needs its columns.
+        listed = F.array(*entries) if entries else F.lit(None).cast(_ENTRIES)
+        headed = mapped.withColumn("headers", self._headers())
+        rows = wide_select(headed, *carried, listed.alias("entries"))
+        return rows.select(*carried, F.inline_outer("entries")).where(present("header"))
+
+    def _add_slot(self, rule: Rule, is_overridden: bool) -> Slot:
+        group = self._groups.setdefault(rule.conversion, [])
+        number = list(self._groups).index(rule.conversion)
+        slot = Slot(rule, is_overridden, len(self.slots), number, len(group))
+        self.slots.append(slot)
+        group.append(slot)
+        return slot
 
     def _headers(self) -> Column:
         """Slot by slot, the header that the row's integration reads into it."""
@@ -159,27 +172,15 @@ class Mapper:
 
         return per_integration(self.integrations, headers, "array<string>")
 
-    def _filled(self, rows: DataFrame) -> DataFrame:
-        """Turn the array ``cells``, which has a place for each slot, into the slots' columns."""
-        converted, slot_columns = self._conversion_plan
-        kept = [name for name in rows.columns if name != "cells"]
-        return rows.withColumns(converted).selectExpr(*kept, *slot_columns)
-
     @cached_property
-    def _conversion_plan(self) -> tuple[dict[str, Column], list[str]]:
+    def _conversions(self) -> dict[str, Column]:
         """Each conversion is stated once, over the array of the cells that use it.
 
-        Stating it per slot gives a generated method too long for the JVM to compile, which runs
-        at half the speed, and a plan that grows with every integration.
+        Stated per slot, the plan would grow with every integration and take seconds to compile.
         """
-        users: dict[Conversion, list[Slot]] = defaultdict(list)
-        for slot in self.slots:
-            users[slot.rule.conversion].append(slot)
-        converted, slot_columns = {}, []
-        for number, (conversion, slots) in enumerate(users.items()):
-            cells = F.expr(f"array({', '.join(f'cells[{slot.index}]' for slot in slots)})")
-            converted[f"converted_{number}"] = F.transform(cells, conversion.unless_null)
-            for place, slot in enumerate(slots):
-                slot_columns.append(f"cells[{slot.index}] AS {slot.cell_name}")
-                slot_columns.append(f"converted_{number}[{place}] AS {slot.value_name}")
-        return converted, slot_columns
+        return {
+            f"converted_{number}": F.transform(
+                F.array(*(slot.cell for slot in group)), conversion.unless_null
+            )
+            for number, (conversion, group) in enumerate(self._groups.items())
+        }

@@ -65,7 +65,7 @@ def profile_feed(rows: DataFrame, feed: Feed, integration: Integration) -> DataF
         cell = slot.cell if slot else trimmed(column)
         is_filled = cell != ""
         is_error = slot.is_error() if slot else F.lit(False)
-        is_null = F.col(slot.value_name).isNull() if slot else F.lit(True)
+        is_null = slot.converted.isNull() if slot else F.lit(True)
         return F.struct(
             F.lit(column).alias("column_name"),
             F.count("*").alias("row_count"),

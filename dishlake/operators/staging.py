@@ -10,13 +10,16 @@ A staged row has the candidate values, unrounded and unchecked, and a ``verdict`
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable
+from decimal import Decimal
 from functools import lru_cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.frames import computed_once, spread_if_few_files
+from dishlake.frames import computed_once, spread_if_few_files, wide_select
 from dishlake.functions import statuses
 from dishlake.functions.conversions import Kind
 from dishlake.functions.text import empty_to_null, fill_blank
@@ -29,8 +32,9 @@ from dishlake.schema import (
     DEFAULT_RATING_TYPE,
     DELIVERY_TYPES,
     MAX_LENGTH,
+    MAX_MONEY,
+    MAX_RATING,
     MINUTE_COLUMNS,
-    MONEY,
     ORDER_STATUSES,
     ORDER_VALUES,
     STARS,
@@ -47,6 +51,7 @@ ORDER_COLUMNS = (*IDENTITY_COLUMNS, *ORDER_VALUES)
 RATING_VALUES = ("rating_value", "rating_type", "review_comment", "rating_date")
 RATING_COLUMNS = (*IDENTITY_COLUMNS, *RATING_VALUES)
 
+_HALF_CENT = Decimal("0.005")
 _LARGEST_INT = 2**31 - 1
 _ORDER_NUMBERS = ("order_value", "basket_size", "discount_amount", *MINUTE_COLUMNS)
 
@@ -58,7 +63,8 @@ def stage(mapped: DataFrame, mapper: Mapper, *carried: str) -> DataFrame:
     unreadable gives none.
     """
     shaped, *judging = _steps(mapper)
-    rows = mapped.select(*carried, "platform_id", *(v.alias(name) for name, v in shaped.items()))
+    values = (value.alias(name) for name, value in shaped.items())
+    rows = wide_select(mapped, *carried, "platform_id", *values)
     return computed_once(reduce(DataFrame.withColumns, judging, rows))
 
 
@@ -75,7 +81,7 @@ def for_storage(staged: DataFrame) -> DataFrame:
     Money and ratings are rounded half away from zero. ``faulty_columns`` says why a row is bad.
     """
     types = {**{name: ORDER_VALUES[name] for name in _ORDER_NUMBERS}, "rating_value": STARS}
-    faults = F.array_join(F.coalesce("violations", "unreadable_targets"), ", ")
+    faults = F.coalesce("violations", "unreadable_targets")
     return staged.withColumns(
         {
             **{name: F.col(name).try_cast(kind) for name, kind in types.items()},
@@ -85,6 +91,11 @@ def for_storage(staged: DataFrame) -> DataFrame:
     ).drop("missing_targets", "unreadable_targets", "violations", "is_order", "is_rating")
 
 
+def can_skip(rule: Rule) -> bool:
+    """Whether the rule has a say in skipping a row."""
+    return rule.required or rule.target == "platform_order_id"
+
+
 def is_loadable() -> Column:
     return F.col("verdict") == LOADABLE
 
@@ -106,13 +117,13 @@ def routes() -> dict[str, Column]:
 def _steps(mapper: Mapper) -> list[dict[str, Column]]:
     """The projections that stage a mapped row. Each uses the columns of the one before."""
     is_rated = F.col("rating_value").isNotNull() & F.col("restaurant_name").isNotNull()
-    is_skipped = F.size("missing_targets") > 0
-    is_unreadable = F.size("unreadable_targets") > 0
+    is_skipped = F.col("missing_targets") != ""
+    is_unreadable = F.col("unreadable_targets") != ""
     is_candidate = ~is_skipped & ~is_unreadable
     verdict = (
         F.when(is_skipped, SKIPPED)
         .when(is_unreadable, CONVERSION_ERROR)
-        .when(F.size("violations") > 0, CONSTRAINT_ERROR)
+        .when(F.col("violations") != "", CONSTRAINT_ERROR)
         .otherwise(LOADABLE)
     )
     return [
@@ -204,10 +215,11 @@ def _feeds(mapper: Mapper, table: str) -> Column:
 
 
 def _names_where(conditions: Iterable[tuple[str, Column]]) -> Column:
-    """The distinct names whose condition holds, in code point order."""
-    ordered = sorted(conditions, key=lambda pair: pair[0])
-    names = F.array(*(F.when(holds, name) for name, holds in ordered)).cast("array<string>")
-    return F.array_distinct(F.array_compact(names))
+    """The names for which any condition holds, in code point order and joined by commas."""
+    by_name = defaultdict(list)
+    for name, condition in conditions:
+        by_name[name].append(condition)
+    return F.concat_ws(",", *(F.when(reduce(or_, by_name[name]), name) for name in sorted(by_name)))
 
 
 def _missing_targets(mapper: Mapper) -> Column:
@@ -231,8 +243,8 @@ def _violations() -> Column:
     order_rules = {
         "order_status": ~F.col("order_status").isin(*ORDER_STATUSES),
         "delivery_type": ~F.col("delivery_type").isin(*DELIVERY_TYPES),
-        "order_value": _outside("order_value", MONEY),
-        "discount_amount": _outside("discount_amount", MONEY),
+        "order_value": _outside("order_value", MAX_MONEY),
+        "discount_amount": _outside("discount_amount", MAX_MONEY),
         "basket_size": _not_whole("basket_size", lowest=1),
         **{name: _not_whole(name, lowest=0) for name in MINUTE_COLUMNS},
         "currency_code": _too_long("currency_code"),
@@ -243,7 +255,7 @@ def _violations() -> Column:
     return _names_where(
         [
             *((name, is_order & broken) for name, broken in order_rules.items()),
-            ("rating_value", is_rating & _outside("rating_value", STARS, highest=5)),
+            ("rating_value", is_rating & _outside("rating_value", MAX_RATING)),
             ("platform_order_id", (is_order | is_rating) & _too_long("platform_order_id")),
             ("restaurant_name", _too_long("restaurant_name")),
             ("restaurant_external_id", (is_order | is_named) & _too_long("restaurant_external_id")),
@@ -255,10 +267,9 @@ def _too_long(name: str) -> Column:
     return F.length(name) > MAX_LENGTH[name]
 
 
-def _outside(name: str, kind: str, highest: int | None = None) -> Column:
-    rounded = F.col(name).try_cast(kind)
-    fits = rounded >= 0 if highest is None else rounded.between(0, highest)
-    return F.col(name).isNotNull() & ~fits.eqNullSafe(True)
+def _outside(name: str, highest: Decimal) -> Column:
+    """Rounded to cents, the value is below 0 or above ``highest``."""
+    return (F.col(name) <= -float(_HALF_CENT)) | (F.col(name) >= float(highest + _HALF_CENT))
 
 
 def _not_whole(name: str, lowest: int) -> Column:

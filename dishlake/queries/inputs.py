@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishlake.integrations.model import Integration, active_integrations
-from dishlake.operators.binding import bound_files
+from dishlake.operators.binding import bind_files
 from dishlake.operators.mapping import Mapper
 from dishlake.operators.staging import RATING_VALUES, stage
 from dishlake.reports.common import listed_restaurants, with_restaurant_name
@@ -52,15 +53,29 @@ def unpacked_listing(data_dir: str, scratch: Scratch) -> DataFrame:
     return unpack_archive(archive, scratch.new_path("exports"), scratch)
 
 
-def mapped_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Mapper]:
-    """Every line of every archived export that has an integration, converted by its mapping."""
-    mapper = Mapper.of(*integrations_in_use(spark, data_dir))
-    files = bound_files(archived_files(spark, data_dir), mapper.integrations)
+def mapped_lines(
+    spark: SparkSession,
+    data_dir: str,
+    narrowed: Callable[[Integration], Integration | None] = lambda each: each,
+) -> tuple[DataFrame, Mapper]:
+    """The lines of the archived exports that have an integration, converted by its mapping.
+
+    ``narrowed`` cuts an integration down to what a job needs, or rules its files out.
+    """
+    integrations = integrations_in_use(spark, data_dir)
+    mapper = Mapper.of(*filter(None, map(narrowed, integrations)))
+    is_needed = F.col("integration_id").isin([each.integration_id for each in mapper.integrations])
+    files = bind_files(archived_files(spark, data_dir), integrations).where(is_needed)
     return mapper.map_files(files, read_archived_lines), mapper
 
 
-def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(*mapped_lines(spark, data_dir), "file_id", "line_no")
+def staged_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The judged lines of all exports, or of those whose integration feeds the table ``target``."""
+
+    def if_feeding(integration: Integration) -> Integration | None:
+        return integration if target in (None, *integration.target_tables) else None
+
+    return stage(*mapped_lines(spark, data_dir, if_feeding), "file_id", "line_no")
 
 
 def stored_id(stored: DataFrame, table: Table) -> Column:

@@ -11,8 +11,9 @@ from dishlake.sources.feeds import PLATFORM1_ORDERS, PLATFORM1_RATINGS, PLATFORM
 from dishlake.sources.scratch import Scratch
 from dishlake.sources.tables import read_table
 from dishlake.sources.warehouse import Warehouse
-from dishlake.streaming import live
+from dishlake.streaming import reports
 from dishlake.streaming.backfill import backfill_exports, backfill_feeds
+from dishlake.streaming.live import LiveReport
 from dishlake.streaming.orders import upsert_orders
 from dishlake.streaming.reviews import REVIEW_PAIRS, pair_reviews, write_pairs
 
@@ -32,7 +33,7 @@ def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy.orders(feed.platform_id(copy.given(PLATFORMS)))
 
 
-def _live(spark: SparkSession, data_dir: str, report: live.LiveReport) -> DataFrame:
+def _live(spark: SparkSession, data_dir: str, report: LiveReport) -> DataFrame:
     scratch = Scratch(spark, "live")
     warehouse = Warehouse(spark, scratch.new_path("warehouse"))
     tables = {report.feed: read_table(spark, data_dir, report.feed.table)}
@@ -42,17 +43,17 @@ def _live(spark: SparkSession, data_dir: str, report: live.LiveReport) -> DataFr
 
 def stream_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live orders and revenue per day, from orders that come late, repeated and corrected."""
-    return _live(spark, data_dir, live.DAILY_ORDERS)
+    return _live(spark, data_dir, reports.DAILY_ORDERS)
 
 
 def stream_restaurant_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live mean rating per restaurant, from reviews that get revised."""
-    return _live(spark, data_dir, live.RESTAURANT_RATINGS)
+    return _live(spark, data_dir, reports.RESTAURANT_RATINGS)
 
 
 def stream_rejection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which more than a fifth of a restaurant's orders were rejected."""
-    return _live(spark, data_dir, live.REJECTION_ALERTS)
+    return _live(spark, data_dir, reports.REJECTION_ALERTS)
 
 
 def stream_review_order_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,25 +98,21 @@ def restaurant_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged_by_name(
-    data_dir: str, table: Table, route: str, upserted: Callable, scratch: Scratch
+    data_dir: str, table: Table, target: str, upserted: Callable, scratch: Scratch
 ) -> DataFrame:
     """Merge the loadable export lines into a fact table that names its restaurants; write it."""
     facts, restaurants = read_tables(scratch.spark, data_dir, table, RESTAURANTS)
     stored = with_restaurant_name(facts, restaurants)
-    staged = staging.for_storage(inputs.staged_lines(scratch.spark, data_dir)).where(route)
-    payload = [name for name in stored.columns if name in staged.columns]
-    lines = scratch.keep(staged.select("file_id", "line_no", *payload), "lines")
-    changed = scratch.keep(
-        upserted(stored, with_line_seq(lines), highest_id(facts, table)), "changed"
-    )
+    staged = staging.for_storage(inputs.staged_lines(scratch.spark, data_dir, target))
+    payload = ["file_id", "line_no", *(name for name in stored.columns if name in staged.columns)]
+    lines = with_line_seq(scratch.keep(staged.where(f"to_{target}").select(*payload), "lines"))
+    changed = scratch.keep(upserted(stored, lines, highest_id(facts, table)), "changed")
     return scratch.keep(with_rows_replaced(stored, changed), table.name)
 
 
 def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders after merging in every loadable export line; the last write of an order wins."""
-    merged = _merged_by_name(
-        data_dir, ORDERS, "to_orders", upserted_orders, Scratch(spark, "upsert")
-    )
+    merged = _merged_by_name(data_dir, ORDERS, "orders", upserted_orders, Scratch(spark, "upsert"))
     return inputs.order_listing(merged, read_table(spark, data_dir, ORDERS))
 
 
@@ -124,5 +120,5 @@ def rating_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ratings after merging in every loadable export line, which revises score and comment."""
     scratch = Scratch(spark, "upsert")
     upserted = partial(upserted_ratings, scratch=scratch)
-    merged = _merged_by_name(data_dir, RATINGS, "to_ratings", upserted, scratch)
+    merged = _merged_by_name(data_dir, RATINGS, "ratings", upserted, scratch)
     return inputs.rating_listing(merged, read_table(spark, data_dir, RATINGS))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,8 @@ DEFAULT_RATING_TYPE = "overall"
 MONEY = "decimal(10,2)"
 MONEY_TOTAL = "decimal(20,2)"
 STARS = "decimal(3,2)"
+MAX_MONEY = Decimal("99999999.99")
+MAX_RATING = Decimal(5)
 
 # The longest text that a column takes, in code points.
 MAX_LENGTH = {

@@ -180,6 +180,14 @@ class Change:
         rewritten = self._write(table, merged(self._read_spread(table, affected)))
         self.files[table.name] = untouched | rewritten
 
+    def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the stored rows that have one of the distinct ``keys``."""
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return stored.join(keys, keys.columns, "left_anti").unionByName(table.conform(rows))
+
+        self.merge(table, keys, merged)
+
     def upsert(self, table: Table, rows: DataFrame, id_base: int) -> None:
         """Add the rows. Those with an id up to ``id_base`` replace the stored row of that id.
 

@@ -12,30 +12,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dishlake.concurrency import run_together
-from dishlake.frames import computed_once
 from dishlake.functions.expressions import present
-from dishlake.functions.measures import is_low_rating, ratio
-from dishlake.functions.statuses import status_from_label
-from dishlake.functions.text import empty_to_null
-from dishlake.functions.times import day_of, timestamp
-from dishlake.operators import staging
-from dishlake.operators.normalize import trim_columns
 from dishlake.operators.summaries import Summary
-from dishlake.schema import MONEY, MONEY_TOTAL, STARS, Table, define_table
-from dishlake.sources import feeds
+from dishlake.schema import Table
 from dishlake.sources.feeds import Feed
 from dishlake.sources.scratch import Scratch
 from dishlake.sources.warehouse import Change, Warehouse
 from dishlake.streaming.batches import start_batches
 
-MIN_REVIEWS = 3
-MIN_ALERT_ORDERS = 3
-TOLERATED_REJECTED_SHARE = 0.2
-
 
 @dataclass(frozen=True)
 class LiveReport:
@@ -62,188 +49,35 @@ class LiveReport:
 
     def apply(self, change: Change, rows: DataFrame) -> None:
         """Bring the three tables up to date with one micro-batch."""
-        spark, group = change.warehouse.spark, self.summary.group
+        spark = change.warehouse.spark
         with Scratch(spark, self.report.name) as scratch:
             incoming = scratch.keep(self._reconciled(self.observe(rows)), "incoming")
             before = change.read(self.details).join(incoming, self.key, "left_semi")
             net = self.summary.difference(before, self._reconciled(before.unionByName(incoming)))
-
-            def write_details() -> None:
-                keys = incoming.select(*self.key)
-                change.merge(self.details, keys, lambda old: self._reconciled(old.union(incoming)))
-
-            net, _ = run_together(spark, lambda: scratch.keep(net, "net"), write_details)
-            groups = net.select(*group)
-            stored_totals = change.read(self.summary.table).join(groups, group, "left_semi")
-            renewed = self.report.conform(self.present(self.summary.updated(stored_totals, net)))
-
-            def with_renewed(stored: DataFrame) -> DataFrame:
-                return stored.join(groups, group, "left_anti").unionByName(renewed)
-
             run_together(
                 spark,
-                lambda: change.merge(
-                    self.summary.table, groups, lambda t: self.summary.updated(t, net)
-                ),
-                lambda: change.merge(self.report, groups, with_renewed),
+                lambda: self._update_details(change, incoming),
+                lambda: self._update_groups(change, scratch.keep(net, "net")),
             )
 
-    def _reconciled(self, versions: DataFrame) -> DataFrame:
-        aggregates = (each.alias(name) for name, each in self.reconcile().items())
-        return self.details.conform(versions.groupBy(*self.key).agg(*aggregates))
-
-
-def _loadable(rows: DataFrame, feed: Feed) -> DataFrame:
-    staged = staging.for_storage(staging.stage_feed(rows, feed, feed.integration()))
-    return staged.where(staging.is_loadable())
-
-
-def _of_last_row(*columns: str) -> dict[str, Column]:
-    return {"row_seq": F.max("row_seq"), **{name: F.max_by(name, "row_seq") for name in columns}}
-
-
-def _present_days(totals: DataFrame) -> DataFrame:
-    return totals.withColumns(
-        {
-            "avg_value": ratio("total_value", "valued_orders"),
-            "total_value": F.when(F.col("valued_orders") > 0, F.col("total_value")),
-        }
-    )
-
+    def _update_details(self, change: Change, incoming: DataFrame) -> None:
+        def merged(stored: DataFrame) -> DataFrame:
+            restated = stored.join(incoming, self.key, "left_semi")
+            renewed = self._reconciled(restated.unionByName(incoming))
+            return stored.join(incoming, self.key, "left_anti").unionByName(renewed)
 
-# Orders and revenue per day. Each order counts once, by its last valid row.
-DAILY_ORDERS = LiveReport(
-    feed=feeds.PLATFORM2_ORDERS,
-    details=define_table(
-        "live_order_versions",
-        platform_order_id="string",
-        row_seq="bigint",
-        order_datetime="timestamp_ntz",
-        order_value=MONEY,
-    ),
-    key=["platform_order_id"],
-    observe=lambda rows: _loadable(rows, feeds.PLATFORM2_ORDERS),
-    reconcile=lambda: _of_last_row("order_datetime", "order_value"),
-    summary=Summary(
-        define_table(
-            "live_day_totals",
-            order_date="date",
-            order_count="bigint",
-            valued_orders="bigint",
-            total_value=MONEY_TOTAL,
-        ),
-        ["order_date"],
-        lambda: {
-            "order_date": day_of("order_datetime"),
-            "order_count": F.lit(1),
-            "valued_orders": F.col("order_value").isNotNull(),
-            "total_value": F.col("order_value"),
-        },
-    ),
-    report=define_table(
-        "live_daily_orders",
-        order_date="date",
-        order_count="bigint",
-        avg_value="double",
-        total_value=MONEY_TOTAL,
-    ),
-    present=_present_days,
-)
+        change.merge(self.details, incoming.select(*self.key), merged)
 
+    def _update_groups(self, change: Change, net: DataFrame) -> None:
+        groups = net.select(*self.summary.group)
+        stored = change.read(self.summary.table).join(groups, groups.columns, "left_semi")
+        totals = self.summary.updated(stored, net)
+        run_together(
+            change.warehouse.spark,
+            lambda: change.replace_keys(self.summary.table, groups, totals),
+            lambda: change.replace_keys(self.report, groups, self.present(totals)),
+        )
 
-def _observe_reviews(rows: DataFrame) -> DataFrame:
-    return _loadable(rows, feeds.PLATFORM1_RATINGS).withColumn("first_seq", F.col("row_seq"))
-
-
-def _present_ratings(totals: DataFrame) -> DataFrame:
-    reviewed = totals.where(F.col("review_count") >= MIN_REVIEWS)
-    return reviewed.withColumn("avg_rating", ratio("rating_total", "review_count"))
-
-
-# Mean rating per restaurant name. A review's first row gives its restaurant, its last the score.
-RESTAURANT_RATINGS = LiveReport(
-    feed=feeds.PLATFORM1_RATINGS,
-    details=define_table(
-        "live_review_versions",
-        platform_order_id="string",
-        first_seq="bigint",
-        restaurant_name="string",
-        row_seq="bigint",
-        rating_value=STARS,
-    ),
-    key=["platform_order_id"],
-    observe=_observe_reviews,
-    reconcile=lambda: {
-        "first_seq": F.min("first_seq"),
-        "restaurant_name": F.min_by("restaurant_name", "first_seq"),
-        **_of_last_row("rating_value"),
-    },
-    summary=Summary(
-        define_table(
-            "live_rating_totals",
-            restaurant_name="string",
-            review_count="bigint",
-            low_ratings="bigint",
-            rating_total="decimal(20,2)",
-        ),
-        ["restaurant_name"],
-        lambda: {
-            "review_count": F.lit(1),
-            "low_ratings": is_low_rating(),
-            "rating_total": F.col("rating_value"),
-        },
-    ),
-    report=define_table(
-        "live_restaurant_ratings",
-        restaurant_name="string",
-        review_count="bigint",
-        low_ratings="bigint",
-        avg_rating="double",
-    ),
-    present=_present_ratings,
-)
-
-
-def _observe_rejections(rows: DataFrame) -> DataFrame:
-    cells = trim_columns(rows, "restaurant", "order_ref", "time_ordered", "order_status")
-    orders = cells.select(
-        empty_to_null(F.col("restaurant")).alias("restaurant_name"),
-        timestamp(F.col("time_ordered")).cast("date").alias("order_date"),
-        empty_to_null(F.col("order_ref")).alias("platform_order_id"),
-        (status_from_label(F.col("order_status")) != "COMPLETED").alias("was_rejected"),
-    )
-    return computed_once(orders).where(
-        present("restaurant_name", "order_date", "platform_order_id")
-    )
-
-
-def _present_alerts(totals: DataFrame) -> DataFrame:
-    is_busy = F.col("total_orders") >= MIN_ALERT_ORDERS
-    return totals.where(
-        is_busy & (ratio("rejected_orders", "total_orders") > TOLERATED_REJECTED_SHARE)
-    )
-
-
-_RESTAURANT_DAY = {"restaurant_name": "string", "order_date": "date"}
-_REJECTION_COUNTS = {**_RESTAURANT_DAY, "total_orders": "bigint", "rejected_orders": "bigint"}
-
-# The days on which a restaurant rejects too much. An order is rejected if any of its rows says so.
-REJECTION_ALERTS = LiveReport(
-    feed=feeds.PLATFORM1_ORDERS,
-    details=define_table(
-        "live_order_rejections",
-        **_RESTAURANT_DAY,
-        platform_order_id="string",
-        was_rejected="boolean",
-    ),
-    key=[*_RESTAURANT_DAY, "platform_order_id"],
-    observe=_observe_rejections,
-    reconcile=lambda: {"was_rejected": F.bool_or("was_rejected")},
-    summary=Summary(
-        define_table("live_rejection_totals", **_REJECTION_COUNTS),
-        list(_RESTAURANT_DAY),
-        lambda: {"total_orders": F.lit(1), "rejected_orders": F.col("was_rejected")},
-    ),
-    report=define_table("live_rejection_alerts", **_REJECTION_COUNTS),
-    present=_present_alerts,
-)
+    def _reconciled(self, versions: DataFrame) -> DataFrame:
+        aggregates = (each.alias(name) for name, each in self.reconcile().items())
+        return self.details.conform(versions.groupBy(*self.key).agg(*aggregates))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +36,9 @@ def upsert_orders(
             is_newer = F.col("earlier_seq").isNull() | (F.col("row_seq") > F.col("earlier_seq"))
             latest = _last_rows(batch.staged.where("to_orders")).join(earlier, ORDER_KEY, "left")
             winners = scratch.keep(written_by.conform(latest.where(is_newer)), "winners")
-
-            def remember() -> None:
-                keys = winners.select(*ORDER_KEY)
-                change.merge(written_by, keys, lambda stored: _last_rows(stored.union(winners)))
-
             routed = winners.select("row_seq", F.lit(True).alias("to_orders"))
             staged = batch.staged.drop("to_orders").join(routed, "row_seq", "left")
+            remember = partial(change.replace_keys, written_by, winners.select(*ORDER_KEY), winners)
             replace(batch, staged=staged).write(change, remember)
 
     return start_batches(stream, warehouse, feed.name, apply, interval)

@@ -14,8 +14,8 @@ from dishlake.queries import cleaning, exports, reports
 
 @pytest.fixture
 def explained(capsys):
-    def explain(rows) -> str:
-        rows.explain("formatted")
+    def explain(rows, mode: str = "formatted") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -61,10 +61,17 @@ def test_mapping_needs_no_python_and_no_cross_join(spark, data_dir, explained, j
 
 def test_filtering_on_the_verdict_does_not_repeat_the_conversions(spark, data_dir, explained):
     unfiltered = explained(exports.route_targets(spark, data_dir))
-    filtered = explained(exports.required_filter(spark, data_dir))
+    filtered = explained(exports.constraint_check(spark, data_dir))
     assert filtered.count("regexp_replace") == unfiltered.count("regexp_replace") > 0
 
 
+@pytest.mark.parametrize("job", [exports.route_targets, exports.field_mapping])
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, data_dir, explained, job):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = explained(job(spark, data_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+
+
 def test_a_hot_key_is_split_between_two_aggregates_on_it(spark, explained):
     as_at_scale = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
