@@ -50,6 +50,11 @@ def day_first_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_DAY_FIRST), day_first).otherwise(timestamp(text))
 
 
+def with_day_and_month_swapped(text: Column) -> Column:
+    """A slash date with its first two numbers exchanged. Other text is unchanged."""
+    return F.regexp_replace(text, _MONTH_FIRST, "$2/$1/$3$4")
+
+
 def at_time_of_day(moment: Column, time_text: Column) -> Column:
     """The moment's day at the given ``H:mm``, which may run over into later days.
 

@@ -68,11 +68,11 @@ def stage(mapped: DataFrame, mapper: Mapper, *carried: str) -> DataFrame:
     return computed_once(reduce(DataFrame.withColumns, judging, rows))
 
 
-def stage_feed(rows: DataFrame, feed: Feed, integration: Integration) -> DataFrame:
-    """Map and stage the rows of a raw feed, carrying their ``row_seq``."""
+def stage_feed(rows: DataFrame, feed: Feed, integration: Integration, *carried: str) -> DataFrame:
+    """Map and stage the rows of a raw feed, with their ``row_seq`` and any ``carried`` columns."""
     mapper = Mapper.of(integration)
     mapped = mapper.map_columns(spread_if_few_files(rows, "row_seq"), feed.column_by_header)
-    return stage(mapped, mapper, "row_seq")
+    return stage(mapped, mapper, "row_seq", *carried)
 
 
 def for_storage(staged: DataFrame) -> DataFrame:

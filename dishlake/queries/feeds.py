@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dishlake.frames import union_all
 from dishlake.functions.measures import money_total
 from dishlake.integrations.model import Integration, collect_integrations, find_integration
 from dishlake.operators import staging
@@ -15,6 +16,7 @@ from dishlake.plans import daily_summary
 from dishlake.plans.feeds import load_feed
 from dishlake.plans.yearly import write_orders_by_year
 from dishlake.queries.inputs import WorkingCopy
+from dishlake.reports import feeds as feed_checks
 from dishlake.reports.common import with_restaurant_name
 from dishlake.schema import INTEGRATIONS, ORDERS, PLATFORMS, RESTAURANTS
 from dishlake.sources import feeds
@@ -22,6 +24,13 @@ from dishlake.sources.feeds import Feed
 from dishlake.sources.scratch import Scratch
 from dishlake.sources.tables import read_table, read_tables
 
+# The feed columns whose slash dates are always read month first.
+MONTH_FIRST_COLUMNS = {
+    feeds.PLATFORM1_ORDERS: "time_ordered",
+    feeds.PLATFORM1_RATINGS: "rating_date",
+    feeds.PLATFORM2_ORDERS: "order_date",
+}
+
 
 def _load_feed(copy: WorkingCopy, feed: Feed, integration: Integration | None = None) -> int:
     """Load the feed for the platform that it is named after, and return that platform's id."""
@@ -68,6 +77,29 @@ def feed_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_order_changes(staged, with_restaurant_name(own_orders, restaurants))
 
 
+def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order feed, the orders for which an older export would overwrite a newer one."""
+
+    def check(feed: Feed) -> DataFrame:
+        rows = read_table(spark, data_dir, feed.table)
+        staged = staging.stage_feed(rows, feed, feed.integration(), "exported_at")
+        return _of_feed(feed, feed_checks.stale_overwrites(staging.for_storage(staged)))
+
+    return union_all(map(check, feeds.ORDER_FEEDS))
+
+
+def swapped_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed rows whose date lands in the future because it is day first but read month first."""
+    return union_all(
+        _of_feed(feed, feed_checks.swapped_dates(read_table(spark, data_dir, feed.table), column))
+        for feed, column in MONTH_FIRST_COLUMNS.items()
+    )
+
+
+def _of_feed(feed: Feed, findings: DataFrame) -> DataFrame:
+    return findings.select(F.lit(feed.name).alias("table_name"), "*")
+
+
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sales summary after the third platform's feed has corrected it, marking changes."""
     copy, feed = WorkingCopy.of(spark, data_dir), feeds.PLATFORM3_ORDERS

@@ -29,14 +29,14 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._locate(name))
 
+    def is_file(self) -> bool:
+        return self._system.getFileStatus(self._locate("")).isFile()
+
     def file_sizes(self, name: str = "") -> dict[str, int]:
-        """Bytes by path for the visible files in a subfolder, or for one file."""
-        sizes = {}
-        for status in self._system.listStatus(self._locate(name)):
-            path = status.getPath().toString()
-            if status.isFile() and not path.rpartition("/")[2].startswith((".", "_")):
-                sizes[path] = status.getLen()
-        return sizes
+        """Bytes by name for the visible files in a subfolder, or for one file."""
+        files = (each for each in self._system.listStatus(self._locate(name)) if each.isFile())
+        sizes = {file.getPath().getName(): file.getLen() for file in files}
+        return {file: sizes[file] for file in sorted(sizes) if not file.startswith((".", "_"))}
 
     def subfolders(self, name: str) -> list[str]:
         found = self._system.listStatus(self._locate(name)) if self.exists(name) else ()

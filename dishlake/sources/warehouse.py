@@ -1,19 +1,20 @@
 """The warehouse: Parquet tables that change together or not at all.
 
 Plain Parquet has no transactions, and a load that stopped between two overwritten tables could
-not be repeated safely. So nothing is overwritten. A change writes new files under
-``<root>/<table>/`` and then publishes one small JSON file in ``<root>/versions/`` that lists the
-current files of every table. Readers see only published versions. There is one writer at a time.
+not be repeated safely. So nothing is overwritten. Each write goes to a new folder under
+``<root>/<table>/``, and a change ends by publishing one small JSON file in ``<root>/versions/``
+that lists the current files of every table. Readers see only published versions. There is one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,26 @@ from dishlake.sources.tables import empty_table, highest_id, read_table, table_p
 # A merge rewrites files below this size without searching them, which also compacts them.
 SMALL_FILE_BYTES = 8 * 2**20
 
-_TASK_BYTES = 2**20
+_MEGABYTE = 2**20
+_MAX_SMALL_PARTS = 16
 _BROADCAST_IDS = 2_000_000
 
 
+class Part(NamedTuple):
+    """Some or all of the files in one folder, with their sizes by name.
+
+    The folder is relative to the warehouse, unless it is one that the warehouse started from.
+    """
+
+    folder: str
+    sizes: dict[str, int]
+    is_whole: bool
+
+    def only(self, names: Iterable[str]) -> Part:
+        sizes = {name: self.sizes[name] for name in names}
+        return Part(self.folder, sizes, self.is_whole and len(sizes) == len(self.sizes))
+
+
 class Warehouse:
     """A handle on the newest version that was published when it was opened or last changed."""
 
@@ -40,7 +57,7 @@ class Warehouse:
         self.folder = Folder(spark, root)
         self.small_file_bytes = small_file_bytes
         self.version = 0
-        self._files: dict[str, dict[str, int]] = {}
+        self._tables: dict[str, list[Part]] = {}
         self._batches: dict[str, int] = {}
         self.refresh()
 
@@ -79,37 +96,24 @@ class Warehouse:
                 stride //= 2
         if self.version > known:
             listing = json.loads(self.folder.read_text(_version_name(self.version)))
-            self._files, self._batches = listing["files"], listing["batches"]
-
-    def superseded_files(self) -> Iterator[str]:
-        """Table files that this version no longer uses. They are never removed from here.
-
-        They can go once no reader holds an older version. Files that may belong to a change
-        under way are left out.
-        """
-        in_use = {name for files in self._files.values() for name in files}
-        for table in self._files:
-            for part in self.folder.subfolders(table):
-                if int(part.split("-")[0]) <= self.version:
-                    names = self.files_of(f"{table}/{part}").keys() - in_use
-                    yield from map(self.folder.child, sorted(names))
-
-    def files_of(self, part: str) -> dict[str, int]:
-        """The sizes of the files in a subfolder, by their paths below the root."""
-        sizes = self.folder.file_sizes(part)
-        return {f"{part}/{_file_name(path)}": size for path, size in sizes.items()}
+            tables, self._batches = listing["tables"], listing["batches"]
+            self._tables = {name: [Part(*part) for part in tables[name]] for name in tables}
 
     def has(self, table: Table) -> bool:
-        return bool(self._files.get(table.name))
+        return bool(self._tables.get(table.name))
 
     def read(self, table: Table) -> DataFrame:
-        return self.read_files(table, self._files.get(table.name, ()))
-
-    def read_files(self, table: Table, names: Iterable[str]) -> DataFrame:
-        paths = [literal_path(name if ":" in name else self.folder.child(name)) for name in names]
+        return self.read_parts(table, self._tables.get(table.name, ()))
+
+    def read_parts(self, table: Table, parts: Iterable[Part]) -> DataFrame:
+        """A whole part is read by its folder, which costs one listing and not one per file."""
+        paths = []
+        for part in parts:
+            folder = part.folder if ":" in part.folder else self.folder.child(part.folder)
+            paths += [folder] if part.is_whole else [f"{folder}/{name}" for name in part.sizes]
         if not paths:
             return empty_table(self.spark, table)
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        return self.spark.read.schema(table.ddl).parquet(*map(literal_path, paths))
 
     def highest_id(self, table: Table) -> int:
         return highest_id(self.read(table), table)
@@ -118,31 +122,45 @@ class Warehouse:
         """Whether this micro-batch is published already, so that its replay must do nothing."""
         return batch_id <= self._batches.get(stream, -1)
 
+    def superseded_files(self) -> Iterator[str]:
+        """Table files that this version no longer uses. They are never removed from here.
+
+        They can go once no reader holds an older version. Files that may belong to a change
+        under way are left out.
+        """
+        for table, parts in self._tables.items():
+            in_use = {part.folder: part.sizes for part in parts}
+            for write in self.folder.subfolders(table):
+                if int(write.split("-")[0]) <= self.version:
+                    folder = f"{table}/{write}"
+                    unused = self.folder.file_sizes(folder).keys() - in_use.get(folder, ())
+                    yield from (self.folder.child(f"{folder}/{name}") for name in sorted(unused))
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Gather table writes and publish them at once, unless the block raises."""
-        change = Change(self, dict(self._files), dict(self._batches))
+        change = Change(self, dict(self._tables), dict(self._batches))
         yield change
-        listing = json.dumps({"files": change.files, "batches": change.batches})
+        listing = json.dumps({"tables": change.tables, "batches": change.batches})
         if not self.folder.create_text(_version_name(self.version + 1), listing):
             raise ConcurrentWriteError(f"another writer changed {self.root}")
         self.version += 1
-        self._files, self._batches = change.files, change.batches
+        self._tables, self._batches = change.tables, change.batches
 
 
 class Change:
     """Writes that are not published yet. Different tables may be written by different threads."""
 
     def __init__(
-        self, warehouse: Warehouse, files: dict[str, dict[str, int]], batches: dict[str, int]
+        self, warehouse: Warehouse, tables: dict[str, list[Part]], batches: dict[str, int]
     ):
         self.warehouse = warehouse
-        self.files = files
+        self.tables = tables
         self.batches = batches
 
     def read(self, table: Table) -> DataFrame:
         """The table as this change has left it so far."""
-        return self.warehouse.read_files(table, self.files.get(table.name, ()))
+        return self.warehouse.read_parts(table, self._parts(table))
 
     def add(self, table: Table, start_from: str | None = None) -> None:
         spark = self.warehouse.spark
@@ -150,19 +168,20 @@ class Change:
         if not source or not source.exists():
             self.replace(table, empty_table(spark, table))
         elif sizes := source.file_sizes():
-            self.files[table.name] = sizes
+            folder = source.path.rpartition("/")[0] if source.is_file() else source.path
+            self.tables[table.name] = [Part(folder, sizes, is_whole=False)]
         else:
             # Partition folders hold values that the files in them lack, so these are copied.
             self.replace(table, read_table(spark, start_from, table))
 
     def clear(self, table: Table) -> None:
-        self.files[table.name] = {}
+        self.tables[table.name] = []
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self.files[table.name] = self._write(table, rows)
+        self.tables[table.name] = [self._write(table, rows)]
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.files[table.name] = self.files.get(table.name, {}) | self._write(table, rows)
+        self._add_part(table, self._write(table, rows))
 
     def merge(
         self, table: Table, keys: DataFrame, merged: Callable[[DataFrame], DataFrame]
@@ -172,13 +191,11 @@ class Change:
         The other files are scanned for their key columns only, and stay. So a load writes in
         proportion to what it touches, not to the size of the table.
         """
-        current = self.files.get(table.name, {})
-        large = [name for name, size in current.items() if size >= self.warehouse.small_file_bytes]
+        small, large = self._small_and_large(table)
         holding = self._files_holding(table, large, keys) if large else set()
-        untouched = {name: current[name] for name in large if _file_name(name) not in holding}
-        affected = {name: size for name, size in current.items() if name not in untouched}
-        rewritten = self._write(table, merged(self._read_spread(table, affected)))
-        self.files[table.name] = untouched | rewritten
+        touched, untouched = _split(large, lambda name, _: name in holding)
+        rewritten = self._write(table, merged(self._read_for_rewrite(table, small + touched)))
+        self.tables[table.name] = [*untouched, rewritten]
 
     def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows that have one of the distinct ``keys``."""
@@ -195,39 +212,64 @@ class Change:
         apart from old ones keeps later merges small.
         """
         written = self._write(table, rows)
-        ids = self.warehouse.read_files(table, written).select(table.id_column)
+        ids = self.warehouse.read_parts(table, [written]).select(table.id_column)
         replaced = ids.where(F.col(table.id_column) <= id_base)
         if count := replaced.count():
             replaced = F.broadcast(replaced) if count <= _BROADCAST_IDS else replaced
             self.merge(table, replaced, lambda old: old.join(replaced, ids.columns, "left_anti"))
-        self.files[table.name] = self.files.get(table.name, {}) | written
+        self._add_part(table, written)
 
     def record_batch(self, stream: str, batch_id: int) -> None:
         self.batches[stream] = batch_id
 
-    def _read_spread(self, table: Table, sizes: dict[str, int]) -> DataFrame:
-        """Spark splits no scan below a few megabytes, yet one task needs seconds to write them."""
-        rows, total = self.warehouse.read_files(table, sizes), sum(sizes.values())
-        if _TASK_BYTES < total < SMALL_FILE_BYTES:
-            return rows.repartition(math.ceil(total / _TASK_BYTES))
-        return rows
+    def _parts(self, table: Table) -> list[Part]:
+        return self.tables.get(table.name, [])
 
-    def _files_holding(self, table: Table, names: list[str], keys: DataFrame) -> set[str]:
-        """The file names, at most one per entry of ``names``, in which any key occurs."""
-        stored = self.warehouse.read_files(table, names)
+    def _files_holding(self, table: Table, parts: list[Part], keys: DataFrame) -> set[str]:
+        """The names of the files in which any key occurs; never more than the parts list."""
+        stored = self.warehouse.read_parts(table, parts)
         located = stored.select(*keys.columns, "_metadata.file_name")
         found = located.join(keys, keys.columns, "left_semi")
         return {unquote(row.file_name) for row in found.select("file_name").distinct().collect()}
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, int]:
-        part = f"{table.name}/{self.warehouse.version + 1}-{uuid.uuid4().hex}"
-        table.conform(rows).write.parquet(self.warehouse.folder.child(part))
-        return self.warehouse.files_of(part)
+    def _add_part(self, table: Table, part: Part) -> None:
+        """A table that only grows is never merged, so its small files are combined here."""
+        small, large = self._small_and_large(table)
+        if len(small) >= _MAX_SMALL_PARTS:
+            small = [self._write(table, self._read_for_rewrite(table, small))]
+        self.tables[table.name] = [*large, *small, part]
 
+    def _small_and_large(self, table: Table) -> tuple[list[Part], list[Part]]:
+        return _split(self._parts(table), lambda _, size: size < self.warehouse.small_file_bytes)
 
-def _version_name(version: int) -> str:
-    return f"versions/{version:010d}.json"
+    def _read_for_rewrite(self, table: Table, parts: list[Part]) -> DataFrame:
+        """The rows in at most one task per megabyte, which combines tiny files.
+
+        Spark splits no scan of a few megabytes, yet one task needs seconds to write them, so those
+        are dealt out.
+        """
+        rows = self.warehouse.read_parts(table, parts)
+        total = sum(sum(part.sizes.values()) for part in parts)
+        tasks = total // _MEGABYTE + 1
+        is_short_scan = tasks > 1 and total < SMALL_FILE_BYTES
+        return rows.repartition(tasks) if is_short_scan else rows.coalesce(tasks)
 
+    def _write(self, table: Table, rows: DataFrame) -> Part:
+        root = self.warehouse.folder
+        folder = f"{table.name}/{self.warehouse.version + 1}-{uuid.uuid4().hex}"
+        table.conform(rows).write.parquet(root.child(folder))
+        return Part(folder, root.file_sizes(folder), is_whole=True)
 
-def _file_name(path: str) -> str:
-    return path.rpartition("/")[2]
+
+def _split(parts: list[Part], chosen: Callable[[str, int], bool]) -> tuple[list[Part], list[Part]]:
+    """The files that ``chosen(name, size)`` picks, and the others."""
+
+    def side(wanted: bool) -> list[Part]:
+        cut = (p.only(n for n, size in p.sizes.items() if chosen(n, size) == wanted) for p in parts)
+        return [part for part in cut if part.sizes]
+
+    return side(True), side(False)
+
+
+def _version_name(version: int) -> str:
+    return f"versions/{version:010d}.json"

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dishlake.frames import task_count
+from dishlake.session import configured
 from dishlake.sources.archive import unpack_archive
 from dishlake.sources.feeds import Feed
 from dishlake.sources.scratch import Scratch
@@ -24,6 +26,8 @@ from dishlake.streaming.exports import watch_exports
 
 INSTALMENTS = 3
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def backfill_feeds(
     tables: Mapping[Feed, DataFrame],
@@ -45,11 +49,13 @@ def backfill_exports(
     archive: DataFrame, warehouse: Warehouse, scratch: Scratch, instalments: int = INSTALMENTS
 ) -> None:
     """Deliver every archived export, in ``file_id`` order, to the folder watcher."""
-    folder = scratch.new_path("arrivals")
-    for due in _in_order(archive, instalments):
-        listing = unpack_archive(due, folder, scratch)
-        to_listing = partial(listing.join, on="location", how="left_semi")
-        watch_exports(warehouse, folder, to_listing, files_per_batch=None).awaitTermination()
+    spark, folder = scratch.spark, scratch.new_path("arrivals")
+    # The file source would otherwise look up each file of a batch in a task of its own.
+    with configured(spark, {_LISTING_TASKS: str(task_count(spark))}):
+        for due in _in_order(archive, instalments):
+            listing = unpack_archive(due, folder, scratch)
+            to_listing = partial(listing.join, on="location", how="left_semi")
+            watch_exports(warehouse, folder, to_listing, files_per_batch=None).awaitTermination()
 
 
 def _in_order(archive: DataFrame, instalments: int) -> Iterator[DataFrame]:

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dishlake.frames import computed_once
+from dishlake.frames import computed_once, task_count
 from dishlake.functions.expressions import present
 from dishlake.functions.numbers import amount
 from dishlake.functions.times import timestamp
 from dishlake.operators.normalize import trim_columns
 from dishlake.schema import MAX_LENGTH, define_table
+from dishlake.session import configured
 from dishlake.sources.tables import table_path
 from dishlake.streaming.batches import triggered
 
@@ -52,25 +50,21 @@ def pair_reviews(
 
 
 def write_pairs(pairs: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append the pairs to ``<folder>/review_pairs.parquet``; the sink commits each batch once."""
+    """Append the pairs to ``<folder>/review_pairs.parquet``; the sink commits each batch once.
+
+    Unless the session names a state store, the join's state goes to RocksDB rather than the heap.
+    Nothing merges idle state partitions later, so their number is fitted to the cluster.
+    """
+    spark = pairs.sparkSession
+    state = {
+        _STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB),
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
+    }
     writer = pairs.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-    with _state_on_disk(pairs.sparkSession):
+    with configured(spark, state):
         return triggered(writer, interval).start(table_path(folder, REVIEW_PAIRS), "parquet")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state, as the default is on the heap, unless a store is chosen."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
-
-
 def _dated_rows(rows: DataFrame, side: str, time: str, value: str) -> DataFrame:
     dated = trim_columns(rows, "order_ref", time).select(
         F.col("row_seq").alias(f"{side}_row"),

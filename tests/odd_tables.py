@@ -36,6 +36,7 @@ _SOUND_CELLS = {
         "2025-03-09 02:30:00",
         "2025-03-09T23:59:59.9999-01:30",
         "3/10/2025 1:05",
+        "8/3/2025",
         "",
         "2025-03-16",
     ],
@@ -152,6 +153,7 @@ class OddTables:
         return [
             {
                 "row_seq": row_seq,
+                "exported_at": self.moment(),
                 **dict(zip(feed.cell_columns, self.record(feed.definition).values())),
             }
             for row_seq in self.sparse_ids(count)

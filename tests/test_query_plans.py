@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
 from dishlake.frames import join_per_key
 from dishlake.queries import cleaning, exports, reports
+from dishlake.session import configured
 
 
 @pytest.fixture
@@ -21,17 +21,6 @@ def explained(capsys):
     return explain
 
 
-@contextmanager
-def configured(spark, settings: dict[str, str]):
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-
-
 @pytest.mark.parametrize(
     ("report", "columns"),
     [

@@ -18,7 +18,7 @@ from dishlake.plans.setup import register_definitions, set_up
 from dishlake.queries.inputs import WorkingCopy
 from dishlake.schema import INTEGRATIONS, JOBS, ORDERS, PLATFORMS, RESTAURANTS, WAREHOUSE_TABLES
 from dishlake.sources.feeds import PLATFORM1_ORDERS, PLATFORM2_ORDERS
-from dishlake.sources.tables import literal_rows, read_table
+from dishlake.sources.tables import literal_rows, read_table, table_path
 from dishlake.sources.warehouse import Warehouse
 from tests.sequential.warehouse import SequentialWarehouse, feed_lines_in
 from tests.support import assert_same_rows, frame, records, stored_records, write_tables
@@ -59,6 +59,15 @@ def test_the_second_of_two_writers_publishes_nothing(spark, warehouse):
     assert Warehouse.open(spark, warehouse.root).read(JOBS).select("job_id").collect() == [(1,)]
 
 
+def test_many_small_appends_are_combined(spark, warehouse):
+    for job_id in range(20):
+        with warehouse.change() as change:
+            change.append(JOBS, frame(spark, JOBS, [{"job_id": job_id}]))
+    jobs = Warehouse.open(spark, warehouse.root).read(JOBS)
+    assert sorted(row["job_id"] for row in records(jobs)) == list(range(20))
+    assert len(jobs.inputFiles()) < 10
+
+
 def test_a_load_rewrites_only_the_files_that_it_touches(spark, warehouse):
     warehouse = Warehouse(spark, warehouse.root, small_file_bytes=0)
 
@@ -147,3 +156,11 @@ def test_key_audit_finds_orphans_and_clashes_but_lets_nulls_pass(spark, tmp_path
         ("restaurants", "unique_external_id", 2, 1),
         ("restaurants", "unique_external_id", 3, 1),
     ]
+
+
+@pytest.mark.parametrize("partitions", [[], ["platform_id"]], ids=["flat", "partitioned"])
+def test_a_warehouse_can_start_from_tables_in_folders(spark, odd_dir, tmp_path, partitions):
+    orders = read_table(spark, odd_dir, ORDERS)
+    orders.repartition(3).write.parquet(table_path(tmp_path, ORDERS), partitionBy=partitions)
+    warehouse = Warehouse.create(spark, str(tmp_path / "ware house [1]"), str(tmp_path))
+    assert_same_rows(Warehouse.open(spark, warehouse.root).read(ORDERS), records(orders))
