@@ -20,7 +20,7 @@ class Handover:
     """Hands the ``stored`` restaurants on from slice to slice of ``mentions``."""
 
     def __init__(self, mentions: DataFrame, stored: DataFrame, scratch: Scratch):
-        used = _with_handles(mentions).select("slice", *_HANDLE).distinct()
+        used = _with_handles(mentions).groupBy("slice", *_HANDLE).agg(F.count("*").alias("uses"))
         self._used = scratch.keep(used, "handles")
         matches = self._used.join(_with_handles(stored), _HANDLE)
         self._stored_matches = scratch.keep(matches, "stored-matches")
@@ -35,13 +35,12 @@ class Handover:
         changed_matches = (
             _with_last_change(self._used, handed_on, _HANDLE)
             .where(present("change"))
-            .select("slice", "is_name", "handle", "change.*")
+            .select("slice", "is_name", "handle", "uses", "change.*")
         )
         # A match is outdated if its name has been changed again since.
         matches = self._stored_matches.unionByName(changed_matches)
-        latest = _with_last_change(matches, changes, NAME_KEY)
         is_current = F.col("change").isNull() | F.col("change").eqNullSafe(F.struct(*RESTAURANT))
-        return _needed(matches.join(latest, [*NAME_KEY, "slice"]).where(is_current))
+        return _needed(_with_last_change(matches, changes, NAME_KEY).where(is_current))
 
 
 def _with_handles(rows: DataFrame) -> DataFrame:
@@ -50,16 +49,14 @@ def _with_handles(rows: DataFrame) -> DataFrame:
 
 
 def _with_last_change(asking: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    """Per key and slice that asks: ``change``, the key's last one in an earlier slice.
+    """Add ``change``, the last one to the row's key in a slice before the row's own.
 
-    A key has a row or two per slice, so even the busiest key's window stays small.
+    A key has a few rows per slice, so even the busiest key's window stays small.
     """
     told = changes.select(*key, "slice", F.struct(*RESTAURANT).alias("told"))
     earlier = Window.partitionBy(*key).orderBy("slice").rangeBetween(Window.unboundedPreceding, -1)
     return (
-        asking.select(*key, "slice")
-        .distinct()
-        .unionByName(told, allowMissingColumns=True)
+        asking.unionByName(told, allowMissingColumns=True)
         .withColumn("change", F.last("told", ignorenulls=True).over(earlier))
         .where(F.col("told").isNull())
         .drop("told")
@@ -69,14 +66,13 @@ def _with_last_change(asking: DataFrame, changes: DataFrame, key: list[str]) ->
 def _needed(matches: DataFrame) -> DataFrame:
     """Of the restaurants that a slice's handles match, those that it can come upon.
 
-    Any number may share an external id, but one whose name the slice never mentions keeps that
-    id throughout and hides all higher ones. So a slice needs at most two restaurants per mention.
+    Any number may share an external id, but each use of that id reaches only the lowest that is
+    left. So a slice needs at most two restaurants per mention.
     """
-    matched = matches.groupBy("slice", *RESTAURANT).agg(F.max("is_name").alias("is_name"))
-    handle = F.when(F.col("is_name"), F.col("restaurant_name")).otherwise(F.col("external_id"))
-    lowest = F.min(F.struct("restaurant_id", "restaurant_name", "external_id")).alias("lowest")
-    return (
-        matched.groupBy("slice", "platform_id", "is_name", handle)
-        .agg(lowest)
-        .select("slice", "platform_id", "lowest.*")
+    matched = matches.groupBy("slice", *RESTAURANT).agg(
+        F.max("is_name").alias("is_name"), F.max("uses").alias("uses")
     )
+    handle = F.when(F.col("is_name"), F.col("restaurant_name")).otherwise(F.col("external_id"))
+    in_turn = Window.partitionBy("slice", "platform_id", "is_name", handle).orderBy("restaurant_id")
+    ranked = matched.withColumn("turn", F.row_number().over(in_turn))
+    return ranked.where(F.col("turn") <= F.col("uses")).select("slice", *RESTAURANT)

@@ -34,7 +34,8 @@ from dishlake.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-SLICE_ROWS = 250_000
+# A task replays a slice of this many rows in a few seconds and a few hundred megabytes.
+SLICE_ROWS = 500_000
 
 # What a mention is told about its file.
 _FILE_TYPES = {"file_id": "bigint", "content": "string", "stop_seq": "bigint"}

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.frames import computed_once, spread
+from dishlake.frames import computed_once, join_per_key, spread
 from dishlake.functions.expressions import let, present
 from dishlake.functions.text import trimmed
 from dishlake.schema import MAX_LENGTH
@@ -40,7 +40,7 @@ def suggest_respellings(incoming: DataFrame, restaurants: DataFrame) -> DataFram
     new = _with_words(spread(counted.join(restaurants, name_key, "left_anti"), *name_key))
     stored = _with_words(spread(restaurants.where(storable), *name_key))
 
-    stems = _stems(new).join(_branch_words(stored), "added", "left_anti")
+    stems = join_per_key(_stems(new), _branch_words(stored), "added", "left_anti")
     probes = (
         _signatures(new, typo=_at_each_place(_swapped), added_words=F.lit(None))
         .unionByName(stems.drop("added").withColumn("kind", F.lit(_kind("added_words"))))
@@ -52,13 +52,13 @@ def suggest_respellings(incoming: DataFrame, restaurants: DataFrame) -> DataFram
         .agg(F.min("restaurant_id").alias("restaurant_id"))
     )
     best = (
-        probes.join(oldest, ["platform_id", "kind", "signature"])
+        join_per_key(probes, oldest, ["platform_id", "kind", "signature"])
         .groupBy("platform_id", "new_name", "feed_rows")
         .agg(F.min(F.struct("kind", "restaurant_id")).alias("best"))
         .select("platform_id", "new_name", "feed_rows", "best.*")
     )
-    names = (F.lower("new_name"), F.lower("restaurant_name"))
-    distance = F.levenshtein(*names) / F.greatest(*map(F.length, names))
+    both = (F.lower("new_name"), F.lower("restaurant_name"))
+    distance = F.levenshtein(*both) / F.greatest(*map(F.length, both))
     return best.join(restaurants.drop("platform_id"), "restaurant_id").select(
         "platform_id",
         "new_name",

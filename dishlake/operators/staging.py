@@ -24,7 +24,7 @@ from dishlake.functions import statuses
 from dishlake.functions.conversions import Kind
 from dishlake.functions.text import empty_to_null, fill_blank
 from dishlake.functions.times import at_time_of_day
-from dishlake.integrations.model import Integration, StatusRule
+from dishlake.integrations.model import Integration, Rule, StatusRule
 from dishlake.operators.mapping import Mapper
 from dishlake.schema import (
     DEFAULT_CURRENCY,

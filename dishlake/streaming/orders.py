@@ -32,10 +32,7 @@ def upsert_orders(
     def apply(change: Change, rows: DataFrame) -> None:
         with Scratch(warehouse.spark, "order-stream") as scratch:
             batch = FeedBatch.prepare(warehouse, feed, rows, scratch)
-            earlier = warehouse.read(written_by).withColumnRenamed("row_seq", "earlier_seq")
-            is_newer = F.col("earlier_seq").isNull() | (F.col("row_seq") > F.col("earlier_seq"))
-            latest = _last_rows(batch.staged.where("to_orders")).join(earlier, ORDER_KEY, "left")
-            winners = scratch.keep(written_by.conform(latest.where(is_newer)), "winners")
+            winners = scratch.keep(_newest_rows(batch.staged, change.read(written_by)), "winners")
             routed = winners.select("row_seq", F.lit(True).alias("to_orders"))
             staged = batch.staged.drop("to_orders").join(routed, "row_seq", "left")
             remember = partial(change.replace_keys, written_by, winners.select(*ORDER_KEY), winners)
@@ -44,5 +41,9 @@ def upsert_orders(
     return start_batches(stream, warehouse, feed.name, apply, interval)
 
 
-def _last_rows(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*ORDER_KEY).agg(F.max("row_seq").alias("row_seq"))
+def _newest_rows(staged: DataFrame, written_by: DataFrame) -> DataFrame:
+    """Each order's highest ``row_seq`` in a batch, unless an earlier batch had a higher one."""
+    latest = staged.where("to_orders").groupBy(*ORDER_KEY).agg(F.max("row_seq").alias("row_seq"))
+    earlier = written_by.withColumnRenamed("row_seq", "earlier_seq")
+    outdated = earlier.join(latest, ORDER_KEY).where(F.col("earlier_seq") >= F.col("row_seq"))
+    return latest.join(outdated.select(*ORDER_KEY), ORDER_KEY, "left_anti")

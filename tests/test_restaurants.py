@@ -81,6 +81,15 @@ def test_tangled_histories(spark, scratch, slice_rows):
     assert_sequential(spark, scratch, mentions, stored, slice_rows)
 
 
+def test_stored_restaurants_that_share_an_external_id_give_it_up_in_turn(spark, scratch):
+    stored = [
+        {"restaurant_id": n, "platform_id": 1, "restaurant_name": f"old {n}", "external_id": "n/a"}
+        for n in range(50)
+    ]
+    mentions = [(1, f"new {n}", external_id) for n in range(40) for external_id in ("n/a", str(n))]
+    assert_sequential(spark, scratch, mentions, stored, slice_rows=50)
+
+
 def test_a_busy_restaurant_with_two_spellings_settles_in_a_few_passes(spark, scratch, caplog):
     pick = random.Random(0).choice
     mentions = [(1, pick(["Cafe", "Café"]), "busy") for _ in range(4_000)]
