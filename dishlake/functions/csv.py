@@ -23,6 +23,16 @@ def split_lines(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_LINE), 1)
 
 
+def first_line(text: Column) -> Column:
+    """The first line without a byte order mark; null for no text. The rest is never decoded."""
+    line = F.substring_index(F.substring_index(text, "\n", 1), "\r", 1)
+    return F.when(text != "", F.regexp_replace(line, r"^\x{FEFF}", ""))
+
+
+def lines_after_first(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(r"(?>\r\n?|\n)(?!\z)")).cast("bigint")
+
+
 def split_blocks(text: Column | str, lines: int) -> Column:
     """A text in pieces of this many whole lines, line ends included."""
     return F.regexp_extract_all(text, F.lit(f"(?:{_LINE}){{1,{lines}}}+"), 0)

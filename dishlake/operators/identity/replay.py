@@ -143,7 +143,7 @@ class Replay:
             next_start, next_stops = run_together(
                 self.scratch.spark,
                 partial(self.scratch.keep, handover.after(believed), "start"),
-                partial(self._judged_stops, history),
+                partial(self._decided_stops, history),
             )
             stale = _differing(start, next_start).select("slice")
             if stops is not None:
@@ -160,11 +160,11 @@ class Replay:
                 return history
             believed, believes_all = history.changes, True
 
-    def _judged_stops(self, history: History) -> DataFrame | None:
+    def _decided_stops(self, history: History) -> DataFrame | None:
         if self.attempts is None:
             return None
-        judged = self.attempts.judge(history.conflicts)
-        return self.scratch.keep(judged.select(*_FILE_TYPES), "stops")
+        decided = self.attempts.decide(history.conflicts)
+        return self.scratch.keep(decided.select(*_FILE_TYPES), "stops")
 
 
 def _differing(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -80,13 +80,13 @@ class RestaurantResolver:
     def resolve_files(
         self, mentions: DataFrame, attempts: Attempts
     ) -> tuple[Resolution, DataFrame]:
-        """Resolve the lines of files, each with its ``file_id``; also return the judged files.
+        """Resolve the lines of files, each with its ``file_id``; also return the decided files.
 
         The two belong together: a conflict can fail a file, whose later lines then rename nobody.
         """
         if attempts.on_error is OnError.QUARANTINE:
-            judged = self._scratch.keep(attempts.judge(), "judged-files")
-            return self.resolve(effective_lines(mentions, judged)), judged
+            decided = self._scratch.keep(attempts.decide(), "decided-files")
+            return self.resolve(effective_lines(mentions, decided)), decided
         (contested, count), files = run_together(
             self._scratch.spark,
             lambda: self._contested_rows(mentions),
@@ -94,9 +94,9 @@ class RestaurantResolver:
         )
         attempts = replace(attempts, files=files)
         history = self._replay(contested, count, attempts)
-        judged = self._scratch.keep(attempts.judge(history.conflicts), "judged-files")
-        rest = self.resolve_uncontested(effective_lines(mentions, judged), contested)
-        return _joined(rest, history), judged
+        decided = self._scratch.keep(attempts.decide(history.conflicts), "decided-files")
+        rest = self.resolve_uncontested(effective_lines(mentions, decided), contested)
+        return _joined(rest, history), decided
 
     def resolve_uncontested(
         self, mentions: DataFrame, contested: DataFrame | None = None

@@ -8,13 +8,14 @@ cost no shuffle and are the same on every retry.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dishlake.frames import task_count
+from dishlake.sources.scratch import Scratch
 
 _MAX_RANGES = 2_000
 _ONE_RANGE_ROWS = 20_000
@@ -53,19 +54,20 @@ def with_running_totals(
     return ranged.join(offsets, range_key).withColumns(totals).drop("order_range", "carried")
 
 
-def key_span(key: str) -> dict[str, Column]:
-    """The aggregates that ``with_seq`` needs, for callers that can gather them in passing."""
-    return {"lowest": F.min(key), "highest": F.max(key), "row_count": F.count("*")}
+def keep_with_seq(
+    rows: DataFrame, key: str, scratch: Scratch, **measures: Column
+) -> tuple[DataFrame, dict]:
+    """Store the rows and add ``seq``, rising with the unique number ``key``.
 
-
-def with_seq(rows: DataFrame, key: str, span: Mapping | None = None) -> DataFrame:
-    """Add ``seq``, rising with the unique number ``key``."""
-    if span is None:
-        span = rows.agg(*(each.alias(name) for name, each in key_span(key).items())).first()
-    lowest, highest = span["lowest"] or 0, span["highest"] or 0
-    if highest - lowest <= _MAX_MEAN_GAP * span["row_count"]:
-        return rows.withColumn("seq", F.col(key) - lowest + 1)
-    return with_running_totals(rows, key, max_rows=span["row_count"], seq=F.lit(1))
+    Also returns their ``row_count`` and any other ``measures``, gathered on the way.
+    """
+    span = {"lowest": F.min(key), "highest": F.max(key), "row_count": F.count("*")}
+    kept, seen = scratch.keep_measured(rows, "rows", **span, **measures)
+    lowest, highest, count = (seen[name] or 0 for name in span)
+    if highest - lowest <= _MAX_MEAN_GAP * count:
+        return kept.withColumn("seq", F.col(key) - lowest + 1), seen
+    ranked = with_running_totals(kept, key, max_rows=count, seq=F.lit(1))
+    return scratch.keep(ranked, "ranked-rows"), seen
 
 
 def with_line_seq(lines: DataFrame) -> DataFrame:

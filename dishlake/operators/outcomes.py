@@ -74,7 +74,7 @@ class Attempts:
             "file_id", "content", self._stop(F.col("bad_seq")).alias("stop_seq")
         )
 
-    def judge(self, conflicts: DataFrame | None = None) -> DataFrame:
+    def decide(self, conflicts: DataFrame | None = None) -> DataFrame:
         """Each file's ``outcome``, the ``stop_seq`` of its effects, and its error if it fails.
 
         Copies are tried in turn until one completes; only those after it are duplicates.
@@ -107,9 +107,9 @@ class Attempts:
         return error_seq
 
 
-def effective_lines(lines: DataFrame, judged: DataFrame) -> DataFrame:
+def effective_lines(lines: DataFrame, decided: DataFrame) -> DataFrame:
     """The lines before their file's ``stop_seq``. Only the few files that have one are joined."""
-    stops = judged.select("file_id", "stop_seq").where(present("stop_seq"))
+    stops = decided.select("file_id", "stop_seq").where(present("stop_seq"))
     is_before = F.col("stop_seq").isNull() | (F.col("seq") < F.col("stop_seq"))
     return join_per_key(lines, stops, "file_id", "left").where(is_before).drop("stop_seq")
 
@@ -121,7 +121,7 @@ def rejected_rows(staged: DataFrame, conflicts: DataFrame) -> DataFrame:
     return bad.unionByName(conflicting.withColumn("reason", F.lit(NAME_CONFLICT)))
 
 
-def count_lines(lines: DataFrame, judged: DataFrame, conflicts: DataFrame) -> DataFrame:
+def count_lines(lines: DataFrame, decided: DataFrame, conflicts: DataFrame) -> DataFrame:
     """Per file that had any effect: the lines that were loaded, skipped and set aside.
 
     A conflict counts only if it did not stop its file, and then moves a line that is loadable
@@ -133,7 +133,7 @@ def count_lines(lines: DataFrame, judged: DataFrame, conflicts: DataFrame) -> Da
     )
     in_conflict = F.count_if(verdict == NAME_CONFLICT)
     return (
-        effective_lines(verdicts, judged)
+        effective_lines(verdicts, decided)
         .groupBy("file_id")
         .agg(
             (F.count_if(staging.is_loadable()) - in_conflict).alias("processed_rows"),

@@ -1,4 +1,4 @@
-"""Shape mapped rows into candidate orders and ratings, and judge each row on its own.
+"""Shape mapped rows into candidate orders and ratings, and check each row on its own.
 
 A staged row has the candidate values, unrounded and unchecked, and a ``verdict``:
 
@@ -62,10 +62,10 @@ def stage(mapped: DataFrame, mapper: Mapper, *carried: str) -> DataFrame:
     ``is_order`` and ``is_rating`` tell which candidates a row gives; a row that is skipped or
     unreadable gives none.
     """
-    shaped, *judging = _steps(mapper)
+    shaped, *checks = _steps(mapper)
     values = (value.alias(name) for name, value in shaped.items())
     rows = wide_select(mapped, *carried, "platform_id", *values)
-    return computed_once(reduce(DataFrame.withColumns, judging, rows))
+    return computed_once(reduce(DataFrame.withColumns, checks, rows))
 
 
 def stage_feed(rows: DataFrame, feed: Feed, integration: Integration, *carried: str) -> DataFrame:

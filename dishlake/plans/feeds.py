@@ -1,4 +1,4 @@
-"""Load a raw feed into the warehouse, setting bad rows aside, or preview what that would change."""
+"""Load a raw feed into the warehouse, setting bad rows aside."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from dishlake.concurrency import run_together
 from dishlake.integrations.model import Integration
 from dishlake.operators import staging
 from dishlake.operators.identity.resolver import Resolution, RestaurantResolver, mentions_of
-from dishlake.operators.numbering import key_span, with_seq
+from dishlake.operators.numbering import keep_with_seq
 from dishlake.operators.outcomes import rejected_rows
 from dishlake.plans.store import table_writes
 from dishlake.schema import PLATFORMS, RESTAURANTS, define_table
@@ -67,17 +67,15 @@ class FeedBatch:
         """Stage ``rows`` by ``integration``, or else by the feed's built-in mapping."""
         integration = integration or feed.integration(feed.platform_id(warehouse.read(PLATFORMS)))
         measures = {
-            **key_span("row_seq"),
             "loadable": F.count_if(staging.is_loadable()),
             "bad": F.count_if(staging.is_bad()),
         }
         converted = staging.for_storage(staging.stage_feed(rows, feed, integration))
         (staged, seen), resolver = run_together(
             warehouse.spark,
-            lambda: scratch.keep_measured(converted, "staged", **measures),
+            lambda: keep_with_seq(converted, "row_seq", scratch, **measures),
             lambda: RestaurantResolver(warehouse.read(RESTAURANTS), scratch),
         )
-        staged = with_seq(staged, "row_seq", seen)
         if any(rule.target == "restaurant_external_id" for rule in integration.rules):
             resolution = resolver.resolve(mentions_of(staged))
             conflicts = resolution.conflicts.count()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.concurrency import run_together
+from dishlake.frames import join_per_key
 from dishlake.functions.times import utc_now
 from dishlake.integrations.model import Integration, active_integrations, find_integration
 from dishlake.operators import audit, outcomes, staging
@@ -120,11 +121,11 @@ def apply_exports(change: Change, listing: DataFrame, options: LoadOptions = Loa
         attempted = scratch.keep(_number(files, file_count, job_base, ledger_base), "attempted")
         lines = scratch.keep(_stage(attempted, integrations, options), "lines")
         attempts = Attempts.of(attempted, lines, options.on_error)
-        resolution, judged = resolver.resolve_files(mentions_of(lines, "file_id"), attempts)
-        tried = attempted.join(judged, "file_id")
+        resolution, decided = resolver.resolve_files(mentions_of(lines, "file_id"), attempts)
+        tried = attempted.join(decided, "file_id")
 
         def note_outcomes() -> None:
-            counts = outcomes.count_lines(lines, judged, resolution.conflicts)
+            counts = outcomes.count_lines(lines, decided, resolution.conflicts)
             change.append(OPEN_LOAD, _file_results(files, tried.join(counts, "file_id", "left")))
             with_new_job = change.read(OPEN_LOAD).where(F.col("job_id") > job_base)
             change.append(JOBS, audit.opened_jobs(with_new_job, started_at))
@@ -132,7 +133,7 @@ def apply_exports(change: Change, listing: DataFrame, options: LoadOptions = Loa
         def write_quarantine() -> None:
             completed = tried.where(F.col("outcome") == outcomes.COMPLETED)
             rejected = outcomes.rejected_rows(lines, resolution.conflicts)
-            change.append(QUARANTINED_LINES, rejected.join(completed, "file_id"))
+            change.append(QUARANTINED_LINES, join_per_key(rejected, completed, "file_id"))
 
         writes = [*table_writes(change, lines, resolution, integrations, scratch), note_outcomes]
         if options.on_error is OnError.QUARANTINE:

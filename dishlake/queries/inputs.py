@@ -70,7 +70,7 @@ def mapped_lines(
 
 
 def staged_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The judged lines of all exports, or of those whose integration feeds the table ``target``."""
+    """The staged lines of all exports, or of those whose integration feeds the table ``target``."""
 
     def if_feeding(integration: Integration) -> Integration | None:
         return integration if target in (None, *integration.target_tables) else None
@@ -107,9 +107,8 @@ class WorkingCopy:
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> WorkingCopy:
         scratch = Scratch(spark, "working-copy")
-        return cls(
-            data_dir, scratch, Warehouse.create(spark, scratch.new_path("warehouse"), data_dir)
-        )
+        warehouse = Warehouse.create(spark, scratch.new_path("warehouse"), start_from=data_dir)
+        return cls(data_dir, scratch, warehouse)
 
     def given(self, table: Table) -> DataFrame:
         return read_table(self.scratch.spark, self.data_dir, table)

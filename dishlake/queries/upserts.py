@@ -16,7 +16,7 @@ from dishlake.operators import staging
 from dishlake.operators.identity.resolver import RestaurantResolver
 from dishlake.operators.identity.slices import INSERTED
 from dishlake.operators.merge import upserted_orders, upserted_ratings, with_rows_replaced
-from dishlake.operators.numbering import key_span, with_line_seq, with_seq
+from dishlake.operators.numbering import keep_with_seq, with_line_seq
 from dishlake.plans import setup
 from dishlake.plans.store import write_restaurants
 from dishlake.queries import inputs
@@ -47,7 +47,8 @@ def platform_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the sender of every export, the first part of its path, as a platform."""
     copy = WorkingCopy.of(spark, data_dir)
     sender = F.substring_index("file_path", "/", 1).alias("platform_name")
-    senders = with_seq(copy.given(EXPORT_ARCHIVE).select("file_id", sender), "file_id")
+    senders = copy.given(EXPORT_ARCHIVE).select("file_id", sender)
+    senders, _ = keep_with_seq(senders, "file_id", copy.scratch)
     offered = setup.register_platforms(copy.warehouse, senders)
     _, rejected = copy.scratch.keep_counted(offered.where(~F.col("is_accepted")), "rejected-names")
     log.info("%d names cannot be a platform's", rejected)
@@ -76,8 +77,8 @@ def restaurant_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.length("restaurant_name") <= MAX_LENGTH["restaurant_name"])
         & (or_zero(F.length("external_id")) <= MAX_LENGTH["restaurant_external_id"])
     )
-    rows, span = copy.scratch.keep_measured(storable, "mentions", **key_span("row_seq"))
-    rows, stored = with_seq(rows, "row_seq", span), copy.given(RESTAURANTS)
+    rows, _ = keep_with_seq(storable, "row_seq", copy.scratch)
+    stored = copy.given(RESTAURANTS)
     resolution = RestaurantResolver(stored, copy.scratch).resolve(rows.drop("row_seq"))
     with copy.warehouse.change() as change:
         write_restaurants(change, resolution)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.frames import spread, spread_if_few_files
-from dishlake.functions.csv import split_blocks, split_headers
+from dishlake.functions.csv import first_line, lines_after_first, split_blocks, split_headers
 from dishlake.schema import define_table
 from dishlake.sources import file_tasks
 from dishlake.sources.exports import LISTING, lines_of_blocks
@@ -45,19 +45,18 @@ def unpack_archive(archive: DataFrame, folder: str, scratch: Scratch) -> DataFra
 def inspect_archive(archive: DataFrame) -> DataFrame:
     """What ``inspect_exports`` tells about files, for exports that are still in the archive."""
     text = F.col("file_text")
-    header_line = F.when(text != "", F.regexp_extract(text, r"^\x{FEFF}?([^\r\n]*)", 1))
     return archive.select(
         "*",
         F.sha2(text, 256).alias("file_hash"),
         F.octet_length(text).cast("bigint").alias("byte_count"),
-        header_line.alias("header_line"),
-        F.regexp_count(text, F.lit(r"(?>\r\n?|\n)(?!\z)")).cast("bigint").alias("total_rows"),
+        first_line(text).alias("header_line"),
+        lines_after_first(text).alias("total_rows"),
     ).withColumn("headers", split_headers(F.col("header_line")))
 
 
 def read_archived_lines(files: DataFrame, *carried: str) -> DataFrame:
     """What ``read_lines`` gives, from ``file_text``. A long file is spread over tasks in blocks."""
     cut = F.posexplode(split_blocks("file_text", _BLOCK_LINES)).alias("block", "text")
-    first_line = F.col("block").cast("bigint") * _BLOCK_LINES + 1
+    starts_at = F.col("block").cast("bigint") * _BLOCK_LINES + 1
     blocks = spread(files.select(*carried, cut), "file_id", "block")
-    return lines_of_blocks(blocks.withColumn("first_line", first_line), *carried)
+    return lines_of_blocks(blocks.withColumn("first_line", starts_at), *carried)

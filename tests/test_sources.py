@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dishlake.errors import ConfigurationError
-from dishlake.operators.numbering import with_running_totals, with_seq
+from dishlake.operators.numbering import keep_with_seq, with_running_totals
 from dishlake.sources.archive import (
     EXPORT_ARCHIVE,
     inspect_archive,
@@ -94,9 +94,10 @@ def test_a_cluster_must_name_its_shared_folder():
     ("keys", "numbers"),
     [([7, 8, 10], [1, 2, 4]), ([-(2**63), 0, 2**63 - 2, 2**63 - 1], [1, 2, 3, 4]), ([], [])],
 )
-def test_seq_is_small_and_keeps_the_order(spark, keys, numbers):
+def test_seq_is_small_and_keeps_the_order(spark, scratch, keys, numbers):
     rows = literal_rows(spark, [(key,) for key in reversed(keys)], "key bigint")
-    assert sorted(with_seq(rows, "key").collect()) == list(zip(keys, numbers))
+    numbered, _ = keep_with_seq(rows, "key", scratch)
+    assert sorted(numbered.collect()) == list(zip(keys, numbers))
 
 
 def test_running_totals_carry_over_ranges_but_not_groups(spark):
