@@ -6,6 +6,8 @@ restaurants that its own handles match, as the earlier slices have left them.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ class Handover:
         self._used = scratch.keep(used, "handles")
         matches = self._used.join(_with_handles(stored), _HANDLE)
         self._stored_matches = scratch.keep(matches, "stored-matches")
+        self._mentions = mentions
+        self._scratch = scratch
 
     def unchanged(self) -> DataFrame:
         """Each ``slice`` with its restaurants if no earlier slice changes anything."""
@@ -42,6 +46,24 @@ class Handover:
         is_current = F.col("change").isNull() | F.col("change").eqNullSafe(F.struct(*RESTAURANT))
         return _needed(_with_last_change(matches, changes, NAME_KEY).where(is_current))
 
+    def with_trials(self, start: DataFrame, trials: DataFrame) -> DataFrame:
+        """Add, under its ``file_id``, what a slice's first file had changed before it was undone.
+
+        The rest of that file must see those changes to find its conflict; no other file may.
+        """
+        used = self._used.join(self._first_files, "slice")
+        matched = _with_last_change(used, _with_handles(trials), ["file_id", *_HANDLE])
+        reached = matched.where(present("change")).select("slice", "change.*")
+        names = reached.unionByName(start.drop("file_id")).select("slice", *NAME_KEY).distinct()
+        asking = names.join(self._first_files, "slice")
+        tried = _with_last_change(asking, trials, ["file_id", *NAME_KEY]).where(present("change"))
+        return start.unionByName(tried.select("slice", "file_id", "change.*"))
+
+    @cached_property
+    def _first_files(self) -> DataFrame:
+        first = F.min_by("file_id", F.struct("name_group", "seq")).alias("file_id")
+        return self._scratch.keep(self._mentions.groupBy("slice").agg(first), "first-files")
+
 
 def _with_handles(rows: DataFrame) -> DataFrame:
     handles = F.create_map(F.lit(True), "restaurant_name", F.lit(False), "external_id")
@@ -75,4 +97,5 @@ def _needed(matches: DataFrame) -> DataFrame:
     handle = F.when(F.col("is_name"), F.col("restaurant_name")).otherwise(F.col("external_id"))
     in_turn = Window.partitionBy("slice", "platform_id", "is_name", handle).orderBy("restaurant_id")
     ranked = matched.withColumn("turn", F.row_number().over(in_turn))
-    return ranked.where(F.col("turn") <= F.col("uses")).select("slice", *RESTAURANT)
+    no_file = F.lit(None).cast("bigint").alias("file_id")
+    return ranked.where(F.col("turn") <= F.col("uses")).select("slice", no_file, *RESTAURANT)

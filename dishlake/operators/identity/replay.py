@@ -59,12 +59,19 @@ class History:
     @property
     def changes(self) -> DataFrame:
         """Per slice, each name that it changed; ``restaurant_id`` is null if it was given up."""
-        return self.rows.where(F.col("action").isNull()).select("slice", *RESTAURANT)
+        return self.rows.where("action IS NULL AND file_id IS NULL").select("slice", *RESTAURANT)
 
     @property
-    def earliest_changes(self) -> DataFrame:
-        first = F.min(F.struct("slice", "external_id", "restaurant_id")).alias("first")
-        return self.changes.groupBy(*NAME_KEY).agg(first).select(*NAME_KEY, "first.*")
+    def trials(self) -> DataFrame:
+        """The changes that were undone with their whole file."""
+        undone = self.rows.where("action IS NULL AND file_id IS NOT NULL")
+        return undone.select("slice", "file_id", *RESTAURANT)
+
+    @property
+    def earliest_changes(self) -> History:
+        """Only the first change to each name, and the first trial change per file."""
+        changed = self.rows.where("action IS NULL").groupBy("file_id", *NAME_KEY)
+        return History(changed.agg(F.min_by(F.struct("*"), "slice").alias("row")).select("row.*"))
 
     @property
     def restaurants(self) -> DataFrame:
@@ -100,15 +107,16 @@ class Replay:
         return History(self.scratch.keep(rows, "history"))
 
     def _sliced(self, mentions: DataFrame, slice_count: int) -> DataFrame:
-        """Number the slices. A file that may be undone keeps its lines of one group together."""
+        """Add each mention's ``name_group`` and ``slice``."""
         node = F.concat_ws(":", *NAME_KEY).alias("node")
         link = F.concat_ws(":", *EXTERNAL_KEY).alias("link")
         pairs = mentions.select(*PAIR).union(self.stored.select(*PAIR)).where(present(*PAIR))
         labels = alias_labels(pairs.distinct().select(node, link), self.scratch)
-        grouped = mentions.select("*", node).join(labels, "node", "left")
-        position = "file_id" if self._whole_files else "seq"
-        ranges = grouped.repartitionByRange(slice_count, F.coalesce("label", "node"), position)
-        numbered = ranges.select(*mentions.columns, F.spark_partition_id().alias("slice"))
+        labelled = mentions.select("*", node).join(labels, "node", "left")
+        group = F.coalesce("label", "node").alias("name_group")
+        grouped = labelled.select(*mentions.columns, group)
+        ranges = grouped.repartitionByRange(slice_count, "name_group", "seq")
+        numbered = ranges.withColumn("slice", F.spark_partition_id())
         return self.scratch.keep(numbered, "slices")
 
     def _replayed(
@@ -140,9 +148,12 @@ class Replay:
         # the earliest hands its id to all later slices at once, instead of to one per pass.
         believed, believes_all = history.earliest_changes, False
         while True:
+            handed_over = handover.after(believed.changes)
+            if self._whole_files:
+                handed_over = handover.with_trials(handed_over, believed.trials)
             next_start, next_stops = run_together(
                 self.scratch.spark,
-                partial(self.scratch.keep, handover.after(believed), "start"),
+                partial(self.scratch.keep, handed_over, "start"),
                 partial(self._decided_stops, history),
             )
             stale = _differing(start, next_start).select("slice")
@@ -158,7 +169,7 @@ class Replay:
                 history = self._keep(settled.unionByName(self._replayed(*again, stops)))
             elif believes_all:
                 return history
-            believed, believes_all = history.changes, True
+            believed, believes_all = history, True
 
     def _decided_stops(self, history: History) -> DataFrame | None:
         if self.attempts is None:

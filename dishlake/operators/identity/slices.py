@@ -5,7 +5,6 @@ from __future__ import annotations
 import heapq
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -22,7 +21,8 @@ INSERTED = "inserted"
 NAME_CONFLICT = "name_conflict"
 
 # A row with an action is a mention's outcome. A row without one is a name that the slice changed,
-# with the restaurant that has it at the slice's end, or none if the name was given up.
+# with the restaurant that has it in the end, or none if the name was given up. If such a row has a
+# file, it is a *trial* change, which was undone with that file.
 REPLAY_SCHEMA = pa.schema(
     {
         "slice": pa.int32(),
@@ -63,6 +63,9 @@ class Holder(NamedTuple):
     external_id: str | None
 
 
+Holders = dict[Name, Holder | None]
+
+
 class Outcome(NamedTuple):
     file_id: int | None
     seq: int
@@ -73,14 +76,13 @@ class Outcome(NamedTuple):
 class Directory:
     """Restaurants by name and by external id, with a log of changes so that they can be undone."""
 
-    def __init__(self, restaurants: pa.Table, id_base: int):
-        self.holders: dict[Name, Holder | None] = {}
+    def __init__(self, holders: Holders, id_base: int):
+        self.holders: Holders = {}
         self._id_base = id_base
         self._log: list[tuple[int, Name, Holder | None]] = []
         self._claims: dict[tuple[int, str], list[tuple[Holder, Name]]] = defaultdict(list)
-        for row in restaurants.to_pylist():
-            name = (row["platform_id"], row["restaurant_name"])
-            self._assign(name, Holder(row["restaurant_id"], row["external_id"]))
+        for name, holder in holders.items():
+            self._assign(name, holder)
 
     def resolve(self, mention: Mention) -> Outcome:
         seq, external_id = mention.seq, mention.external_id
@@ -90,17 +92,26 @@ class Directory:
         if known_as and known_as != name:
             if named:
                 return Outcome(mention.file_id, seq, NAME_CONFLICT, None)
-            self._change(seq, name, self.holders[known_as])
-            self._change(seq, known_as, None)
+            self.change(seq, name, self.holders[known_as])
+            self.change(seq, known_as, None)
         elif not named:
-            self._change(seq, name, Holder(self._id_base + seq, external_id))
+            self.change(seq, name, Holder(self._id_base + seq, external_id))
         elif external_id and not known_as:
-            self._change(seq, name, named._replace(external_id=external_id))
+            self.change(seq, name, named._replace(external_id=external_id))
         action = BY_EXTERNAL_ID if known_as else BY_NAME if named else INSERTED
         return Outcome(mention.file_id, seq, action, self.holders[name].restaurant_id)
 
-    def changed_names(self) -> set[Name]:
-        return {name for _, name, _ in self._log}
+    @property
+    def change_count(self) -> int:
+        return len(self._log)
+
+    def changes_after(self, count: int) -> Holders:
+        """The names changed after the first ``count`` changes, as they stand now."""
+        return {name: self.holders[name] for _, name, _ in self._log[count:]}
+
+    def change(self, seq: int, name: Name, holder: Holder | None) -> None:
+        self._log.append((seq, name, self.holders.get(name)))
+        self._assign(name, holder)
 
     def undo_from(self, seq: int) -> None:
         while self._log and self._log[-1][0] >= seq:
@@ -117,59 +128,82 @@ class Directory:
             heapq.heappop(claims)
         return None
 
-    def _change(self, seq: int, name: Name, holder: Holder | None) -> None:
-        self._log.append((seq, name, self.holders.get(name)))
-        self._assign(name, holder)
-
     def _assign(self, name: Name, holder: Holder | None) -> None:
         self.holders[name] = holder
         if holder and holder.external_id:
             heapq.heappush(self._claims[name[0], holder.external_id], (holder, name))
 
 
-def replay_slice(rows: pa.Table, id_base: int, whole_files: bool) -> pa.Table:
-    """Apply a slice's mentions in order. Rows without ``seq`` are the restaurants at its start."""
-    directory = Directory(rows.filter(rows["seq"].is_null()), id_base)
-    ordered = rows.filter(rows["seq"].is_valid()).sort_by("seq")
-    mentions = map(Mention, *(_values(ordered[field]) for field in Mention._fields))
-
-    results = [(*each, None, None, None) for each in _outcomes(directory, mentions, whole_files)]
-    for name in directory.changed_names():
-        restaurant_id, external_id = directory.holders[name] or (None, None)
-        results.append((None, None, None, restaurant_id, *name, external_id))
-    if not results:
-        return REPLAY_SCHEMA.empty_table()
-    numbers = pa.repeat(rows["slice"][0], len(results))
-    return pa.table([numbers, *zip(*results)], schema=REPLAY_SCHEMA)
-
-
-def _outcomes(
-    directory: Directory, mentions: Iterable[Mention], whole_files: bool
-) -> Iterator[Outcome]:
-    """The outcomes that take effect, and the conflicts.
+class Slice:
+    """Applies mentions file by file, and keeps the outcomes that take effect and the conflicts.
 
-    A name conflict ends a file that can fail, and with ``whole_files`` undoes it. A file that is
-    known to stop, or is a copy of a completed one, is still tried and then undone: what is known
-    about it may be revised, and its own first conflict is needed for that.
+    ``start`` has the restaurants under the key None and, under a file's id, the trial changes that
+    the file made in earlier slices.
     """
-    completed = set()
-    by_file = groupby(mentions, attrgetter("file_id", "content", "stop_seq"))
-    for (_, content, known_stop), file in by_file:
-        tried, stops = [], [] if known_stop is None else [known_stop]
-        for outcome in map(directory.resolve, file):
+
+    def __init__(self, start: dict[int | None, Holders], id_base: int, whole_files: bool):
+        self.directory = Directory(start.pop(None, {}), id_base)
+        self.outcomes: list[Outcome] = []
+        self.trials: dict[int, Holders] = {}
+        self._earlier_trials = start
+        self._whole_files = whole_files
+        self._completed: set[str] = set()
+
+    def apply_file(self, mentions: list[Mention]) -> None:
+        """A name conflict ends a file that can fail, and with ``whole_files`` undoes it.
+
+        A file that is known to stop, or is a copy of a completed one, is still tried and then
+        undone: what is known about it may be revised, and its first conflict is needed for that.
+        """
+        first = mentions[0]
+        for name, holder in self._earlier_trials.get(first.file_id, {}).items():
+            self.directory.change(first.seq, name, holder)
+        earlier_changes = self.directory.change_count
+
+        tried, stops = [], [] if first.stop_seq is None else [first.stop_seq]
+        for outcome in map(self.directory.resolve, mentions):
             tried.append(outcome)
-            if content and outcome.action == NAME_CONFLICT:
+            if first.content and outcome.action == NAME_CONFLICT:
                 stops.append(outcome.seq)
                 break
-        if content in completed or (stops and whole_files):
-            stops.append(tried[0].seq)
+        if first.content in self._completed:
+            stops.append(first.seq)
+        if stops and self._whole_files:
+            self.trials[first.file_id] = self.directory.changes_after(earlier_changes)
+            stops.append(first.seq)
+
         if stops:
             stop = min(stops)
-            directory.undo_from(stop)
+            self.directory.undo_from(stop)
             tried = [each for each in tried if each.seq < stop or each.action == NAME_CONFLICT]
-        elif content:
-            completed.add(content)
-        yield from tried
+        elif first.content:
+            self._completed.add(first.content)
+        self.outcomes += tried
+
+
+def replay_slice(rows: pa.Table, id_base: int, whole_files: bool) -> pa.Table:
+    """Apply a slice's mentions in order. Rows without ``seq`` are what it starts from."""
+    start: dict[int | None, Holders] = defaultdict(dict)
+    for row in rows.filter(rows["seq"].is_null()).to_pylist():
+        name = (row["platform_id"], row["restaurant_name"])
+        holder = Holder(row["restaurant_id"], row["external_id"])
+        start[row["file_id"]][name] = None if holder.restaurant_id is None else holder
+
+    replayed = Slice(start, id_base, whole_files)
+    ordered = rows.filter(rows["seq"].is_valid()).sort_by("seq")
+    mentions = map(Mention, *(_values(ordered[field]) for field in Mention._fields))
+    for _, file in groupby(mentions, attrgetter("file_id")):
+        replayed.apply_file(list(file))
+
+    results = [(*outcome, None, None, None) for outcome in replayed.outcomes]
+    for file_id, changes in {None: replayed.directory.changes_after(0), **replayed.trials}.items():
+        for name, holder in changes.items():
+            restaurant_id, external_id = holder or (None, None)
+            results.append((file_id, None, None, restaurant_id, *name, external_id))
+    if not results:
+        return REPLAY_SCHEMA.empty_table()
+    numbers = pa.repeat(rows["slice"][0], len(results))
+    return pa.table([numbers, *zip(*results)], schema=REPLAY_SCHEMA)
 
 
 def _values(column: pa.ChunkedArray) -> list:

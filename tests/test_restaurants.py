@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import random
+from itertools import product
 
 import pytest
 
@@ -69,15 +70,16 @@ def test_worked_histories(spark, scratch):
         assert given == [None if place is None else own[place]["restaurant_id"] for place in places]
 
 
-@pytest.mark.parametrize("slice_rows", [SLICE_ROWS, 80])
+@pytest.mark.parametrize("slice_rows", [SLICE_ROWS, 20])
 def test_tangled_histories(spark, scratch, slice_rows):
     pick = random.Random(slice_rows).choice
+    platforms, external_ids = range(30), [None, None, *"pqrstuvw"]
+    listed = product(platforms, zip("ABCXYZ", ["p", "p", None, "p", "q", "q"]))
     stored = [
-        {"restaurant_id": 10 * n, "platform_id": 1, "restaurant_name": name, "external_id": shared}
-        for n, (name, shared) in enumerate(zip("ABCXYZ", ["p", "p", None, "p", "q", "q"]))
+        {"restaurant_id": 10 * n, "platform_id": on, "restaurant_name": name, "external_id": shared}
+        for n, (on, (name, shared)) in enumerate(listed)
     ]
-    external_ids = [None, None, *"pqrstuvw"]
-    mentions = [(pick([1, 1, 2]), pick("ABCDEFGHIJKLMN"), pick(external_ids)) for _ in range(400)]
+    mentions = [(pick(platforms), pick("ABCDEFGHIJKLMN"), pick(external_ids)) for _ in range(2_000)]
     assert_sequential(spark, scratch, mentions, stored, slice_rows)
 
 
