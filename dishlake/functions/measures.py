@@ -20,6 +20,11 @@ def is_failed() -> Column:
     return F.col("order_status").isin(*FAILED_STATUSES)
 
 
+def is_unfulfilled() -> Column:
+    """Like ``is_failed``, but for any kind of rejection or cancellation, listed or not."""
+    return F.col("order_status").rlike("^(?:REJECTED|CANCELLED)")
+
+
 def is_rejected() -> Column:
     return F.col("order_status").isin(*REJECTED_STATUSES)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.functions.expressions import present
-from dishlake.functions.measures import is_failed, or_zero
+from dishlake.functions.measures import is_unfulfilled, or_zero
 from dishlake.models.terms import TermRegression, clipped
 from dishlake.sources.scratch import Scratch
 
@@ -58,7 +58,7 @@ class OrderModel:
 
 def fit_failure_model(orders: DataFrame, scratch: Scratch) -> OrderModel:
     """The chance of a rejection or cancellation. Failures are rare, so a record builds slowly."""
-    return OrderModel.fit(orders, is_failed(), highest=1, prior_orders=10, scratch=scratch)
+    return OrderModel.fit(orders, is_unfulfilled(), highest=1, prior_orders=10, scratch=scratch)
 
 
 def fit_delivery_time_model(orders: DataFrame, scratch: Scratch) -> OrderModel:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dishlake.concurrency import run_together
 from dishlake.functions.expressions import present
-from dishlake.functions.measures import is_failed, mean
+from dishlake.functions.measures import is_unfulfilled, mean
 from dishlake.sources.scratch import Scratch
 
 LUNCH_HOURS = (11, 12, 13, 14)
@@ -35,7 +35,7 @@ def trading_profiles(orders: DataFrame, min_orders: int = 5) -> DataFrame:
             mean("order_value").alias("avg_value"),
             share(hour.isin(*LUNCH_HOURS)).alias("lunch_share"),
             share(hour.isin(*NIGHT_HOURS)).alias("night_share"),
-            share(is_failed()).alias("failed_share"),
+            share(is_unfulfilled()).alias("failed_share"),
         )
     )
     return profiles.where(F.col("order_count") >= min_orders).drop("order_count")

@@ -8,7 +8,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dishlake.schema import WAREHOUSE_TABLES
 from dishlake.sources.warehouse import Warehouse
 
 Parameters = Mapping[str, Any] | Sequence[Any] | None
@@ -35,8 +34,7 @@ def run_sql(
 def query_warehouse(
     warehouse: Warehouse, statement: str, parameters: Parameters = None
 ) -> DataFrame:
-    tables = {table.name: warehouse.read(table) for table in WAREHOUSE_TABLES}
-    return run_sql(warehouse.spark, tables, statement, parameters)
+    return run_sql(warehouse.spark, warehouse.read_all(), statement, parameters)
 
 
 def _bound(value: Any) -> Any:

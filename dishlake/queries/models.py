@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishlake.functions.measures import is_failed, or_zero
+from dishlake.functions.measures import is_unfulfilled, or_zero
 from dishlake.functions.text import trimmed
 from dishlake.functions.times import moment_literal
 from dishlake.models.demand import forecast_demand, orders_per_day
@@ -32,7 +32,7 @@ def order_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, later = _earlier_and_later(read_table(spark, data_dir, ORDERS), "order_datetime")
     model = fit_failure_model(earlier, Scratch(spark, "failure-model"))
     scored = model.predict(later, "failure_probability")
-    return scored.select("order_id", is_failed().alias("is_failed"), "failure_probability")
+    return scored.select("order_id", is_unfulfilled().alias("is_failed"), "failure_probability")
 
 
 def delivery_time_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,15 +105,18 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.read_parts(table, self._tables.get(table.name, ()))
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every table by name, with those that jobs have added, such as the quarantine."""
+        tables = {table.name: self.read(table) for table in WAREHOUSE_TABLES}
+        for name, parts in self._tables.items():
+            if parts and name not in tables:
+                tables[name] = self.spark.read.parquet(*self._paths(parts))
+        return tables
+
     def read_parts(self, table: Table, parts: Iterable[Part]) -> DataFrame:
-        """A whole part is read by its folder, which costs one listing and not one per file."""
-        paths = []
-        for part in parts:
-            folder = part.folder if ":" in part.folder else self.folder.child(part.folder)
-            paths += [folder] if part.is_whole else [f"{folder}/{name}" for name in part.sizes]
-        if not paths:
-            return empty_table(self.spark, table)
-        return self.spark.read.schema(table.ddl).parquet(*map(literal_path, paths))
+        if paths := self._paths(parts):
+            return self.spark.read.schema(table.ddl).parquet(*paths)
+        return empty_table(self.spark, table)
 
     def highest_id(self, table: Table) -> int:
         return highest_id(self.read(table), table)
@@ -147,6 +150,14 @@ class Warehouse:
         self.version += 1
         self._tables, self._batches = change.tables, change.batches
 
+    def _paths(self, parts: Iterable[Part]) -> list[str]:
+        """A whole part is read by its folder, which costs one listing and not one per file."""
+        paths = []
+        for part in parts:
+            folder = part.folder if ":" in part.folder else self.folder.child(part.folder)
+            paths += [folder] if part.is_whole else [f"{folder}/{name}" for name in part.sizes]
+        return [literal_path(path) for path in paths]
+
 
 class Change:
     """Writes that are not published yet. Different tables may be written by different threads."""

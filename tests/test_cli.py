@@ -55,6 +55,7 @@ def test_from_setup_to_report(run, tmp_path):
 def test_feed(run, warehouse, odd_dir):
     path = table_path(odd_dir, PLATFORM2_ORDERS.table)
     assert "quarantined" in run("feed", PLATFORM2_ORDERS.name, path)
+    assert "constraint_error" in run("sql", "SELECT DISTINCT reason FROM quarantined_rows")
 
 
 def test_a_missing_warehouse_is_reported_without_a_trace(run):
