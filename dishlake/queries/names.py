@@ -37,10 +37,9 @@ def restaurant_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     restaurants, platforms = read_tables(spark, data_dir, RESTAURANTS, PLATFORMS)
     names = union_all(
         read_table(spark, data_dir, feed.table).select(
-            F.lit(feed.definition.platform).alias("platform"),
+            F.lit(feed.platform_id(platforms)).cast("bigint").alias("platform_id"),
             F.col("restaurant").alias("restaurant_name"),
         )
         for feed in FEEDS
     )
-    suggested = suggest_respellings(names.join(platform_names(platforms), "platform"), restaurants)
-    return platform_names(platforms).join(suggested, "platform_id")
+    return platform_names(platforms).join(suggest_respellings(names, restaurants), "platform_id")

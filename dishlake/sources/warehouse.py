@@ -31,6 +31,7 @@ SMALL_FILE_BYTES = 8 * 2**20
 
 _MEGABYTE = 2**20
 _MAX_SMALL_PARTS = 16
+_SPARE_FILES = 8
 _BROADCAST_IDS = 2_000_000
 
 
@@ -254,16 +255,18 @@ class Change:
         return _split(self._parts(table), lambda _, size: size < self.warehouse.small_file_bytes)
 
     def _read_for_rewrite(self, table: Table, parts: list[Part]) -> DataFrame:
-        """The rows in at most one task per megabyte, which combines tiny files.
+        """The rows, dealt to a task per megabyte if the files would make too few or too many.
 
-        Spark splits no scan of a few megabytes, yet one task needs seconds to write them, so those
-        are dealt out.
+        Spark splits no scan of a few megabytes, yet one task needs seconds to write them; and many
+        tiny files would come out as many again. ``coalesce`` won't do for those: an anti join is
+        pushed below it, and then runs in as few tasks however large its other side is.
         """
         rows = self.warehouse.read_parts(table, parts)
-        total = sum(sum(part.sizes.values()) for part in parts)
-        tasks = total // _MEGABYTE + 1
-        is_short_scan = tasks > 1 and total < SMALL_FILE_BYTES
-        return rows.repartition(tasks) if is_short_scan else rows.coalesce(tasks)
+        sizes = [size for part in parts for size in part.sizes.values()]
+        tasks = sum(sizes) // _MEGABYTE + 1
+        are_too_few = tasks > 1 and sum(sizes) < SMALL_FILE_BYTES
+        are_too_many = len(sizes) >= tasks + _SPARE_FILES
+        return rows.repartition(tasks) if are_too_few or are_too_many else rows
 
     def _write(self, table: Table, rows: DataFrame) -> Part:
         root = self.warehouse.folder

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -59,6 +60,20 @@ def test_the_second_of_two_writers_publishes_nothing(spark, warehouse):
     assert Warehouse.open(spark, warehouse.root).read(JOBS).select("job_id").collect() == [(1,)]
 
 
+def test_a_large_batch_does_not_meet_a_tiny_table_in_one_task(spark, warehouse, capsys):
+    batch = spark.range(100_000).toDF("platform_id")
+
+    def merged(stored):
+        kept = stored.join(batch.hint("merge"), "platform_id", "left_anti")
+        kept.explain()
+        return kept
+
+    with warehouse.change() as change:
+        change.merge(PLATFORMS, batch, merged)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and not re.search("Coalesce|SinglePartition", plan)
+
+
 def test_many_small_appends_are_combined(spark, warehouse):
     for job_id in range(20):
         with warehouse.change() as change:
