@@ -1,4 +1,4 @@
-"""Connected components, for grouping restaurant names that share external ids.
+"""Connected components, such as the restaurant names that share external ids.
 
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
 analysis", 2020). Each pass merges every node into the neighbour with the lowest hash, so even a
@@ -28,7 +28,11 @@ TASK_EDGES = 250_000
 def connected_components(
     edges: DataFrame, scratch: Scratch, task_edges: int = TASK_EDGES
 ) -> DataFrame:
-    """Each ``node`` of the text columns ``left`` and ``right``, with its component's ``label``."""
+    """Each ``node`` of the columns ``left`` and ``right``, with its component's ``label``.
+
+    Nodes are texts or long integers, and a label is one of its component's nodes.
+    """
+    kind = edges.schema["left"].dataType.simpleString()
     edges, edge_count = scratch.keep_counted(_simplified(edges), "edges")
     contractions = []
     while edge_count > task_edges:
@@ -36,7 +40,7 @@ def connected_components(
         contractions.append(leaders)
         edges, edge_count = scratch.keep_counted(_contracted(edges, leaders), "edges")
 
-    labels = edges.groupBy().applyInArrow(_union_find, "node string, label string")
+    labels = edges.groupBy().applyInArrow(_union_find, f"node {kind}, label {kind}")
     for leaders in reversed(contractions):
         onward = labels.toDF("label", "final")
         composed = leaders.join(onward, "label", "left")
@@ -79,9 +83,9 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _union_find(edges: pa.Table) -> pa.Table:
-    parents: dict[str, str] = {}
+    parents: dict[str | int, str | int] = {}
 
-    def root(node: str) -> str:
+    def root(node: str | int) -> str | int:
         while (parent := parents.setdefault(node, node)) != node:
             parents[node] = parents[parent]
             node = parents[node]
