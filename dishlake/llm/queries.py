@@ -6,12 +6,26 @@ a compact form, with digests in place of texts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishlake.llm import mixing, sharding, simhash, warc, warc_files
+from dishlake.llm import (
+    decontamination,
+    language,
+    mixing,
+    neighbours,
+    pii,
+    secret_scan,
+    sharding,
+    simhash,
+    substrings,
+    warc,
+    warc_files,
+)
+from dishlake.llm.spans import PATTERN, span_list
 from dishlake.llm.text import utf8, word_count
 from dishlake.sources.scratch import Scratch
 
@@ -48,6 +62,37 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document, by fixed patterns and a tagger fitted to the corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    spans = pii.personal_data("text", pii.fit_pii_tagger(docs))
+    return _span_report(docs, spans, ("email", "ip", "card", "phone"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat 20 earlier ones, and a digest of the other words."""
+    cut = substrings.remove_repeats(read_corpus_table(spark, data_dir, "documents"))
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
+    digest = F.sha2(utf8(single_spaced), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter marked ``held_out``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.fit_language_model(docs.where(~held_out))
+    return docs.select(
+        "doc_id", held_out.alias("held_out"), language.language_of("text", model).alias("found")
+    ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document, in plain sight or under layers of encoding."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return _span_report(docs, secret_scan.secrets_in("text"), ("assign", "access", "hex"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the lowest id in its group of near duplicates."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -55,6 +100,31 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is a multiple of 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    index = neighbours.build_index(vectors, Scratch(spark, "neighbours"))
+    return neighbours.search_index(index, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark text, of how many items, and as ``item:start:end``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    spans = F.sort_array(F.collect_list(F.struct("start", "end", F.col("item_id").alias("kind"))))
+    per_doc = leaks.groupBy("doc_id").agg(
+        F.count("*").alias("n_items"),
+        F.max("coverage").alias("coverage"),
+        span_list(spans).alias("spans"),
+    )
+    return (
+        docs.select("doc_id")
+        .join(per_doc, "doc_id", "left")
+        .select("doc_id", F.col("n_items").isNotNull().alias("contaminated"), *per_doc.columns[1:])
+        .fillna({"n_items": 0, "coverage": 0.0, "spans": ""})
+    )
+
+
 def warc_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page as it is read back from deduplicated archives, with its revisit resolved."""
     scratch = Scratch(spark, "warc")
@@ -65,3 +135,19 @@ def warc_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.resolve_revisits(archives, scratch).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def _span_report(docs: DataFrame, spans: Column, base_kinds: Sequence[str]) -> DataFrame:
+    """Counts and a digest of the spans that the base patterns find, and a list of all spans."""
+    found = F.col("found")
+    base = F.filter(found, lambda span: (span.via == PATTERN) & span.kind.isin(*base_kinds))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
+
+    return docs.select("doc_id", spans.alias("found")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(span_list(base), 256).alias("base_sha256"),
+        span_list(found).alias("spans"),
+    )
