@@ -1,8 +1,8 @@
 """Find and drop documents that hold passages of a benchmark, even lightly edited ones.
 
 Case, punctuation and spacing are ignored. A benchmark that is measured to be small is broadcast
-and indexed by each task, so the corpus is scanned without a shuffle. A larger one is cut into parts,
-and each part meets each chunk of the corpus in a task. Both ways give the same result.
+and indexed by each task, so the corpus is scanned without a shuffle. A larger one is cut into
+parts, and each part meets each chunk of the corpus in a task. Both ways give the same result.
 """
 
 from __future__ import annotations
@@ -73,11 +73,15 @@ def find_leaks(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, scratch: Scratch, settings: MatchSettings = MatchSettings()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    scratch: Scratch,
+    settings: MatchSettings = MatchSettings(),
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, whose id has no leak. Rows without an id go, unchecked."""
+    leaks = find_leaks(docs, benchmark, settings)
     # Stored, so that the planner knows its size and leaves the texts in place if it is small.
-    leaked = scratch.keep(find_leaks(docs, benchmark, settings).select("doc_id").distinct(), "leaked")
+    leaked = scratch.keep(leaks.select("doc_id").distinct(), "leaked")
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
     return rows.join(leaked, "doc_id", "left_anti").select("row.*")
 

@@ -71,7 +71,8 @@ class LanguageModel:
             families += [(grams[n][(ends - lengths)[fit]], fit), (grams[n][ends[fit] - n], fit)]
         places = pc.index_in(forms, self.lexicon).fill_null(-1).to_numpy()
         known = everyone[places >= 0]
-        families += [(scramble(places[known]), known), (scramble(self.entries[places[known]]), known)]
+        families.append((scramble(places[known]), known))
+        families.append((scramble(self.entries[places[known]]), known))
         salts = scramble(np.arange(1, len(families) + 1))
         hashes = np.concatenate([values ^ salt for (values, _), salt in zip(families, salts)])
         owners = np.concatenate([owners for _, owners in families])

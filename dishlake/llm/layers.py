@@ -53,9 +53,12 @@ class Layer:
     def origin(self, start: int, end: int) -> tuple[int, int]:
         return int(self.starts[start]), int(self.ends[end - 1])
 
-    def derive(self, name: str, text: str, first: np.ndarray | int, last: np.ndarray | int) -> Layer:
+    def derive(
+        self, name: str, text: str, first: np.ndarray | int, last: np.ndarray | int
+    ) -> Layer:
         """A layer whose characters each come from those ``first`` to ``last`` of this one."""
-        starts, ends = (np.broadcast_to(at, len(text)) for at in (self.starts[first], self.ends[last]))
+        starts = np.broadcast_to(self.starts[first], len(text))
+        ends = np.broadcast_to(self.ends[last], len(text))
         return Layer(text, starts, ends, (*self.path, name))
 
 

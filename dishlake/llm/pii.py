@@ -75,7 +75,8 @@ def fit_pii_tagger(docs: DataFrame, excerpts: int = 300, planted: int = 2500) ->
     lot = F.xxhash64("text")
     mark = F.regexp_instr("text", F.lit("[0-9@]"))
     middle = F.when(mark > 0, mark).otherwise(F.pmod(lot, F.length("text"))).cast("int")
-    excerpt = F.substr("text", F.greatest(middle - _EXCERPT_CHARS // 2, F.lit(1)), F.lit(_EXCERPT_CHARS))
+    start = F.greatest(middle - _EXCERPT_CHARS // 2, F.lit(1))
+    excerpt = F.substr("text", start, F.lit(_EXCERPT_CHARS))
     sample = (
         docs.where(F.col("text") != "")
         .select(lot.alias("lot"), (mark > 0).alias("marked"), excerpt.alias("excerpt"))

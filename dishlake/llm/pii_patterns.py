@@ -61,5 +61,7 @@ def pattern_spans(text: str) -> Iterator[Span]:
 
 def pattern_kind(value: str) -> str | None:
     """The kind whose pattern and check the whole value passes."""
-    passing = (k for k, (form, _, check) in _MATCHERS.items() if form.fullmatch(value) and check(value))
-    return next(passing, None)
+    for kind, (form, _, check) in _MATCHERS.items():
+        if form.fullmatch(value) and check(value):
+            return kind
+    return None

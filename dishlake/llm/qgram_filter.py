@@ -147,7 +147,7 @@ class QgramIndex:
         stride, reach = self.settings.stride, self._widths[items] - self.settings.q
         lowest = np.maximum(-((reach - offsets) // stride), 0)
         counts = np.minimum(offsets // stride + 2, self.window_counts[items]) - lowest
-        positions, items, offsets = (np.repeat(each, counts) for each in (positions, items, offsets))
+        positions, items, offsets = np.repeat([positions, items, offsets], counts, axis=1)
         numbers = ranges(lowest, counts)
         within = offsets - np.minimum(numbers * stride, self._last_offsets[items])
         cells = self._cells(self._first_windows[items] + numbers, positions - within)[within >= 0]

@@ -20,10 +20,15 @@ from dishlake.llm.spans import PATTERN, Span, spans_column
 
 # Forms of credentials. A match counts if its ``value``, where it has one, is long enough.
 _PATTERNS = {
-    "assign": r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P<value>[\w+/.=-]+)""",
+    "assign": (
+        r"(?i:password|passwd|secret|token|api_?key)"
+        r"""["']? *[:=] *["']?(?P<value>[\w+/.=-]+)"""
+    ),
     "access": r"AKIA[A-Z0-9]{12,}",
     "hex": r"[0-9a-f][0-9a-f]{31,}",
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\sA-Za-z0-9+/=]*(?:-----END [A-Z ]+-----)?",
+    "private_key": (
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\sA-Za-z0-9+/=]*(?:-----END [A-Z ]+-----)?"
+    ),
     "bearer": r"Bearer [\w+/.~-]{20,}=*",
     "url_login": r"://[^\s/:@]+:[^\s/@]+@",
 }

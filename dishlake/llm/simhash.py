@@ -112,7 +112,8 @@ def spanning_links(prints: DataFrame, count: int, settings: SimHashSettings) ->
     """Pairs ``left``, ``right`` that connect ``count`` distinct fingerprints as all links would."""
     value = F.col("fingerprint")
     masks = _band_masks(count, settings.max_distance)
-    cells = F.transform(F.lit(masks).cast("array<long>"), lambda m: F.xxhash64(m, value.bitwiseAND(m)))
+    listed = F.lit(masks).cast("array<long>")
+    cells = F.transform(listed, lambda mask: F.xxhash64(mask, value.bitwiseAND(mask)))
     members = prints.select(value, F.explode(cells).alias("cell"))
     crowded = (
         members.groupBy("cell")

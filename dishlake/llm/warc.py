@@ -19,7 +19,9 @@ from dishlake.sources.scratch import Scratch
 
 # Below this, a revisit record's extra headers would outweigh the compressed payload it saves.
 MIN_REVISIT_BYTES = 1000
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def responses_of(pages: DataFrame, captured_at: datetime) -> DataFrame:
@@ -36,7 +38,7 @@ def responses_of(pages: DataFrame, captured_at: datetime) -> DataFrame:
         F.lit("response").alias("record_type"),
         utf8("html").alias("payload"),
     ).withColumn("payload_digest", F.sha1("payload"))
-    unset = dict.fromkeys(("original_id", "original_url", "original_date"), F.lit(None).cast("string"))
+    unset = {f"original_{name}": F.lit(None).cast("string") for name in ("id", "url", "date")}
     http_head = F.format_string(_HTTP_HEAD, F.octet_length("payload")).cast("binary")
     completed = records.withColumns({"record_id": _record_id(), "http_head": http_head, **unset})
     return completed.select(*RECORD.names)
@@ -124,6 +126,8 @@ def resolve_revisits(archives: DataFrame, scratch: Scratch, payloads: bool = Fal
 
 def _record_id(*more: str) -> Column:
     """A name-based UUID, so that every attempt of a task gives a record the same id."""
-    parts = [F.col(name).cast("string") for name in ("page_id", "url", "date", "payload_digest", *more)]
+    names = ("page_id", "url", "date", "payload_digest", *more)
+    parts = [F.col(name).cast("string") for name in names]
     digest = F.md5(F.to_json(F.array(*parts)))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digest, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")

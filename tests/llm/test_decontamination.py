@@ -19,7 +19,8 @@ def fewest_edits(pattern: str, text: str) -> int:
     characters, ramp = np.array(list(text)), np.arange(len(text) + 1)
     costs = np.zeros(len(text) + 1, int)
     for wanted in pattern:
-        costs = np.append(costs[0] + 1, np.minimum(costs[:-1] + (characters != wanted), costs[1:] + 1))
+        onward = np.minimum(costs[:-1] + (characters != wanted), costs[1:] + 1)
+        costs = np.append(costs[0] + 1, onward)
         costs = np.minimum.accumulate(costs - ramp) + ramp
     return costs.min()
 
@@ -41,7 +42,9 @@ def test_the_filter_loses_nothing_that_alignment_accepts(monkeypatch, hits_at_on
 
     items = [letters(40) + letters(40) for _ in range(9)] + ["ab" * 20]
     texts = [
-        letters(30) + edited(rng, item[rng.randrange(4) :] + "dddddddd", rng.randrange(8)) + letters(9)
+        letters(30)
+        + edited(rng, item[rng.randrange(4) :] + "dddddddd", rng.randrange(8))
+        + letters(9)
         for item in items * 8
     ]
     expected = {}
@@ -83,7 +86,8 @@ def test_odd_rows_with_a_small_and_a_split_benchmark(spark, scratch):
     docs = documents(spark, [*rows, (9, edited(rng, item, 12)), (10, other), (10, other)])
 
     leaks = tuples(find_leaks(docs, benchmark))
-    assert {leak[:2] for leak in leaks} == {(10, None), *((n, m) for n in range(6, 10) for m in (1, 2))}
+    expected = {(10, None), *((n, m) for n in range(6, 10) for m in (1, 2))}
+    assert {leak[:2] for leak in leaks} == expected
     assert (6, 1, len(long) + 3, len(long) + 3 + len(item), 0, 1.0) in leaks
     assert tuples(find_leaks(docs, benchmark, index_bytes=200)) == leaks
     assert tuples(drop_contaminated(docs, benchmark, scratch)) == tuples(docs.where("doc_id < 6"))

@@ -62,7 +62,10 @@ def test_held_out_accuracy_without_sight_of_held_out_labels(spark, data_dir, tmp
 
 def test_words_of_code_switched_text_and_a_shared_word_follow_their_context(spark, model):
     rng = random.Random(9)
-    parts = [(lang, " taxi ".join(prose(rng, 4, ALPHABETS[lang]) for _ in "12")) for lang in ALPHABETS]
+    parts = [
+        (lang, f"{prose(rng, 4, letters)} taxi {prose(rng, 4, letters)}")
+        for lang, letters in ALPHABETS.items()
+    ]
     docs = documents(spark, [(1, " ".join(text for _, text in parts * 3)), (2, None)])
     words, nothing = (row[0] for row in docs.select(word_languages("text", model)).collect())
     expected = [lang for lang, text in parts * 3 for _ in text.split()]

@@ -71,7 +71,10 @@ def test_quotas_and_pieces_follow_the_highest_quotients(spark, scratch):
         per_doc[piece.doc_id] += piece.words
         per_quota[piece.shard, usage[piece.doc_id]["source"]] += piece.words
     assert per_doc == {doc_id: row["taken"] for doc_id, row in usage.items() if row["taken"]}
-    assert all(per_quota[key] == 10 * quotas[key] for key in quotas if key[1] != "tiny")
+    left = {source: 3 * size for source, size in sizes.items()}
+    for (shard, source), quota in quotas.items():
+        assert per_quota[shard, source] == min(10 * quota, left[source])
+        left[source] -= per_quota[shard, source]
     assert "Python" not in mix.usage()._jdf.queryExecution().executedPlan().toString()
 
 

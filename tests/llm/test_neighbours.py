@@ -21,7 +21,8 @@ def recall(result, vectors: dict, query_ids) -> float:
     ids, points = np.array(list(vectors)), np.array(list(vectors.values()), np.float64)
     answers, hits = defaultdict(list), 0
     for row in result.orderBy("rank").collect():
-        assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12)
+        distance = math.dist(vectors[row.query_id], vectors[row.vec_id])
+        assert row.score == pytest.approx(distance, 1e-12)
         answers[row.query_id].append((row.score, row.vec_id))
     assert sorted(answers) == sorted(query_ids)
     for query_id, found in answers.items():
@@ -53,7 +54,8 @@ def test_pruning_drops_a_candidate_behind_a_neighbour_unless_relaxed():
     points = np.array([[0.0, 0], [1, 0], [3, 0], [0, 4]])
 
     def kept(degree, alpha):
-        return robust_prune(points, np.array([0]), np.array([[3, 2, 1, -1]]), degree, alpha).tolist()
+        candidates = np.array([[3, 2, 1, -1]])
+        return robust_prune(points, np.array([0]), candidates, degree, alpha).tolist()
 
     assert kept(3, 1.2) == [[1, 3, -1]]
     assert kept(3, 2.0) == [[1, 3, 2]]
@@ -65,7 +67,8 @@ def test_odd_rows_and_ties(spark, scratch):
     vectors = table(spark, [*rows, (11, []), (12, [1, 2, 3]), (None, [1, 0])], VECTORS)
     found = search_index(build_index(vectors, scratch), vectors).orderBy("rank").collect()
     assert {row.query_id for row in found} == {0, 2, 3, 4, 9} and len(found) == 20
-    assert [(r.rank, r.vec_id) for r in found if r.query_id == 0] == [(1, 9), (2, 2), (3, 3), (4, 4)]
+    nearest = [(row.rank, row.vec_id) for row in found if row.query_id == 0]
+    assert nearest == [(1, 9), (2, 2), (3, 3), (4, 4)]
 
 
 def test_empty_table(spark, scratch):

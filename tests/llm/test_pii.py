@@ -46,7 +46,9 @@ def tagger(spark):
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.sampled_from([*"a_@.+- (1", "a@b.c", "1.2.", "256", "007", "4111" * 2, "11111"])))
+@given(
+    st.lists(st.sampled_from([*"a_@.+- (1", "a@b.c", "1.2.", "256", "007", "4111" * 2, "11111"]))
+)
 def test_linear_search_finds_what_the_plain_patterns_find(parts):
     text = "".join(parts)
     assert [span[:3] for span in pattern_spans(text)] == plain_spans(text)

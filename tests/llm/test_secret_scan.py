@@ -57,7 +57,9 @@ def test_sample_documents_match_the_plain_patterns(spark, data_dir):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"=: 'é%4\\x\x00", "ToKen", "ſecret", "AKIA", "0123", "abcdef00"])))
+@given(
+    st.lists(st.sampled_from([*"=: 'é%4\\x\x00", "ToKen", "ſecret", "AKIA", "0123", "abcdef00"]))
+)
 def test_the_outer_layer_is_scanned_by_the_plain_patterns(parts):
     text = "".join(parts)
     assert {s[:3] for s in find_secrets(text) if s[3] == "pattern"} == set(plain_spans(text))
@@ -79,7 +81,8 @@ def test_spans_cover_just_the_characters_that_hide_the_secret():
         return [(kind, text[start:end], via) for kind, start, end, via in find_secrets(text)]
 
     assert hidden("a%20b&token%253Dmade.up.1&c") == [("assign", "token%253Dmade.up.1", "url>url")]
-    assert hidden("to\u200bken\uff1dmade.up.1!") == [("assign", "to\u200bken\uff1dmade.up.1", "unicode")]
+    disguised = "to\u200bken\uff1dmade.up.1"
+    assert hidden(f"{disguised}!") == [("assign", disguised, "unicode")]
     inner = WRAPPERS["base64"]("token=made.up.1")
     padded = WRAPPERS["base64"]("Some text\n\n\ntoken=made.up.1 and more text")
     assert hidden(f"https://a.test/x/{padded}") == [("assign", inner, "base64")]

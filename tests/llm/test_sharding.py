@@ -26,7 +26,9 @@ def assert_gapless(places):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 99), max_size=7), st.lists(st.integers(1, 5), min_size=1, max_size=7))
+@given(
+    st.lists(st.integers(0, 99), max_size=7), st.lists(st.integers(1, 5), min_size=1, max_size=7)
+)
 def test_only_the_excess_moves(old, shares):
     capacities = capacities_for(sum(old), shares)
     transfers = plan_transfers(dict(enumerate(old)), capacities, {0: "a", 2: "a", 3: "b"})

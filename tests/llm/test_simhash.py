@@ -42,7 +42,8 @@ def close_pairs(prints: dict, limit: int = 4):
 
 
 def test_sample_documents_are_grouped_as_by_brute_force(spark, data_dir):
-    prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in stored(data_dir, "documents")}
+    docs = stored(data_dir, "documents")
+    prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in docs}
     groups = groups_of(prints, close_pairs(prints))
     expected = {(n, f"{prints[n]:016x}", min(groups[n])) for n in prints}
     assert set(tuples(queries.simhash_groups(spark, data_dir))) == expected

@@ -31,7 +31,10 @@ def archived(spark, scratch, rows, folder, **options):
 @pytest.mark.parametrize("is_empty", [False, True], ids=["odd rows", "empty"])
 def test_pages_are_read_back_with_their_originals(spark, tmp_path, is_empty):
     bodies = [TRICKY] * 30 + ["é" * 500, "x" * 999, None, "", "long " * 400_000] * 2
-    rows = [(n - 3, f"http://a.test/{n} \r\nX: y" if n % 5 else None, b) for n, b in enumerate(bodies)]
+    rows = [
+        (n - 3, f"http://a.test/{n} \r\nX: y" if n % 5 else None, body)
+        for n, body in enumerate(bodies)
+    ]
     rows = [] if is_empty else [*rows, rows[0], rows[29], (None, "http://a.test/", TRICKY)]
     table(spark, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     expected = []
@@ -87,6 +90,7 @@ def test_foreign_and_damaged_archives(spark, scratch, tmp_path):
         return literal_rows(spark, [(str(tmp_path / name),)], "path string")
 
     (orphan,) = resolve_revisits(listing("plain.warc"), scratch).collect()
-    assert (orphan.payload_digest, orphan.payload_bytes, orphan.refers_to) == ("ab" * 20, None, None)
+    assert orphan.payload_digest == "ab" * 20
+    assert orphan.payload_bytes is None and orphan.refers_to is None
     with pytest.raises(PythonException, match="cut.warc.gz"):
         read_archives(listing("cut.warc.gz")).collect()
