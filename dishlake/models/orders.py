@@ -17,7 +17,6 @@ from dishlake.functions.measures import is_unfulfilled, or_zero
 from dishlake.models.terms import TermRegression, clipped
 from dishlake.sources.scratch import Scratch
 
-_VOCABULARY_SIZE = 2_000
 _PRIOR_ROWS = 20
 
 
@@ -39,9 +38,7 @@ class OrderModel:
         cells = described.groupBy("platform_id", *_circumstances()).agg(
             F.avg("label").alias("label"), F.count("*").alias("weight")
         )
-        circumstances = TermRegression.fit(
-            _with_terms(cells), scratch, _VOCABULARY_SIZE, _PRIOR_ROWS
-        )
+        circumstances = TermRegression.fit(_with_terms(cells), scratch, _PRIOR_ROWS)
         offset = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + prior_orders)
         explained = circumstances.predict(_with_terms(described))
         offsets = explained.groupBy("restaurant_id").agg(offset.alias("restaurant_offset"))

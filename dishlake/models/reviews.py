@@ -21,13 +21,13 @@ class ReviewModel:
     regression: TermRegression
 
     @classmethod
-    def fit(cls, ratings: DataFrame, scratch: Scratch, vocabulary_size: int = 2_000) -> ReviewModel:
+    def fit(cls, ratings: DataFrame, scratch: Scratch) -> ReviewModel:
         """Equal comments are one weighted example, so a stock phrase is split into words once."""
         comments = ratings.groupBy("review_comment").agg(
             F.avg("rating_value").cast("double").alias("label"), F.count("*").alias("weight")
         )
         examples = _with_terms(comments).drop("review_comment")
-        return cls(TermRegression.fit(examples, scratch, vocabulary_size, prior_rows=3))
+        return cls(TermRegression.fit(examples, scratch, prior_rows=3))
 
     def predict(self, ratings: DataFrame) -> DataFrame:
         """Add ``predicted_rating``."""

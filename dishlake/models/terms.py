@@ -5,28 +5,30 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.sources.scratch import Scratch
 
+# Terms are hashed to this many weights. None is dropped, but rare ones may share a weight.
+HASHED_WEIGHTS = 2**18
+
 
 @dataclass(frozen=True)
 class TermRegression:
-    """A weight for each common term. With nothing to learn from, it predicts ``fallback``."""
+    """A weight for every term. With nothing to learn from, it predicts ``fallback``."""
 
     model: PipelineModel | None
     fallback: float
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, scratch: Scratch, vocabulary_size: int, prior_rows: float
+        cls, examples: DataFrame, scratch: Scratch, prior_rows: float, weights: int = HASHED_WEIGHTS
     ) -> TermRegression:
         """Learn from rows of distinct ``terms``, with their mean ``label`` and their ``weight``.
 
-        The normal equations are summed in one pass, so the cost does not depend on convergence.
         Each weight is held towards 0 as if by ``prior_rows`` rows that show no effect.
         """
         weighted = F.col("weight") * F.col("label")
@@ -36,17 +38,15 @@ class TermRegression:
             rows=F.sum("weight"),
             total=F.sum(weighted),
             spread=F.max("label") - F.min("label"),
+            terms=F.sum(F.size("terms")),
         )
         fallback = seen["total"] / seen["rows"] if seen["rows"] else 0.0
-        counted = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
-        commonest = counted.orderBy(F.desc("count"), "term").take(vocabulary_size)
-        if not commonest or not seen["spread"]:
+        if not seen["terms"] or not seen["spread"]:
             return cls(None, fallback)
-        vectorizer = CountVectorizerModel.from_vocabulary(
-            [row.term for row in commonest], inputCol="terms", outputCol="features"
-        )
+        vectorizer = HashingTF(numFeatures=weights, inputCol="terms", outputCol="features")
         regression = LinearRegression(
-            solver="normal",
+            solver="l-bfgs",
+            tol=1e-5,
             weightCol="weight",
             regParam=prior_rows / seen["rows"],
             standardization=False,
@@ -55,7 +55,7 @@ class TermRegression:
         return cls(PipelineModel([vectorizer, fitted]), fallback)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the ``prediction`` for each row's ``terms``. Unknown terms have no effect."""
+        """Add the ``prediction`` for each row's ``terms``. A weight that no term has is 0."""
         if self.model is None:
             return rows.withColumn("prediction", F.lit(self.fallback))
         return self.model.transform(rows).drop("features")

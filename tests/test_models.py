@@ -116,6 +116,16 @@ def test_a_review_is_read_to_its_last_word(spark, scratch):
     assert good > 4 and bad < 2 and unseen == missing == pytest.approx(3)
 
 
+def test_common_words_keep_their_meaning_beside_thousands_of_others(spark, scratch):
+    # Made-up comments.
+    taught = [("superb", 5), ("awful", 1)] * 5_000
+    taught += [(f"aa{number} aa{number + 1}", 3) for number in range(5_000)]
+    rows = [{"review_comment": comment, "rating_value": stars} for comment, stars in taught]
+    model = ReviewModel.fit(frame(spark, RATINGS, rows), scratch)
+    good, bad = records(model.predict(frame(spark, RATINGS, rows[:2])))
+    assert good["predicted_rating"] > 4 and bad["predicted_rating"] < 2
+
+
 @pytest.mark.parametrize(
     ("job", "highest"),
     [
