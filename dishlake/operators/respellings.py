@@ -16,8 +16,6 @@ from dishlake.schema import MAX_LENGTH
 # How a new name can differ from a stored one, from the most to the least certain.
 MATCH_KINDS = ("formatting", "word_order", "typo", "added_words")
 
-_MIN_TYPO_LENGTH = 6
-_MAX_ADDED_WORDS = 2
 _LATIN_LETTERS = map(chr, range(0xC0, 0x250))
 _ACCENTED = "".join(each for each in _LATIN_LETTERS if not unicodedata.is_normalized("NFD", each))
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
@@ -25,12 +23,17 @@ _APOSTROPHES_AND_ACCENTS = r"['’\u0300-\u036f]"
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
-def suggest_respellings(incoming: DataFrame, restaurants: DataFrame) -> DataFrame:
+def suggest_respellings(
+    incoming: DataFrame, restaurants: DataFrame, min_similarity: float = 0.3
+) -> DataFrame:
     """For each new ``restaurant_name`` of a platform, the stored one that it most likely respells.
 
     Both sides are expanded into signatures that are equal only if two names differ in one of the
     ``MATCH_KINDS``. Every stored name under a signature matches equally well, so the oldest stands
     for them all and the join gives at most one row per signature, never all pairs.
+
+    ``similarity`` is the share of the longer name's letters that need no edit, with formatting and
+    word order free. Matches below ``min_similarity`` are not suggested; 0 lets all pass.
     """
     name_key = ["platform_id", "restaurant_name"]
     storable = F.length("restaurant_name").between(1, MAX_LENGTH["restaurant_name"])
@@ -49,16 +52,21 @@ def suggest_respellings(incoming: DataFrame, restaurants: DataFrame) -> DataFram
     oldest = (
         _signatures(stored, typo=F.array("letters"), added_words=F.array(_phrase("words")))
         .groupBy("platform_id", "kind", "signature")
-        .agg(F.min("restaurant_id").alias("restaurant_id"))
+        .agg(
+            F.min("restaurant_id").alias("restaurant_id"),
+            F.min_by("letters", "restaurant_id").alias("stored_letters"),
+        )
     )
+    both = ("letters", "stored_letters")
+    edits = F.when(F.col("kind") == _kind("word_order"), 0).otherwise(F.levenshtein(*both))
     best = (
         join_per_key(probes, oldest, ["platform_id", "kind", "signature"])
+        .withColumn("distance", edits / F.greatest(*map(F.length, both)))
+        .where(1 - F.col("distance") >= min_similarity)
         .groupBy("platform_id", "new_name", "feed_rows")
-        .agg(F.min(F.struct("kind", "restaurant_id")).alias("best"))
+        .agg(F.min(F.struct("kind", "distance", "restaurant_id")).alias("best"))
         .select("platform_id", "new_name", "feed_rows", "best.*")
     )
-    both = (F.lower("new_name"), F.lower("restaurant_name"))
-    distance = F.levenshtein(*both) / F.greatest(*map(F.length, both))
     return best.join(restaurants.drop("platform_id"), "restaurant_id").select(
         "platform_id",
         "new_name",
@@ -66,7 +74,7 @@ def suggest_respellings(incoming: DataFrame, restaurants: DataFrame) -> DataFram
         "restaurant_id",
         F.col("restaurant_name").alias("stored_name"),
         F.get(F.lit(list(MATCH_KINDS)), F.col("kind")).alias("match_kind"),
-        (1 - distance).alias("similarity"),
+        (1 - F.col("distance")).alias("similarity"),
     )
 
 
@@ -127,7 +135,7 @@ def _signatures(names: DataFrame, typo: Column, added_words: Column) -> DataFram
     by_kind = {
         "formatting": F.array("letters"),
         "word_order": F.array(_phrase(F.sort_array("words"))),
-        "typo": F.when(F.length("letters") >= _MIN_TYPO_LENGTH, typos),
+        "typo": typos,
         "added_words": added_words,
     }
     listed = F.posexplode(F.array(*(by_kind[kind] for kind in MATCH_KINDS))).alias("kind", "listed")
@@ -137,13 +145,13 @@ def _signatures(names: DataFrame, typo: Column, added_words: Column) -> DataFram
 
 def _stems(names: DataFrame) -> DataFrame:
     """Each name without its last words as ``signature``, with the words that were ``added``."""
-    kept = F.size("words") - F.col("dropped")
+    kept = F.col("kept")
     return (
-        names.withColumn("dropped", F.explode(F.sequence(F.lit(1), F.lit(_MAX_ADDED_WORDS))))
-        .where(kept >= 2)
+        names.where(F.size("words") > 1)
+        .withColumn("kept", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
         .withColumn("signature", _phrase(F.slice("words", 1, kept)))
-        .withColumn("added", _phrase(F.slice("words", kept + 1, F.col("dropped"))))
-        .drop("dropped")
+        .withColumn("added", _phrase(F.slice("words", kept + 1, F.size("words"))))
+        .drop("kept")
     )
 
 

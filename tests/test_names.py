@@ -10,12 +10,15 @@ from tests.sequential.cells import trim
 from tests.support import assert_same_rows, frame, platform_id_of, records, stored_records
 
 STORED = [
+    "Burger Barn",
     "Café Doré",
     "Fish & Chips",
     "Miller's Pantry",
     "Pizza Yard 12",
     "Wok Hut",
     "Wok Hut North",
+    "Wagamama",
+    "Zizzi",
 ]
 RESPELLINGS = {
     "CAFE  DORE": ("Café Doré", "formatting"),
@@ -27,12 +30,16 @@ RESPELLINGS = {
     "Muller's Pantry": ("Miller's Pantry", "typo"),
     "Miller's Pantyr": ("Miller's Pantry", "typo"),
     "Miller's Pantry To Go": ("Miller's Pantry", "added_words"),
+    "Zizi": ("Zizzi", "typo"),
+    "Wagamama Express": ("Wagamama", "added_words"),
+    "Burger Barn To Go Ltd": ("Burger Barn", "added_words"),
 }
 DIFFERENT = [
     "Pizza Yard 13",
     "Pizza Yard 21",
     "Miller's Pantry North",
     "Muller's Pastry",
+    "Zizzi and Partners Wholesale Grocers",
     "🍜",
     "",
     None,
