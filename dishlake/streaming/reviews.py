@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,15 +36,24 @@ def pair_reviews(
     """Each order row with each review row of the same order from its day up to ``max_days`` later.
 
     Either side may come first, by any margin, so the join has no watermark and keeps both sides'
-    few columns in the state store. The rows of one order id are dealt over ``shards`` keys, and
-    reviews, the smaller side, go to each; keep that number for the life of a checkpoint.
+    few columns in the state store. Time is cut into periods one day longer than ``max_days``, and
+    a review goes to the one or two in which its orders can lie, so a placeholder id is compared
+    only within a few days. The orders of an id and period are dealt over ``shards`` keys, and
+    reviews, the smaller side, go to each. Keep both numbers for the life of a checkpoint.
     """
     placed = _dated_rows(orders, "order", "time_ordered", "ticket_size")
     rated = _dated_rows(reviews, "rating", "rating_date", "rating_value")
     rated = rated.where(present("rating_value"))
     placed = placed.withColumn("shard", F.pmod(F.hash("order_row"), F.lit(shards)))
     rated = rated.withColumn("shard", F.explode(F.lit(list(range(shards)))))
-    pairs = placed.join(rated, ["platform_order_id", "shard"])
+
+    def period(day: str, days_before: int = 0) -> Column:
+        return F.floor((F.unix_date(day) - days_before) / (max_days + 1))
+
+    periods = F.sequence(period("rating_day", max_days), period("rating_day"))
+    placed = placed.withColumn("period", period("order_day"))
+    rated = rated.withColumn("period", F.explode(periods))
+    pairs = placed.join(rated, ["platform_order_id", "period", "shard"])
     pairs = pairs.withColumn("days_after", F.datediff("rating_day", "order_day"))
     return REVIEW_PAIRS.conform(pairs.where(F.col("days_after").between(0, max_days)))
 
