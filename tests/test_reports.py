@@ -67,6 +67,75 @@ def test_recent_reviews_may_all_be_of_one_restaurant(spark, tmp_path):
     assert [row["rating_id"] for row in newest] == [9, 8, 7, 6, 5]
 
 
+def restaurants_with(folder, table: str, id_column: str, facts: dict[str, list[dict]]) -> str:
+    """A data folder with one restaurant per key, which has the listed orders or ratings."""
+    restaurants = [
+        {"restaurant_id": n, "restaurant_name": name, "platform_id": 1}
+        for n, name in enumerate(facts)
+    ]
+    rows = [{**row, "restaurant_id": n} for n, own in enumerate(facts.values()) for row in own]
+    numbered = {table: [{**row, id_column: n} for n, row in enumerate(rows)]}
+    return write_tables(folder, **ONE_RESTAURANT | {"restaurants": restaurants}, **numbered)
+
+
+def ranked(report, *columns: str) -> list[str]:
+    return [" ".join(map(str, row)) for row in report.orderBy("place").select(*columns).collect()]
+
+
+def test_thresholds_and_ties_of_the_order_rankings(spark, tmp_path):
+    def orders(total: int, failed: int, value: int, status: str = "REJECTED") -> list[dict]:
+        statuses = [status] * failed + ["COMPLETED"] * (total - failed)
+        return [{"order_status": each, "order_value": Decimal(value)} for each in statuses]
+
+    facts = {
+        "Two": orders(2, 2, 25),
+        "Four": orders(4, 1, 10),
+        "b-fifth": orders(5, 1, 10),
+        "Z-fifth": orders(5, 1, 10),
+        "Cheap-fifth": orders(10, 2, 1),
+        "Cancelled": orders(6, 4, 1, "CANCELLED_CUSTOMER"),
+    }
+    folder = restaurants_with(tmp_path, "delivery_orders", "order_id", facts)
+    assert ranked(reports.top_restaurants(spark, folder), "restaurant_name") == (
+        "Two Z-fifth b-fifth Four Cheap-fifth Cancelled".split()
+    )
+    worst = reports.worst_restaurants(spark, folder)
+    assert ranked(worst, "restaurant_name", "failure_rate_percent") == [
+        "Cancelled 66.67",
+        "Cheap-fifth 20.00",
+        "Z-fifth 20.00",
+        "b-fifth 20.00",
+    ]
+    problems = reports.problem_restaurants(spark, folder)
+    assert ranked(problems, "restaurant_name", "failure_percent") == ["Four 25.0"]
+
+
+def test_thresholds_and_ties_of_the_rating_reports(spark, tmp_path):
+    def reviews(scores: str, **more) -> list[dict]:
+        return [{"rating_value": Decimal(score), **more} for score in scores.split()]
+
+    day = datetime(2025, 1, 1)
+    facts = {
+        "Two": [
+            *reviews("4.50", review_comment="🍜" * 80, rating_date=day),
+            *reviews("4.49", review_comment="🍜" * 81, rating_date=day),
+        ],
+        "A-three": reviews("1.99 2 2.01"),
+        "Z-four": reviews("2 2 2 2"),
+    }
+    folder = restaurants_with(tmp_path, "ratings", "rating_id", facts)
+    best = reports.restaurant_ratings(spark, folder)
+    assert ranked(best, "restaurant_name", "avg_rating") == ["Z-four 2.0", "A-three 2.0"]
+    assert ranked(reports.rating_distribution(spark, folder), "rating_range", "share_percent") == [
+        "4.5-5.0 11.1",
+        "4.0-4.4 11.1",
+        "2.0-2.4 66.7",
+        "Below 2.0 11.1",
+    ]
+    newest = ranked(reports.recent_reviews(spark, folder), "review_comment")
+    assert newest == ["🍜" * 80, "🍜" * 80 + "..."]
+
+
 def test_brands(spark, tables_dir):
     def by_restaurant(table, column: str) -> dict:
         values = defaultdict(list)
