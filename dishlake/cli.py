@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from dishlake.errors import ConfigurationError, DishlakeError
 from dishlake.integrations.builtin import Definition
 from dishlake.operators.integrity import find_violations
-from dishlake.operators.outcomes import FAILED, UNMATCHED, OnError
-from dishlake.plans import adhoc, analysis, ingest, setup
+from dishlake.operators.outcomes import OnError
+from dishlake.plans import adhoc, analysis, ingest, setup, upkeep
 from dishlake.plans.feeds import load_feed
 from dishlake.reports import operations
 from dishlake.schema import INTEGRATIONS, JOBS, PLATFORMS, WAREHOUSE_TABLES
 from dishlake.session import build_session
 from dishlake.sources.feeds import FEEDS
+from dishlake.sources.filesystem import literal_path
 from dishlake.sources.scratch import Scratch
 from dishlake.sources.warehouse import Warehouse
 from dishlake.streaming.exports import in_arrival_order, watch_exports
@@ -67,7 +68,7 @@ def _process(spark: SparkSession, options: argparse.Namespace) -> int:
     files = ingest.ingest_path(warehouse, options.path, options.integration, _load_options(options))
     counts = (F.sum(n).alias(n) for n in ("processed_rows", "skipped_rows", "quarantined_rows"))
     _show(files.groupBy("outcome").agg(F.count("*").alias("files"), *counts), options)
-    refused = files.where(F.col("outcome").isin(FAILED, UNMATCHED))
+    refused = files.where(F.col("reason").isNotNull())
     return _show_faults(refused.select("file_path", "outcome", "error_message"), options)
 
 
@@ -105,7 +106,8 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """run a SQL statement on the warehouse tables"""
     warehouse = Warehouse.open(spark, options.warehouse)
-    _show(adhoc.query_warehouse(warehouse, options.statement, dict(options.set)), options)
+    result = adhoc.query_warehouse(warehouse, options.statement, dict(options.set))
+    _show(_saved(result, options), options)
 
 
 def _list_integrations(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -126,8 +128,18 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     return _show_faults(find_violations({t: warehouse.read(t) for t in WAREHOUSE_TABLES}), options)
 
 
+def _merge_restaurants(spark: SparkSession, options: argparse.Namespace) -> None:
+    """merge restaurants whose names differ only in case or spacing"""
+    upkeep.merge_restaurants(Warehouse.open(spark, options.warehouse))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """rewrite orders and ratings by platform and time, in few files"""
+    upkeep.compact_facts(Warehouse.open(spark, options.warehouse))
+
+
 def _list_superseded(spark: SparkSession, options: argparse.Namespace) -> None:
-    """print the table files that the newest version no longer uses"""
+    """print the table files and folders that the newest version no longer uses"""
     for path in Warehouse.open(spark, options.warehouse).superseded_files():
         print(path)
 
@@ -140,7 +152,16 @@ def _show(rows: DataFrame, options: argparse.Namespace) -> None:
     rows.show(options.rows, truncate=False)
 
 
+def _saved(rows: DataFrame, options: argparse.Namespace) -> DataFrame:
+    """Write all rows to ``--output`` if it is given, since only the first are printed."""
+    if not options.output:
+        return rows
+    rows.write.parquet(options.output)
+    return rows.sparkSession.read.parquet(literal_path(options.output))
+
+
 def _show_faults(faults: DataFrame, options: argparse.Namespace) -> int:
+    faults = _saved(faults, options)
     if faults.isEmpty():
         return SUCCESS
     _show(faults, options)
@@ -181,6 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     command("integrations", _list_integrations)
     command("jobs", _list_jobs).add_argument("--limit", type=int, default=20)
-    command("check", _check)
+    for listing in (process, query, command("check", _check)):
+        listing.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    command("merge-restaurants", _merge_restaurants)
+    command("compact", _compact)
     command("superseded", _list_superseded)
     return parser

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from dishlake.functions.expressions import let
 
+_UNSPLIT_BYTES = 4 * 2**20
+
 
 def task_count(spark: SparkSession) -> int:
     """A task per core. A cluster may still grow, so there it is at least the shuffle width."""
@@ -27,10 +29,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def spread_if_few_files(rows: DataFrame, *keys: str) -> DataFrame:
-    """Ahead of costly per-row work: spread a table whose scan alone would leave cores idle."""
-    is_narrow = len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
-    return spread(rows, *keys) if is_narrow else rows
+def spread_if_tiny(rows: DataFrame, *keys: str) -> DataFrame:
+    """Ahead of costly per-row work: spread a table of so few bytes that Spark scans it in one task.
+
+    Anything larger gets its parallelism from the splits of its scan, and is not shuffled.
+    """
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return spread(rows, *keys) if int(str(size)) <= _UNSPLIT_BYTES else rows
 
 
 def computed_once(rows: DataFrame) -> DataFrame:

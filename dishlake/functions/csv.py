@@ -33,11 +33,6 @@ def lines_after_first(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"(?>\r\n?|\n)(?!\z)")).cast("bigint")
 
 
-def split_blocks(text: Column | str, lines: int) -> Column:
-    """A text in pieces of this many whole lines, line ends included."""
-    return F.regexp_extract_all(text, F.lit(f"(?:{_LINE}){{1,{lines}}}+"), 0)
-
-
 def split_cells(line: Column) -> Column:
     """The unquoted, untrimmed cells of one line."""
     quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA), 1)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import Any
 
 from pyspark.sql import Column
@@ -23,6 +23,12 @@ def present(*columns: str) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
+def is_among(expression: str, values: Collection[int | str]) -> Column:
+    """``isin`` for thousands of values, which would otherwise reach the JVM one call at a time."""
+    listed = ", ".join(map(json.dumps, sorted(values)))
+    return F.expr(f"{expression} IN ({listed})") if values else F.lit(False)
+
+
 def json_constant(value: Any, kind: str) -> Column:
     """A nested constant, which the optimizer folds into one literal."""
     return F.from_json(F.lit(json.dumps(value)), kind)

@@ -5,7 +5,8 @@ name; else the restaurant that has its name, which takes its external id; else a
 onto a name in use is a *name conflict* and changes nothing.
 
 ``resolver``  resolves most names with an aggregate and a join, and picks out the others
-``replay``    cuts those into slices of bounded size, and runs the slices until they agree
+``runs``      drops the rows of those that only repeat the one before, and slices the rest
+``replay``    runs the slices side by side until they agree
 ``handover``  works out the restaurants that each slice starts from
 ``slices``    applies the rules to one slice, inside a task
 """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dishlake.functions.expressions import present
 from dishlake.operators.identity import NAME_KEY, RESTAURANT
+from dishlake.operators.identity.runs import place_in_lane
 from dishlake.sources.scratch import Scratch
 
 _HANDLE = ["platform_id", "is_name", "handle"]
@@ -47,7 +48,7 @@ class Handover:
         return _needed(_with_last_change(matches, changes, NAME_KEY).where(is_current))
 
     def with_trials(self, start: DataFrame, trials: DataFrame) -> DataFrame:
-        """Add, under its ``file_id``, what a slice's first file had changed before it was undone.
+        """Add, under its ``file_id``, what a file that a slice continues had changed until undone.
 
         The rest of that file must see those changes to find its conflict; no other file may.
         """
@@ -61,8 +62,9 @@ class Handover:
 
     @cached_property
     def _first_files(self) -> DataFrame:
-        first = F.min_by("file_id", F.struct("name_group", "seq")).alias("file_id")
-        return self._scratch.keep(self._mentions.groupBy("slice").agg(first), "first-files")
+        continued = self._mentions.where(place_in_lane() > 0).groupBy("slice", "name_group")
+        firsts = continued.agg(F.min_by("file_id", "seq").alias("file_id")).drop("name_group")
+        return self._scratch.keep(firsts.distinct(), "first-files")
 
 
 def _with_handles(rows: DataFrame) -> DataFrame:

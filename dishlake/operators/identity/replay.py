@@ -1,13 +1,14 @@
 """Replay order-dependent restaurant histories in parallel, with the result of doing it in order.
 
-Mentions can affect each other only if a chain of shared external ids links their names. They are
-sorted by that group and then by load order, and cut into *slices* of equal size, so a restaurant
-with a third of all rows is spread over many tasks like anything else. Slices run side by side.
-
-A slice needs two things from the others: the restaurants at its start, if its first group began
-in an earlier slice, and the lines at which files fail through conflicts elsewhere. It is given
-the best present guess of both, and runs again whenever that guess changes. Every line depends
-only on earlier ones, so the guesses settle, and what they settle on is the sequential result.
+Only the heads of runs are replayed, in slices of bounded size that run side by side. A slice needs
+two things from the others: the restaurants at its start, if it continues a group, and the lines at
+which files fail through conflicts elsewhere. It is given the best present guess of both, and runs
+again if that guess changes. Every line depends only on earlier ones, so the guesses settle, and
+what they settle on is the sequential result.
+
+Guessing goes on while it settles most of the slices that a pass runs. Where it doesn't, as when a
+placeholder id passes among many restaurants, a lane advances only its first unsettled slice. So a
+slice runs a few times, however long its lane is.
 """
 
 from __future__ import annotations
@@ -15,18 +16,17 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
-from functools import partial
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dishlake.concurrency import run_together
-from dishlake.frames import join_per_key
+from dishlake.frames import join_per_key, spread, task_count
 from dishlake.functions.expressions import present
-from dishlake.operators.components import alias_labels
-from dishlake.operators.identity import EXTERNAL_KEY, NAME_KEY, PAIR, RESTAURANT
+from dishlake.operators.identity import NAME_KEY, RESTAURANT, runs
 from dishlake.operators.identity.handover import Handover
 from dishlake.operators.identity.slices import NAME_CONFLICT, REPLAY_SCHEMA, Mention, replay_slice
 from dishlake.operators.outcomes import Attempts, OnError
@@ -37,13 +37,16 @@ log = logging.getLogger(__name__)
 # A task replays a slice of this many rows in a few seconds and a few hundred megabytes.
 SLICE_ROWS = 500_000
 
+# The unsettled slices that a lane runs at once: all, a few after one poor pass, one after two.
+_LOOKAHEAD = (math.inf, 3, 1)
+
 # What a mention is told about its file.
 _FILE_TYPES = {"file_id": "bigint", "content": "string", "stop_seq": "bigint"}
 
 
 @dataclass(frozen=True)
 class History:
-    """What the replayed mentions did."""
+    """What the replayed heads did."""
 
     rows: DataFrame
 
@@ -81,44 +84,52 @@ class History:
         return named.where(present("restaurant_id"))
 
 
+@dataclass(frozen=True)
+class Replayed:
+    """The ``outcomes`` of all mentions, the changed ``restaurants``, and the ``decided`` files.
+
+    Outcomes may go on past the line at which their file stops.
+    """
+
+    outcomes: DataFrame
+    restaurants: DataFrame
+    decided: DataFrame | None
+
+
 @dataclass(frozen=True)
 class Replay:
-    """A replay on the ``stored`` restaurants. With ``attempts``, a conflict fails its file."""
+    """New restaurants get ids above ``id_base``. With ``attempts``, a conflict fails its file."""
 
-    stored: DataFrame
     id_base: int
     scratch: Scratch
     attempts: Attempts | None = None
     slice_rows: int = SLICE_ROWS
 
-    def run(self, mentions: DataFrame, row_count: int) -> History:
-        """``row_count`` is the number of mentions and stored restaurants together."""
-        stops = self.attempts and self.attempts.certain_stops()
-        if row_count <= self.slice_rows:
-            alone = (rows.withColumn("slice", F.lit(0)) for rows in (mentions, self.stored))
-            return self._keep(self._replayed(*alone, stops))
-        return self._settle(self._sliced(mentions, math.ceil(row_count / self.slice_rows)), stops)
+    def run(self, contested: DataFrame) -> Replayed:
+        """Replay mentions on the stored restaurants among them, which have no ``seq``."""
+        marked = runs.with_runs(contested, self.attempts is not None, self.slice_rows, self.scratch)
+        marked, row_count = self.scratch.keep_counted(marked, "runs")
+        lanes = max(task_count(self.scratch.spark), math.ceil(row_count / self.slice_rows))
+        heads, seen = self.scratch.keep_measured(
+            runs.sliced_heads(marked, lanes, self.slice_rows),
+            "heads",
+            continuing=F.count_if(runs.place_in_lane() > 0),
+        )
+        stored = heads.where("seq IS NULL").select("slice", *RESTAURANT)
+        heads = heads.where(present("seq")).drop("restaurant_id")
+        mentions = marked.where(present("seq")).drop("restaurant_id")
+        start, handover = stored, None
+        if seen["continuing"]:
+            handover = Handover(heads, stored.drop("slice"), self.scratch)
+            start = self.scratch.keep(handover.unchanged(), "start")
+        history, decided = self._settle(heads, start, handover)
+        outcomes = runs.outcomes_of_runs(mentions, history.outcomes)
+        return Replayed(outcomes, history.restaurants, decided)
 
     @property
     def _whole_files(self) -> bool:
         return self.attempts is not None and self.attempts.on_error is OnError.ROLLBACK
 
-    def _keep(self, rows: DataFrame) -> History:
-        return History(self.scratch.keep(rows, "history"))
-
-    def _sliced(self, mentions: DataFrame, slice_count: int) -> DataFrame:
-        """Add each mention's ``name_group`` and ``slice``."""
-        node = F.concat_ws(":", *NAME_KEY).alias("node")
-        link = F.concat_ws(":", *EXTERNAL_KEY).alias("link")
-        pairs = mentions.select(*PAIR).union(self.stored.select(*PAIR)).where(present(*PAIR))
-        labels = alias_labels(pairs.distinct().select(node, link), self.scratch)
-        labelled = mentions.select("*", node).join(labels, "node", "left")
-        group = F.coalesce("label", "node").alias("name_group")
-        grouped = labelled.select(*mentions.columns, group)
-        ranges = grouped.repartitionByRange(slice_count, "name_group", "seq")
-        numbered = ranges.withColumn("slice", F.spark_partition_id())
-        return self.scratch.keep(numbered, "slices")
-
     def _replayed(
         self, mentions: DataFrame, start: DataFrame, stops: DataFrame | None
     ) -> DataFrame:
@@ -132,50 +143,89 @@ class Replay:
         def replay(rows: pa.Table) -> pa.Table:
             return replay_slice(rows, id_base, whole_files)
 
-        return (
-            mentions.select("slice", *Mention._fields)
-            .unionByName(start, allowMissingColumns=True)
-            .groupBy("slice")
-            .applyInArrow(replay, from_arrow_schema(REPLAY_SCHEMA))
-        )
+        mentions = mentions.select("slice", *Mention._fields)
+        rows = mentions.unionByName(start, allowMissingColumns=True)
+        slices = spread(rows, "slice").groupBy("slice")
+        return slices.applyInArrow(replay, from_arrow_schema(REPLAY_SCHEMA))
 
-    def _settle(self, mentions: DataFrame, stops: DataFrame | None) -> History:
-        """Run the slices until no slice's starting restaurants or file stops change any more."""
-        handover = Handover(mentions, self.stored, self.scratch)
-        start = self.scratch.keep(handover.unchanged(), "start")
-        history = self._keep(self._replayed(mentions, start, stops))
-        # In this first pass every slice has inserted a new restaurant as its own. Believing only
+    def _settle(
+        self, heads: DataFrame, start: DataFrame, handover: Handover | None
+    ) -> tuple[History, DataFrame | None]:
+        """Run the slices until each has run on the restaurants and file stops that it is due."""
+        stops = self.attempts and self.attempts.certain_stops()
+        journal = _Journal(self._replayed(heads, start, stops), self.scratch)
+        if not handover and not self.attempts:
+            return journal.history, None
+        # In the first pass every slice has inserted a new restaurant as its own. Believing only
         # the earliest hands its id to all later slices at once, instead of to one per pass.
-        believed, believes_all = history.earliest_changes, False
-        while True:
-            handed_over = handover.after(believed.changes)
-            if self._whole_files:
-                handed_over = handover.with_trials(handed_over, believed.trials)
-            next_start, next_stops = run_together(
+        believed = journal.history.earliest_changes
+        waiting, poor_passes, hoped_for = heads.select("slice").limit(0), 0, math.inf
+        for passes in count(1):
+            next_start, decided = run_together(
                 self.scratch.spark,
-                partial(self.scratch.keep, handed_over, "start"),
-                partial(self._decided_stops, history),
+                lambda: self._handed_over(handover, believed) if handover else start,
+                lambda: self._decided(journal.history),
             )
-            stale = _differing(start, next_start).select("slice")
-            if stops is not None:
-                moved = _differing(stops, next_stops).select("file_id").distinct()
-                stale = stale.union(join_per_key(mentions, moved, "file_id").select("slice"))
-            stale, stale_count = self.scratch.keep_counted(stale.distinct(), "stale-slices")
-            start, stops = next_start, next_stops
-            if stale_count:
-                log.info("replaying %d slices of restaurant history again", stale_count)
-                again = (rows.join(stale, "slice", "left_semi") for rows in (mentions, start))
-                settled = history.rows.join(stale, "slice", "left_anti")
-                history = self._keep(settled.unionByName(self._replayed(*again, stops)))
-            elif believes_all:
-                return history
-            believed, believes_all = history, True
-
-    def _decided_stops(self, history: History) -> DataFrame | None:
+            if handover:
+                waiting = waiting.union(_differing(start, next_start).select("slice"))
+            if decided:
+                moved = _differing(stops, decided.select(*_FILE_TYPES)).select("file_id").distinct()
+                waiting = waiting.union(join_per_key(heads, moved, "file_id").select("slice"))
+            start, stops = next_start, decided and decided.select(*_FILE_TYPES)
+            stale, stale_count = self.scratch.keep_counted(waiting.distinct(), "stale-slices")
+            if not stale_count and (passes > 1 or not handover):
+                return journal.history, decided
+
+            is_poor = stale_count >= hoped_for or _LOOKAHEAD[poor_passes] == 1
+            poor_passes = min(poor_passes + 1, len(_LOOKAHEAD) - 1) if is_poor else 0
+            due, due_count, waiting = stale, stale_count, stale.limit(0)
+            if is_poor:
+                due, due_count = self._first_in_each_lane(stale, _LOOKAHEAD[poor_passes])
+                waiting = stale.join(due, "slice", "left_anti")
+            hoped_for = stale_count - due_count / 2 if due_count else math.inf
+            if due_count:
+                log.info("replaying %d slices of restaurant history again", due_count)
+                again = (rows.join(due, "slice", "left_semi") for rows in (heads, start))
+                journal.add(due, self._replayed(*again, stops))
+            believed = journal.history
+
+    def _first_in_each_lane(self, slices: DataFrame, number: int) -> tuple[DataFrame, int]:
+        turn = F.row_number().over(Window.partitionBy(runs.lane_of_slice()).orderBy("slice"))
+        first = slices.withColumn("turn", turn).where(F.col("turn") <= number)
+        return self.scratch.keep_counted(first.select("slice"), "due-slices")
+
+    def _handed_over(self, handover: Handover, believed: History) -> DataFrame:
+        start = handover.after(believed.changes)
+        if self._whole_files:
+            start = handover.with_trials(start, believed.trials)
+        return self.scratch.keep(start, "start")
+
+    def _decided(self, history: History) -> DataFrame | None:
         if self.attempts is None:
             return None
-        decided = self.attempts.decide(history.conflicts)
-        return self.scratch.keep(decided.select(*_FILE_TYPES), "stops")
+        return self.scratch.keep(self.attempts.decide(history.conflicts), "decided-files")
+
+
+class _Journal:
+    """What each pass has replayed, only ever appended to. A slice's latest run is its history."""
+
+    def __init__(self, first_pass: DataFrame, scratch: Scratch):
+        self._scratch, self._passes = scratch, 0
+        self._rows, self._reruns = scratch.new_path("history"), scratch.new_path("reruns")
+        self.history = History(self._append(first_pass, self._rows).drop("pass"))
+
+    def add(self, slices: DataFrame, rows: DataFrame) -> None:
+        self._passes += 1
+        rows, reruns = run_together(
+            self._scratch.spark,
+            lambda: self._append(rows, self._rows),
+            lambda: self._append(slices, self._reruns),
+        )
+        is_superseded = (rows["slice"] == reruns["slice"]) & (rows["pass"] < reruns["pass"])
+        self.history = History(rows.join(reruns, is_superseded, "left_anti").drop("pass"))
+
+    def _append(self, rows: DataFrame, path: str) -> DataFrame:
+        return self._scratch.append(rows.withColumn("pass", F.lit(self._passes)), path)
 
 
 def _differing(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.concurrency import run_together
@@ -16,7 +16,7 @@ from dishlake.frames import join_per_key
 from dishlake.functions.expressions import present
 from dishlake.functions.times import utc_now
 from dishlake.operators.identity import EXTERNAL_KEY, NAME_KEY, PAIR, RESTAURANT
-from dishlake.operators.identity.replay import SLICE_ROWS, History, Replay
+from dishlake.operators.identity.replay import SLICE_ROWS, Replay, Replayed
 from dishlake.operators.identity.slices import BY_EXTERNAL_ID, BY_NAME, INSERTED
 from dishlake.operators.outcomes import Attempts, OnError, effective_lines
 from dishlake.schema import RESTAURANTS
@@ -28,29 +28,74 @@ from dishlake.sources.tables import highest_id
 class Resolution:
     """The restaurants of a batch.
 
-    ``assignments`` has each row's ``seq``, ``action`` and ``restaurant_id``, which is null for a
-    conflict. ``conflicts`` has those rows' ``seq`` and ``file_id``. ``changes`` has the final name
-    and external id of every restaurant that was added or altered; ids above ``id_base`` are new.
+    ``names`` has a row for each name among the ``mentions`` that is not ``contested``; ``replayed``
+    tells what became of the others. Restaurant ids above ``id_base`` are new.
     """
 
-    assignments: DataFrame
-    conflicts: DataFrame
-    changes: DataFrame
+    mentions: DataFrame
+    names: DataFrame
     id_base: int
+    contested: DataFrame | None = None
+    replayed: Replayed | None = None
+
+    @property
+    def assignments(self) -> DataFrame:
+        """Each row's ``seq``, ``action`` and ``restaurant_id``, which is null for a conflict."""
+        is_linked = F.col("stored_external_id").isNotNull() | (F.col("seq") > F.col("linked_seq"))
+        action = (
+            F.when(self._is_new() & (F.col("seq") == F.col("first_seq")), INSERTED)
+            .when(F.col("external_id").isNotNull() & is_linked, BY_EXTERNAL_ID)
+            .otherwise(BY_NAME)
+        )
+        named = self._in_effect(self.mentions).join(self.names.drop("external_id"), NAME_KEY)
+        plain = named.select("seq", action.alias("action"), "restaurant_id")
+        if not self.replayed:
+            return plain
+        return plain.union(self._in_effect(self.replayed.outcomes).select(*plain.columns))
+
+    @property
+    def conflicts(self) -> DataFrame:
+        """The ``seq`` of each row in conflict, and its ``file_id`` if it has one."""
+        columns = [name for name in ("file_id", "seq") if name in self.mentions.columns]
+        if not self.replayed:
+            return self.mentions.select(*columns).limit(0)
+        return self.replayed.outcomes.where("restaurant_id IS NULL").select(*columns)
+
+    @property
+    def changes(self) -> DataFrame:
+        """The final name and external id of every restaurant that was added or altered."""
+        gains_id = F.col("stored_external_id").isNull() & F.col("external_id").isNotNull()
+        plain = self.names.where(self._is_new() | gains_id).select(*RESTAURANT)
+        return plain.unionByName(self.replayed.restaurants) if self.replayed else plain
 
     def assign(self, staged: DataFrame) -> DataFrame:
-        """The staged rows that took effect, each with its ``restaurant_id``."""
-        return staged.join(self.assignments.where(present("restaurant_id")).drop("action"), "seq")
+        """The staged rows that took effect, each with its ``restaurant_id``.
+
+        Only rows with a contested name are matched one by one. The others join their name.
+        """
+        staged = self._in_effect(staged)
+        plain = staged.join(self.names.select(*NAME_KEY, "restaurant_id"), NAME_KEY)
+        if not self.replayed:
+            return plain
+        ids = self.replayed.outcomes.where(present("restaurant_id")).select("seq", "restaurant_id")
+        contested = staged.join(self.contested, NAME_KEY, "left_semi")
+        return plain.unionByName(contested.join(ids, "seq"))
 
     def merged(self, stored: DataFrame) -> DataFrame:
         """The stored restaurants with the changes applied."""
         stamps = stored.select("restaurant_id", "created_at")
-        is_new = F.col("restaurant_id") > self.id_base
         changed = self.changes.join(stamps, "restaurant_id", "left").withColumn(
-            "created_at", F.when(is_new, utc_now()).otherwise(F.col("created_at"))
+            "created_at", F.when(self._is_new(), utc_now()).otherwise(F.col("created_at"))
         )
         return stored.join(self.changes, "restaurant_id", "left_anti").unionByName(changed)
 
+    def _is_new(self) -> Column:
+        return F.col("restaurant_id") > self.id_base
+
+    def _in_effect(self, rows: DataFrame) -> DataFrame:
+        decided = self.replayed and self.replayed.decided
+        return effective_lines(rows, decided) if decided else rows
+
 
 def mentions_of(staged: DataFrame, *carried: str) -> DataFrame:
     """The restaurant that each loadable staged row names."""
@@ -69,13 +114,13 @@ class RestaurantResolver:
 
     def resolve(self, mentions: DataFrame) -> Resolution:
         """Resolve rows that stand alone: a conflict affects only its own row."""
-        contested, count = self._contested_rows(mentions)
-        rest, history = run_together(
+        contested = self._contested_names(mentions)
+        names, replayed = run_together(
             self._scratch.spark,
-            lambda: self.resolve_uncontested(mentions, contested),
-            lambda: self._replay(contested, count, attempts=None),
+            lambda: self._uncontested_names(mentions, contested),
+            lambda: self._replay(mentions, contested, attempts=None),
         )
-        return _joined(rest, history)
+        return Resolution(mentions, names, self._id_base, contested, replayed)
 
     def resolve_files(
         self, mentions: DataFrame, attempts: Attempts
@@ -87,40 +132,23 @@ class RestaurantResolver:
         if attempts.on_error is OnError.QUARANTINE:
             decided = self._scratch.keep(attempts.decide(), "decided-files")
             return self.resolve(effective_lines(mentions, decided)), decided
-        (contested, count), files = run_together(
+        contested, files = run_together(
             self._scratch.spark,
-            lambda: self._contested_rows(mentions),
+            lambda: self._contested_names(mentions),
             lambda: self._scratch.keep(attempts.files, "attempts"),
         )
-        attempts = replace(attempts, files=files)
-        history = self._replay(contested, count, attempts)
-        decided = self._scratch.keep(attempts.decide(history.conflicts), "decided-files")
-        rest = self.resolve_uncontested(effective_lines(mentions, decided), contested)
-        return _joined(rest, history), decided
-
-    def resolve_uncontested(
-        self, mentions: DataFrame, contested: DataFrame | None = None
-    ) -> Resolution:
-        """Resolve all names but the contested ones. For rows without external ids, that is all."""
-        names = self._name_summary(mentions)
-        if contested is not None:
-            names = names.join(contested.select(*NAME_KEY).distinct(), NAME_KEY, "left_anti")
-        names = self._scratch.keep(names, "uncontested-names")
-
-        is_new = F.col("restaurant_id") > self._id_base
-        is_linked = F.col("stored_external_id").isNotNull() | (F.col("seq") > F.col("linked_seq"))
-        action = (
-            F.when(is_new & (F.col("seq") == F.col("first_seq")), INSERTED)
-            .when(F.col("external_id").isNotNull() & is_linked, BY_EXTERNAL_ID)
-            .otherwise(BY_NAME)
-        )
-        assignments = mentions.join(names.drop("external_id"), NAME_KEY).select(
-            "seq", action.alias("action"), "restaurant_id"
-        )
-        gains_id = F.col("stored_external_id").isNull() & F.col("external_id").isNotNull()
-        changes = names.where(is_new | gains_id).select(*RESTAURANT)
-        none = mentions.select(F.lit(None).cast("bigint").alias("file_id"), "seq").limit(0)
-        return Resolution(assignments, none, changes, self._id_base)
+        replayed = self._replay(mentions, contested, replace(attempts, files=files))
+        names = self._uncontested_names(effective_lines(mentions, replayed.decided), contested)
+        return Resolution(mentions, names, self._id_base, contested, replayed), replayed.decided
+
+    def resolve_uncontested(self, mentions: DataFrame) -> Resolution:
+        """Resolve rows that have no external ids, whose order therefore never matters."""
+        names = self._scratch.keep(self._name_summary(mentions), "names")
+        return Resolution(mentions, names, self._id_base)
+
+    def _uncontested_names(self, mentions: DataFrame, contested: DataFrame) -> DataFrame:
+        names = self._name_summary(mentions).join(contested, NAME_KEY, "left_anti")
+        return self._scratch.keep(names, "uncontested-names")
 
     def _name_summary(self, mentions: DataFrame) -> DataFrame:
         """Per name: its restaurant, its external id, its first row and its first with that id."""
@@ -142,29 +170,19 @@ class RestaurantResolver:
             .where(F.col("first_seq").isNotNull())
         )
 
-    def _contested_rows(self, mentions: DataFrame) -> tuple[DataFrame, int]:
-        """The mentions and the stored restaurants that have a contested name, and their number."""
-        stored = self._stored.select(*RESTAURANT)
-        rows = mentions.unionByName(stored, allowMissingColumns=True)
-        pairs = rows.select(*PAIR).where(present(*PAIR)).distinct()
+    def _with_stored(self, mentions: DataFrame) -> DataFrame:
+        return mentions.unionByName(self._stored.select(*RESTAURANT), allowMissingColumns=True)
+
+    def _contested_names(self, mentions: DataFrame) -> DataFrame:
+        pairs = self._with_stored(mentions).select(*PAIR).where(present(*PAIR)).distinct()
         names_per_id = pairs.groupBy(*EXTERNAL_KEY).count()
         linked = join_per_key(pairs, names_per_id, EXTERNAL_KEY)
         # A name reaches only itself if it has one external id and is alone in having it.
         reach = linked.groupBy(*NAME_KEY).agg(F.sum("count").alias("reach"))
-        contested = join_per_key(rows, reach.where(F.col("reach") > 1).drop("reach"), NAME_KEY)
-        return self._scratch.keep_counted(contested, "contested")
-
-    def _replay(self, contested: DataFrame, count: int, attempts: Attempts | None) -> History:
-        is_stored = F.col("seq").isNull()
-        stored = contested.where(is_stored).select(*RESTAURANT)
-        replay = Replay(stored, self._id_base, self._scratch, attempts, self._slice_rows)
-        return replay.run(contested.where(~is_stored).drop("restaurant_id"), count)
-
-
-def _joined(uncontested: Resolution, history: History) -> Resolution:
-    return Resolution(
-        uncontested.assignments.unionByName(history.outcomes),
-        history.conflicts,
-        uncontested.changes.unionByName(history.restaurants),
-        uncontested.id_base,
-    )
+        return self._scratch.keep(reach.where(F.col("reach") > 1).drop("reach"), "contested")
+
+    def _replay(
+        self, mentions: DataFrame, contested: DataFrame, attempts: Attempts | None
+    ) -> Replayed:
+        rows = self._with_stored(mentions).join(contested, NAME_KEY, "left_semi")
+        return Replay(self._id_base, self._scratch, attempts, self._slice_rows).run(rows)

@@ -25,7 +25,7 @@ NAME_CONFLICT = "name_conflict"
 # file, it is a *trial* change, which was undone with that file.
 REPLAY_SCHEMA = pa.schema(
     {
-        "slice": pa.int32(),
+        "slice": pa.int64(),
         "file_id": pa.int64(),
         "seq": pa.int64(),
         "action": pa.string(),

@@ -18,7 +18,7 @@ from dishlake.schema import ORDER_KEY, RATING_KEY
 from dishlake.sources.scratch import Scratch
 
 # What a later row for the same order may revise in a rating.
-_REVISABLE = ("rating_value", "review_comment")
+REVISABLE = ("rating_value", "review_comment")
 
 
 def last_per_key(
@@ -60,13 +60,13 @@ def upserted_ratings(
     bypass the joins, where they would all meet in one task.
     """
     has_key = F.col("platform_order_id").isNotNull() & F.col("rating_type").isNotNull()
-    fixed = _payload(stored, *RATING_KEY, *_REVISABLE)
+    fixed = _payload(stored, *RATING_KEY, *REVISABLE)
     reduced = incoming.groupBy(*RATING_KEY, F.when(~has_key, F.col("seq")).alias("alone")).agg(
         F.min_by(F.struct("seq", *fixed), "seq").alias("first"),
-        F.max_by(F.struct(*_REVISABLE), "seq").alias("last"),
+        F.max_by(F.struct(*REVISABLE), "seq").alias("last"),
     )
     ratings = scratch.keep(reduced, "ratings")
-    revised = stored.drop(*_REVISABLE).join(ratings, RATING_KEY).select("*", "last.*")
+    revised = stored.drop(*REVISABLE).join(ratings, RATING_KEY).select("*", "last.*")
     known = stored.where(has_key).select(*RATING_KEY).distinct()
     added = (
         ratings.where(has_key)

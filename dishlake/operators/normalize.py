@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.frames import spread_if_few_files
+from dishlake.frames import spread_if_tiny
 from dishlake.functions.conversions import Conversion, Kind, named_transform
 from dishlake.functions.numbers import integer_text
 from dishlake.functions.text import trimmed
@@ -75,7 +75,7 @@ def profile_feed(rows: DataFrame, feed: Feed, integration: Integration) -> DataF
             F.count_if(is_error).alias("error_cells"),
         )
 
-    mapped = mapper.map_columns(spread_if_few_files(rows, "row_seq"), feed.column_by_header)
+    mapped = mapper.map_columns(spread_if_tiny(rows, "row_seq"), feed.column_by_header)
     totals = mapped.agg(F.array(*map(counts, feed.cell_columns)).alias("columns"))
     return totals.select(F.lit(feed.name).alias("table_name"), F.inline("columns"))
 

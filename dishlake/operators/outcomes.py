@@ -18,6 +18,7 @@ from dishlake.sources.exports import FIRST_DATA_LINE
 EMPTY = "empty"
 UNMATCHED = "unmatched"
 DUPLICATE = "duplicate"
+REFUSED = "refused"
 FAILED = "failed"
 COMPLETED = "completed"
 
@@ -33,13 +34,16 @@ class OnError(Enum):
     QUARANTINE = "quarantine"
 
 
-def screen_files(bound: DataFrame, loaded_contents: DataFrame) -> DataFrame:
+def screen_files(
+    bound: DataFrame, loaded_contents: DataFrame, max_path_length: int | None = None
+) -> DataFrame:
     """Add the ``outcome`` of the files that need no reading. It is null for those to attempt."""
     loaded = loaded_contents.select(*CONTENT_KEY).distinct().withColumn("is_loaded", F.lit(True))
     outcome = (
         F.when(F.col("header_line").isNull(), EMPTY)
         .when(F.col("integration_id").isNull(), UNMATCHED)
         .when(F.col("is_loaded"), DUPLICATE)
+        .when(F.length("file_path") > F.lit(max_path_length), REFUSED)
     )
     checked = join_per_key(bound, loaded, CONTENT_KEY, "left")
     return checked.select(*bound.columns, outcome.alias("outcome"))
@@ -75,7 +79,7 @@ class Attempts:
         )
 
     def decide(self, conflicts: DataFrame | None = None) -> DataFrame:
-        """Each file's ``outcome``, the ``stop_seq`` of its effects, and its error if it fails.
+        """Each file's ``outcome``, the ``stop_seq`` of its effects, and its ``fault`` if it fails.
 
         Copies are tried in turn until one completes; only those after it are duplicates.
         """
@@ -98,7 +102,7 @@ class Attempts:
             outcome.alias("outcome"),
             stop.alias("stop_seq"),
             line.alias("error_line"),
-            F.concat(F.lit("line "), line, F.lit(": "), reason).alias("error_message"),
+            F.when(outcome == FAILED, reason).alias("fault"),
         )
 
     def _stop(self, error_seq: Column) -> Column:

@@ -19,7 +19,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.frames import computed_once, spread_if_few_files, wide_select
+from dishlake.frames import computed_once, spread_if_tiny, wide_select
 from dishlake.functions import statuses
 from dishlake.functions.conversions import Kind
 from dishlake.functions.text import empty_to_null, fill_blank
@@ -71,7 +71,7 @@ def stage(mapped: DataFrame, mapper: Mapper, *carried: str) -> DataFrame:
 def stage_feed(rows: DataFrame, feed: Feed, integration: Integration, *carried: str) -> DataFrame:
     """Map and stage the rows of a raw feed, with their ``row_seq`` and any ``carried`` columns."""
     mapper = Mapper.of(integration)
-    mapped = mapper.map_columns(spread_if_few_files(rows, "row_seq"), feed.column_by_header)
+    mapped = mapper.map_columns(spread_if_tiny(rows, "row_seq"), feed.column_by_header)
     return stage(mapped, mapper, "row_seq", *carried)
 
 

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.functions.times import day_of
-from dishlake.operators.merge import last_per_key
 from dishlake.operators.summaries import Summary
-from dishlake.plans.feeds import FeedBatch
-from dishlake.schema import MONEY_TOTAL, ORDER_KEY, ORDERS, Table, define_table
-from dishlake.sources.feeds import Feed
-from dishlake.sources.scratch import Scratch
-from dishlake.sources.warehouse import Warehouse
+from dishlake.schema import MONEY_TOTAL, ORDERS, Table, define_table
+from dishlake.sources.warehouse import Change, Warehouse
 
 DAY_KEY = ["platform_id", "order_date"]
+# The values of an order that the summary depends on.
+SUMMARISED = ("order_datetime", "order_value")
 DAILY_SALES = define_table(
     "daily_sales",
     platform_id="bigint",
@@ -37,29 +35,16 @@ _SUMMARY = Summary(
 
 
 def build_daily_sales(warehouse: Warehouse) -> None:
-    """Summarise all stored orders that have a time, per platform and day."""
-    with warehouse.change() as change:
-        change.replace(DAILY_SALES, _SUMMARY.of(warehouse.read(ORDERS)))
-
+    """Summarise all stored orders that have a time, per platform and day.
 
-def load_feed_and_refresh(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> None:
-    """Load an order feed and publish the summary with it, so that the two never disagree.
-
-    Each touched order leaves the day of its stored version and joins that of its new one.
+    From then on every load of orders publishes the summary together with them.
     """
-    if not warehouse.has(DAILY_SALES):
-        build_daily_sales(warehouse)
-    with Scratch(warehouse.spark, "feed") as scratch, warehouse.change() as change:
-        batch = FeedBatch.prepare(warehouse, feed, rows, scratch)
+    with warehouse.change() as change:
+        change.replace(DAILY_SALES, _SUMMARY.of(warehouse.read(ORDERS)))
 
-        def refresh() -> None:
-            incoming = batch.resolution.assign(batch.staged.where("to_orders"))
-            after = last_per_key(incoming, ORDER_KEY, ["order_datetime", "order_value"], "seq")
-            before = warehouse.read(ORDERS).join(after, ORDER_KEY, "left_semi")
-            change.replace(DAILY_SALES_CHANGES, _SUMMARY.difference(before, after))
-            net = change.read(DAILY_SALES_CHANGES)
-            change.merge(
-                DAILY_SALES, net.select(*DAY_KEY), lambda days: _SUMMARY.updated(days, net)
-            )
 
-        batch.write(change, refresh)
+def refresh_daily_sales(change: Change, before: DataFrame, after: DataFrame) -> None:
+    """Take the orders ``before`` a load out of their days, and put those ``after`` it in."""
+    change.replace(DAILY_SALES_CHANGES, _SUMMARY.difference(before, after))
+    net = change.read(DAILY_SALES_CHANGES)
+    change.merge(DAILY_SALES, net.select(*DAY_KEY), lambda days: _SUMMARY.updated(days, net))

@@ -18,7 +18,7 @@ from dishlake.concurrency import run_together
 from dishlake.frames import join_per_key
 from dishlake.functions.times import utc_now
 from dishlake.integrations.model import Integration, active_integrations, find_integration
-from dishlake.operators import audit, outcomes, staging
+from dishlake.operators import audit, outcomes, refusals, staging
 from dishlake.operators.binding import bind_files
 from dishlake.operators.identity.replay import SLICE_ROWS
 from dishlake.operators.identity.resolver import RestaurantResolver, mentions_of
@@ -26,7 +26,15 @@ from dishlake.operators.mapping import Mapper
 from dishlake.operators.numbering import with_running_totals
 from dishlake.operators.outcomes import Attempts, OnError
 from dishlake.plans.store import table_writes
-from dishlake.schema import CONTENT_KEY, FILE_LEDGER, INTEGRATIONS, JOBS, RESTAURANTS, define_table
+from dishlake.schema import (
+    CONTENT_KEY,
+    FILE_LEDGER,
+    INTEGRATIONS,
+    JOBS,
+    MAX_LENGTH,
+    RESTAURANTS,
+    define_table,
+)
 from dishlake.sources.exports import (
     BLOCK_BYTES,
     FIRST_DATA_LINE,
@@ -52,6 +60,10 @@ OPEN_LOAD = define_table(
     skipped_rows="bigint",
     quarantined_rows="bigint",
     error_line="bigint",
+    reason="string",
+    target="string",
+    header="string",
+    seen_text="string",
     error_message="string",
     job_id="bigint",
     source_file_id="bigint",
@@ -71,9 +83,13 @@ QUARANTINED_LINES = define_table(
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """The error policy of a load, and how finely its work is cut. Sizes never change the result."""
+    """The error policy of a load, and how finely its work is cut. Sizes never change the result.
+
+    A file whose path is longer than ``max_path_length`` is refused; None lets any path pass.
+    """
 
     on_error: OnError = OnError.STOP
+    max_path_length: int | None = MAX_LENGTH["file_path"]
     block_bytes: int = BLOCK_BYTES
     slice_rows: int = SLICE_ROWS
 
@@ -91,7 +107,8 @@ def ingest_path(
     """
     if integration:
         find_integration(active_integrations(warehouse.read(INTEGRATIONS)), integration)
-    return ingest_listing(warehouse, list_exports(warehouse.spark, path, integration), options)
+    with Scratch(warehouse.spark, "listing") as scratch:
+        return ingest_listing(warehouse, list_exports(path, scratch, integration), options)
 
 
 def ingest_listing(
@@ -109,16 +126,17 @@ def apply_exports(change: Change, listing: DataFrame, options: LoadOptions = Loa
     integrations = active_integrations(warehouse.read(INTEGRATIONS))
     with Scratch(spark, "ingest") as scratch:
         screened = _screen(warehouse, listing, integrations, options)
-        (files, file_count), resolver, job_base, ledger_base = run_together(
+        in_use = F.collect_set(F.when(F.col("outcome").isNull(), F.col("integration_id")))
+        (files, seen), resolver, job_base, ledger_base = run_together(
             spark,
-            lambda: scratch.keep_counted(screened, "files"),
+            lambda: scratch.keep_measured(screened, "files", count=F.count("*"), in_use=in_use),
             lambda: RestaurantResolver(warehouse.read(RESTAURANTS), scratch, options.slice_rows),
-            lambda: warehouse.highest_id(JOBS),
+            lambda: change.highest_id(JOBS),
             lambda: highest_id(_ledger_with_open_load(warehouse), FILE_LEDGER),
         )
-        if not file_count:
+        if not seen["count"]:
             return
-        attempted = scratch.keep(_number(files, file_count, job_base, ledger_base), "attempted")
+        attempted = scratch.keep(_number(files, seen["count"], job_base, ledger_base), "attempted")
         lines = scratch.keep(_stage(attempted, integrations, options), "lines")
         attempts = Attempts.of(attempted, lines, options.on_error)
         resolution, decided = resolver.resolve_files(mentions_of(lines, "file_id"), attempts)
@@ -126,7 +144,10 @@ def apply_exports(change: Change, listing: DataFrame, options: LoadOptions = Loa
 
         def note_outcomes() -> None:
             counts = outcomes.count_lines(lines, decided, resolution.conflicts)
-            change.append(OPEN_LOAD, _file_results(files, tried.join(counts, "file_id", "left")))
+            failed = tried.where(F.col("outcome") == outcomes.FAILED)
+            cells = refusals.offending_cells(failed, integrations)
+            described = tried.join(counts, "file_id", "left").join(cells, "file_id", "left")
+            change.append(OPEN_LOAD, _file_results(_untried(files, tried), described))
             with_new_job = change.read(OPEN_LOAD).where(F.col("job_id") > job_base)
             change.append(JOBS, audit.opened_jobs(with_new_job, started_at))
 
@@ -135,7 +156,8 @@ def apply_exports(change: Change, listing: DataFrame, options: LoadOptions = Loa
             rejected = outcomes.rejected_rows(lines, resolution.conflicts)
             change.append(QUARANTINED_LINES, join_per_key(rejected, completed, "file_id"))
 
-        writes = [*table_writes(change, lines, resolution, integrations, scratch), note_outcomes]
+        used = [each for each in integrations if each.integration_id in seen["in_use"]]
+        writes = [*table_writes(change, lines, resolution, used, scratch), note_outcomes]
         if options.on_error is OnError.QUARANTINE:
             writes.append(write_quarantine)
         run_together(spark, *writes)
@@ -151,7 +173,7 @@ def close_load(warehouse: Warehouse) -> DataFrame:
                 JOBS, results.select("job_id"), lambda jobs: audit.update_jobs(jobs, results, now)
             )
             change.append(FILE_LEDGER, audit.ledger_entries(files, now))
-            change.clear(OPEN_LOAD)
+            change.drop(OPEN_LOAD)
     return files
 
 
@@ -172,7 +194,7 @@ def _screen(
         file = F.struct("location", *CONTENT_KEY).alias("file")
         dealt_with = warehouse.read(OPEN_LOAD).select(file)
         files = files.select("*", file).join(dealt_with, "file", "left_anti").drop("file")
-    return outcomes.screen_files(files, _ledger_with_open_load(warehouse))
+    return outcomes.screen_files(files, _ledger_with_open_load(warehouse), options.max_path_length)
 
 
 def _number(files: DataFrame, file_count: int, job_base: int, ledger_base: int) -> DataFrame:
@@ -205,15 +227,22 @@ def _stage(
     )
 
 
-def _file_results(files: DataFrame, attempted: DataFrame) -> DataFrame:
+def _untried(files: DataFrame, tried: DataFrame) -> DataFrame:
+    """The files that were not read. A copy of a completed one is a duplicate whatever its path."""
+    completed = tried.where(F.col("outcome") == outcomes.COMPLETED)
+    firsts = completed.select(*CONTENT_KEY, F.col("file_id").alias("completed_as"))
+    outcome = F.when(F.col("completed_as") < F.col("file_id"), outcomes.DUPLICATE)
+    compared = join_per_key(files.where(F.col("outcome").isNotNull()), firsts, CONTENT_KEY, "left")
+    return compared.withColumn("outcome", outcome.otherwise(F.col("outcome")))
+
+
+def _file_results(untried: DataFrame, attempted: DataFrame) -> DataFrame:
     """One row per file. A copy that turned out to be a duplicate gives up its audit ids."""
     outcome = F.col("outcome")
     ids = {
         "job_id": F.when(outcome != outcomes.DUPLICATE, F.col("job_id")),
         "source_file_id": F.when(outcome == outcomes.COMPLETED, F.col("source_file_id")),
     }
-    return (
-        attempted.withColumns(ids)
-        .unionByName(files.where(outcome.isNotNull()), allowMissingColumns=True)
-        .fillna(0, ["processed_rows", "skipped_rows", "quarantined_rows"])
-    )
+    files = attempted.withColumns(ids).unionByName(untried, allowMissingColumns=True)
+    counters = ["processed_rows", "skipped_rows", "quarantined_rows"]
+    return refusals.explained(files.fillna(0, counters))

@@ -1,8 +1,12 @@
-"""Write a resolved batch into the restaurants, orders and ratings of a warehouse change."""
+"""Write a resolved batch into the restaurants, orders and ratings of a warehouse change.
+
+A fact table is passed over once: only the batch's platforms, and only the few columns that a merge
+needs. That pass also notes the files that hold restated rows, and only those are rewritten.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,38 +14,72 @@ from pyspark.sql import DataFrame
 from dishlake.frames import join_per_key
 from dishlake.integrations.model import Integration
 from dishlake.operators.identity.resolver import Resolution
-from dishlake.operators.merge import upserted_orders, upserted_ratings
+from dishlake.operators.merge import REVISABLE, upserted_orders, upserted_ratings
+from dishlake.plans.daily_summary import DAILY_SALES, SUMMARISED, refresh_daily_sales
 from dishlake.schema import ORDER_KEY, ORDERS, RATING_KEY, RATINGS, RESTAURANTS, Table
 from dishlake.sources.scratch import Scratch
+from dishlake.sources.tables import empty_table
 from dishlake.sources.warehouse import Change
 
 
-def write_restaurants(change: Change, resolution: Resolution) -> None:
-    change.merge(RESTAURANTS, resolution.changes.select("restaurant_id"), resolution.merged)
-
-
 def table_writes(
     change: Change,
     staged: DataFrame,
     resolution: Resolution,
-    integrations: Iterable[Integration],
+    integrations: Sequence[Integration],
     scratch: Scratch,
 ) -> list[Callable[[], None]]:
     """One write per table that the integrations feed. They are independent of each other."""
-
-    def write_facts(table: Table, route: str, key: list[str], upserted: Callable) -> None:
-        routed = staged.where(route)
-        # Narrowing the stored side first lets a small batch be broadcast to a large table's scan.
-        restated = join_per_key(change.read(table), routed.select(*key).distinct(), key)
-        id_base = change.warehouse.highest_id(table)
-        rows = upserted(restated.select(*table.columns), resolution.assign(routed), id_base)
-        change.upsert(table, rows, id_base)
-
-    fed = {target for each in integrations for target in each.target_tables}
     writes = [partial(write_restaurants, change, resolution)]
-    if "orders" in fed:
-        writes.append(partial(write_facts, ORDERS, "to_orders", ORDER_KEY, upserted_orders))
-    if "ratings" in fed:
-        upserted = partial(upserted_ratings, scratch=scratch)
-        writes.append(partial(write_facts, RATINGS, "to_ratings", RATING_KEY, upserted))
+    for target, write in (("orders", write_orders), ("ratings", write_ratings)):
+        if platform_ids := {i.platform_id for i in integrations if target in i.target_tables}:
+            incoming = resolution.assign(staged.where(f"to_{target}"))
+            writes.append(partial(write, change, incoming, platform_ids, scratch))
     return writes
+
+
+def write_restaurants(change: Change, resolution: Resolution) -> None:
+    change.merge(RESTAURANTS, resolution.changes.select("restaurant_id"), resolution.merged)
+
+
+def write_orders(
+    change: Change,
+    incoming: DataFrame,
+    platform_ids: Collection[int],
+    scratch: Scratch,
+    table: Table = ORDERS,
+) -> None:
+    """Merge orders of these platforms, and keep the daily summary right if there is one."""
+    is_summarised = change.warehouse.has(DAILY_SALES)
+    needed = ["order_id", "created_at", *(SUMMARISED if is_summarised else ())]
+    stored = change.locate(table, platform_ids).select(*ORDER_KEY, *needed, "file")
+    restated, count = scratch.keep_counted(restated_rows(stored, incoming, ORDER_KEY), "restated")
+    rows = upserted_orders(_padded(restated, table), incoming, change.highest_id(table))
+    written = change.upsert(table, rows, restated.select("order_id", "file"), count)
+    if is_summarised:
+        refresh_daily_sales(change, restated, written)
+
+
+def write_ratings(
+    change: Change,
+    incoming: DataFrame,
+    platform_ids: Collection[int],
+    scratch: Scratch,
+    table: Table = RATINGS,
+) -> None:
+    """Merge ratings of these platforms."""
+    stored = change.locate(table, platform_ids).drop(*REVISABLE)
+    restated, count = scratch.keep_counted(restated_rows(stored, incoming, RATING_KEY), "restated")
+    rows = upserted_ratings(_padded(restated, table), incoming, change.highest_id(table), scratch)
+    change.upsert(table, rows, restated.select("rating_id", "file"), count)
+
+
+def restated_rows(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows whose key comes in again. Few keys are broadcast to the table's scan."""
+    return join_per_key(stored, incoming.select(*key).distinct(), key)
+
+
+def _padded(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows in the table's shape, with null for the columns that were not read."""
+    shape = empty_table(rows.sparkSession, table)
+    return shape.unionByName(rows.drop("file"), allowMissingColumns=True)

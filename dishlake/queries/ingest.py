@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,31 +16,43 @@ from dishlake.reports.sales import revenue
 from dishlake.schema import FILE_LEDGER, JOB_COUNTERS, JOBS, ORDERS, RATINGS, RESTAURANTS
 from dishlake.sources.warehouse import Warehouse
 
+# The archive's paths are only labels, so by default any length will do.
+_ANY_PATH = LoadOptions(max_path_length=None)
+
 
-def _ingested(
-    spark: SparkSession, data_dir: str, on_error: OnError = OnError.STOP
+def ingested(
+    spark: SparkSession, data_dir: str, options: LoadOptions = _ANY_PATH
 ) -> tuple[WorkingCopy, DataFrame]:
+    """A working copy into which all archived exports are loaded, and what became of each."""
     copy = WorkingCopy.of(spark, data_dir)
-    return copy, ingest.ingest_listing(copy.warehouse, copy.exports(), LoadOptions(on_error))
+    with copy.exports() as listing:
+        return copy, ingest.ingest_listing(copy.warehouse, listing, options)
 
 
 def ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all exports from a folder, each up to its first bad line; return each file's outcome."""
-    _, files = _ingested(spark, data_dir)
+    _, files = ingested(spark, data_dir)
     return files.select(
         "file_id", "integration_name", "outcome", "processed_rows", "skipped_rows", "error_line"
     )
 
 
+def ingest_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a load refused each export: its path, its unknown name or headers, or a line's cell."""
+    _, files = ingested(spark, data_dir, LoadOptions())
+    refused = files.where(F.col("reason").isNotNull())
+    return refused.select("file_id", "reason", "error_line", "target", "header", "seen_text")
+
+
 def ingest_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders after a load in which a file with a bad line changes nothing."""
-    copy, _ = _ingested(spark, data_dir, OnError.ROLLBACK)
+    copy, _ = ingested(spark, data_dir, replace(_ANY_PATH, on_error=OnError.ROLLBACK))
     return copy.orders()
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a load sets aside, with the reason, while it loads all others."""
-    copy, _ = _ingested(spark, data_dir, OnError.QUARANTINE)
+    copy, _ = ingested(spark, data_dir, replace(_ANY_PATH, on_error=OnError.QUARANTINE))
     lines = copy.warehouse.read(ingest.QUARANTINED_LINES)
     return lines.select("file_id", "line_no", "integration_name", "reason", "raw_line")
 
@@ -46,12 +60,11 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every restaurant's totals after a load that stopped before its ledger write and was rerun."""
     copy = WorkingCopy.of(spark, data_dir)
-    listing = copy.exports()
-    with copy.warehouse.change() as change:
-        ingest.apply_exports(change, listing)
-
-    reopened = Warehouse.open(spark, copy.warehouse.root)
-    ingest.ingest_listing(reopened, listing)
+    with copy.exports() as listing:
+        with copy.warehouse.change() as change:
+            ingest.apply_exports(change, listing, _ANY_PATH)
+        reopened = Warehouse.open(spark, copy.warehouse.root)
+        ingest.ingest_listing(reopened, listing, _ANY_PATH)
     return with_activity(*map(reopened.read, (RESTAURANTS, ORDERS, RATINGS))).select(
         "platform_id",
         "restaurant_name",
@@ -65,7 +78,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_and_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written job of each file that a load attempted, with its ledger row if it completed."""
-    copy, files = _ingested(spark, data_dir)
+    copy, files = ingested(spark, data_dir)
     ledger = copy.warehouse.read(FILE_LEDGER).select(
         "job_id",
         F.col("file_hash").alias("ledger_hash"),
@@ -91,7 +104,7 @@ def ingest_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The two lists of single orders and reviews are written but left out of the overview, because
     their ties are broken by newly assigned ids.
     """
-    copy, _ = _ingested(spark, data_dir)
+    copy, _ = ingested(spark, data_dir)
     reports = analysis.analyse(copy.warehouse, copy.scratch.new_path("reports"))
     del reports["order_outliers"], reports["recent_reviews"]
     return analysis.overview(reports)

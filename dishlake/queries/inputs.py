@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from dishlake.integrations.model import Integration, active_integrations
 from dishlake.operators.binding import bind_files
 from dishlake.operators.mapping import Mapper
-from dishlake.operators.staging import RATING_VALUES, stage
+from dishlake.operators.numbering import with_line_seq
+from dishlake.operators.staging import RATING_VALUES, for_storage, stage
 from dishlake.reports.common import listed_restaurants, with_restaurant_name
 from dishlake.schema import (
     INTEGRATIONS,
@@ -78,6 +80,18 @@ def staged_lines(spark: SparkSession, data_dir: str, target: str | None = None)
     return stage(*mapped_lines(spark, data_dir, if_feeding), "file_id", "line_no")
 
 
+def loadable_lines(
+    data_dir: str, target: str, table: Table, scratch: Scratch
+) -> tuple[DataFrame, list[int]]:
+    """The lines for ``target``, with ``seq`` and the table's columns, and their platforms."""
+    staged = for_storage(staged_lines(scratch.spark, data_dir, target)).where(f"to_{target}")
+    payload = (name for name in staged.columns if name in ("file_id", "line_no", *table.columns))
+    lines, seen = scratch.keep_measured(
+        staged.select(*payload), "lines", platform_ids=F.collect_set("platform_id")
+    )
+    return with_line_seq(lines), seen["platform_ids"]
+
+
 def stored_id(stored: DataFrame, table: Table) -> Column:
     """A row's id before a load, or null for a new row. Ids stay, and new ones are higher."""
     row_id = F.col(table.id_column)
@@ -113,8 +127,11 @@ class WorkingCopy:
     def given(self, table: Table) -> DataFrame:
         return read_table(self.scratch.spark, self.data_dir, table)
 
-    def exports(self) -> DataFrame:
-        return unpacked_listing(self.data_dir, self.scratch)
+    @contextmanager
+    def exports(self) -> Iterator[DataFrame]:
+        """The listing of the archived exports, which lie in a folder for the length of a block."""
+        with Scratch(self.scratch.spark, "exports") as scratch:
+            yield unpacked_listing(self.data_dir, scratch)
 
     def orders(self, platform_id: int | None = None) -> DataFrame:
         """The written orders, of one platform or all, with restaurant names and earlier ids."""
@@ -125,7 +142,5 @@ class WorkingCopy:
         return rating_listing(self._named(RATINGS, platform_id), self.given(RATINGS))
 
     def _named(self, table: Table, platform_id: int | None) -> DataFrame:
-        facts = self.warehouse.read(table)
-        if platform_id is not None:
-            facts = facts.where(F.col("platform_id") == platform_id)
+        facts = self.warehouse.read(table, None if platform_id is None else [platform_id])
         return with_restaurant_name(facts, self.warehouse.read(RESTAURANTS))

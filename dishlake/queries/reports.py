@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from dishlake.plans import analysis
 from dishlake.plans.adhoc import run_sql
 from dishlake.queries.inputs import WorkingCopy, listed
-from dishlake.reports import estimates, operations, ratings, restaurants, sales
+from dishlake.reports import cube, estimates, operations, ratings, restaurants, sales
 from dishlake.schema import FILE_LEDGER, INTEGRATIONS, JOBS, ORDERS, PLATFORMS, RATINGS, RESTAURANTS
 from dishlake.sources.feeds import ORDER_FEEDS
 from dishlake.sources.scratch import Scratch
 from dishlake.sources.tables import read_table, read_tables
+from dishlake.sources.warehouse import Warehouse
 
 MONTHLY_ORDERS_STATEMENT = """
     SELECT trunc(CAST(o.order_datetime AS DATE), 'month') AS order_month,
@@ -179,6 +180,14 @@ def ingestion_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.ingestion_health(*tables)
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write sales, discounts and baskets per currency with all subtotals, and return that table."""
+    warehouse = Warehouse(spark, Scratch(spark, "cube").new_path("warehouse"))
+    with warehouse.change() as change:
+        change.replace(cube.SALES_CUBE, cube.sales_cube(read_table(spark, data_dir, ORDERS)))
+    return warehouse.read(cube.SALES_CUBE)
+
+
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ad-hoc question with bound parameters: one platform's orders by month and status."""
     tables = {t.name: read_table(spark, data_dir, t) for t in (ORDERS, RESTAURANTS, PLATFORMS)}

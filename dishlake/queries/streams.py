@@ -21,7 +21,7 @@ from dishlake.streaming.reviews import REVIEW_PAIRS, pair_reviews, write_pairs
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ratings after the folder watcher has loaded every export."""
     copy = WorkingCopy.of(spark, data_dir)
-    backfill_exports(copy.given(EXPORT_ARCHIVE), copy.warehouse, copy.scratch)
+    backfill_exports(copy.given(EXPORT_ARCHIVE), copy.warehouse)
     return copy.ratings()
 
 
@@ -29,7 +29,7 @@ def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third platform's orders after its feed has streamed in, out of order."""
     copy, feed = WorkingCopy.of(spark, data_dir), PLATFORM3_ORDERS
     tables = {feed: copy.given(feed.table)}
-    backfill_feeds(tables, lambda rows: upsert_orders(rows, copy.warehouse, feed), copy.scratch)
+    backfill_feeds(tables, lambda rows: upsert_orders(rows, copy.warehouse, feed))
     return copy.orders(feed.platform_id(copy.given(PLATFORMS)))
 
 
@@ -37,7 +37,7 @@ def _live(spark: SparkSession, data_dir: str, report: LiveReport) -> DataFrame:
     scratch = Scratch(spark, "live")
     warehouse = Warehouse(spark, scratch.new_path("warehouse"))
     tables = {report.feed: read_table(spark, data_dir, report.feed.table)}
-    backfill_feeds(tables, lambda rows: report.start(rows, warehouse), scratch)
+    backfill_feeds(tables, lambda rows: report.start(rows, warehouse))
     return warehouse.read(report.report)
 
 
@@ -62,5 +62,5 @@ def stream_review_order_join(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch.new_path("pairs")
     feeds = (PLATFORM1_ORDERS, PLATFORM1_RATINGS)
     tables = {feed: read_table(spark, data_dir, feed.table) for feed in feeds}
-    backfill_feeds(tables, lambda *streams: write_pairs(pair_reviews(*streams), folder), scratch)
+    backfill_feeds(tables, lambda *streams: write_pairs(pair_reviews(*streams), folder))
     return read_table(spark, folder, REVIEW_PAIRS)

@@ -4,30 +4,27 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishlake.frames import computed_once, spread_if_few_files
+from dishlake.frames import computed_once, spread_if_tiny
 from dishlake.functions.measures import or_zero
 from dishlake.functions.text import clean_text
-from dishlake.operators import staging
 from dishlake.operators.identity.resolver import RestaurantResolver
 from dishlake.operators.identity.slices import INSERTED
-from dishlake.operators.merge import upserted_orders, upserted_ratings, with_rows_replaced
-from dishlake.operators.numbering import keep_with_seq, with_line_seq
+from dishlake.operators.numbering import keep_with_seq
 from dishlake.plans import setup
-from dishlake.plans.store import write_restaurants
+from dishlake.plans.store import write_orders, write_ratings, write_restaurants
 from dishlake.queries import inputs
 from dishlake.queries.inputs import WorkingCopy, stored_id
-from dishlake.reports.common import with_restaurant_name
 from dishlake.reports.operations import mapping_entries
 from dishlake.schema import INTEGRATIONS, MAX_LENGTH, ORDERS, PLATFORMS, RATINGS, RESTAURANTS, Table
 from dishlake.sources import feeds
 from dishlake.sources.archive import EXPORT_ARCHIVE
 from dishlake.sources.scratch import Scratch
-from dishlake.sources.tables import highest_id, read_table, read_tables
+from dishlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +64,7 @@ def platform_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def restaurant_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each first-platform order row's restaurant: how it was found, and its final name."""
     copy, feed = WorkingCopy.of(spark, data_dir), feeds.PLATFORM1_ORDERS
-    named = spread_if_few_files(copy.given(feed.table), "row_seq").select(
+    named = spread_if_tiny(copy.given(feed.table), "row_seq").select(
         "row_seq",
         F.lit(feed.platform_id(copy.given(PLATFORMS))).cast("bigint").alias("platform_id"),
         clean_text("restaurant").alias("restaurant_name"),
@@ -98,28 +95,31 @@ def restaurant_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _merged_by_name(
-    data_dir: str, table: Table, target: str, upserted: Callable, scratch: Scratch
-) -> DataFrame:
-    """Merge the loadable export lines into a fact table that names its restaurants; write it."""
-    facts, restaurants = read_tables(scratch.spark, data_dir, table, RESTAURANTS)
-    stored = with_restaurant_name(facts, restaurants)
-    staged = staging.for_storage(inputs.staged_lines(scratch.spark, data_dir, target))
-    payload = ["file_id", "line_no", *(name for name in stored.columns if name in staged.columns)]
-    lines = with_line_seq(scratch.keep(staged.where(f"to_{target}").select(*payload), "lines"))
-    changed = scratch.keep(upserted(stored, lines, highest_id(facts, table)), "changed")
-    return scratch.keep(with_rows_replaced(stored, changed), table.name)
+def _merged_by_name(copy: WorkingCopy, table: Table, target: str, write: Callable) -> DataFrame:
+    """Merge the loadable export lines into a fact table, without resolving their restaurants.
+
+    The rows that the lines write carry a name in place of an id. The others get their restaurant's
+    name only when the table is read.
+    """
+    named = replace(table, types={**table.types, "restaurant_name": "string"})
+    with Scratch(copy.scratch.spark, "upsert") as scratch, copy.warehouse.change() as change:
+        lines, platform_ids = inputs.loadable_lines(copy.data_dir, target, named, scratch)
+        incoming = lines.withColumn("restaurant_id", F.lit(None).cast("bigint"))
+        write(change, incoming, platform_ids, scratch, named)
+    stored_names = copy.given(RESTAURANTS).selectExpr("restaurant_id", "restaurant_name AS stored")
+    merged = copy.warehouse.read(named).join(stored_names, "restaurant_id", "left")
+    return merged.withColumn("restaurant_name", F.coalesce("restaurant_name", "stored"))
 
 
 def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders after merging in every loadable export line; the last write of an order wins."""
-    merged = _merged_by_name(data_dir, ORDERS, "orders", upserted_orders, Scratch(spark, "upsert"))
-    return inputs.order_listing(merged, read_table(spark, data_dir, ORDERS))
+    copy = WorkingCopy.of(spark, data_dir)
+    merged = _merged_by_name(copy, ORDERS, "orders", write_orders)
+    return inputs.order_listing(merged, copy.given(ORDERS))
 
 
 def rating_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ratings after merging in every loadable export line, which revises score and comment."""
-    scratch = Scratch(spark, "upsert")
-    upserted = partial(upserted_ratings, scratch=scratch)
-    merged = _merged_by_name(data_dir, RATINGS, "ratings", upserted, scratch)
-    return inputs.rating_listing(merged, read_table(spark, data_dir, RATINGS))
+    copy = WorkingCopy.of(spark, data_dir)
+    merged = _merged_by_name(copy, RATINGS, "ratings", write_ratings)
+    return inputs.rating_listing(merged, copy.given(RATINGS))

@@ -113,14 +113,18 @@ def monthly_trend(orders: DataFrame) -> DataFrame:
     )
 
 
+def brand() -> Column:
+    """A restaurant's name without case or repeated spaces."""
+    return F.trim(F.regexp_replace(F.lower("restaurant_name"), " +", " "))
+
+
 def brands_across_platforms(
     restaurants: DataFrame, orders: DataFrame, ratings: DataFrame
 ) -> DataFrame:
     """Per platform, the businesses that are on several, matched by name without case or spacing."""
-    brand = F.trim(F.regexp_replace(F.lower("restaurant_name"), " +", " ")).alias("brand")
     listings = (
         with_activity(restaurants, orders, ratings)
-        .groupBy(brand, "platform_id")
+        .groupBy(brand().alias("brand"), "platform_id")
         .agg(
             F.count("*").alias("restaurant_count"),
             or_zero(money_total("total_value")).alias("total_revenue"),

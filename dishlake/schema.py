@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -32,15 +32,22 @@ MAX_LENGTH = {
     "platform_order_id": 100,
     "currency_code": 3,
     "auto_accept_status": 50,
+    "file_path": 500,
 }
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name and the Spark type of each of its columns, in order."""
+    """A table's name, the Spark type of each of its columns in order, and how it is stored."""
 
     name: str
     types: dict[str, str]
+    sort_by: tuple[str, ...] = ()
+    by_platform: bool = False
+
+    def stored_by(self, *sort_by: str, platform: bool = False) -> Table:
+        """The table with sorted files, and with a folder per ``platform`` if asked."""
+        return replace(self, sort_by=sort_by, by_platform=platform)
 
     @property
     def columns(self) -> list[str]:
@@ -118,7 +125,7 @@ ORDERS = define_table(
     restaurant_id="bigint",
     **ORDER_VALUES,
     created_at="timestamp_ntz",
-)
+).stored_by("order_datetime", platform=True)
 
 RATING_KEY = ["platform_id", "platform_order_id", "rating_type"]
 RATINGS = define_table(
@@ -132,7 +139,7 @@ RATINGS = define_table(
     review_comment="string",
     rating_date="timestamp_ntz",
     created_at="timestamp_ntz",
-)
+).stored_by("rating_date", platform=True)
 
 JOB_COUNTERS = ("total_rows", "processed_rows", "inserted_rows", "error_rows")
 JOBS = define_table(

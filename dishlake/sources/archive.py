@@ -6,16 +6,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.frames import spread, spread_if_few_files
-from dishlake.functions.csv import first_line, lines_after_first, split_blocks, split_headers
+from dishlake.frames import spread_if_tiny
+from dishlake.functions.csv import first_line, lines_after_first, split_headers
 from dishlake.schema import define_table
 from dishlake.sources import file_tasks
 from dishlake.sources.exports import LISTING, lines_of_blocks
 from dishlake.sources.filesystem import Folder
 from dishlake.sources.scratch import Scratch
 
-_BLOCK_LINES = 1_000
-
 EXPORT_ARCHIVE = define_table(
     "export_files",
     file_id="bigint",
@@ -37,7 +35,7 @@ def unpack_archive(archive: DataFrame, folder: str, scratch: Scratch) -> DataFra
         return file_tasks.write_files(locations, contents)
 
     location = F.concat(F.lit(f"{target.path}/"), F.col("file_id").cast("string"), F.lit(".csv"))
-    exports = spread_if_few_files(archive, "file_id")
+    exports = spread_if_tiny(archive, "file_id")
     written = exports.withColumn("location", write.asNondeterministic()(location, "file_text"))
     return scratch.keep(LISTING.conform(written), "listing")
 
@@ -55,8 +53,6 @@ def inspect_archive(archive: DataFrame) -> DataFrame:
 
 
 def read_archived_lines(files: DataFrame, *carried: str) -> DataFrame:
-    """What ``read_lines`` gives, from ``file_text``. A long file is spread over tasks in blocks."""
-    cut = F.posexplode(split_blocks("file_text", _BLOCK_LINES)).alias("block", "text")
-    starts_at = F.col("block").cast("bigint") * _BLOCK_LINES + 1
-    blocks = spread(files.select(*carried, cut), "file_id", "block")
-    return lines_of_blocks(blocks.withColumn("first_line", starts_at), *carried)
+    """What ``read_lines`` gives, from ``file_text``, which is split where it is scanned."""
+    whole = (F.col("file_text").alias("text"), F.lit(1).cast("bigint").alias("first_line"))
+    return lines_of_blocks(files.select(*carried, *whole), *carried)

@@ -11,25 +11,31 @@ known files are not read twice, and no raw line is ever shuffled.
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from dishlake.errors import MissingPathError
-from dishlake.frames import spread
+from dishlake.frames import spread, union_all
 from dishlake.functions.csv import header_positions, pick_cells, split_headers, split_lines
+from dishlake.operators.numbering import keep_with_seq
 from dishlake.schema import define_table
 from dishlake.sources import file_tasks
 from dishlake.sources.filesystem import Folder
+from dishlake.sources.scratch import Scratch
 from dishlake.sources.tables import literal_rows
 
+log = logging.getLogger(__name__)
+
 FIRST_DATA_LINE = 2
 BLOCK_BYTES = 2**20
 _BATCH_BYTES = 8 * 2**20
+# What Hadoop, Spark, desktops and this package leave beside data: markers, checksums and drafts.
+_NOT_AN_EXPORT = r"/(_SUCCESS|_temporary|_spark_metadata|\.DS_Store|\.[^/]*\.crc|\.draft-\w+)$"
 
 LISTING = define_table(
     "listing",
@@ -51,25 +57,45 @@ _INSPECTION = pa.struct(
 )
 
 
-def list_exports(spark: SparkSession, path: str, integration: str | None = None) -> DataFrame:
+def list_exports(path: str, scratch: Scratch, integration: str | None = None) -> DataFrame:
     """The listing of one file, or of all files below a folder in path order.
 
-    Names that start with a dot or an underscore are passed over, as Spark's readers do.
+    Only known markers such as ``_SUCCESS`` are passed over, and their number is logged.
     """
-    if not path or not (folder := Folder(spark, path)).exists():
+    if not path or not (folder := Folder(scratch.spark, path)).exists():
         raise MissingPathError(f"there is no file or folder {path!r}")
     system, root = file_tasks.locate(folder.path)
     if system.get_file_info(root).is_file:
-        names = [""]
-    else:
-        entries = system.get_file_info(fs.FileSelector(root, recursive=True))
-        names = sorted(entry.path.removeprefix(root) for entry in entries if entry.is_file)
-    visible = (name for name in names if "/." not in name and "/_" not in name)
-    rows = [
-        (file_id, str(path).rstrip("/") + name, integration, folder.path + name)
-        for file_id, name in enumerate(visible, start=1)
-    ]
-    return literal_rows(spark, rows, LISTING.ddl)
+        return literal_rows(scratch.spark, [(1, str(path), integration, folder.path)], LISTING.ddl)
+    in_order = _files_below(folder.path, scratch).orderBy("name")
+    placed = in_order.withColumn("place", F.monotonically_increasing_id())
+    numbered, _ = keep_with_seq(placed, "place", scratch)
+    return numbered.select(
+        F.col("seq").alias("file_id"),
+        F.concat(F.lit(str(path).rstrip("/")), "name").alias("file_path"),
+        F.lit(integration).cast("string").alias("requested_integration"),
+        F.concat(F.lit(folder.path), "name").alias("location"),
+    )
+
+
+def _files_below(root: str, scratch: Scratch) -> DataFrame:
+    """Walk the tree a level at a time, with each level's folders spread over tasks."""
+    is_marker = F.col("name").rlike(_NOT_AN_EXPORT)
+    is_wanted_folder = F.col("is_folder") & ~is_marker
+    folders, levels = literal_rows(scratch.spark, [("",)], "name string"), []
+    while True:
+        entries = spread(folders, "name").mapInArrow(
+            partial(file_tasks.list_folders, root=root), "name string, is_folder boolean"
+        )
+        entries, seen = scratch.keep_measured(
+            entries, "entries", folders=F.count_if(is_wanted_folder), markers=F.count_if(is_marker)
+        )
+        if seen["markers"]:
+            log.info("passing over %d marker files below %s", seen["markers"], root)
+        levels.append(entries.where(~F.col("is_folder") & ~is_marker).select("name"))
+        if not seen["folders"]:
+            return union_all(levels)
+        folders = entries.where(is_wanted_folder).select("name")
 
 
 def inspect_exports(listing: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -35,6 +35,17 @@ def locate(location: str) -> tuple[fs.FileSystem, str]:
     return system, prefix.rstrip("/") + path
 
 
+def list_folders(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """The entries directly in each folder. Every ``name`` is a path that continues ``root``."""
+    system, base = locate(root)
+    for batch in batches:
+        for folder in batch["name"].to_pylist():
+            entries = system.get_file_info(fs.FileSelector(base + folder))
+            names = pa.array([entry.path.removeprefix(base) for entry in entries], pa.string())
+            are_folders = pa.array([e.type == fs.FileType.Directory for e in entries], pa.bool_())
+            yield pa.record_batch({"name": names, "is_folder": are_folders})
+
+
 def whole_line_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
     """The stream in pieces of about ``block_bytes`` that each end where a line does."""
     rest = b""

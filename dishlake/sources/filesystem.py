@@ -29,17 +29,18 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._locate(name))
 
-    def is_file(self) -> bool:
-        return self._system.getFileStatus(self._locate("")).isFile()
-
-    def file_sizes(self, name: str = "") -> dict[str, int]:
-        """Bytes by name for the visible files in a subfolder, or for one file."""
-        files = (each for each in self._system.listStatus(self._locate(name)) if each.isFile())
-        sizes = {file.getPath().getName(): file.getLen() for file in files}
-        return {file: sizes[file] for file in sorted(sizes) if not file.startswith((".", "_"))}
-
-    def subfolders(self, name: str) -> list[str]:
-        found = self._system.listStatus(self._locate(name)) if self.exists(name) else ()
+    def is_partitioned(self) -> bool:
+        return len(self._matching("", "*=*")) > 0
+
+    def measure(self, name: str = "") -> tuple[int, int]:
+        """The number of visible files in a subfolder and its bytes, or those of one file."""
+        location = self._locate(name)
+        is_file = self._system.getFileStatus(location).isFile()
+        files = 1 if is_file else len(self._matching(name, "[^._]*"))
+        return files, self._system.getContentSummary(location).getLength()
+
+    def subfolders(self, name: str, pattern: str = "*") -> list[str]:
+        found = self._matching(name, pattern)
         return sorted(status.getPath().getName() for status in found if status.isDirectory())
 
     def read_text(self, name: str) -> str:
@@ -64,6 +65,11 @@ class Folder:
             self._system.delete(draft, False)
         return created
 
+    def _matching(self, name: str, pattern: str):
+        """The entries stay in the JVM, so counting even very many costs one call."""
+        glob = self._new_path(f"{literal_path(self.child(name))}/{pattern}")
+        return self._system.globStatus(glob) or ()
+
     def _locate(self, name: str):
         return self._new_path(self.child(name))
 

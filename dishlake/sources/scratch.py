@@ -3,27 +3,52 @@
 from __future__ import annotations
 
 import itertools
+import re
 import tempfile
+from functools import cache
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dishlake.errors import ConfigurationError
-from dishlake.sources.filesystem import OwnFolder, literal_path
+from dishlake.sources.filesystem import Folder, OwnFolder, literal_path
+
+_MAX_PROBES = 64
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    is_one_process = re.fullmatch(r"local(\[.*\])?", context.master)
     if configured:
+        if not is_one_process:
+            require_shared(spark, configured)
         return configured
-    if not context.master.startswith("local"):
+    if not is_one_process:
         raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="dishlake-"))
     return context.getCheckpointDir()
 
 
+@cache
+def require_shared(spark: SparkSession, path: str) -> None:
+    """Refuse a ``file:`` folder unless tasks can read what is put there, as on a network mount."""
+    if not Folder(spark, path).path.startswith("file:"):
+        return
+    probes = OwnFolder(spark, path, "probes")
+    try:
+        for number in range(min(spark.sparkContext.defaultParallelism, _MAX_PROBES)):
+            probes.create_text(str(number), "seen")
+        spark.read.option("ignoreMissingFiles", False).text(literal_path(probes.path)).collect()
+    except (Py4JJavaError, PySparkException) as error:
+        raise ConfigurationError(f"executors don't share spark.checkpoint.dir {path}") from error
+    finally:
+        probes.remove()
+
+
 class Scratch:
     """One job's own folder inside the shared folder.
 
@@ -51,8 +76,11 @@ class Scratch:
         Unlike an RDD checkpoint, Parquet lets later steps prune columns and tells the planner
         the true size of a join side.
         """
-        path = self.new_path(label)
-        rows.write.parquet(path)
+        return self.append(rows, self.new_path(label))
+
+    def append(self, rows: DataFrame, path: str) -> DataFrame:
+        """Add the rows to the table at a ``new_path``, and read all of it."""
+        rows.write.mode("append").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(literal_path(path))
 
     def keep_measured(

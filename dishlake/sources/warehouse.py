@@ -2,52 +2,64 @@
 
 Plain Parquet has no transactions, and a load that stopped between two overwritten tables could
 not be repeated safely. So nothing is overwritten. Each write goes to a new folder under
-``<root>/<table>/``, and a change ends by publishing one small JSON file in ``<root>/versions/``
-that lists the current files of every table. Readers see only published versions. There is one
-writer at a time.
+``<root>/<table>/``, and a change ends by publishing one small JSON file in ``<root>/versions/``.
+It lists the folders of the tables that changed, and names single files only where they have been
+replaced. Readers see only published versions. There is one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dishlake.concurrency import run_together
 from dishlake.errors import ConcurrentWriteError, MissingPathError
+from dishlake.functions.expressions import is_among
 from dishlake.schema import WAREHOUSE_TABLES, Table
 from dishlake.sources.filesystem import Folder, literal_path
 from dishlake.sources.tables import empty_table, highest_id, read_table, table_path
 
-# A merge rewrites files below this size without searching them, which also compacts them.
+# A merge rewrites parts below this size without searching them, which also compacts them.
 SMALL_FILE_BYTES = 8 * 2**20
 
 _MEGABYTE = 2**20
-_MAX_SMALL_PARTS = 16
+_MAX_SIMILAR_PARTS = 16
 _SPARE_FILES = 8
 _BROADCAST_IDS = 2_000_000
+# Smaller row groups than usual let a filter on the sort order skip most of a file.
+_SORTED_GROUP_BYTES = 16 * 2**20
+# A file is known by its name and its two innermost folders, so the warehouse can be moved.
+_FILE_ID = "substring_index(_metadata.file_path, '/', -3)"
 
 
 class Part(NamedTuple):
-    """Some or all of the files in one folder, with their sizes by name.
+    """The ``files`` of one folder that have not been ``replaced``, and their ``size`` in bytes.
 
-    The folder is relative to the warehouse, unless it is one that the warehouse started from.
+    The path is relative to the warehouse, unless it is one that the warehouse started from.
+    ``platform_id`` is that of all its rows, if the table is split by platform.
     """
 
-    folder: str
-    sizes: dict[str, int]
-    is_whole: bool
+    path: str
+    platform_id: int | None
+    files: int
+    size: int
+    replaced: Sequence[str] = ()
 
-    def only(self, names: Iterable[str]) -> Part:
-        sizes = {name: self.sizes[name] for name in names}
-        return Part(self.folder, sizes, self.is_whole and len(sizes) == len(self.sizes))
+
+class Listing(NamedTuple):
+    """A table's parts and its highest id, if that is known, as of the ``version`` that lists it."""
+
+    version: int = 0
+    parts: Sequence[Part] = ()
+    highest_id: int | None = None
 
 
 class Warehouse:
@@ -58,7 +70,7 @@ class Warehouse:
         self.folder = Folder(spark, root)
         self.small_file_bytes = small_file_bytes
         self.version = 0
-        self._tables: dict[str, list[Part]] = {}
+        self._tables: dict[str, Listing] = {}
         self._batches: dict[str, int] = {}
         self.refresh()
 
@@ -96,77 +108,89 @@ class Warehouse:
             else:
                 stride //= 2
         if self.version > known:
-            listing = json.loads(self.folder.read_text(_version_name(self.version)))
-            tables, self._batches = listing["tables"], listing["batches"]
-            self._tables = {name: [Part(*part) for part in tables[name]] for name in tables}
+            published = cache(lambda n: json.loads(self.folder.read_text(_version_name(n))))
+            self._tables, self._batches = {}, published(self.version)["batches"]
+            for name, version in published(self.version)["listed_in"].items():
+                _, parts, highest = published(version)["tables"][name]
+                self._tables[name] = Listing(version, [Part(*part) for part in parts], highest)
 
     def has(self, table: Table) -> bool:
-        return bool(self._tables.get(table.name))
+        return table.name in self._tables
 
-    def read(self, table: Table) -> DataFrame:
-        return self.read_parts(table, self._tables.get(table.name, ()))
+    def read(self, table: Table, platform_ids: Collection[int] | None = None) -> DataFrame:
+        """The table, or only the rows of some platforms."""
+        return self.read_parts(table, self._tables.get(table.name, Listing()).parts, platform_ids)
 
     def read_all(self) -> dict[str, DataFrame]:
         """Every table by name, with those that jobs have added, such as the quarantine."""
         tables = {table.name: self.read(table) for table in WAREHOUSE_TABLES}
-        for name, parts in self._tables.items():
-            if parts and name not in tables:
-                tables[name] = self.spark.read.parquet(*self._paths(parts))
+        for name, listing in self._tables.items():
+            if listing.parts and name not in tables:
+                tables[name] = self._scan(self.spark.read, listing.parts)
         return tables
 
-    def read_parts(self, table: Table, parts: Iterable[Part]) -> DataFrame:
-        if paths := self._paths(parts):
-            return self.spark.read.schema(table.ddl).parquet(*paths)
-        return empty_table(self.spark, table)
-
-    def highest_id(self, table: Table) -> int:
-        return highest_id(self.read(table), table)
+    def read_parts(
+        self, table: Table, parts: Sequence[Part], platform_ids: Collection[int] | None = None
+    ) -> DataFrame:
+        parts = _of_platforms(parts, platform_ids)
+        if not parts:
+            return empty_table(self.spark, table)
+        rows = self._scan(self.spark.read.schema(table.ddl), parts)
+        return rows if platform_ids is None else rows.where(is_among("platform_id", platform_ids))
 
     def has_batch(self, stream: str, batch_id: int) -> bool:
         """Whether this micro-batch is published already, so that its replay must do nothing."""
         return batch_id <= self._batches.get(stream, -1)
 
     def superseded_files(self) -> Iterator[str]:
-        """Table files that this version no longer uses. They are never removed from here.
+        """Files and whole folders that this version no longer uses. They are never removed here.
 
-        They can go once no reader holds an older version. Files that may belong to a change
-        under way are left out.
+        They can go once no reader holds an older version. Those that may belong to a change under
+        way are left out.
         """
-        for table, parts in self._tables.items():
-            in_use = {part.folder: part.sizes for part in parts}
-            for write in self.folder.subfolders(table):
-                if int(write.split("-")[0]) <= self.version:
-                    folder = f"{table}/{write}"
-                    unused = self.folder.file_sizes(folder).keys() - in_use.get(folder, ())
-                    yield from (self.folder.child(f"{folder}/{name}") for name in sorted(unused))
+        for table, listing in self._tables.items():
+            in_use = {part.path: part for part in listing.parts}
+            writes = self.folder.subfolders(table)
+            for write in (each for each in writes if int(each.split("-")[0]) <= self.version):
+                for path in self.part_paths(f"{table}/{write}"):
+                    if path not in in_use:
+                        yield self.folder.child(path)
+                        continue
+                    for file in in_use[path].replaced:
+                        yield self.folder.child(f"{path}/{file.rpartition('/')[2]}")
+
+    def part_paths(self, write: str) -> list[str]:
+        """The folders that one write has filled: one per platform, or else just its own."""
+        platforms = self.folder.subfolders(write, "platform=*")
+        return [f"{write}/{each}" for each in platforms] or [write]
 
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Gather table writes and publish them at once, unless the block raises."""
         change = Change(self, dict(self._tables), dict(self._batches))
         yield change
-        listing = json.dumps({"tables": change.tables, "batches": change.batches})
-        if not self.folder.create_text(_version_name(self.version + 1), listing):
+        published = {
+            "tables": {n: t for n, t in change.tables.items() if t.version == change.version},
+            "listed_in": {name: each.version for name, each in change.tables.items()},
+            "batches": change.batches,
+        }
+        if not self.folder.create_text(_version_name(change.version), json.dumps(published)):
             raise ConcurrentWriteError(f"another writer changed {self.root}")
-        self.version += 1
-        self._tables, self._batches = change.tables, change.batches
+        self.version, self._tables, self._batches = change.version, change.tables, change.batches
 
-    def _paths(self, parts: Iterable[Part]) -> list[str]:
-        """A whole part is read by its folder, which costs one listing and not one per file."""
-        paths = []
-        for part in parts:
-            folder = part.folder if ":" in part.folder else self.folder.child(part.folder)
-            paths += [folder] if part.is_whole else [f"{folder}/{name}" for name in part.sizes]
-        return [literal_path(path) for path in paths]
+    def _scan(self, reader, parts: Sequence[Part]) -> DataFrame:
+        paths = (p.path if _is_adopted(p) else self.folder.child(p.path) for p in parts)
+        rows = reader.parquet(*map(literal_path, paths))
+        replaced = [file for part in parts for file in part.replaced]
+        return rows.where(~is_among(_FILE_ID, replaced)) if replaced else rows
 
 
 class Change:
     """Writes that are not published yet. Different tables may be written by different threads."""
 
-    def __init__(
-        self, warehouse: Warehouse, tables: dict[str, list[Part]], batches: dict[str, int]
-    ):
+    def __init__(self, warehouse: Warehouse, tables: dict[str, Listing], batches: dict[str, int]):
         self.warehouse = warehouse
+        self.version = warehouse.version + 1
         self.tables = tables
         self.batches = batches
 
@@ -174,26 +198,39 @@ class Change:
         """The table as this change has left it so far."""
         return self.warehouse.read_parts(table, self._parts(table))
 
+    def locate(self, table: Table, platform_ids: Collection[int] | None = None) -> DataFrame:
+        """The rows of some or all platforms, each with the ``file`` that holds it."""
+        return self._located(table, _of_platforms(self._parts(table), platform_ids), platform_ids)
+
+    def highest_id(self, table: Table) -> int:
+        """The id above which all are unused. It is looked up once, and kept current by writes."""
+        if self._listing(table).highest_id is None:
+            self._update(table, highest_id=highest_id(self.read(table), table))
+        return self._listing(table).highest_id
+
     def add(self, table: Table, start_from: str | None = None) -> None:
         spark = self.warehouse.spark
         source = start_from and Folder(spark, table_path(start_from, table))
         if not source or not source.exists():
-            self.replace(table, empty_table(spark, table))
-        elif sizes := source.file_sizes():
-            folder = source.path.rpartition("/")[0] if source.is_file() else source.path
-            self.tables[table.name] = [Part(folder, sizes, is_whole=False)]
-        else:
+            self._update(table, parts=[], highest_id=0)
+        elif source.is_partitioned():
             # Partition folders hold values that the files in them lack, so these are copied.
             self.replace(table, read_table(spark, start_from, table))
+        else:
+            self._update(table, parts=[Part(source.path, None, *source.measure())])
 
-    def clear(self, table: Table) -> None:
-        self.tables[table.name] = []
+    def drop(self, table: Table) -> None:
+        del self.tables[table.name]
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self.tables[table.name] = [self._write(table, rows)]
+        self._update(table, parts=self._write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._add_part(table, self._write(table, rows))
+        self._add_parts(table, self._write(table, rows))
+
+    def compact(self, table: Table) -> None:
+        """Rewrite the table in its sort order, so that each file covers a short range of it."""
+        self.replace(table, _clustered(table, self.read(table)))
 
     def merge(
         self, table: Table, keys: DataFrame, merged: Callable[[DataFrame], DataFrame]
@@ -203,11 +240,14 @@ class Change:
         The other files are scanned for their key columns only, and stay. So a load writes in
         proportion to what it touches, not to the size of the table.
         """
-        small, large = self._small_and_large(table)
-        holding = self._files_holding(table, large, keys) if large else set()
-        touched, untouched = _split(large, lambda name, _: name in holding)
-        rewritten = self._write(table, merged(self._read_for_rewrite(table, small + touched)))
-        self.tables[table.name] = [*untouched, rewritten]
+        parts, least = self._parts(table), self.warehouse.small_file_bytes
+        large = [part for part in parts if part.size >= least]
+        rows = self._read_for_rewrite(table, [part for part in parts if part.size < least])
+        self._update(table, parts=large)
+        if large:
+            holding = self._located(table, large).join(keys, keys.columns, "left_semi")
+            rows = rows.union(self._take_files(table, holding))
+        self.append(table, merged(rows))
 
     def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows that have one of the distinct ``keys``."""
@@ -217,44 +257,83 @@ class Change:
 
         self.merge(table, keys, merged)
 
-    def upsert(self, table: Table, rows: DataFrame, id_base: int) -> None:
-        """Add the rows. Those with an id up to ``id_base`` replace the stored row of that id.
+    def upsert(self, table: Table, rows: DataFrame, outdated: DataFrame, count: int) -> DataFrame:
+        """Put ``rows`` in the place of ``count`` stored ones, and return them as written.
 
-        They get files of their own. Corrections mostly concern recent rows, so keeping those
-        apart from old ones keeps later merges small.
+        ``outdated`` has the columns that identify those, and their located ``file``. The new rows
+        get files of their own. Corrections mostly concern recent rows, so keeping those apart from
+        old ones keeps later rewrites small.
         """
-        written = self._write(table, rows)
-        ids = self.warehouse.read_parts(table, [written]).select(table.id_column)
-        replaced = ids.where(F.col(table.id_column) <= id_base)
-        if count := replaced.count():
-            replaced = F.broadcast(replaced) if count <= _BROADCAST_IDS else replaced
-            self.merge(table, replaced, lambda old: old.join(replaced, ids.columns, "left_anti"))
-        self._add_part(table, written)
+
+        def write_survivors() -> list[Part]:
+            if not count:
+                return []
+            ids = outdated.drop("file")
+            ids = F.broadcast(ids) if count <= _BROADCAST_IDS else ids
+            survivors = taken.join(ids, ids.columns, "left_anti")
+            return self._write(table, survivors, has_new_ids=False)
+
+        taken = self._take_files(table, outdated) if count else None
+        survivors, written = run_together(
+            self.warehouse.spark, write_survivors, partial(self._write, table, rows)
+        )
+        self._add_parts(table, survivors + written)
+        return self.warehouse.read_parts(table, written)
 
     def record_batch(self, stream: str, batch_id: int) -> None:
         self.batches[stream] = batch_id
 
-    def _parts(self, table: Table) -> list[Part]:
-        return self.tables.get(table.name, [])
-
-    def _files_holding(self, table: Table, parts: list[Part], keys: DataFrame) -> set[str]:
-        """The names of the files in which any key occurs; never more than the parts list."""
-        stored = self.warehouse.read_parts(table, parts)
-        located = stored.select(*keys.columns, "_metadata.file_name")
-        found = located.join(keys, keys.columns, "left_semi")
-        return {unquote(row.file_name) for row in found.select("file_name").distinct().collect()}
-
-    def _add_part(self, table: Table, part: Part) -> None:
-        """A table that only grows is never merged, so its small files are combined here."""
-        small, large = self._small_and_large(table)
-        if len(small) >= _MAX_SMALL_PARTS:
-            small = [self._write(table, self._read_for_rewrite(table, small))]
-        self.tables[table.name] = [*large, *small, part]
-
-    def _small_and_large(self, table: Table) -> tuple[list[Part], list[Part]]:
-        return _split(self._parts(table), lambda _, size: size < self.warehouse.small_file_bytes)
-
-    def _read_for_rewrite(self, table: Table, parts: list[Part]) -> DataFrame:
+    def _listing(self, table: Table) -> Listing:
+        return self.tables.get(table.name, Listing())
+
+    def _parts(self, table: Table) -> Sequence[Part]:
+        return self._listing(table).parts
+
+    def _update(self, table: Table, **fields: object) -> None:
+        self.tables[table.name] = self._listing(table)._replace(version=self.version, **fields)
+
+    def _located(
+        self, table: Table, parts: Sequence[Part], platform_ids: Collection[int] | None = None
+    ) -> DataFrame:
+        file_id, size = (_FILE_ID, "_metadata.file_size") if parts else ("''", "0L")
+        file = F.expr(f"named_struct('id', {file_id}, 'size', {size})")
+        return self.warehouse.read_parts(table, parts, platform_ids).withColumn("file", file)
+
+    def _take_files(self, table: Table, located: DataFrame) -> DataFrame:
+        """Drop the files of the located rows from the table, and return all that they hold."""
+        parts = {_folder_id(part): part for part in self._parts(table)}
+        sizes: dict[str | None, dict[str, int]] = defaultdict(dict)
+        for file, size in located.select("file.*").distinct().collect():
+            folder = file.rpartition("/")[0]
+            sizes[folder if folder in parts else None][file] = size
+        taken = []
+        for folder, own in sizes.items():
+            part, size = parts[folder], sum(own.values())
+            taken.append(part._replace(files=len(own), size=size))
+            parts[folder] = part._replace(
+                files=part.files - len(own), size=part.size - size, replaced=[*part.replaced, *own]
+            )
+        self._update(table, parts=[part for part in parts.values() if part.files])
+        files = [file for own in sizes.values() for file in own]
+        return self._read_for_rewrite(table, taken, is_among(_FILE_ID, files))
+
+    def _add_parts(self, table: Table, added: list[Part]) -> None:
+        """Many parts of about one size are combined first, so that a table never has very many."""
+        similar = defaultdict(list)
+        for part in self._parts(table):
+            magnitude = max(part.size, self.warehouse.small_file_bytes).bit_length() // 4
+            similar[part.platform_id, magnitude].append(part)
+        kept = []
+        for parts in similar.values():
+            if len(parts) >= _MAX_SIMILAR_PARTS:
+                rows = self.warehouse.read_parts(table, parts)
+                parts = self._write(table, _clustered(table, rows))
+            kept += parts
+        self._update(table, parts=kept + added)
+
+    def _read_for_rewrite(
+        self, table: Table, parts: list[Part], only: Column | None = None
+    ) -> DataFrame:
         """The rows, dealt to a task per megabyte if the files would make too few or too many.
 
         Spark splits no scan of a few megabytes, yet one task needs seconds to write them; and many
@@ -262,27 +341,59 @@ class Change:
         pushed below it, and then runs in as few tasks however large its other side is.
         """
         rows = self.warehouse.read_parts(table, parts)
-        sizes = [size for part in parts for size in part.sizes.values()]
-        tasks = sum(sizes) // _MEGABYTE + 1
-        are_too_few = tasks > 1 and sum(sizes) < SMALL_FILE_BYTES
-        are_too_many = len(sizes) >= tasks + _SPARE_FILES
+        rows = rows if only is None or not parts else rows.where(only)
+        size = sum(part.size for part in parts)
+        tasks = size // _MEGABYTE + 1
+        are_too_few = tasks > 1 and size < SMALL_FILE_BYTES
+        are_too_many = sum(part.files for part in parts) >= tasks + _SPARE_FILES
         return rows.repartition(tasks) if are_too_few or are_too_many else rows
 
-    def _write(self, table: Table, rows: DataFrame) -> Part:
-        root = self.warehouse.folder
-        folder = f"{table.name}/{self.warehouse.version + 1}-{uuid.uuid4().hex}"
-        table.conform(rows).write.parquet(root.child(folder))
-        return Part(folder, root.file_sizes(folder), is_whole=True)
+    def _write(self, table: Table, rows: DataFrame, has_new_ids: bool = True) -> list[Part]:
+        root, write = self.warehouse.folder, f"{table.name}/{self.version}-{uuid.uuid4().hex}"
+        rows, highest, ids = table.conform(rows), self._listing(table).highest_id, Observation()
+        if tracks_ids := has_new_ids and highest is not None:
+            rows = rows.observe(ids, F.max(table.id_column).alias("highest"))
+        # The folders are named by a copy of the column, so that each file is complete in itself.
+        split = ["platform"] if table.by_platform else []
+        rows = rows.withColumn("platform", F.col("platform_id")) if split else rows
+        writer = rows.write
+        if table.sort_by:
+            writer = rows.sortWithinPartitions(*split, *table.sort_by).write
+            writer = writer.option("parquet.block.size", _SORTED_GROUP_BYTES)
+        writer.parquet(root.child(write), partitionBy=split or None)
+        if tracks_ids:
+            self._update(table, highest_id=max(highest, ids.get["highest"] or 0))
+        paths = self.warehouse.part_paths(write)
+        parts = (Part(path, _platform_of(path), *root.measure(path)) for path in paths)
+        return [part for part in parts if part.files]
+
+
+def _clustered(table: Table, rows: DataFrame) -> DataFrame:
+    """The first column breaks ties, so that rows without a time spread like any others."""
+    if not table.sort_by:
+        return rows.hint("rebalance")
+    platform = ["platform_id"] if table.by_platform else []
+    return rows.repartitionByRange(*platform, *table.sort_by, table.id_column)
+
+
+def _of_platforms(parts: Sequence[Part], platform_ids: Collection[int] | None) -> Sequence[Part]:
+    if platform_ids is None:
+        return parts
+    return [part for part in parts if part.platform_id in (None, *platform_ids)]
+
+
+def _platform_of(path: str) -> int | None:
+    value = path.partition("/platform=")[2]
+    return int(value) if value.lstrip("-").isdigit() else None
 
 
-def _split(parts: list[Part], chosen: Callable[[str, int], bool]) -> tuple[list[Part], list[Part]]:
-    """The files that ``chosen(name, size)`` picks, and the others."""
+def _is_adopted(part: Part) -> bool:
+    return ":" in part.path
 
-    def side(wanted: bool) -> list[Part]:
-        cut = (p.only(n for n, size in p.sizes.items() if chosen(n, size) == wanted) for p in parts)
-        return [part for part in cut if part.sizes]
 
-    return side(True), side(False)
+def _folder_id(part: Part) -> str | None:
+    """What the ids of the part's files begin with; None for the one that a table started from."""
+    return None if _is_adopted(part) else "/".join(part.path.split("/")[-2:])
 
 
 def _version_name(version: int) -> str:

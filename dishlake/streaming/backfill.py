@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dishlake.frames import task_count
+from dishlake.plans.ingest import LoadOptions
 from dishlake.session import configured
 from dishlake.sources.archive import unpack_archive
 from dishlake.sources.feeds import Feed
@@ -32,30 +33,35 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 def backfill_feeds(
     tables: Mapping[Feed, DataFrame],
     start: Callable[..., StreamingQuery],
-    scratch: Scratch,
     instalments: int = INSTALMENTS,
 ) -> None:
     """Deliver every row of the tables, in no particular order, to the job ``start(*streams)``."""
-    folders = {feed: scratch.new_path(feed.name) for feed in tables}
+    spark = next(iter(tables.values())).sparkSession
     instalment = F.pmod(F.xxhash64("row_seq"), F.lit(instalments))
-    for due in range(instalments):
-        for feed, rows in tables.items():
-            rows.where(instalment == due).write.mode("append").parquet(folders[feed])
-        streams = (feed_stream(scratch.spark, feed, folder) for feed, folder in folders.items())
-        start(*streams).awaitTermination()
+    with Scratch(spark, "backfill") as scratch:
+        folders = {feed: scratch.new_path(feed.name) for feed in tables}
+        for due in range(instalments):
+            for feed, rows in tables.items():
+                rows.where(instalment == due).write.mode("append").parquet(folders[feed])
+            streams = (feed_stream(spark, feed, folder) for feed, folder in folders.items())
+            start(*streams).awaitTermination()
 
 
 def backfill_exports(
-    archive: DataFrame, warehouse: Warehouse, scratch: Scratch, instalments: int = INSTALMENTS
+    archive: DataFrame, warehouse: Warehouse, instalments: int = INSTALMENTS
 ) -> None:
     """Deliver every archived export, in ``file_id`` order, to the folder watcher."""
-    spark, folder = scratch.spark, scratch.new_path("arrivals")
+    spark, any_path = warehouse.spark, LoadOptions(max_path_length=None)
     # The file source would otherwise look up each file of a batch in a task of its own.
-    with configured(spark, {_LISTING_TASKS: str(task_count(spark))}):
+    settings = {_LISTING_TASKS: str(task_count(spark))}
+    with configured(spark, settings), Scratch(spark, "backfill") as scratch:
+        folder = scratch.new_path("arrivals")
         for due in _in_order(archive, instalments):
             listing = unpack_archive(due, folder, scratch)
             to_listing = partial(listing.join, on="location", how="left_semi")
-            watch_exports(warehouse, folder, to_listing, files_per_batch=None).awaitTermination()
+            watch_exports(
+                warehouse, folder, to_listing, any_path, files_per_batch=None
+            ).awaitTermination()
 
 
 def _in_order(archive: DataFrame, instalments: int) -> Iterator[DataFrame]:

@@ -1,21 +1,25 @@
 """Live reports over streams whose rows are repeated, corrected and out of order.
 
 A streaming aggregate cannot take back what an order once added to another day, so each report
-keeps three tables: one row per order or review, totals per group, and the report itself. A
-micro-batch moves the totals by the difference between the old and new versions of the rows that
+keeps three tables: the versions of each order or review, totals per group, and the report itself.
+A micro-batch moves the totals by the difference between the old and new versions of the rows that
 it touches. The state is Parquet, so it may outgrow the executors' memory and disks.
+
+Versions are only ever appended, and are sorted by a hash bucket of their key. A batch looks up its
+keys once, and the scan skips the files and row groups that have none of its buckets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dishlake.concurrency import run_together
-from dishlake.functions.expressions import present
+from dishlake.functions.expressions import is_among
 from dishlake.operators.summaries import Summary
 from dishlake.schema import Table
 from dishlake.sources.feeds import Feed
@@ -23,6 +27,8 @@ from dishlake.sources.scratch import Scratch
 from dishlake.sources.warehouse import Change, Warehouse
 from dishlake.streaming.batches import start_batches
 
+_BUCKETS = 4096
+
 
 @dataclass(frozen=True)
 class LiveReport:
@@ -51,22 +57,27 @@ class LiveReport:
         """Bring the three tables up to date with one micro-batch."""
         spark = change.warehouse.spark
         with Scratch(spark, self.report.name) as scratch:
-            incoming = scratch.keep(self._reconciled(self.observe(rows)), "incoming")
-            before = change.read(self.details).join(incoming, self.key, "left_semi")
+            incoming, seen = scratch.keep_measured(
+                self._reconciled(self.observe(rows)), "incoming", buckets=F.collect_set("bucket")
+            )
+            before = scratch.keep(self.stored_versions(change, incoming, seen["buckets"]), "before")
             net = self.summary.difference(before, self._reconciled(before.unionByName(incoming)))
             run_together(
                 spark,
-                lambda: self._update_details(change, incoming),
+                lambda: change.append(self.versions, incoming),
                 lambda: self._update_groups(change, scratch.keep(net, "net")),
             )
 
-    def _update_details(self, change: Change, incoming: DataFrame) -> None:
-        def merged(stored: DataFrame) -> DataFrame:
-            restated = stored.join(incoming, self.key, "left_semi")
-            renewed = self._reconciled(restated.unionByName(incoming))
-            return stored.join(incoming, self.key, "left_anti").unionByName(renewed)
+    @property
+    def versions(self) -> Table:
+        """The details as they are stored, with a row for each batch in which a key came."""
+        bucketed = replace(self.details, types={**self.details.types, "bucket": "bigint"})
+        return bucketed.stored_by("bucket")
 
-        change.merge(self.details, incoming.select(*self.key), merged)
+    def stored_versions(self, change: Change, keys: DataFrame, buckets: list[int]) -> DataFrame:
+        """The current detail row of each of the keys, which all lie in ``buckets``."""
+        stored = change.read(self.versions).where(is_among("bucket", buckets))
+        return self._reconciled(stored.join(keys, self.key, "left_semi"))
 
     def _update_groups(self, change: Change, net: DataFrame) -> None:
         groups = net.select(*self.summary.group)
@@ -80,4 +91,5 @@ class LiveReport:
 
     def _reconciled(self, versions: DataFrame) -> DataFrame:
         aggregates = (each.alias(name) for name, each in self.reconcile().items())
-        return self.details.conform(versions.groupBy(*self.key).agg(*aggregates))
+        details = self.details.conform(versions.groupBy(*self.key).agg(*aggregates))
+        return details.withColumn("bucket", F.pmod(F.xxhash64(*self.key), F.lit(_BUCKETS)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from dishlake.cli import BAD_DATA, BAD_REQUEST, SUCCESS, main
@@ -39,12 +40,14 @@ def test_from_setup_to_report(run, tmp_path):
 
     (tmp_path / "day.csv").write_text("Shop,No.,Sum\nMiller's,1,12.50\nMiller's,2,-1\nLate,3,1\n")
     printed = run("process", tmp_path / "day.csv", expect=BAD_DATA)
-    assert "line 3: constraint_error: order_value" in printed
+    assert "line 3: constraint_error: order_value ('Sum' is '-1')" in printed
     assert "failed" in run("jobs")
-    assert run("check") == ""
+    assert run("merge-restaurants") == run("compact") == run("check") == ""
 
     statement = "SELECT count(*) + 40 AS n FROM restaurants WHERE restaurant_name = :name"
     assert "41" in run("sql", statement, "--set", "name", "Miller's")
+    run("sql", "SELECT * FROM range(500)", "--output", tmp_path / "answer")
+    assert pq.read_table(tmp_path / "answer").num_rows == 500
     assert "40" in run("sql", statement, "--set", "name", "x' OR '1' = '1")
 
     report = run("analyse", "--output", tmp_path / "reports")

@@ -8,8 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dishlake.frames import join_per_key
-from dishlake.queries import cleaning, exports, reports
+from dishlake.plans.feeds import load_feed
+from dishlake.queries import cleaning, exports, reports, upserts
+from dishlake.queries.inputs import WorkingCopy
+from dishlake.schema import ORDER_KEY
 from dishlake.session import configured
+from dishlake.sources.feeds import PLATFORM3_ORDERS
 
 
 @pytest.fixture
@@ -21,6 +25,21 @@ def explained(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """Gathers the plan of every table that is written."""
+    plans, writer = [], type(spark.range(0).write)
+    write = writer.parquet
+
+    def recording(self, *arguments, **options):
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        plans.append(self._df._jdf.queryExecution().explainString(mode))
+        write(self, *arguments, **options)
+
+    monkeypatch.setattr(writer, "parquet", recording)
+    return plans
+
+
 @pytest.mark.parametrize(
     ("report", "columns"),
     [
@@ -48,6 +67,39 @@ def test_mapping_needs_no_python_and_no_cross_join(spark, data_dir, explained, j
     assert not re.search("Python|InArrow|NestedLoop|Cartesian", explained(job(spark, data_dir)))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        exports.field_mapping,
+        exports.required_filter,
+        exports.order_projection,
+        exports.rating_projection,
+        exports.constraint_check,
+        exports.route_targets,
+    ],
+)
+def test_judging_lines_needs_no_shuffle(spark, data_dir, explained, job):
+    assert "Exchange" not in explained(job(spark, data_dir))
+
+
+@pytest.mark.parametrize("job", [upserts.order_upsert, upserts.rating_upsert])
+def test_an_upsert_shuffles_no_export_text(spark, odd_dir, written_plans, job):
+    job(spark, odd_dir)
+    (plan,) = (each for each in written_plans if "file_text" in each)
+    assert "Exchange" not in plan
+
+
+def test_a_load_looks_up_keys_once_and_only_on_its_platform(spark, odd_dir, written_plans):
+    copy = WorkingCopy.of(spark, odd_dir)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        load_feed(copy.warehouse, PLATFORM3_ORDERS, copy.given(PLATFORM3_ORDERS.table))
+    scan = r"(?s)delivery_orders\.parquet\](.*?)ReadSchema: ([^\n]*)"
+    scans = re.findall(scan, "".join(written_plans))
+    (filters, lookup), (_, rewrite) = scans
+    assert "EqualTo(platform_id,7)" in filters and "order_status" in rewrite
+    assert re.findall(r"(\w+):", lookup) == ["order_id", *ORDER_KEY, "created_at"]
+
+
 def test_filtering_on_the_verdict_does_not_repeat_the_conversions(spark, data_dir, explained):
     unfiltered = explained(exports.route_targets(spark, data_dir))
     filtered = explained(exports.constraint_check(spark, data_dir))

@@ -9,7 +9,7 @@ from itertools import product
 import pytest
 
 from dishlake.operators.components import connected_components
-from dishlake.operators.identity.replay import SLICE_ROWS
+from dishlake.operators.identity.replay import SLICE_ROWS, Replay
 from dishlake.operators.identity.resolver import RestaurantResolver
 from dishlake.schema import RESTAURANTS
 from dishlake.sources.tables import literal_rows
@@ -100,6 +100,29 @@ def test_a_busy_restaurant_with_two_spellings_settles_in_a_few_passes(spark, scr
     assert 1 <= len(caplog.records) <= 3
 
 
+@pytest.mark.parametrize("slices", [12, 24])
+def test_a_placeholder_id_costs_a_few_runs_per_slice(spark, scratch, caplog, slices):
+    rng = random.Random(slices)
+    numbers = [rng.randrange(60) for _ in range(50 * slices - 1)]
+    mentions = [(1, f"Stall {n}", rng.choice(["n/a", str(n), str(n)])) for n in numbers]
+    with caplog.at_level(logging.INFO, "dishlake.operators.identity.replay"):
+        assert_sequential(spark, scratch, mentions, slice_rows=50)
+    assert slices < slices + sum(record.args[0] for record in caplog.records) <= 3 * slices
+
+
+def test_only_the_heads_of_runs_are_replayed(spark, scratch, monkeypatch):
+    replayed, run_slices = [], Replay._replayed
+
+    def counting(replay, heads, *rest):
+        replayed.append(heads.count())
+        return run_slices(replay, heads, *rest)
+
+    monkeypatch.setattr(Replay, "_replayed", counting)
+    before, after = [(1, "Old", "x"), (1, "A", "y")], [(1, "New", "x"), (1, "A", "z")]
+    assert_sequential(spark, scratch, before * 500 + after * 500)
+    assert replayed == [4]
+
+
 def test_no_mentions(spark, scratch):
     assert_sequential(spark, scratch, [])
 

@@ -18,7 +18,7 @@ from dishlake.sources.archive import (
     unpack_archive,
 )
 from dishlake.sources.exports import inspect_exports, list_exports, read_lines
-from dishlake.sources.scratch import Scratch, shared_folder
+from dishlake.sources.scratch import Scratch, require_shared, shared_folder
 from dishlake.sources.tables import literal_rows
 from tests.sequential.lines import Export
 from tests.support import assert_same_rows, frame
@@ -61,17 +61,26 @@ def test_the_archive_gives_the_same_lines_as_its_files(spark):
     assert_files_and_lines(files, read_archived_lines(files, "file_id"))
 
 
-def test_one_large_file_is_parsed_by_every_core(spark, tmp_path):
+def test_one_large_file_is_parsed_by_every_core(scratch, tmp_path):
     (tmp_path / "large.csv").write_text("header\n" + "line\n" * 20_000)
-    files = inspect_exports(list_exports(spark, str(tmp_path)), block_bytes=1_000)
+    files = inspect_exports(list_exports(str(tmp_path), scratch), block_bytes=1_000)
     shares = read_lines(files, "file_id").groupBy(F.spark_partition_id()).count().collect()
     assert len(shares) == 4 and max(row["count"] for row in shares) < 8_000
 
 
-def test_bytes_that_are_not_utf8_are_replaced(spark, tmp_path):
+def test_a_listing_has_every_file_but_known_markers_in_path_order(scratch, tmp_path):
+    exports = [".hidden.csv", "_acme/b.csv", "_may.csv", "a.csv", "a/b/c d.csv", "é.csv"]
+    for name in [*exports, "_SUCCESS", "a/.c.csv.crc", "_temporary/0/part.csv"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+    listing = list_exports(str(tmp_path), scratch).orderBy("file_id").collect()
+    assert [row.file_path for row in listing] == [f"{tmp_path}/{name}" for name in exports]
+
+
+def test_bytes_that_are_not_utf8_are_replaced(scratch, tmp_path):
     # Deliberately broken text, made up for the test.
     (tmp_path / "latin.csv").write_bytes(b"Caf\xe9\ncr\xeape\n")
-    files = inspect_exports(list_exports(spark, str(tmp_path)))
+    files = inspect_exports(list_exports(str(tmp_path), scratch))
     assert read_lines(files, "header_line").collect() == [("Caf\ufffd", 2, "cr\ufffdpe")]
 
 
@@ -90,6 +99,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_folder_counts_as_shared_only_if_tasks_can_read_it(spark, tmp_path, monkeypatch):
+    require_shared(spark, str(tmp_path / "mounted"))
+    assert not list((tmp_path / "mounted").iterdir())
+    unreadable = spark.range(1).select(F.raise_error("no such file"))
+    monkeypatch.setattr(type(spark.read), "text", lambda *_: unreadable)
+    with pytest.raises(ConfigurationError, match="don't share"):
+        require_shared(spark, str(tmp_path / "private"))
+
+
 @pytest.mark.parametrize(
     ("keys", "numbers"),
     [([7, 8, 10], [1, 2, 4]), ([-(2**63), 0, 2**63 - 2, 2**63 - 1], [1, 2, 3, 4]), ([], [])],

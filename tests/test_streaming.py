@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
+from datetime import date, timedelta
 from statistics import fmean
 
 import pytest
@@ -10,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from dishlake.queries import streams
 from dishlake.schema import FILE_LEDGER, JOBS, RATINGS
+from dishlake.session import configured
 from dishlake.sources.feeds import (
     PLATFORM1_ORDERS,
     PLATFORM1_RATINGS,
@@ -18,10 +21,12 @@ from dishlake.sources.feeds import (
 )
 from dishlake.sources.warehouse import Warehouse
 from dishlake.streaming import exports
+from dishlake.streaming.reports import DAILY_ORDERS
+from dishlake.streaming.reviews import pair_reviews
 from tests.sequential.cells import amount, timestamp, trim
 from tests.sequential.lines import cents
 from tests.sequential.warehouse import SequentialWarehouse, feed_lines_in
-from tests.support import assert_same_rows, platform_id_of, records, stored_records
+from tests.support import assert_same_rows, frame, platform_id_of, records, stored_records
 
 
 def loadable(folder: str, feed) -> list:
@@ -84,6 +89,34 @@ def test_daily_orders(spark, tables_dir):
     assert_same_rows(streams.stream_daily_orders(spark, tables_dir), expected)
 
 
+def test_a_small_batch_reads_little_of_a_large_state_and_rewrites_none(spark, tmp_path):
+    report, warehouse = DAILY_ORDERS, Warehouse(spark, str(tmp_path))
+
+    def apply(*orders: tuple[int, str, str]) -> None:
+        same = {"restaurant": "Wok", "order_date": "2025-04-01"}
+        rows = [dict(same, row_seq=n, order_ref=ref, order_value=value) for n, ref, value in orders]
+        with warehouse.change() as change:
+            report.apply(change, frame(spark, report.feed.table, rows))
+
+    # A third of the rows share a placeholder id.
+    apply(*((n, str(n) if n % 3 else "n/a", "1") for n in range(9_000)))
+    in_many_files = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with configured(spark, in_many_files), warehouse.change() as change:
+        change.compact(report.versions)
+        (stored,) = records(change.read(report.versions).where("platform_order_id = 'n/a'"))
+        keys = frame(spark, report.versions, [stored])
+        lookup = report.stored_versions(change, keys, [stored["bucket"]])
+        assert [row.row_seq for row in lookup.collect()] == [8_997]
+        scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert 0 < scan.metrics().apply("numOutputRows").value() < 1_000
+
+    files = set(warehouse.read(report.versions).inputFiles())
+    apply((9_000, "n/a", "101"), (0, "1", "500"))
+    assert files < set(warehouse.read(report.versions).inputFiles())
+    totals = warehouse.read(report.report).select("order_count", "total_value")
+    assert totals.collect() == [(6_001, 6_101)]
+
+
 def test_restaurant_ratings(spark, tables_dir):
     versions, scores = defaultdict(list), defaultdict(list)
     for line in loadable(tables_dir, PLATFORM1_RATINGS):
@@ -142,3 +175,17 @@ def test_review_order_join(spark, tables_dir):
         if rating_value is not None and 0 <= (rated - placed).days <= 7
     ]
     assert_same_rows(streams.stream_review_order_join(spark, tables_dir), expected)
+
+
+def test_a_placeholder_order_id_is_compared_only_within_a_few_days(spark):
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(400)]
+    cells = {"order_ref": "n/a", "rating_value": "4"}
+    rows = [
+        {**cells, "row_seq": n, "time_ordered": str(day), "rating_date": str(day)}
+        for n, day in enumerate(days)
+    ]
+    sides = (frame(spark, feed.table, rows) for feed in (PLATFORM1_ORDERS, PLATFORM1_RATINGS))
+    pairs = pair_reviews(*sides).select("order_row", "rating_row")
+    expected = [(n, m) for n in range(400) for m in range(n, min(n + 8, 400))]
+    assert sorted(pairs.collect()) == expected
+    assert re.search(r"Join \[[^]]*period", pairs._jdf.queryExecution().executedPlan().toString())

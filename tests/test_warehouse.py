@@ -15,10 +15,10 @@ from dishlake.integrations.builtin import DEFINITIONS, Definition
 from dishlake.operators.audit import update_jobs
 from dishlake.operators.integrity import find_violations
 from dishlake.plans.feeds import QUARANTINED_ROWS, FeedCounts, load_feed
-from dishlake.plans.setup import register_definitions, set_up
+from dishlake.plans.setup import register_definitions, register_integrations, set_up
 from dishlake.queries.inputs import WorkingCopy
 from dishlake.schema import INTEGRATIONS, JOBS, ORDERS, PLATFORMS, RESTAURANTS, WAREHOUSE_TABLES
-from dishlake.sources.feeds import PLATFORM1_ORDERS, PLATFORM2_ORDERS
+from dishlake.sources.feeds import PLATFORM1_ORDERS, PLATFORM2_ORDERS, PLATFORM3_ORDERS
 from dishlake.sources.tables import literal_rows, read_table, table_path
 from dishlake.sources.warehouse import Warehouse
 from tests.sequential.warehouse import SequentialWarehouse, feed_lines_in
@@ -44,11 +44,41 @@ def test_built_in_mappings_are_those_of_the_sample_warehouse(data_dir):
         assert (definition.name, definition.target_tables, definition.field_mapping) == stored
 
 
-def test_a_malformed_mapping_is_not_registered(warehouse):
-    broken = Definition("broken", "DeliveryPlatform1", [], {"Header": {"type": "number"}})
+@pytest.mark.parametrize(
+    "mapping", [{"Header": {"type": "number"}}, dict.fromkeys("AB", {"target": "comment"})]
+)
+def test_a_refused_mapping_adds_neither_integration_nor_platform(spark, warehouse, mapping):
+    version = warehouse.version
     with pytest.raises(ConfigurationError, match="broken"):
-        register_definitions(warehouse, [broken])
-    assert warehouse.read(INTEGRATIONS).count() == len(DEFINITIONS)
+        register_definitions(warehouse, [Definition("broken", "New platform", [], mapping)])
+    assert Warehouse.open(spark, warehouse.root).version == version
+    assert warehouse.read(PLATFORMS).count() == 3
+
+
+def test_registration_replaces_by_name_and_reports_what_it_finds(spark, warehouse):
+    replaced = DEFINITIONS[0].name
+    suspect = {
+        "A": {"target": "order_value", "type": "number", "default": "0"},
+        "B": {"target": "restaurant_name", "transform": "noSuch"},
+    }
+    sound = {"A": {"target": "order_value", "type": "number", "default": 0, "transform": ""}}
+    offered = [
+        (replaced, 1, {}, [], False, "empty_mapping"),
+        (replaced, 3, sound, ["restaurants"], None, ""),
+        ("warned", 1, suspect, ["orders"], False, "text_default,unknown_transform,unmapped_target"),
+        ("homeless", 99, sound, [], True, "missing_platform"),
+        ("é" * 101, 1, dict.fromkeys("AB", sound["A"]), [], True, "long_name,repeated_target"),
+    ]
+    rows = [(seq, n, p, json.dumps(m), t, a) for seq, (n, p, m, t, a, _) in enumerate(offered, 1)]
+    ddl = INTEGRATIONS.ddl.replace("integration_id", "seq").rpartition(",")[0]
+    before = {row["integration_name"]: row for row in records(warehouse.read(INTEGRATIONS))}
+    found = register_integrations(warehouse, literal_rows(spark, rows, ddl)).collect()
+    assert sorted(found) == sorted((each[0], n < 3, each[-1]) for n, each in enumerate(offered))
+
+    after = {row["integration_name"]: row for row in records(warehouse.read(INTEGRATIONS))}
+    assert after.keys() == {*before, "warned"} and after["warned"]["is_active"] is False
+    changes = {"platform_id": 3, "field_mapping": json.dumps(sound), "is_active": True}
+    assert after[replaced] == before[replaced] | changes | {"target_tables": ["restaurants"]}
 
 
 def test_the_second_of_two_writers_publishes_nothing(spark, warehouse):
@@ -98,12 +128,51 @@ def test_a_load_rewrites_only_the_files_that_it_touches(spark, warehouse):
     second = load(("corrected", "2")) - first
     files = load(("corrected", "3"), ("new", "4"))
     assert first <= files and not second & files
-    superseded = {Path(path).name for path in warehouse.superseded_files()}
+    unused = [Path(path.removeprefix("file:")) for path in warehouse.superseded_files()]
+    superseded = {file.name for path in unused for file in (path, *path.glob("*"))}
     assert second <= superseded and not files & superseded
     values = warehouse.read(ORDERS).select("platform_order_id", "order_value").collect()
     assert sorted(values) == [("corrected", 3), ("new", 4), ("old", 1)]
 
 
+def test_a_load_leaves_other_platforms_files_alone_and_lists_only_its_changes(spark, odd_dir):
+    copy, feed = WorkingCopy.of(spark, odd_dir), PLATFORM3_ORDERS
+    with copy.warehouse.change() as change:
+        change.compact(ORDERS)
+
+    def files(warehouse: Warehouse) -> set[tuple]:
+        return set(warehouse.read(ORDERS).select("platform_id", "_metadata.file_path").collect())
+
+    before = files(copy.warehouse)
+    load_feed(copy.warehouse, feed, copy.given(feed.table))
+    after = files(Warehouse.open(spark, copy.warehouse.root))
+    assert {platform_id for platform_id, _ in before ^ after} == {7} and before & after
+    newest = max(Path(copy.warehouse.root.removeprefix("file:")).glob("versions/*.json"))
+    listed = json.loads(newest.read_text())["tables"]
+    assert listed.keys() == {ORDERS.name, RESTAURANTS.name, QUARANTINED_ROWS.name}
+    ids = [row["order_id"] for row in records(copy.warehouse.read(ORDERS))]
+    assert listed[ORDERS.name][-1] == max(ids)
+
+
+@pytest.mark.parametrize("is_adopted", [True, False])
+def test_a_merge_replaces_single_files_of_a_large_folder(spark, tmp_path, is_adopted):
+    jobs = frame(spark, JOBS, [{"job_id": n} for n in range(40)]).repartition(4)
+    jobs.write.parquet(table_path(tmp_path / "given 100%", JOBS))
+    root = Warehouse.create(spark, str(tmp_path / "a b"), str(tmp_path / "given 100%")).root
+    warehouse = Warehouse(spark, root, small_file_bytes=0)
+    if not is_adopted:
+        with warehouse.change() as change:
+            change.replace(JOBS, jobs)
+    before = dict(warehouse.read(JOBS).select("job_id", "_metadata.file_path").collect())
+    done = frame(spark, JOBS, [{"job_id": 5, "job_status": "completed"}])
+    with warehouse.change() as change:
+        change.replace_keys(JOBS, done.select("job_id"), done)
+    stored = Warehouse.open(spark, root).read(JOBS)
+    after = stored.select("job_id", "_metadata.file_path").collect()
+    assert len(after) == 40 and stored.where("job_status = 'completed'").count() == 1
+    assert all((file == before[job_id]) == (before[job_id] != before[5]) for job_id, file in after)
+
+
 def test_a_feed_load_accounts_for_every_row(spark, odd_dir):
     copy, feed = WorkingCopy.of(spark, odd_dir), PLATFORM1_ORDERS
     before = {path: path.read_bytes() for path in Path(odd_dir).iterdir()}
