@@ -29,7 +29,8 @@ class Resolution:
     """The restaurants of a batch.
 
     ``names`` has a row for each name among the ``mentions`` that is not ``contested``; ``replayed``
-    tells what became of the others. Restaurant ids above ``id_base`` are new.
+    tells what became of the others. Restaurant ids above ``id_base`` are new. Lines of files take
+    effect only up to the stops in ``decided``.
     """
 
     mentions: DataFrame
@@ -37,6 +38,7 @@ class Resolution:
     id_base: int
     contested: DataFrame | None = None
     replayed: Replayed | None = None
+    decided: DataFrame | None = None
 
     @property
     def assignments(self) -> DataFrame:
@@ -93,8 +95,7 @@ class Resolution:
         return F.col("restaurant_id") > self.id_base
 
     def _in_effect(self, rows: DataFrame) -> DataFrame:
-        decided = self.replayed and self.replayed.decided
-        return effective_lines(rows, decided) if decided else rows
+        return effective_lines(rows, self.decided) if self.decided else rows
 
 
 def mentions_of(staged: DataFrame, *carried: str) -> DataFrame:
@@ -122,16 +123,14 @@ class RestaurantResolver:
         )
         return Resolution(mentions, names, self._id_base, contested, replayed)
 
-    def resolve_files(
-        self, mentions: DataFrame, attempts: Attempts
-    ) -> tuple[Resolution, DataFrame]:
-        """Resolve the lines of files, each with its ``file_id``; also return the decided files.
+    def resolve_files(self, mentions: DataFrame, attempts: Attempts) -> Resolution:
+        """Resolve the lines of files, each with its ``file_id``, and decide the files.
 
         The two belong together: a conflict can fail a file, whose later lines then rename nobody.
         """
         if attempts.on_error is OnError.QUARANTINE:
             decided = self._scratch.keep(attempts.decide(), "decided-files")
-            return self.resolve(effective_lines(mentions, decided)), decided
+            return replace(self.resolve(effective_lines(mentions, decided)), decided=decided)
         contested, files = run_together(
             self._scratch.spark,
             lambda: self._contested_names(mentions),
@@ -139,7 +138,7 @@ class RestaurantResolver:
         )
         replayed = self._replay(mentions, contested, replace(attempts, files=files))
         names = self._uncontested_names(effective_lines(mentions, replayed.decided), contested)
-        return Resolution(mentions, names, self._id_base, contested, replayed), replayed.decided
+        return Resolution(mentions, names, self._id_base, contested, replayed, replayed.decided)
 
     def resolve_uncontested(self, mentions: DataFrame) -> Resolution:
         """Resolve rows that have no external ids, whose order therefore never matters."""

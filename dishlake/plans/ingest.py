@@ -139,11 +139,11 @@ def apply_exports(change: Change, listing: DataFrame, options: LoadOptions = Loa
         attempted = scratch.keep(_number(files, seen["count"], job_base, ledger_base), "attempted")
         lines = scratch.keep(_stage(attempted, integrations, options), "lines")
         attempts = Attempts.of(attempted, lines, options.on_error)
-        resolution, decided = resolver.resolve_files(mentions_of(lines, "file_id"), attempts)
-        tried = attempted.join(decided, "file_id")
+        resolution = resolver.resolve_files(mentions_of(lines, "file_id"), attempts)
+        tried = attempted.join(resolution.decided, "file_id")
 
         def note_outcomes() -> None:
-            counts = outcomes.count_lines(lines, decided, resolution.conflicts)
+            counts = outcomes.count_lines(lines, resolution.decided, resolution.conflicts)
             failed = tried.where(F.col("outcome") == outcomes.FAILED)
             cells = refusals.offending_cells(failed, integrations)
             described = tried.join(counts, "file_id", "left").join(cells, "file_id", "left")
