@@ -124,6 +124,8 @@ class Replay:
             start = self.scratch.keep(handover.unchanged(), "start")
         history, decided = self._settle(heads, start, handover)
         outcomes = runs.outcomes_of_runs(mentions, history.outcomes)
+        told = (n for n in ("file_id", "seq", "action", "restaurant_id") if n in outcomes.columns)
+        outcomes = self.scratch.keep(outcomes.select(*told), "outcomes")
         return Replayed(outcomes, history.restaurants, decided)
 
     @property

@@ -39,17 +39,18 @@ def is_head() -> Column:
 def with_runs(rows: DataFrame, by_file: bool, slice_rows: int, scratch: Scratch) -> DataFrame:
     """Add ``name_group``, ``stretch`` and ``head_seq`` to mentions and stored restaurants.
 
-    The stored ones have no ``seq``. With ``by_file``, a run ends with its file, which may be
-    undone. It also ends with its stretch of ``slice_rows`` numbers, so that no window holds more
-    mentions than that however busy a restaurant is.
+    The stored ones have no ``seq``, and lie in stretches before all others. With ``by_file``, a run
+    ends with its file, which may be undone. It also ends with its stretch of ``slice_rows``
+    numbers, so that no window holds more mentions than that however busy a restaurant is.
     """
     node = F.concat_ws(":", *NAME_KEY).alias("node")
     link = F.concat_ws(":", *EXTERNAL_KEY).alias("link")
     labels = alias_labels(rows.where(present(*PAIR)).select(node, link).distinct(), scratch)
+    stretch = F.expr(f"coalesce(seq DIV {slice_rows}, -1 - abs(restaurant_id DIV {slice_rows}))")
     grouped = join_per_key(rows.select("*", node), labels, "node", "left").select(
         *rows.columns,
         F.coalesce("label", "node").alias("name_group"),
-        F.expr(f"coalesce(seq DIV {slice_rows}, -1)").alias("stretch"),
+        stretch.alias("stretch"),
     )
 
     in_order = Window.partitionBy(*_STRETCH).orderBy("seq")
