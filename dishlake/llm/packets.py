@@ -2,7 +2,7 @@
 
 A Spark row for every word of a corpus would be several times the corpus. So a group of rows, a
 *node*, packs all its records for another node into one value, stored as differences and byte by
-byte, which shuffle compression shrinks to almost their information content.
+byte, which compresses to almost their information content.
 
 With very many nodes, a packet for each would hold next to nothing. Records then travel in several
 hops, and each hop corrects one digit of their address.
@@ -65,12 +65,15 @@ def unpack(packets: pa.Table, field_count: int) -> np.ndarray:
 
 
 def _encode(records: np.ndarray) -> bytes:
-    return np.diff(records, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
+    planes = np.diff(records, prepend=0).view(np.uint8).reshape(-1, 8).T.copy()
+    return planes.size.to_bytes(8, "little") + pa.compress(planes.ravel(), "zstd", asbytes=True)
 
 
 def _decode(packets: pa.Table, width: int) -> np.ndarray:
-    parts = [np.empty((width, 0), np.int64)]
-    for packet in packets["packet"].to_pylist():
-        steps = np.frombuffer(packet, np.uint8).reshape(8, -1).T.copy().view("<i8")
-        parts.append(steps.reshape(width, -1).cumsum(axis=1))
-    return np.concatenate(parts, axis=1)
+    packed = packets["packet"].to_pylist()
+    counts = [int.from_bytes(packet[:8], "little") // (8 * width) for packet in packed]
+    records = np.empty((width, sum(counts)), np.int64)
+    for packet, own in zip(packed, np.split(records, np.cumsum(counts, dtype=int), axis=1)):
+        planes = np.frombuffer(pa.decompress(packet[8:], own.nbytes, "zstd"), np.uint8)
+        planes.reshape(8, -1).T.copy().view("<i8").reshape(width, -1).cumsum(axis=1, out=own)
+    return records

@@ -50,14 +50,14 @@ _RESULT = pa.schema(
 
 
 def remove_repeats(
-    docs: DataFrame, min_words: int = 20, chunk_bytes: int = 8 << 20, fan_out: int = 1024
+    docs: DataFrame, min_words: int = 20, chunk_bytes: int = 4 << 20, fan_out: int = 1024
 ) -> DataFrame:
     """Cut out every run of ``min_words`` words that also starts earlier in the input.
 
     Earlier means under a lower ``doc_id``, or further up in the same text. Returns ``doc_id``, the
     remaining ``text`` in its own layout, ``n_words``, ``n_removed`` and ``repeats``, which gives
     each repeat's word range and a place where it occurred before. ``chunk_bytes`` bounds a task's
-    memory, at some twenty times that; neither it nor ``fan_out`` changes what is removed.
+    memory, at some thirty times that; neither it nor ``fan_out`` changes what is removed.
 
     A null, empty or short text stays as it is, and a long one is searched whole. Rows that share
     an id follow each other in the order of their texts, so a repeated row is a repeat like any
@@ -73,26 +73,31 @@ def remove_repeats(
     def node_of(doc_id: str) -> Column:
         return F.pmod(F.xxhash64(doc_id), F.lit(nodes))
 
-    def with_chunks(mail: GroupedData):
-        return docs.withColumn("node", node_of("doc_id")).groupBy("node").cogroup(mail)
+    def chunks() -> GroupedData:
+        return docs.withColumn("node", node_of("doc_id")).groupBy("node")
 
-    probes = docs.withColumn("node", node_of("doc_id")).groupBy("node")
-    probes = probes.applyInArrow(lambda key, chunk: search.probe(key, chunk), PACKETS)
-    hits = routing.deliver(probes, 2).applyInArrow(lambda key, mail: search.match(key, mail), PACKETS)
-    widened = with_chunks(routing.deliver(hits, 1)).applyInArrow(
+    probes = chunks().applyInArrow(lambda key, chunk: search.probe(key, chunk), PACKETS)
+    hits = routing.deliver(probes, 2).applyInArrow(
+        lambda key, mail: search.match(key, mail), PACKETS
+    )
+    hit_chunks = chunks().cogroup(routing.deliver(hits, 1))
+    widened = hit_chunks.applyInArrow(
         lambda key, chunk, mail: search.widen(key, chunk, mail), PACKETS
     )
-    pairs = routing.deliver(widened, 6).applyInArrow(lambda key, mail: search.pair(key, mail), PACKETS)
+    pairs = routing.deliver(widened, 6).applyInArrow(
+        lambda key, mail: search.pair(key, mail), PACKETS
+    )
     repeats = routing.deliver(pairs, 4).applyInArrow(
         lambda mail: search.chain(mail),
         "repeat_id long, start long, source_id long, source_start long, length long",
     )
     wanted = repeats.select(*_SOURCE).distinct().withColumn("node", node_of("source_id"))
-    sources = with_chunks(wanted.groupBy("node")).applyInArrow(
+    source_chunks = chunks().cogroup(wanted.groupBy("node"))
+    sources = source_chunks.applyInArrow(
         _quote, "source_id long, source_start long, length long, passage string"
     )
     claims = repeats.join(sources, _SOURCE).withColumn("node", node_of("repeat_id"))
-    return with_chunks(claims.groupBy("node")).applyInArrow(_cut, from_arrow_schema(_RESULT))
+    return chunks().cogroup(claims.groupBy("node")).applyInArrow(_cut, from_arrow_schema(_RESULT))
 
 
 class _Chunk:
@@ -126,7 +131,11 @@ class _Chunk:
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps that run in tasks. Each gets its node as ``key`` and its packets as ``mail``."""
+    """The steps that run in tasks. Each gets its node as ``key`` and its packets as ``mail``.
+
+    A pair travels as an id and a place in that text, with the steps from there to its source's id
+    and place. Both steps are 0 while it has no source.
+    """
 
     routing: Routing
     min_words: int
@@ -177,31 +186,33 @@ class _Search:
         places = starts - chunk.first_word(ids)
         to = np.where(is_paired, node, hashes % self.routing.nodes)
         hashes[is_paired] = 0
-        return self.routing.pack(node, to, hashes, node, ids, places, ids[source], places[source])
+        steps = ids[source] - ids, places[source] - places
+        return self.routing.pack(node, to, hashes, node, ids, places, *steps)
 
     def pair(self, key: tuple, mail: pa.Table) -> pa.Table:
         """Pair each chunk's first extension with a hash to the earliest in the corpus."""
-        hashes, senders, ids, places, source_ids, source_places = unpack(mail, 6)
-        single = np.flatnonzero((ids == source_ids) & (places == source_places))
+        hashes, senders, ids, places, id_steps, place_steps = unpack(mail, 6)
+        single = np.flatnonzero((id_steps == 0) & (place_steps == 0))
         single = single[np.lexsort((ids[single], hashes[single]))]
         firsts = run_starts(hashes[single])
         earliest = np.repeat(single[firsts], run_lengths(firsts, len(single)))
-        source_ids[single], source_places[single] = ids[earliest], places[earliest]
-        paired = (ids != source_ids) | (places != source_places)
-        fields = (senders, ids, places, source_ids, source_places)
+        id_steps[single] = ids[earliest] - ids[single]
+        place_steps[single] = places[earliest] - places[single]
+        paired = (id_steps != 0) | (place_steps != 0)
+        fields = (senders, ids, places, id_steps, place_steps)
         return self.routing.pack(key[0].as_py(), *(field[paired] for field in fields))
 
     def chain(self, mail: pa.Table) -> pa.Table:
         """Join pairs whose both sides advance word by word into one repeat."""
         pairs = unpack(mail, 4)
-        ids, places, source_ids, source_places = pairs[:, np.lexsort((pairs[1], pairs[0]))]
-        firsts = run_starts(ids, places - np.arange(len(ids)), source_ids, source_places - places)
+        ids, places, id_steps, place_steps = pairs[:, np.lexsort((pairs[1], pairs[0]))]
+        firsts = run_starts(ids, places - np.arange(len(ids)), id_steps, place_steps)
         return pa.table(
             {
                 "repeat_id": ids[firsts],
                 "start": places[firsts],
-                "source_id": source_ids[firsts],
-                "source_start": source_places[firsts],
+                "source_id": ids[firsts] + id_steps[firsts],
+                "source_start": places[firsts] + place_steps[firsts],
                 "length": run_lengths(firsts, len(ids)) + self.min_words - 1,
             }
         )
