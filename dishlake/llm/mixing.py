@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dishlake.frames import task_count
 from dishlake.llm.text import word_count
 from dishlake.sources.scratch import Scratch
 
@@ -109,7 +108,7 @@ def mix_sources(
     quotients go to the source that sorts first. An empty table gives an empty mix.
     """
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
-    lane_bits = (4 * task_count(docs.sparkSession)).bit_length()
+    lane_bits = (4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
     rows = docs.select(
         F.struct("*").alias("row"),
         _source_key(),
