@@ -11,7 +11,6 @@ import re
 import zlib
 from urllib.parse import quote
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
