@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-import unicodedata
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.frames import computed_once, join_per_key, spread
-from dishlake.functions.expressions import let, present
+from dishlake.functions.expressions import present
+from dishlake.functions.spelling import phrase, plain_words, with_one_swap, with_one_wildcard
 from dishlake.functions.text import trimmed
 from dishlake.schema import MAX_LENGTH
 
 # How a new name can differ from a stored one, from the most to the least certain.
 MATCH_KINDS = ("formatting", "word_order", "typo", "added_words")
 
-_LATIN_LETTERS = map(chr, range(0xC0, 0x250))
-_ACCENTED = "".join(each for each in _LATIN_LETTERS if not unicodedata.is_normalized("NFD", each))
-_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
-_APOSTROPHES_AND_ACCENTS = r"['’\u0300-\u036f]"
-_WORD = r"[\p{L}\p{M}\p{N}]+"
-
 
 def suggest_respellings(
     incoming: DataFrame, restaurants: DataFrame, min_similarity: float = 0.3
@@ -43,14 +35,14 @@ def suggest_respellings(
     new = _with_words(spread(counted.join(restaurants, name_key, "left_anti"), *name_key))
     stored = _with_words(spread(restaurants.where(storable), *name_key))
 
-    stems = join_per_key(_stems(new), _branch_words(stored), "added", "left_anti")
+    stems = join_per_key(_stems(new), branch_words(stored), "added", "left_anti")
     probes = (
-        _signatures(new, typo=_at_each_place(_swapped), added_words=F.lit(None))
+        _signatures(new, typo=with_one_swap("letters"), added_words=F.lit(None))
         .unionByName(stems.drop("added").withColumn("kind", F.lit(_kind("added_words"))))
         .withColumnRenamed("restaurant_name", "new_name")
     )
     oldest = (
-        _signatures(stored, typo=F.array("letters"), added_words=F.array(_phrase("words")))
+        _signatures(stored, typo=F.array("letters"), added_words=F.array(phrase("words")))
         .groupBy("platform_id", "kind", "signature")
         .agg(
             F.min("restaurant_id").alias("restaurant_id"),
@@ -82,59 +74,19 @@ def _kind(name: str) -> int:
     return MATCH_KINDS.index(name)
 
 
-def _phrase(words: Column | str) -> Column:
-    return F.array_join(words, " ")
-
-
 def _with_words(names: DataFrame) -> DataFrame:
     """Add the name's ``words`` and ``letters``, without case, accents or punctuation."""
-    plain = F.translate(F.lower("restaurant_name"), _ACCENTED, _UNACCENTED)
-    plain = F.regexp_replace(plain, _APOSTROPHES_AND_ACCENTS, "")
-    spelt_out = F.replace(plain, F.lit("&"), F.lit(" and "))
-    worded = names.withColumn("words", F.regexp_extract_all(spelt_out, F.lit(_WORD), 0))
+    worded = names.withColumn("words", plain_words("restaurant_name"))
     lettered = computed_once(worded.withColumn("letters", F.array_join("words", "")))
     return lettered.where(F.col("letters") != "")
 
 
-def _at_each_place(edit: Callable[[Column, Column], Column]) -> Column:
-    """``edit(head, tail)`` for every place at which the letters can be cut in two."""
-
-    def edited(letters: Column) -> Column:
-        places = F.sequence(F.lit(0), F.length(letters))
-        return F.transform(places, lambda at: edit(F.left(letters, at), F.substr(letters, at + 1)))
-
-    return let("letters", edited)
-
-
-def _is_letter(text: Column, place: int) -> Column:
-    """Digits number branches, so a different digit is never taken for a typo."""
-    return F.substring(text, place, 1) > "9"
-
-
-def _swapped(head: Column, tail: Column) -> Column:
-    first, second = (F.substring(tail, place, 1) for place in (1, 2))
-    swapped = F.concat(head, second, first, F.substr(tail, F.lit(3)))
-    return F.when(_is_letter(tail, 1) & _is_letter(tail, 2), swapped)
-
-
-def _wildcard_between(head: Column, tail: Column) -> Column:
-    return F.concat(head, F.lit("*"), tail)
-
-
-def _wildcard_instead(head: Column, tail: Column) -> Column:
-    return F.when(_is_letter(tail, 1), _wildcard_between(head, F.substr(tail, F.lit(2))))
-
-
 def _signatures(names: DataFrame, typo: Column, added_words: Column) -> DataFrame:
-    """One row per name, ``kind`` and ``signature``, with one side's own additions for two kinds.
-
-    Two names are a letter apart if a wildcard in place of a letter, or between two, makes them
-    equal.
-    """
-    typos = F.concat(_at_each_place(_wildcard_between), _at_each_place(_wildcard_instead), typo)
+    """One row per name, ``kind`` and ``signature``, with one side's additions for two kinds."""
+    typos = F.concat(with_one_wildcard("letters"), typo)
     by_kind = {
         "formatting": F.array("letters"),
-        "word_order": F.array(_phrase(F.sort_array("words"))),
+        "word_order": F.array(phrase(F.sort_array("words"))),
         "typo": typos,
         "added_words": added_words,
     }
@@ -149,13 +101,13 @@ def _stems(names: DataFrame) -> DataFrame:
     return (
         names.where(F.size("words") > 1)
         .withColumn("kept", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
-        .withColumn("signature", _phrase(F.slice("words", 1, kept)))
-        .withColumn("added", _phrase(F.slice("words", kept + 1, F.size("words"))))
+        .withColumn("signature", phrase(F.slice("words", 1, kept)))
+        .withColumn("added", phrase(F.slice("words", kept + 1, F.size("words"))))
         .drop("kept")
     )
 
 
-def _branch_words(stored: DataFrame) -> DataFrame:
-    """Endings that tell stored restaurants apart. A name that gains one is another branch."""
-    whole = stored.select("platform_id", _phrase("words").alias("signature")).distinct()
+def branch_words(stored: DataFrame) -> DataFrame:
+    """Endings that tell stored names' ``words`` apart. A name that gains one is another branch."""
+    whole = stored.select("platform_id", phrase("words").alias("signature")).distinct()
     return _stems(stored).join(whole, whole.columns, "left_semi").select("added").distinct()

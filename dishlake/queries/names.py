@@ -9,6 +9,7 @@ from dishlake.frames import union_all
 from dishlake.functions.text import clean_text
 from dishlake.operators.aliases import alias_groups
 from dishlake.operators.respellings import suggest_respellings
+from dishlake.operators.typed_names import TYPED_NAMES, match_typed_names
 from dishlake.reports.common import platform_names
 from dishlake.schema import PLATFORMS, RESTAURANTS
 from dishlake.sources.feeds import FEEDS, PLATFORM1_ORDERS, PLATFORM1_RATINGS
@@ -43,3 +44,9 @@ def restaurant_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         for feed in FEEDS
     )
     return platform_names(platforms).join(suggest_respellings(names, restaurants), "platform_id")
+
+
+def restaurant_mention_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored restaurant that each hand-typed name most likely means, if there is one."""
+    mentions, restaurants = read_tables(spark, data_dir, TYPED_NAMES, RESTAURANTS)
+    return match_typed_names(mentions, restaurants, Scratch(spark, "typed-names"))

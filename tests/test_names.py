@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dishlake.operators.respellings import suggest_respellings
+from dishlake.operators.typed_names import TYPED_NAMES, match_typed_names
 from dishlake.queries import names
 from dishlake.schema import RESTAURANTS
 from dishlake.sources.feeds import PLATFORM1_ORDERS, PLATFORM1_RATINGS
@@ -74,6 +75,28 @@ def test_near_duplicates_pair_a_new_name_with_a_stored_one(spark, data_dir):
     assert {(row["platform_id"], row["stored_name"]) for row in rows} <= stored
 
 
+def test_typed_names_are_matched_through_several_slips_at_once(spark, scratch):
+    stored = [*STORED, "WOK HUT", "Brisk Ladle Quay", "Brisk Kettle Quay"]
+    meant = {
+        " WOK HUT\t": ("WOK HUT", "exact", 0),
+        "wok-hut": ("Wok Hut", "same_words", 0),
+        "Qauy, BriskLadlo": ("Brisk Ladle Quay", "same_words", 2),
+        "Pantyr Milers To Go Ltd": ("Miller's Pantry", "added_words", 2),
+        "Zizi " + "note " * 2_000: ("Zizzi", "added_words", 1),
+        "Ketle Quay": ("Brisk Kettle Quay", "dropped_word", 1),
+    }
+    unknown = ["Brisk Quay", "Pizza Yard 13", "Burger Barn North", "Pantry", "🍜", "", None]
+    meant |= dict.fromkeys(unknown, (None, None, None))
+    typed = [*((1, name) for name in meant), (2, "Wok Hut")] * 2
+    mentions = [dict(zip(TYPED_NAMES.columns, (n, *each))) for n, each in enumerate(typed)]
+    restaurants = [dict(zip(RESTAURANTS.columns, (*each, 1))) for each in enumerate(stored)]
+    matches = match_typed_names(
+        frame(spark, TYPED_NAMES, mentions), frame(spark, RESTAURANTS, restaurants), scratch
+    )
+    found = matches.orderBy("mention_id").select("stored_name", "match_kind", "typos")
+    assert found.collect() == [*meant.values(), (None, None, None)] * 2
+
+
 def test_alias_groups(spark, tables_dir):
     platform_id = platform_id_of(tables_dir, PLATFORM1_ORDERS)
     rows = [
