@@ -29,11 +29,7 @@ def local_session(folder: Path) -> SparkSession:
         "local[4]",
         {
             "spark.checkpoint.dir": str(folder / "shared"),
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
-            # Checksum and marker files would triple the work of writing a tiny table.
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
