@@ -36,25 +36,51 @@ _WORDS_AT_ONCE = 8192
 _PENALTY = 1.0
 
 
+@dataclass(frozen=True)
+class LabelledWords:
+    """The ``words`` of some texts, end to end, with ``counts`` of them for each text.
+
+    A word has a probability for each language, and so many ``letters``, of which some are
+    ``unseen`` by the model.
+    """
+
+    words: pa.Array
+    counts: np.ndarray
+    probabilities: np.ndarray
+    letters: np.ndarray
+    unseen: np.ndarray
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the words' values for each text."""
+        texts = len(self.counts)
+        return np.bincount(np.repeat(np.arange(texts), self.counts), values, texts)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``entries`` says for each word of the ``lexicon`` where it is at home, and how firmly."""
+    """``entries`` says for each word of the ``lexicon`` where it is at home, and how firmly.
+
+    ``alphabet`` has every letter that the model has learned from, in lower case.
+    """
 
     languages: tuple[str, ...]
+    alphabet: str
     lexicon: pa.Array
     entries: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
 
-    def label(self, words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each language for the words of some texts, and their letter counts."""
+    def label(self, texts: pa.Array) -> LabelledWords:
+        words, counts = split_words(texts)
         forms, form_of = _distinct_forms(words)
         scores = np.empty((len(forms), len(self.weights)), np.float32)
         for first in range(0, len(forms), _WORDS_AT_ONCE):
             some = forms[first : first + _WORDS_AT_ONCE]
             scores[first : first + len(some)] = self.scores(*self.features(some), len(some))
         probabilities, _ = forward_backward(scores[form_of], counts, self.transitions)
-        return probabilities, pc.utf8_length(forms).to_numpy()[form_of]
+        letters = pc.utf8_length(forms).to_numpy()
+        unseen = pc.count_substring_regex(forms, f"[^ {self.alphabet}]").to_numpy()
+        return LabelledWords(words, counts, probabilities, letters[form_of], unseen[form_of])
 
     def features(self, forms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Hashed features, and the form that each belongs to."""
@@ -117,10 +143,9 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
     @F.arrow_udf("lang string, score double")
     def identify(texts: pa.Array) -> pa.Array:
         votes = np.zeros((len(texts), len(model.weights)))
-        for rows, _, counts, probabilities, letters in _labelled_slices(texts, model):
-            owners = np.repeat(np.arange(len(counts)), counts)
-            for language, own in enumerate(probabilities.T):
-                votes[rows, language] = np.bincount(owners, own * letters, len(counts))
+        for rows, found in _labelled_slices(texts, model):
+            for language, own in enumerate(found.probabilities.T):
+                votes[rows, language] = found.per_text(own * found.letters)
         totals = votes.sum(axis=1) * bool(model.languages)
         scores = np.divide(votes.max(axis=1), totals, out=np.zeros(len(texts)), where=totals > 0)
         languages = pa.array(names[np.where(totals > 0, votes.argmax(axis=1), -1)], pa.string())
@@ -136,39 +161,59 @@ def word_languages(text: Column | str, model: LanguageModel) -> Column:
     @F.arrow_udf("array<struct<word string, lang string, probability float>>")
     def label(texts: pa.Array) -> pa.Array:
         parts = []
-        for _, words, counts, probabilities, _ in _labelled_slices(texts, model):
-            best = [names.take(probabilities.argmax(axis=1)), probabilities.max(axis=1).clip(0, 1)]
-            labelled = pa.StructArray.from_arrays([words, *best], ["word", "lang", "probability"])
-            parts.append(pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), labelled))
+        for _, found in _labelled_slices(texts, model):
+            likeliest = names.take(found.probabilities.argmax(axis=1))
+            fields = [found.words, likeliest, found.probabilities.max(axis=1).clip(0, 1)]
+            labelled = pa.StructArray.from_arrays(fields, ["word", "lang", "probability"])
+            parts.append(pa.ListArray.from_arrays(np.append(0, np.cumsum(found.counts)), labelled))
         return pa.concat_arrays(parts)
 
     return label(text)
 
 
+def identified_share(
+    text: Column | str, model: LanguageModel, languages: Sequence[str] | None = None
+) -> Column:
+    """The share of each text's letters that can be told to be in one of ``languages``.
+
+    A word counts with the probability of the likeliest of them, so a text that switches between
+    two is identified as well as one that keeps to either. Letters that the model has never seen
+    count for nothing, whichever label it guesses. A text without letters, or null, has share 0.
+    By default any learned language will do.
+    """
+    wanted = [n for n, name in enumerate(model.languages) if languages is None or name in languages]
+
+    @F.arrow_udf("double")
+    def measure(texts: pa.Array) -> pa.Array:
+        shares = np.zeros(len(texts))
+        for rows, found in _labelled_slices(texts, model):
+            certainty = found.probabilities[:, wanted].max(axis=1, initial=0).clip(0, 1)
+            identified = found.per_text(certainty * (found.letters - found.unseen))
+            shares[rows] = identified / np.maximum(found.per_text(found.letters), 1)
+        return pa.array(shares)
+
+    return measure(text)
+
+
 def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
     min_score: float = 0.6,
     languages: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, whose text is at least ``min_score`` in one of ``languages``.
+    """The rows, unchanged, whose text has an ``identified_share`` of at least ``min_score``.
 
-    By default any learned language will do. A model that knows none can only reject the texts
-    that have no letter.
+    A model that knows no language can only reject the texts that have no letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    # The generator keeps the optimizer from labelling a text once for each field that is tested.
-    judged = docs.select(F.struct("*").alias("row"), F.inline(F.array(language_of("text", model))))
-    wanted = F.col("lang").isin(*(model.languages if languages is None else languages))
-    return judged.where(wanted & (F.col("score") >= min_score)).select("row.*")
+    return docs.where(identified_share("text", model, languages) >= min_score)
 
 
 def _labelled_slices(texts: pa.Array, model: LanguageModel) -> Iterator[tuple]:
     """Memory grows with words times languages, so more languages make smaller slices."""
     for rows in byte_slices(texts, _SLICE_BYTES // max(len(model.weights) // 4, 1)):
-        words, counts = split_words(texts[rows])
-        yield rows, words, counts, *model.label(words, counts)
+        yield rows, model.label(texts[rows])
 
 
 def _distinct_forms(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -196,7 +241,8 @@ def _fit(sample: Sequence[tuple[str, str]], iterations: int) -> LanguageModel:
     forms, form_of = _distinct_forms(words)
     weights, transitions = np.zeros((size, 1 << _FEATURE_BITS), np.float32), np.zeros((size, size))
     lexicon = _lexicon(forms.take(form_of), labels, size)
-    model = LanguageModel(languages, *lexicon, weights, transitions)
+    alphabet = "".join(sorted(set("".join(forms.to_pylist()))))
+    model = LanguageModel(languages, alphabet, *lexicon, weights, transitions)
     features, owners = model.features(forms)
     followers = np.flatnonzero(ranges(0, lengths))
     true_changes = np.zeros((size, size))

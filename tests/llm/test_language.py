@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from dishlake.llm import queries
 from dishlake.llm.chain_crf import forward_backward
-from dishlake.llm.language import fit_language_model, keep_identified, language_of, word_languages
+from dishlake.llm.language import (
+    fit_language_model,
+    identified_share,
+    keep_identified,
+    language_of,
+    word_languages,
+)
 from tests.llm.corpus import by_id, documents, prose, stored, table, tuples
 
 LABELLED = "doc_id long, text string, lang string"
@@ -84,11 +90,28 @@ def test_odd_rows(spark, model):
     assert found[:3] == [("und", 0.0)] * 3
     assert [each.lang for each in found[3:7]] == ["aa", "aa", "bb", "bb"]
     assert found[7].score == pytest.approx(0.5, abs=0.05)
-    assert tuples(keep_identified(docs, model)) == tuples(docs.where("nvl(doc_id, 4) IN (4, 5)"))
+    assert tuples(keep_identified(docs, model)) == tuples(docs.where("nvl(doc_id, 4) >= 4"))
     assert sorted(by_id(keep_identified(docs, model, languages=["bb"]))) == [4, 5]
     assert keep_identified(documents(spark, []), model).isEmpty()
 
 
+def test_switching_between_wanted_languages_is_kept_but_an_unknown_script_is_not(spark, model):
+    rng = random.Random(11)
+    first, second, strange = (prose(rng, 200, each) for each in (*ALPHABETS.values(), "αβγδλμ"))
+    texts = [f"{first} {second}", strange, f"{first} {strange}", f"{first} {strange[:40]}", None]
+    docs = documents(spark, enumerate(texts))
+
+    def shares(*languages):
+        rows = docs.select(identified_share("text", model, languages or None)).collect()
+        return [row[0] for row in rows]
+
+    assert shares() == pytest.approx([1, 0, 0.5, 0.97, 0], abs=0.05)
+    assert shares("aa") == pytest.approx([0.5, 0, 0.5, 0.97, 0], abs=0.05)
+    assert shares("unlearned") == [0] * 5
+    assert sorted(by_id(keep_identified(docs, model))) == [0, 3]
+    assert sorted(by_id(keep_identified(docs, model, languages=["aa"]))) == [3]
+
+
 def test_a_model_without_training_data_knows_no_language(spark):
     model = fit_language_model(table(spark, [], LABELLED))
     docs = documents(spark, [(1, "some words"), (2, "123")])
