@@ -1,14 +1,16 @@
 """Find and drop documents that hold passages of a benchmark, even lightly edited ones.
 
-Case, punctuation and spacing are ignored. A benchmark that is measured to be small is broadcast
-and indexed by each task, so the corpus is scanned without a shuffle. A larger one is cut into
-parts, and each part meets each chunk of the corpus in a task. Both ways give the same result.
+Case, punctuation and spacing are ignored. A benchmark that is measured to fit in a task is
+broadcast, so the corpus is scanned without a shuffle. A larger one is cut into parts of that size,
+and each part meets each chunk of the corpus in a task. Both ways give the same result. An index is
+far larger than its items, so a task indexes only a section of them at a time.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +22,7 @@ from dishlake.llm.qgram_filter import MatchSettings, QgramIndex
 from dishlake.llm.text import byte_slices, identified_texts, total_bytes
 from dishlake.sources.scratch import Scratch
 
+PART_BYTES = 64 << 20
 # An index takes some fifty bytes for each byte of its items.
 INDEX_BYTES = 4 << 20
 _CHUNK_BYTES = 64 << 20
@@ -34,11 +37,13 @@ def find_leaks(
     benchmark: DataFrame,
     settings: MatchSettings = MatchSettings(),
     index_bytes: int = INDEX_BYTES,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` of the benchmark of which it holds some window.
 
     ``start`` and ``end`` enclose the copies in code points, give or take their edits. ``edits`` is
     the fewest in any window, and ``coverage`` the share of the item's windows that were found.
+    A task holds ``part_bytes`` of items and indexes ``index_bytes``; neither changes the result.
 
     Null and empty texts match nothing, on either side, and long ones are searched whole. Items
     with equal texts are all reported. Repeated rows count once. A document without an id is not
@@ -48,11 +53,12 @@ def find_leaks(
     docs = identified_texts(docs)
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     items = items.where(F.length("text") >= settings.min_chars)
-    parts = math.ceil(total_bytes(items) / index_bytes)
+    parts = math.ceil(total_bytes(items) / part_bytes)
     schema = from_arrow_schema(_COPIES)
+    copies_in = partial(_copies, settings=settings, index_bytes=index_bytes)
     if parts <= 1:
         shared = docs.sparkSession.sparkContext.broadcast(items.toArrow())
-        copies = docs.mapInArrow(lambda batches: _copies(batches, shared.value, settings), schema)
+        copies = docs.mapInArrow(lambda batches: copies_in(batches, shared.value), schema)
     else:
         chunks = max(math.ceil(total_bytes(docs) / _CHUNK_BYTES), 1)
         docs = docs.withColumns({"chunk": one_block(chunks, "doc_id"), "part": every_block(parts)})
@@ -61,7 +67,7 @@ def find_leaks(
         )
 
         def search(chunk: pa.Table, part: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(_copies(chunk.to_batches(), part, settings), _COPIES)
+            return pa.Table.from_batches(copies_in(chunk.to_batches(), part), _COPIES)
 
         copies = block_pairs(docs, items, "chunk", "part").applyInArrow(search, schema)
     return copies.groupBy("doc_id", "item_id").agg(
@@ -87,6 +93,28 @@ def drop_contaminated(
 
 
 def _copies(
+    batches: Iterable[pa.RecordBatch], items: pa.Table, settings: MatchSettings, index_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Texts stream past a single section. For several, they are held a chunk at a time."""
+    sections = [items[rows] for rows in byte_slices(items["text"], index_bytes)]
+    for chunk in _chunks(batches) if len(sections) > 1 else [batches]:
+        for section in sections or [items]:
+            yield from _copies_of_section(chunk, section, settings)
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += batch.nbytes
+        if size >= _CHUNK_BYTES:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
+def _copies_of_section(
     batches: Iterable[pa.RecordBatch], items: pa.Table, settings: MatchSettings
 ) -> Iterator[pa.RecordBatch]:
     index = QgramIndex(items["text"].to_pylist(), settings)

@@ -7,9 +7,10 @@ import random
 import numpy as np
 import pytest
 
-from dishlake.llm import qgram_filter, queries
+from dishlake.llm import decontamination, qgram_filter, queries
 from dishlake.llm.decontamination import drop_contaminated, find_leaks
 from dishlake.llm.qgram_filter import MatchSettings, QgramIndex
+from dishlake.session import configured
 from tests.llm.corpus import by_id, documents, prose, stored, table, tuples
 
 ITEMS = "item_id long, text string"
@@ -89,12 +90,25 @@ def test_odd_rows_with_a_small_and_a_split_benchmark(spark, scratch):
     expected = {(10, None), *((n, m) for n in range(6, 10) for m in (1, 2))}
     assert {leak[:2] for leak in leaks} == expected
     assert (6, 1, len(long) + 3, len(long) + 3 + len(item), 0, 1.0) in leaks
-    assert tuples(find_leaks(docs, benchmark, index_bytes=200)) == leaks
+    assert tuples(find_leaks(docs, benchmark, index_bytes=200, part_bytes=400)) == leaks
     assert tuples(drop_contaminated(docs, benchmark, scratch)) == tuples(docs.where("doc_id < 6"))
     assert find_leaks(docs, table(spark, [], ITEMS)).isEmpty()
     assert drop_contaminated(documents(spark, []), benchmark, scratch).isEmpty()
 
 
+def test_a_benchmark_of_many_indexes_needs_no_shuffle_of_texts(spark, monkeypatch, capsys):
+    monkeypatch.setattr(decontamination, "_CHUNK_BYTES", 1000)
+    rng = random.Random(15)
+    items = [(n, prose(rng, 20)) for n in range(12)]
+    rows = [(n, f"{prose(rng, 30)} {items[n % 12][1] if n % 5 else ''}") for n in range(60)]
+    leaks = find_leaks(documents(spark, rows), table(spark, items, ITEMS), index_bytes=300)
+    leaks.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = {(leak.doc_id, leak.item_id, leak.coverage) for leak in leaks.collect()}
+    assert found == {(n, n % 12, 1) for n in range(60) if n % 5}
+
+
 def test_settings_that_would_lose_copies_are_refused():
     with pytest.raises(ValueError, match="lower q"):
         MatchSettings(error_rate=0.2)
