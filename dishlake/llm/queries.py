@@ -1,7 +1,8 @@
 """Ready-made corpus jobs: functions of ``(spark, data_dir)`` over a folder of Parquet tables.
 
 Each applies one operator with its default settings to a whole table, and reports on every row in
-a compact form, with digests in place of texts.
+a compact form, with digests in place of texts. Where DuckDB SQL can state a job's result, that
+statement follows the job.
 """
 
 from __future__ import annotations
@@ -77,6 +78,33 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents
+), places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT *, count(*) OVER ahead AS width, string_agg(word, ' ') OVER ahead AS passage
+    FROM places
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+), turns AS (
+    SELECT *, row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) AS turn FROM windows
+), judged AS (
+    SELECT *, bool_or(width = 20 AND turn > 1) OVER behind AS is_removed
+    FROM turns
+    WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING)
+)
+SELECT
+    doc_id,
+    count(word) AS n_words,
+    count(word) FILTER (is_removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
+        AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the quarter marked ``held_out``."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -137,6 +165,24 @@ def warc_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+WARC_REVISITS_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload FROM pages
+), originals AS (
+    SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER alike, page_id) AS original
+    FROM payloads
+    WINDOW alike AS (PARTITION BY payload)
+)
+SELECT
+    page_id,
+    strlen(payload) AS payload_bytes,
+    sha1(payload) AS payload_digest,
+    if(original = page_id, 'response', 'revisit') AS record_type,
+    nullif(original, page_id) AS refers_to
+FROM originals
+"""
+
+
 def _span_report(docs: DataFrame, spans: Column, base_kinds: Sequence[str]) -> DataFrame:
     """Counts and a digest of the spans that the base patterns find, and a list of all spans."""
     found = F.col("found")

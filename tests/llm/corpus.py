@@ -6,6 +6,7 @@ import random
 import re
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,12 @@ def stored(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def sql_tuples(statement: str, folder: str, name: str) -> list[tuple]:
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return sorted(database.sql(statement).fetchall(), key=repr)
+
+
 def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
     found = rows.toArrow().to_pylist()
     assert len({row[key] for row in found}) == len(found)

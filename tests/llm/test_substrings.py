@@ -9,7 +9,7 @@ import pytest
 
 from dishlake.llm import queries, substrings
 from dishlake.llm.substrings import remove_repeats
-from tests.llm.corpus import by_id, documents, prose, stored, tuples, words_of
+from tests.llm.corpus import by_id, documents, prose, sql_tuples, stored, tuples, words_of
 
 
 def kept_words(rows, width):
@@ -28,13 +28,14 @@ def outcome(result):
     return sorted((r.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in result.collect())
 
 
-def test_sample_documents_match_brute_force(spark, data_dir):
+def test_sample_documents_match_brute_force_and_sql(spark, data_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in stored(data_dir, "documents")]
     expected = {
         (*counts, hashlib.sha256(" ".join(kept).encode()).hexdigest())
         for *counts, kept in kept_words(rows, 20)
     }
     assert set(tuples(queries.repeated_passages(spark, data_dir))) == expected
+    assert set(sql_tuples(queries.REPEATED_PASSAGES_SQL, data_dir, "documents")) == expected
 
 
 @pytest.mark.parametrize(
