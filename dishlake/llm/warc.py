@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dishlake.frames import join_per_key
 from dishlake.llm.text import utf8
-from dishlake.llm.warc_files import RECORD, read_archives, write_archives
+from dishlake.llm.warc_files import RECORD, read_amended, read_archives, write_archives
 from dishlake.sources.scratch import Scratch
 
 # Below this, a revisit record's extra headers would outweigh the compressed payload it saves.
@@ -56,35 +56,16 @@ def deduplicate(
     isn't among the records. No records give no records.
     """
     records = records.select(*RECORD.names)
-    is_response = F.col("record_type") == "response"
-    headers = records.where(~is_response | (F.octet_length("payload") >= min_bytes)).select(
+    headers = records.where(_takes_part(F.octet_length("payload"), min_bytes)).select(
         "record_type", "record_id", "payload_digest", "page_id", "url", "date"
     )
-    headers = scratch.keep(headers, "headers")
-    originals = (
-        headers.where(is_response)
-        .groupBy("payload_digest")
-        .agg(F.max(F.struct("page_id", "record_id", "url", "date")).alias("original"))
-    )
+    key = ["record_id", "payload_digest"]
+    repeats = _repeats(scratch.keep(headers, "headers")).select(*key, "original").distinct()
     # Stored, so that the planner knows its size and leaves the payloads in place if it is small.
-    revisits = scratch.keep(
-        join_per_key(headers, originals, "payload_digest")
-        .where("record_id != original.record_id")
-        .select("record_id", "payload_digest", "original")
-        .distinct(),
-        "revisits",
-    )
-    fresh = {
-        "record_type": F.lit("revisit"),
-        "record_id": _record_id("record_id", "original.record_id"),
-        "original_id": F.col("original.record_id"),
-        "original_url": F.col("original.url"),
-        "original_date": F.col("original.date"),
-        "payload": F.lit(None),
-    }
-    stays = F.col("original").isNull()
+    repeats = scratch.keep(repeats, "revisits")
+    stays, fresh = F.col("original").isNull(), _revisit_header()
     return (
-        records.join(revisits, ["record_id", "payload_digest"], "left")
+        records.join(repeats, key, "left")
         .withColumns({name: F.when(stays, F.col(name)).otherwise(fresh[name]) for name in fresh})
         .select(*RECORD.names)
     )
@@ -93,9 +74,16 @@ def deduplicate(
 def deduplicate_archives(
     archives: DataFrame, folder: str, min_bytes: int = MIN_REVISIT_BYTES
 ) -> DataFrame:
-    """Copy the archives in ``path`` into a new folder, deduplicated, and list the new ones."""
+    """Copy the archives in ``path`` into a new folder, deduplicated, and list the new ones.
+
+    The rules are those of ``deduplicate``. However many revisits there are, no payload is
+    shuffled: their fresh headers go to the task that copies their archive.
+    """
     with Scratch(archives.sparkSession, "warc") as scratch:
-        return write_archives(deduplicate(read_archives(archives), scratch, min_bytes), folder)
+        headers = read_archives(archives, payloads=False)
+        headers = headers.where(_takes_part(F.col("stored_bytes"), min_bytes))
+        revisits = _repeats(scratch.keep(headers, "headers")).withColumns(_revisit_header())
+        return write_archives(read_amended(archives, revisits), folder)
 
 
 def resolve_revisits(archives: DataFrame, scratch: Scratch, payloads: bool = False) -> DataFrame:
@@ -124,6 +112,33 @@ def resolve_revisits(archives: DataFrame, scratch: Scratch, payloads: bool = Fal
     return whole.unionByName(resolved.drop("original"), allowMissingColumns=True)
 
 
+def _takes_part(payload_bytes: Column, min_bytes: int) -> Column:
+    return (F.col("record_type") != "response") | (payload_bytes >= min_bytes)
+
+
+def _repeats(headers: DataFrame) -> DataFrame:
+    """The headers whose payload another record keeps, with that record as ``original``."""
+    originals = (
+        headers.where("record_type = 'response'")
+        .groupBy("payload_digest")
+        .agg(F.max(F.struct("page_id", "record_id", "url", "date")).alias("original"))
+    )
+    paired = join_per_key(headers, originals, "payload_digest")
+    return paired.where("record_id != original.record_id")
+
+
+def _revisit_header() -> dict[str, Column]:
+    """The columns that turn a record into a revisit of its ``original``."""
+    return {
+        "record_type": F.lit("revisit"),
+        "record_id": _record_id("record_id", "original.record_id"),
+        "original_id": F.col("original.record_id"),
+        "original_url": F.col("original.url"),
+        "original_date": F.col("original.date"),
+        "payload": F.lit(None).cast("binary"),
+    }
+
+
 def _record_id(*more: str) -> Column:
     """A name-based UUID, so that every attempt of a task gives a record the same id."""
     names = ("page_id", "url", "date", "payload_digest", *more)

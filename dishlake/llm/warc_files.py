@@ -14,7 +14,8 @@ import io
 import re
 import uuid
 from collections.abc import Iterator, Mapping
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -41,6 +42,9 @@ RECORD = pa.schema(
         "payload": pa.binary(),
     }
 )
+_READ = pa.schema(
+    [*RECORD, ("stored_bytes", pa.int64()), ("path", pa.string()), ("position", pa.int64())]
+)
 # The header fields of the standard that hold these columns; the page id is an extension.
 _FIELDS = {
     "record_type": "WARC-Type",
@@ -69,7 +73,7 @@ def write_archives(records: DataFrame, folder: str, archive_bytes: int = 1 << 30
     root = target.path
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = (_encode(row.as_py()) for batch in batches for row in batch.to_struct_array())
+        members = map(_encode, _rows(batches))
         for first in members:
             path = f"{root}/{uuid.uuid4().hex}.warc.gz"
             _write_archive(path, chain([first], members), archive_bytes)
@@ -87,25 +91,59 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
-    """The responses and revisits in each ``path``, gzipped or not, with their ``stored_bytes``.
+    """The responses and revisits in each ``path``, gzipped or not.
 
-    A response's digest is computed from its payload, whatever its header claims. Without
+    Each comes with that ``path``, its ``position`` in the archive and its ``stored_bytes``. A
+    response's digest is computed from its payload, whatever its header claims. Without
     ``payloads`` that column stays null. A damaged archive fails the job and is named.
     """
-    schema = RECORD.append(pa.field("stored_bytes", pa.int64()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held = [], 0
-        paths = (path for batch in batches for path in batch["path"].to_pylist())
-        for record in chain.from_iterable(map(_read_archive, paths)):
-            rows.append(record if payloads else record | {"payload": None})
-            held += record["stored_bytes"]
-            if held >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, held = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        records = chain.from_iterable(_read_archive(row["path"]) for row in _rows(batches))
+        return _batches(each if payloads else each | {"payload": None} for each in records)
+
+    return spread(archives.select("path")).mapInArrow(read, from_arrow_schema(_READ))
+
+
+def read_amended(archives: DataFrame, amendments: DataFrame) -> DataFrame:
+    """``read_archives``, with each amendment in place of the record at its path and position.
+
+    Amendments travel to their archive and are merged into it in order, so that no stored payload
+    is shuffled and a task holds only a batch of either. A path that is listed twice is read once.
+    """
+
+    def amended(rows: Iterator[dict]) -> Iterator[dict]:
+        for path, own in groupby(rows, itemgetter("path")):
+            waiting = (row for row in own if row["position"] is not None)
+            due = next(waiting, None)
+            for record in _read_archive(path):
+                while due and due["position"] == record["position"]:
+                    record, due = due, next(waiting, None)
+                yield record
+
+    listed = amendments.select(*_READ.names).unionByName(
+        archives.select("path"), allowMissingColumns=True
+    )
+    return (
+        spread(listed, "path")
+        .sortWithinPartitions("path", "position")
+        .mapInArrow(lambda batches: _batches(amended(_rows(batches))), from_arrow_schema(_READ))
+    )
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())
+
 
-    return spread(archives.select("path")).mapInArrow(read, from_arrow_schema(schema))
+def _batches(records: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    rows, held = [], 0
+    for record in records:
+        rows.append(record)
+        held += record["stored_bytes"]
+        if held >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist(rows, _READ)
+            rows, held = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _READ)
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -160,9 +198,9 @@ def _read_archive(path: str) -> Iterator[dict]:
     system, location = _locate(path)
     try:
         with io.BufferedReader(system.open_input_stream(location), 1 << 20) as archive:
-            for fields, block in _split_records(archive):
+            for position, (fields, block) in enumerate(_split_records(archive)):
                 if fields.get("warc-type") in ("response", "revisit"):
-                    yield _decode(fields, block)
+                    yield _decode(fields, block) | {"path": path, "position": position}
     except (OSError, ValueError) as error:
         raise ValueError(f"cannot read the archive {path}: {error}") from error
 

@@ -15,7 +15,7 @@ from dishlake.llm import queries
 from dishlake.llm.warc import deduplicate, deduplicate_archives, resolve_revisits, responses_of
 from dishlake.llm.warc_files import read_archives, write_archives
 from dishlake.sources.tables import literal_rows
-from tests.llm.corpus import by_id, table, tuples
+from tests.llm.corpus import by_id, sql_tuples, table, tuples
 
 PAGES = "page_id long, url string, html string"
 NOON = datetime(2025, 5, 1, 12, tzinfo=timezone.utc)
@@ -28,6 +28,11 @@ def archived(spark, scratch, rows, folder, **options):
     return write_archives(records, str(folder), **options)
 
 
+def test_sample_pages_match_sql(spark, data_dir):
+    expected = sql_tuples(queries.WARC_REVISITS_SQL, data_dir, "pages")
+    assert tuples(queries.warc_revisits(spark, data_dir)) == expected
+
+
 @pytest.mark.parametrize("is_empty", [False, True], ids=["odd rows", "empty"])
 def test_pages_are_read_back_with_their_originals(spark, tmp_path, is_empty):
     bodies = [TRICKY] * 30 + ["é" * 500, "x" * 999, None, "", "long " * 400_000] * 2
@@ -76,6 +81,18 @@ def test_merged_crawls_share_one_response_and_restore_every_payload(spark, scrat
     assert pages[1]["original_id"] == pages[2]["original_id"] == pages[3]["record_id"]
 
 
+def test_archives_are_deduplicated_as_their_records_would_be(spark, scratch, tmp_path):
+    bodies = [TRICKY, "b" * 1000, "small", None]
+    rows = [(n, f"u{n}", bodies[n % 4] if n % 7 else str(n) * 1000) for n in range(40)]
+    rows += [rows[4], rows[36], (None, None, TRICKY)]
+    records = responses_of(table(spark, rows, PAGES), NOON)
+    crawl = write_archives(records, str(tmp_path / "crawl"), archive_bytes=2000)
+    copied = deduplicate_archives(crawl.union(crawl), str(tmp_path / "copy"))
+    expected = deduplicate(records, scratch)
+    assert tuples(read_archives(copied).select(*expected.columns)) == tuples(expected)
+    assert deduplicate_archives(crawl.limit(0), str(tmp_path / "none")).isEmpty()
+
+
 def test_foreign_and_damaged_archives(spark, scratch, tmp_path):
     # Made-up records, and a copy that is deliberately cut short.
     plain = (
