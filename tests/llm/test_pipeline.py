@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import prose, table
+from tests.llm.corpus import prose, table, tuples
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 # Made-up texts in two made-up languages.
@@ -48,6 +48,26 @@ def test_each_stage_takes_effect_on_odd_rows(spark, scratch, folder):
     assert {row.shard for row in docs.collect()} == set(range(8))
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept_ids"),
+    [
+        (corpus_pipeline.identify_languages, [3, 3, 4, None, 5]),
+        (corpus_pipeline.deduplicate, [1, 3, 5]),
+        (corpus_pipeline.decontaminate, [1, 2, 3, 3, 4]),
+        (corpus_pipeline.mix, [3, 3, 4, None, 5]),
+        (corpus_pipeline.shard, [1, 2, 3, 3, 4, None, 5]),
+    ],
+)
+def test_a_stage_handles_odd_rows_that_no_earlier_one_has_removed(spark, folder, stage, kept_ids):
+    long = f"{prose(random.Random(14), 20_000, 'aeiklmnop')} {ITEM}"
+    rows = [(1, None, None, None, None), (2, "", "aa", "big", 0), (None, *CLEAN[2][1:])]
+    rows += [(doc_id, *CLEAN[0][1:]) for doc_id in (3, 3, 4)]
+    docs = table(spark, [*rows, (5, long, None, "big", None)], DOCS)
+    result = tuples(stage(spark, docs, folder).drop("shard", "slot"))
+    assert Counter(row[0] for row in result) == Counter(kept_ids)
+    assert set(result) <= set(tuples(docs))
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, folder):
     docs = table(spark, [], DOCS)
     docs.write.parquet(f"{folder}/documents.parquet")
