@@ -1,7 +1,8 @@
 """From raw documents to training shards, in five stages of ``dishlake.llm`` operators.
 
 A stage takes a session, the documents that its predecessor kept, and the folder of input tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given. Every stage reads texts whole, however
+long, hands on columns that it doesn't know under any name, and turns no rows into no rows.
 """
 
 from __future__ import annotations
@@ -20,30 +21,49 @@ SHARDS = 8
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letters or are not mainly in one of the corpus's languages."""
+    """Drop documents whose words cannot be told to be in the languages of the corpus.
+
+    A text that switches between those languages stays. One that is null, empty, without letters,
+    mainly in an unknown script or as likely in one language as another goes. A row with a null
+    ``lang`` is judged but not learned from. Null ids and repeated rows are judged like any others.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates."""
+    """Keep the document with the lowest id of each group of near duplicates.
+
+    Null and empty texts are one group. A repeated row stays once, and a row without an id goes.
+    """
     settings = SimHashSettings(shingle_words=4, max_distance=4)
     return drop_near_duplicates(docs, Scratch(spark, "near-duplicates"), settings)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the ``benchmark`` table."""
+    """Drop documents that hold a passage of the ``benchmark`` table.
+
+    Null and empty texts stay. Rows that share an id stay or go together; a row without one goes.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return drop_contaminated(docs, benchmark, Scratch(spark, "leaks"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to weights of 1, 2 and 3 in turn. A repeated document keeps its id."""
+    """Bring the sources to weights of 1, 2 and 3 in turn. A repeated document keeps its id.
+
+    Null is the last source. Null and empty texts have no words to give, and go. Every row is a
+    document of its own, even if its id is null or repeated. Ties go to the source that sorts first.
+    """
     settings = MixSettings(shards=SHARDS)
     return mix_sources(docs, cycling_weights(docs), Scratch(spark, "mix"), settings).documents()
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents to shards, level their sizes, and add each one's shard and slot."""
+    """Deal the documents to shards, level their sizes, and add each one's ``shard`` and ``slot``.
+
+    These replace columns of the same names. Every row gets a slot of its own, also one that is
+    repeated or has nulls. A null or empty text counts as one byte.
+    """
     dealt = write_shards(docs, Scratch(spark, "shards").new_path("corpus"), SHARDS)
     return reshard_evenly(dealt, SHARDS).read()
 
