@@ -79,8 +79,8 @@ def write_tables(folder: Path, **rows_by_table: Iterable[Mapping]) -> str:
 
 def sql_records(statement: str, folder: str) -> list[dict]:
     with duckdb.connect() as database:
-        for table in ALL_TABLES:
-            database.read_parquet(table_path(folder, table)).create_view(table.name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         result = database.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
