@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results depend on none of these, so any other session can run the jobs too.
+# The jobs need none of these, so any other session can run them too.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load generates a few hundred classes, and a stream needs the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # ICU's tables take each executor seconds to build. The JVM's own lack only the newest letters.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site per expression slows down building the wide mapping plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
