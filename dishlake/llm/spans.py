@@ -33,6 +33,32 @@ def spans_column(
     return find_spans(text)
 
 
+def redacted(text: Column | str, *spans: Column | str) -> Column:
+    """The text with the spans of any scanners replaced by their kinds, as in ``[EMAIL]``.
+
+    Spans that overlap become one, named after the first, or the longest of those that start
+    together. A text that is null or has no spans stays as it is, and null spans are none. Time is
+    linear in the length of a text, however many spans it has.
+    """
+
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array(map(_redacted, texts.to_pylist(), found.to_pylist()), pa.string())
+
+    return redact(text, F.flatten(F.array_compact(F.array(*spans))))
+
+
 def span_list(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def _redacted(text: str | None, spans: list[dict]) -> str | None:
+    if not text:
+        return text
+    pieces, position = [], 0
+    for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
+        if span["start"] >= position:
+            pieces += [text[position : span["start"]], f"[{span['kind'].upper()}]"]
+        position = max(position, span["end"])
+    return "".join(pieces) + text[position:]
