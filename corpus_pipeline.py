@@ -7,6 +7,8 @@ long, hands on columns that it doesn't know under any name, and turns no rows in
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dishlake.llm.decontamination import drop_contaminated
@@ -15,6 +17,8 @@ from dishlake.llm.mixing import MixSettings, cycling_weights, mix_sources
 from dishlake.llm.queries import read_corpus_table
 from dishlake.llm.sharding import reshard_evenly, write_shards
 from dishlake.llm.simhash import SimHashSettings, drop_near_duplicates
+from dishlake.llm.stages import StageResult, run_stages
+from dishlake.session import build_session
 from dishlake.sources.scratch import Scratch
 
 SHARDS = 8
@@ -86,3 +90,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             folder = result if name == STAGES[-1][0] else passing
             docs = folder.keep(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def prepare(spark: SparkSession, sf_dir: str, output: str) -> list[StageResult]:
+    """``run``, keeping every stage's table in ``output``. Called again, it resumes from there."""
+    return run_stages(spark, STAGES, sf_dir, output)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Prepare training shards from raw documents.")
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, or that of a run to resume")
+    arguments = parser.parse_args()
+    for result in prepare(build_session(), arguments.tables, arguments.output):
+        print(f"{result.name}: {result.row_count} rows in {result.path}")
+
+
+if __name__ == "__main__":
+    main()
