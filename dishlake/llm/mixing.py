@@ -7,8 +7,9 @@
 3. A source's documents are laid end to end in a seeded random order, pass after pass, and cut into
    blocks. The shards draw their quotas from these blocks in turn.
 
-Documents are shuffled once, by source and range of the random order, so a dominant source spreads
-over all tasks. Only tables with one row per source, or per source and shard, are ever ranked.
+The random order is cut into ranges, its *lanes*, so a dominant source spreads over all tasks. Only
+tables with one row per source, or per source and shard, are ever ranked. Every pass takes a lane
+whole, except where the last one ends, so texts are shuffled for just one lane of each source.
 """
 
 from __future__ import annotations
@@ -19,9 +20,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dishlake.llm.text import word_count
+from dishlake.llm.text import WORD, word_count
 from dishlake.sources.scratch import Scratch
 
+BROADCAST_BYTES = 16 << 20
+# What a source takes in a broadcast table, beside its name.
+_SOURCE_BYTES = 128
+
 
 @dataclass(frozen=True)
 class MixSettings:
@@ -41,9 +46,9 @@ class MixSettings:
 class Mix:
     """A planned mix. ``quotas`` has the ``blocks`` that each ``shard`` draws from a ``source``."""
 
-    def __init__(self, placed: DataFrame, draws: DataFrame):
-        self._placed = placed
-        self._draws = draws
+    def __init__(self, rows: DataFrame, lanes: DataFrame, draws: DataFrame, scratch: Scratch):
+        self._rows, self._lanes, self._draws, self._scratch = rows, lanes, draws, scratch
+        self._placed = _placed(rows, lanes)
         self.quotas = draws.select("shard", F.col("key")[0].alias("source"), "blocks")
 
     def usage(self) -> DataFrame:
@@ -52,11 +57,28 @@ class Mix:
             "row.doc_id", "size", "source_size", "target", "taken", "row.source"
         )
 
-    def documents(self) -> DataFrame:
-        """The input rows, once for each pass that takes at least half of their words."""
-        copies = F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(0)).cast("int")
-        repeated = self._placed.select("row", F.explode(F.array_repeat(F.lit(0), copies)))
-        return repeated.select("row.*")
+    def documents(self, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+        """The input rows, once for each pass that takes at least half of their words.
+
+        Every task is told in which lane each source's last pass ends, and repeats or drops the rows
+        of the other lanes where it reads them. If that table is measured to exceed
+        ``broadcast_bytes``, all rows are shuffled instead. Both ways give the same result.
+        """
+        rounded = F.round(F.try_divide("taken", "size"))
+        into_lane = F.try_mod("draw_end", "source_size") - F.col("lane_start")
+        name_bytes = F.coalesce(F.octet_length(F.col("key")[0]), F.lit(0))
+        ends, seen = self._scratch.keep_measured(
+            self._lanes.where((into_lane >= 0) & (into_lane < F.col("words"))),
+            "last-lanes",
+            bytes=F.sum(name_bytes + _SOURCE_BYTES),
+        )
+        if (seen["bytes"] or 0) > broadcast_bytes:
+            return _repeated(self._placed, rounded)
+        per_source = ends.selectExpr("key", "lane AS last", "draw_end DIV source_size AS passes")
+        whole = self._rows.join(F.broadcast(per_source), "key").where("has_size AND lane != last")
+        copies = F.expr("passes + IF(lane < last, 1, 0)")
+        cut = _placed(self._rows, F.broadcast(ends))
+        return _repeated(whole, copies).union(_repeated(cut, rounded))
 
     def pieces(self) -> DataFrame:
         """The exact mix: each ``shard`` takes ``words`` of a document from its ``first_word``."""
@@ -107,12 +129,14 @@ def mix_sources(
     spans many blocks. Every row is a document of its own, even if its id is null or repeated. Tied
     quotients go to the source that sorts first. An empty table gives an empty mix.
     """
+    has_size = F.col("text").rlike(WORD) if size is None else size.cast("long") > 0
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
     lane_bits = (4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
     rows = docs.select(
         F.struct("*").alias("row"),
         _source_key(),
         size.alias("size"),
+        has_size.alias("has_size"),
         F.xxhash64(F.lit(settings.seed), "doc_id").alias("lot"),
     ).withColumn("lane", F.shiftright("lot", 64 - lane_bits))
     lanes = scratch.keep(rows.groupBy("key", "lane").agg(F.sum("size").alias("words")), "lanes")
@@ -120,21 +144,31 @@ def mix_sources(
 
     totals = draws.where(F.col("shard") == settings.shards - 1)
     lane_start = F.sum("words").over(Window.partitionBy("key").orderBy("lane")) - F.col("words")
-    lanes = lanes.select("key", "lane", lane_start.alias("lane_start")).join(
+    lanes = lanes.withColumn("lane_start", lane_start).join(
         totals.select("key", "source_size", "target", "draw_end", "stride"), "key"
     )
+    return Mix(rows, lanes, draws, scratch)
+
+
+def _placed(rows: DataFrame, lanes: DataFrame) -> DataFrame:
+    """The rows of these lanes, with their ``start`` in their source and the words ``taken``."""
     in_lane = Window.partitionBy("key", "lane").orderBy("lot", "row.doc_id", "size")
     so_far = F.sum("size").over(in_lane.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     taken = F.expr(
         "IF(size = 0, 0, size * (draw_end DIV source_size)"
         " + least(size, greatest(0, draw_end % source_size - start)))"
     )
-    placed = (
+    return (
         rows.join(lanes, ["key", "lane"])
         .withColumn("start", F.col("lane_start") + so_far - F.col("size"))
         .withColumn("taken", taken)
     )
-    return Mix(placed, draws)
+
+
+def _repeated(rows: DataFrame, copies: Column) -> DataFrame:
+    """Each input ``row`` so many times; null is none."""
+    turns = F.explode(F.array_repeat(F.lit(0), copies.cast("int")))
+    return rows.select("row", turns).select("row.*")
 
 
 def _source_key() -> Column:

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from dishlake.llm import queries
 from dishlake.llm.mixing import MixSettings, cycling_weights, mix_sources
@@ -90,6 +91,27 @@ def test_the_seed_alone_decides_the_selection(spark, scratch):
     assert first == selected(docs.repartition(7), 1) != selected(docs, 2)
 
 
+@pytest.mark.parametrize("by_chars", [False, True], ids=["words", "characters"])
+def test_documents_round_the_usage_whether_or_not_the_sources_are_broadcast(
+    spark, scratch, by_chars
+):
+    rng = random.Random(6)
+    sources = ["hot"] * 300 + ["b"] * 90 + ["tiny"] + [None] * 70 + ["unlisted"] * 5
+    rows = [(n, prose(rng, rng.randint(0, 30)), source) for n, source in enumerate(sources)]
+    rows += [(900, None, "b"), (901, "", "blank"), (902, prose(rng, 900), "hot")]
+    rows += [(None, "a b c", "b")] * 40 + [(903, "d e", "same")] * 200
+    docs = table(spark, rows, DOCS)
+    weights = [("hot", 4.0), ("b", 5.0), ("tiny", 1.0), (None, 3.0), ("same", 1.0), ("blank", 1.0)]
+    size = F.length("text") if by_chars else None
+    mix = mix_sources(docs, literal_rows(spark, weights, WEIGHTS), scratch, size=size)
+    expected = Counter()
+    for row in mix.usage().where("taken > 0").collect():
+        expected[row.doc_id] += int(row.taken / row["size"] + 0.5)
+    mixed = tuples(mix.documents())
+    assert Counter(row[0] for row in mixed) == +expected
+    assert mixed == tuples(mix.documents(broadcast_bytes=0))
+
+
 def test_repeated_rows_null_ids_and_unweighted_sources(spark, scratch):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c d", "x"), (2, "e f g h i j", "unlisted")]
     weights = literal_rows(spark, [("x", 1.0), ("x", 1.0), ("absent", 5.0)], WEIGHTS)
