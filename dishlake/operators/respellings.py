@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.frames import computed_once, join_per_key, spread
+from dishlake.frames import computed_once, join_per_key, never_broadcast, spread
 from dishlake.functions.expressions import present
 from dishlake.functions.spelling import phrase, plain_words, with_one_swap, with_one_wildcard
 from dishlake.functions.text import trimmed
@@ -32,10 +32,11 @@ def suggest_respellings(
     cells = incoming.groupBy(*name_key).count()
     names = computed_once(cells.withColumn("restaurant_name", trimmed("restaurant_name")))
     counted = names.where(storable).groupBy(*name_key).agg(F.sum("count").alias("feed_rows"))
-    new = _with_words(spread(counted.join(restaurants, name_key, "left_anti"), *name_key))
+    unknown = counted.join(never_broadcast(restaurants), name_key, "left_anti")
+    new = _with_words(spread(unknown, *name_key))
     stored = _with_words(spread(restaurants.where(storable), *name_key))
 
-    stems = join_per_key(_stems(new), branch_words(stored), "added", "left_anti")
+    stems = join_per_key(_stems(new), never_broadcast(branch_words(stored)), "added", "left_anti")
     probes = (
         _signatures(new, typo=with_one_swap("letters"), added_words=F.lit(None))
         .unionByName(stems.drop("added").withColumn("kind", F.lit(_kind("added_words"))))
@@ -52,14 +53,14 @@ def suggest_respellings(
     both = ("letters", "stored_letters")
     edits = F.when(F.col("kind") == _kind("word_order"), 0).otherwise(F.levenshtein(*both))
     best = (
-        join_per_key(probes, oldest, ["platform_id", "kind", "signature"])
+        join_per_key(probes, never_broadcast(oldest), ["platform_id", "kind", "signature"])
         .withColumn("distance", edits / F.greatest(*map(F.length, both)))
         .where(1 - F.col("distance") >= min_similarity)
         .groupBy("platform_id", "new_name", "feed_rows")
         .agg(F.min(F.struct("kind", "distance", "restaurant_id")).alias("best"))
         .select("platform_id", "new_name", "feed_rows", "best.*")
     )
-    return best.join(restaurants.drop("platform_id"), "restaurant_id").select(
+    return best.join(never_broadcast(restaurants.drop("platform_id")), "restaurant_id").select(
         "platform_id",
         "new_name",
         "feed_rows",
@@ -110,4 +111,5 @@ def _stems(names: DataFrame) -> DataFrame:
 def branch_words(stored: DataFrame) -> DataFrame:
     """Endings that tell stored names' ``words`` apart. A name that gains one is another branch."""
     whole = stored.select("platform_id", phrase("words").alias("signature")).distinct()
-    return _stems(stored).join(whole, whole.columns, "left_semi").select("added").distinct()
+    branches = _stems(stored).join(never_broadcast(whole), whole.columns, "left_semi")
+    return branches.select("added").distinct()

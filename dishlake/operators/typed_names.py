@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.frames import join_per_key, spread
+from dishlake.frames import join_per_key, never_broadcast, spread
 from dishlake.functions.spelling import phrase, plain_words, with_one_swap, with_one_wildcard
 from dishlake.functions.text import trimmed
 from dishlake.operators.respellings import branch_words
@@ -40,7 +40,8 @@ def match_typed_names(mentions: DataFrame, restaurants: DataFrame, scratch: Scra
         for names in (spread(mentions.select(*_NAME).distinct(), *_NAME), restaurants)
     )
     corrected = scratch.keep(_corrected(typed, stored), "corrected")
-    lookups = join_per_key(_probes(corrected, stored), _answers(stored), ["platform_id", "key"])
+    answers = never_broadcast(_answers(stored))
+    lookups = join_per_key(_probes(corrected, stored), answers, ["platform_id", "key"])
     kind = (
         F.when(F.col("is_short"), MATCH_KINDS.index("dropped_word"))
         .when(F.col("added") != "", MATCH_KINDS.index("added_words"))
@@ -101,9 +102,10 @@ def _readings(words: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.min("known").alias("known"))
     )
     in_reach = words.where(F.length("word") <= _LONGEST + 1)
+    probes = in_reach.select("word", keys("word", with_one_swap("word")))
     reading = F.struct((F.col("word") != F.col("known.spelt")).alias("is_typo"), "known")
     return (
-        join_per_key(in_reach.select("word", keys("word", with_one_swap("word"))), commonest, "key")
+        join_per_key(probes, never_broadcast(commonest), "key")
         .groupBy("word")
         .agg(F.min(reading).alias("reading"))
         .select("word", "reading.is_typo", "reading.known.meant")
@@ -121,7 +123,7 @@ def _probes(corrected: DataFrame, stored: DataFrame) -> DataFrame:
         phrase(F.sort_array(F.slice("words", 1, kept))).alias("key"),
         phrase(F.slice("words", kept + 1, count)).alias("added"),
     )
-    return join_per_key(beginnings, branch_words(stored), "added", "left_anti")
+    return join_per_key(beginnings, never_broadcast(branch_words(stored)), "added", "left_anti")
 
 
 def _answers(stored: DataFrame) -> DataFrame:

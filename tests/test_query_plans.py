@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from dishlake.frames import join_per_key
+from dishlake.operators.typed_names import TYPED_NAMES
 from dishlake.plans.feeds import load_feed
-from dishlake.queries import cleaning, exports, reports, upserts
+from dishlake.queries import cleaning, exports, names, reports, upserts
 from dishlake.queries.inputs import WorkingCopy
 from dishlake.schema import ORDER_KEY
 from dishlake.session import configured
 from dishlake.sources.feeds import PLATFORM3_ORDERS
+from dishlake.sources.tables import table_path
+from tests.support import frame, write_tables
 
 
 @pytest.fixture
@@ -113,6 +116,27 @@ def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, data_d
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
 
 
+@pytest.mark.parametrize(
+    "job", [names.restaurant_near_duplicates, names.restaurant_mention_matches]
+)
+def test_the_spellings_of_names_are_never_broadcast(spark, tmp_path, explained, written_plans, job):
+    # The names are made up.
+    stored = {"restaurant_id": 1, "platform_id": 1, "restaurant_name": "Burger Barn"}
+    typed = {"mention_id": 1, "row_seq": 1, "platform_id": 1, "restaurant": "Burger Bran"}
+    folder = write_tables(
+        tmp_path,
+        platforms=[{"platform_id": n, "platform_name": f"DeliveryPlatform{n}"} for n in (1, 2, 3)],
+        restaurants=[stored],
+        raw_platform1_orders=[typed],
+    )
+    frame(spark, TYPED_NAMES, [typed]).write.parquet(table_path(folder, TYPED_NAMES))
+    matches = job(spark, folder)
+    assert [row.stored_name for row in matches.collect()] == ["Burger Barn"]
+    plans = "".join([*written_plans, explained(matches)])
+    joins = re.findall(r"(\w+Join).*\nLeft keys.*\b(?:signature|key|added)#", plans)
+    assert set(joins) == {"SortMergeJoin"}
+
+
 def test_a_hot_key_is_split_between_two_aggregates_on_it(spark, explained):
     as_at_scale = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
