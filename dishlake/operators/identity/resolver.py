@@ -18,7 +18,7 @@ from dishlake.functions.times import utc_now
 from dishlake.operators.identity import EXTERNAL_KEY, NAME_KEY, PAIR, RESTAURANT
 from dishlake.operators.identity.replay import SLICE_ROWS, Replay, Replayed
 from dishlake.operators.identity.slices import BY_EXTERNAL_ID, BY_NAME, INSERTED
-from dishlake.operators.outcomes import Attempts, OnError, effective_lines
+from dishlake.operators.outcomes import Attempts, OnError, effective_lines, file_stops
 from dishlake.schema import RESTAURANTS
 from dishlake.sources.scratch import Scratch
 from dishlake.sources.tables import highest_id
@@ -30,7 +30,7 @@ class Resolution:
 
     ``names`` has a row for each name among the ``mentions`` that is not ``contested``; ``replayed``
     tells what became of the others. Restaurant ids above ``id_base`` are new. Lines of files take
-    effect only up to the stops in ``decided``.
+    effect only up to the ``stops`` of the ``decided`` files.
     """
 
     mentions: DataFrame
@@ -39,6 +39,7 @@ class Resolution:
     contested: DataFrame | None = None
     replayed: Replayed | None = None
     decided: DataFrame | None = None
+    stops: DataFrame | None = None
 
     @property
     def assignments(self) -> DataFrame:
@@ -95,7 +96,7 @@ class Resolution:
         return F.col("restaurant_id") > self.id_base
 
     def _in_effect(self, rows: DataFrame) -> DataFrame:
-        return effective_lines(rows, self.decided) if self.decided else rows
+        return effective_lines(rows, self.stops) if self.stops else rows
 
 
 def mentions_of(staged: DataFrame, *carried: str) -> DataFrame:
@@ -130,21 +131,28 @@ class RestaurantResolver:
         """
         if attempts.on_error is OnError.QUARANTINE:
             decided = self._scratch.keep(attempts.decide(), "decided-files")
-            return replace(self.resolve(effective_lines(mentions, decided)), decided=decided)
+            stops = self._stops(decided)
+            resolution = self.resolve(effective_lines(mentions, stops))
+            return replace(resolution, decided=decided, stops=stops)
         contested, files = run_together(
             self._scratch.spark,
             lambda: self._contested_names(mentions),
             lambda: self._scratch.keep(attempts.files, "attempts"),
         )
         replayed = self._replay(mentions, contested, replace(attempts, files=files))
-        names = self._uncontested_names(effective_lines(mentions, replayed.decided), contested)
-        return Resolution(mentions, names, self._id_base, contested, replayed, replayed.decided)
+        decided, stops = replayed.decided, self._stops(replayed.decided)
+        names = self._uncontested_names(effective_lines(mentions, stops), contested)
+        return Resolution(mentions, names, self._id_base, contested, replayed, decided, stops)
 
     def resolve_uncontested(self, mentions: DataFrame) -> Resolution:
         """Resolve rows that have no external ids, whose order therefore never matters."""
         names = self._scratch.keep(self._name_summary(mentions), "names")
         return Resolution(mentions, names, self._id_base)
 
+    def _stops(self, decided: DataFrame) -> DataFrame:
+        """Kept apart, so that Spark sees how few they are and shuffles no lines to meet them."""
+        return self._scratch.keep(file_stops(decided), "stops")
+
     def _uncontested_names(self, mentions: DataFrame, contested: DataFrame) -> DataFrame:
         names = self._name_summary(mentions).join(contested, NAME_KEY, "left_anti")
         return self._scratch.keep(names, "uncontested-names")

@@ -111,9 +111,13 @@ class Attempts:
         return error_seq
 
 
-def effective_lines(lines: DataFrame, decided: DataFrame) -> DataFrame:
-    """The lines before their file's ``stop_seq``. Only the few files that have one are joined."""
-    stops = decided.select("file_id", "stop_seq").where(present("stop_seq"))
+def file_stops(decided: DataFrame) -> DataFrame:
+    """The few files that have a ``stop_seq``."""
+    return decided.select("file_id", "stop_seq").where(present("stop_seq"))
+
+
+def effective_lines(lines: DataFrame, stops: DataFrame) -> DataFrame:
+    """The lines before their file's ``stop_seq``, and all lines of the other files."""
     is_before = F.col("stop_seq").isNull() | (F.col("seq") < F.col("stop_seq"))
     return join_per_key(lines, stops, "file_id", "left").where(is_before).drop("stop_seq")
 
@@ -125,7 +129,7 @@ def rejected_rows(staged: DataFrame, conflicts: DataFrame) -> DataFrame:
     return bad.unionByName(conflicting.withColumn("reason", F.lit(NAME_CONFLICT)))
 
 
-def count_lines(lines: DataFrame, decided: DataFrame, conflicts: DataFrame) -> DataFrame:
+def count_lines(lines: DataFrame, stops: DataFrame, conflicts: DataFrame) -> DataFrame:
     """Per file that had any effect: the lines that were loaded, skipped and set aside.
 
     A conflict counts only if it did not stop its file, and then moves a line that is loadable
@@ -137,7 +141,7 @@ def count_lines(lines: DataFrame, decided: DataFrame, conflicts: DataFrame) -> D
     )
     in_conflict = F.count_if(verdict == NAME_CONFLICT)
     return (
-        effective_lines(verdicts, decided)
+        effective_lines(verdicts, stops)
         .groupBy("file_id")
         .agg(
             (F.count_if(staging.is_loadable()) - in_conflict).alias("processed_rows"),

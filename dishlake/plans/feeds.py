@@ -17,6 +17,7 @@ from dishlake.operators.numbering import keep_with_seq
 from dishlake.operators.outcomes import rejected_rows
 from dishlake.plans.store import table_writes
 from dishlake.schema import PLATFORMS, RESTAURANTS, define_table
+from dishlake.session import small_broadcasts
 from dishlake.sources.feeds import Feed
 from dishlake.sources.scratch import Scratch
 from dishlake.sources.warehouse import Change, Warehouse
@@ -76,11 +77,12 @@ class FeedBatch:
             lambda: keep_with_seq(converted, "row_seq", scratch, **measures),
             lambda: RestaurantResolver(warehouse.read(RESTAURANTS), scratch),
         )
-        if any(rule.target == "restaurant_external_id" for rule in integration.rules):
-            resolution = resolver.resolve(mentions_of(staged))
-            conflicts = resolution.conflicts.count()
-        else:
-            resolution, conflicts = resolver.resolve_uncontested(mentions_of(staged)), 0
+        with small_broadcasts(warehouse.spark):
+            if any(rule.target == "restaurant_external_id" for rule in integration.rules):
+                resolution = resolver.resolve(mentions_of(staged))
+                conflicts = resolution.conflicts.count()
+            else:
+                resolution, conflicts = resolver.resolve_uncontested(mentions_of(staged)), 0
         counts = FeedCounts(
             processed=seen["loadable"] - conflicts,
             skipped=seen["row_count"] - seen["loadable"] - seen["bad"],
@@ -91,12 +93,10 @@ class FeedBatch:
 
     def write(self, change: Change, *other_writes: Callable[[], None]) -> None:
         """Merge the good rows and quarantine the bad, along with writes to any other tables."""
-        run_together(
-            change.warehouse.spark,
-            *table_writes(change, self.staged, self.resolution, [self.integration], self.scratch),
-            lambda: self._quarantine(change),
-            *other_writes,
-        )
+        spark, integrations = change.warehouse.spark, [self.integration]
+        writes = table_writes(change, self.staged, self.resolution, integrations, self.scratch)
+        with small_broadcasts(spark):
+            run_together(spark, *writes, lambda: self._quarantine(change), *other_writes)
 
     def _quarantine(self, change: Change) -> None:
         """Add the bad rows with their cells, except those that an earlier load set aside alike."""

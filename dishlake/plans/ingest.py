@@ -35,6 +35,7 @@ from dishlake.schema import (
     RESTAURANTS,
     define_table,
 )
+from dishlake.session import small_broadcasts
 from dishlake.sources.exports import (
     BLOCK_BYTES,
     FIRST_DATA_LINE,
@@ -124,7 +125,7 @@ def apply_exports(change: Change, listing: DataFrame, options: LoadOptions = Loa
     """The first half of a load. Files that an open load has dealt with already are left out."""
     warehouse, spark, started_at = change.warehouse, change.warehouse.spark, utc_now()
     integrations = active_integrations(warehouse.read(INTEGRATIONS))
-    with Scratch(spark, "ingest") as scratch:
+    with small_broadcasts(spark), Scratch(spark, "ingest") as scratch:
         screened = _screen(warehouse, listing, integrations, options)
         in_use = F.collect_set(F.when(F.col("outcome").isNull(), F.col("integration_id")))
         (files, seen), resolver, job_base, ledger_base = run_together(
@@ -143,7 +144,7 @@ def apply_exports(change: Change, listing: DataFrame, options: LoadOptions = Loa
         tried = attempted.join(resolution.decided, "file_id")
 
         def note_outcomes() -> None:
-            counts = outcomes.count_lines(lines, resolution.decided, resolution.conflicts)
+            counts = outcomes.count_lines(lines, resolution.stops, resolution.conflicts)
             failed = tried.where(F.col("outcome") == outcomes.FAILED)
             cells = refusals.offending_cells(failed, integrations)
             described = tried.join(counts, "file_id", "left").join(cells, "file_id", "left")
@@ -168,7 +169,7 @@ def close_load(warehouse: Warehouse) -> DataFrame:
     files = warehouse.read(OPEN_LOAD)
     if warehouse.has(OPEN_LOAD):
         now, results = utc_now(), audit.job_results(files)
-        with warehouse.change() as change:
+        with small_broadcasts(warehouse.spark), warehouse.change() as change:
             change.merge(
                 JOBS, results.select("job_id"), lambda jobs: audit.update_jobs(jobs, results, now)
             )

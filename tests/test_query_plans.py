@@ -12,10 +12,12 @@ from dishlake.operators.typed_names import TYPED_NAMES
 from dishlake.plans.feeds import load_feed
 from dishlake.queries import cleaning, exports, names, reports, upserts
 from dishlake.queries.inputs import WorkingCopy
-from dishlake.schema import ORDER_KEY
+from dishlake.schema import FILE_LEDGER, ORDER_KEY, RATINGS
 from dishlake.session import configured
+from dishlake.sources.archive import EXPORT_ARCHIVE
 from dishlake.sources.feeds import PLATFORM3_ORDERS
-from dishlake.sources.tables import table_path
+from dishlake.sources.tables import empty_table, table_path
+from dishlake.streaming.backfill import backfill_exports
 from tests.support import frame, write_tables
 
 
@@ -103,6 +105,34 @@ def test_a_load_looks_up_keys_once_and_only_on_its_platform(spark, odd_dir, writ
     assert re.findall(r"(\w+):", lookup) == ["order_id", *ORDER_KEY, "created_at"]
 
 
+def test_a_backfill_sends_the_driver_neither_the_ledger_nor_file_lookups(
+    spark, warehouse, written_plans
+):
+    # The ledger and the exports are made up.
+    ledger = spark.range(1, 60_000).selectExpr(
+        "id AS source_file_id", "1 AS integration_id", "sha2(string(id), 256) AS file_hash"
+    )
+    with warehouse.change() as change:
+        blank = empty_table(spark, FILE_LEDGER)
+        change.append(FILE_LEDGER, blank.unionByName(ledger, allowMissingColumns=True))
+    header = "Restaurant,External restaurant ID,Order ID,Rating value,Rating date,Comment"
+    archive = [
+        {"file_id": n, "file_path": f"{n}.csv", "file_text": f"{header}\nCorner,,{n},4,,\n"}
+        for n in range(80)
+    ]
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    listing_jobs = metrics.METRIC_PARALLEL_LISTING_JOB_COUNT()
+    jobs_before, settings_before = listing_jobs.getCount(), spark.conf.getAll
+
+    backfill_exports(frame(spark, EXPORT_ARCHIVE, archive), warehouse, instalments=2)
+
+    screenings = "".join(plan for plan in written_plans if "is_loaded" in plan)
+    joins = re.findall(r"(\w+Join).*\nLeft keys.*file_hash#", screenings)
+    assert (joins, listing_jobs.getCount()) == (["SortMergeJoin"] * 2, jobs_before)
+    assert warehouse.read(RATINGS).count() == len(archive)
+    assert spark.conf.getAll == settings_before
+
+
 def test_filtering_on_the_verdict_does_not_repeat_the_conversions(spark, data_dir, explained):
     unfiltered = explained(exports.route_targets(spark, data_dir))
     filtered = explained(exports.constraint_check(spark, data_dir))
